@@ -14,24 +14,29 @@ from odograph.schemas import MESSAGE_KEYS, SAVED_RECORDS
 # Faults in the make-up of a message, as opposed to a point or time that cannot be read.
 SHAPE_FAULTS = ("bad_json", "missing_key", "bad_region", "bad_datasource")
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
 
 def parse_json_object(text: Column, fields: str) -> Column:
     """Read the declared ``fields`` from a text. Null unless it is exactly one strict JSON object.
 
     ``from_json`` stops after the first value and would accept any text behind it. So the text is
-    parsed inside an array, followed by a seal that the parser must find in second place.
+    parsed inside an array, followed by a seal that the parser must find in second place. The parser
+    also reads on after some syntax errors, which only its corrupt-record field gives away.
     """
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    parsed = F.from_json(sealed, f"array<struct<{fields}, _seal: variant>>", _STRICT_JSON)
+    sealed = F.format_string('{"items": [%s, {"_seal": %d}]}', text, seal)
+    schema = f"items array<struct<{fields}, _seal: variant>>, corrupt string"
 
-    def first_if_sealed(items: Column) -> Column:
-        found = F.get(items, 1)["_seal"].try_cast("bigint")
-        return F.when(found == seal, F.get(items, 0))
+    def first_if_sealed(parsed: Column) -> Column:
+        found = F.get(parsed["items"], 1)["_seal"].try_cast("bigint")
+        return F.when(parsed["corrupt"].isNull() & (found == seal), F.get(parsed["items"], 0))
 
-    return let(parsed, first_if_sealed)
+    return let(F.from_json(sealed, schema, _STRICT_JSON), first_if_sealed)
 
 
 def json_string(value: Column) -> Column:

@@ -8,6 +8,7 @@ chain of any length inside one part costs a single round.
 from __future__ import annotations
 
 import math
+import random
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,15 +27,21 @@ def connected_components(edges: DataFrame) -> Saved:
     Only edges between different tasks' parts survive that, and they are the next round's graph.
     """
     remaining = save(edges.select("src", "dst", "place"))
-    merges = [_merge_locally(remaining)]
-    while remaining.count > EDGES_PER_TASK:
+    if remaining.count <= EDGES_PER_TASK:
+        return _merge_locally(remaining)
+
+    # Were the lowest node always to absorb the others, a chain of ascending nodes could shrink by
+    # one per round. So each round orders the nodes anew (Bögeholz et al., randomised contraction).
+    merges, masks = [], random.Random(0)
+    while remaining.count:
+        merges.append(_merge_locally(remaining, masks.getrandbits(63)))
         remaining = save(_contract(remaining.rows, merges[-1]))
-        merges.append(_merge_locally(remaining))
 
     components = merges.pop()
     while merges:
         components = save(relabel(merges.pop().rows, components, "component"))
-    return components
+    lowest = save(components.rows.groupBy("component").agg(F.min("node")))
+    return save(relabel(components.rows, lowest, "component"))
 
 
 def relabel(rows: DataFrame, components: Saved, *columns: str) -> DataFrame:
@@ -56,9 +63,15 @@ def _in_parts(edges: Saved) -> DataFrame:
     return edges.rows.repartitionByRange(tasks, "place", "src", "dst").select("src", "dst")
 
 
-def _merge_locally(edges: Saved) -> Saved:
-    local = _in_parts(edges).mapInArrow(kernels.lowest_linked_nodes, "node long, component long")
-    return save(local.groupBy("node").agg(F.min("component").alias("component")))
+def _merge_locally(edges: Saved, mask: int = 0) -> Saved:
+    """Map each node to the first, in the order of ``node XOR mask``, that any task links it to."""
+
+    def flipped(rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(name).bitwiseXOR(mask).alias(name) for name in rows.columns))
+
+    parts = flipped(_in_parts(edges))
+    local = parts.mapInArrow(kernels.lowest_linked_nodes, "node long, component long")
+    return save(flipped(local.groupBy("node").agg(F.min("component").alias("component"))))
 
 
 def _contract(edges: DataFrame, merged: Saved) -> DataFrame:

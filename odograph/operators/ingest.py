@@ -7,7 +7,7 @@ and streams, and makes the outcome independent of how envelopes are batched.
 
 from __future__ import annotations
 
-from enum import Enum
+from enum import StrEnum
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +29,7 @@ LOST_WITH_ENVELOPE = "lost_with_envelope"
 BROKEN_FILE = "broken_file"
 
 
-class Policy(Enum):
+class Policy(StrEnum):
     """What a faulty message costs.
 
     Under ``RECORD`` it costs only itself. Under ``ENVELOPE``, a shape fault costs the whole
@@ -67,15 +67,15 @@ def judge_records(
     that has no ``record_no`` and is neither accepted nor given a reason.
     """
     passed_on = [name for name in envelopes.columns if name != "records"]
-    fields = {path.rpartition(".")[2]: F.col(f"records.{path}") for path in ("body", *details)}
-    zipped = F.arrays_zip("verdicts", *(values.alias(name) for name, values in fields.items()))
-    records = _judge_envelopes(envelopes).select(
-        *passed_on, "stored", F.posexplode_outer(zipped).alias("record_no", "record")
-    )
+    # Taking the fields apart first lets the scan skip all the others.
+    lists = envelopes.select(*passed_on, *(f"records.{path}" for path in ("body", *details)))
+    fields = lists.columns[len(passed_on) :]
+    one_by_one = F.posexplode_outer(F.arrays_zip("verdicts", *fields)).alias("record_no", "record")
+    records = _judge_bodies(lists).select(*passed_on, "stored", one_by_one)
 
     record_no, fault = F.col("record_no"), F.col("record.verdicts.fault")
     is_record = record_no.isNotNull()
-    passes = fault.isNull() if policy is Policy.RECORD else record_no < F.col("stored")
+    passes = fault.isNull() if Policy(policy) is Policy.RECORD else record_no < F.col("stored")
     return (records if keep_empty else records.where(is_record)).select(
         *passed_on,
         "record_no",
@@ -107,7 +107,7 @@ def envelope_outcomes(envelopes: DataFrame) -> DataFrame:
         "dropped": stored == 0,
         "truncated": F.lit(True),
     }
-    return _judge_envelopes(envelopes).select(
+    return _judge_bodies(envelopes.select("envelope_id", "records.body")).select(
         "envelope_id",
         "received",
         "stored",
@@ -140,7 +140,8 @@ def lost_messages(envelopes: DataFrame) -> DataFrame:
     return messages.where(~F.col("stored")).select("message_key", "first.*")
 
 
-def _judge_envelopes(envelopes: DataFrame) -> DataFrame:
+def _judge_bodies(envelopes: DataFrame) -> DataFrame:
+    """From the list ``body`` to the list ``verdicts``, and what ``Policy.ENVELOPE`` makes of it."""
     faults = F.col("verdicts.fault")
     first_shape_fault = _first_position(F.transform(faults, lambda f: f.isin(*SHAPE_FAULTS)))
     first_fault = _first_position(F.transform(faults, F.isnotnull))
@@ -159,7 +160,7 @@ def _first_position(flags: Column) -> Column:
 
 @cache
 def _record_verdicts() -> Column:
-    return F.transform("records.body", judge_message)
+    return F.transform("body", judge_message)
 
 
 @cache

@@ -93,7 +93,8 @@ def not_yet_in(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFr
 def _salt_hot_keys(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    types = dict(rows.dtypes)
+    key_hash = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys))
     # One pass without a shuffle, which returns at most 1 / HOT_KEY_SHARE numbers.
     frequent = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
     salts = F.when(key_hash.isin(frequent), SALTS).otherwise(1)

@@ -7,7 +7,7 @@ region or list, and so are bounded by the calendar.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from enum import Enum
+from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from odograph.operators.joins import lookup_join
 MOVING_AVERAGE_WEEKS = 4
 
 
-class RegionList(Enum):
+class RegionList(StrEnum):
     """How a weekly report names the regions of a week's trips.
 
     ``PER_TRIP`` has an entry for every trip. A string holds 2 GB at most, so for weeks of more than
@@ -54,6 +54,7 @@ def weekly_report(
     Undated trips form a null week, which comes first and has no count. Only counts per region are
     shuffled; the list is spelled out from them at the very end, for the weeks that are kept.
     """
+    region_list = RegionList(region_list)
     region = F.lit(None).cast("string") if region_list is RegionList.NONE else F.col("region")
     counts = trips.groupBy(trip_week(), region.alias("region")).count()
     tally = F.when(F.col("region").isNotNull(), F.struct("region", "count"))

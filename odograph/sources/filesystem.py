@@ -32,6 +32,10 @@ class SharedPath:
     def child_names(self) -> list[str]:
         return sorted(child.getPath().getName() for child in self._system.listStatus(self._path))
 
+    def empty_file_names(self) -> list[str]:
+        children = self._system.listStatus(self._path)
+        return [c.getPath().getName() for c in children if not c.getLen() and c.isFile()]
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

@@ -47,4 +47,5 @@ def write_response(report: DataFrame, order: Sequence[Column], path: str) -> Dat
 
 
 def _json_columns(rows: DataFrame) -> list[Column]:
-    return [F.col(n).cast("double") if n in _FLOAT_FIELDS else F.col(n) for n in rows.columns]
+    floats = {name: F.col(name).cast("double").alias(name) for name in _FLOAT_FIELDS}
+    return [floats.get(name, F.col(name)) for name in rows.columns]

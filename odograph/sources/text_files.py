@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -24,7 +25,13 @@ class TextFolder:
 
     def read_files(self, spark: SparkSession) -> DataFrame:
         """One row of ``file_name`` and ``file_text`` per file."""
-        return self._load(spark, spark.read.option("wholetext", True), "file_text")
+        files = self._load(spark, spark.read.option("wholetext", True), "file_text")
+        if self.in_parts:
+            return files
+        # Spark's readers pass over files of no bytes, but their senders should hear of them.
+        empty = [n for n in SharedPath(spark, self.path).empty_file_names() if n[0] not in "_."]
+        names = spark.createDataFrame(pa.table({"file_name": pa.array(empty, pa.string())}))
+        return files.union(names.withColumn("file_text", F.lit("")))
 
     def read_lines(self, spark: SparkSession) -> DataFrame:
         """One row of ``file_name`` and ``line_text`` per line."""
