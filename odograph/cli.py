@@ -1,4 +1,4 @@
-"""The command line: ``odograph JOB DATA_DIR [options]``, with one option per parameter of the job."""
+"""The command line: ``odograph JOB DATA_DIR [options]``, with an option per job parameter."""
 
 from __future__ import annotations
 

@@ -59,6 +59,17 @@ def k_means(points: np.ndarray, k: int, starts: int = 4, steps: int = 40) -> np.
     return min(runs, key=lambda centres: _squared_distances(points, centres).min(axis=1).sum())
 
 
+def nearest_centre(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+    """For each vector, the position of the nearest in its own list of centres."""
+    counts = centres.value_lengths().to_numpy()
+    points = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    candidates = centres.flatten().flatten().to_numpy().reshape(-1, points.shape[1])
+    is_listed = np.arange(counts.max()) < counts[:, None]
+    gaps = np.full(is_listed.shape, np.inf)
+    gaps[is_listed] = ((candidates - points.repeat(counts, axis=0)) ** 2).sum(axis=1)
+    return pa.array(gaps.argmin(axis=1), pa.int32())
+
+
 def _spread_seeds(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     seeds = points[[random.integers(len(points))]]
     while len(seeds) < k and (gaps := _squared_distances(points, seeds).min(axis=1)).any():

@@ -29,7 +29,7 @@ def parse_json_object(text: Column, fields: str) -> Column:
     also reads on after some syntax errors, which only its corrupt-record field gives away.
     """
     seal = F.xxhash64(text)
-    sealed = F.format_string('{"items": [%s, {"_seal": %d}]}', text, seal)
+    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
     schema = f"items array<struct<{fields}, _seal: variant>>, corrupt string"
 
     def first_if_sealed(parsed: Column) -> Column:

@@ -78,9 +78,10 @@ def nest_points(trips: DataFrame) -> DataFrame:
 
 
 def parse_point(text: Column) -> tuple[Column, Column]:
-    """The two numbers of ``POINT (lon lat)``, or nulls for any other text."""
-    lon, lat = (F.regexp_extract(text, _POINT_TEXT, group).try_cast("double") for group in (1, 2))
-    return lon, lat
+    """The two numbers of ``POINT (lon lat)``. For any other text, the longitude is null."""
+    lon = F.regexp_extract(text, _POINT_TEXT, 1)
+    lat = F.substring_index(F.rtrim(text, F.lit(" )")), " ", -1)
+    return lon.try_cast("double"), lat.try_cast("double")
 
 
 def format_point(lon: Column, lat: Column) -> Column:

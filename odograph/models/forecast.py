@@ -3,7 +3,7 @@
 The baseline is the mean of the last eight weeks. A ridge regression learns how to correct it from
 the means over other periods, the season a year ago included. It trains on forecasts made from
 earlier points of the same history. Small regions are mostly noise and large ones mostly season, so
-each size class has its own weights. Spark sums the normal equations; the driver only solves them.
+each size class has its own weights. Spark sums the normal equations, and NumPy solves them.
 """
 
 from __future__ import annotations
@@ -46,12 +46,13 @@ def forecast_trips(trips: DataFrame, first_monday: str) -> DataFrame:
     examples = save(_examples(weeks.where(F.col("week_no") < 0))).rows
     weights = _fit(examples.where((F.col("origin") < 0) & (F.col("age") >= BASELINE_WEEKS)))
     correction = sum_of(F.col(name) * F.col("weights")[i] for i, name in enumerate(_FEATURES))
+    corrected = F.col("baseline") + F.zeroifnull(correction)
     current = examples.where(F.col("origin") == 0).join(weights, "size_class", "left")
     forecasts = current.select(
         "region",
         F.explode(F.lit(list(range(HORIZON_WEEKS)))).alias("week_no"),
         F.col("baseline").alias("baseline_trips"),
-        F.greatest(F.col("baseline") + F.zeroifnull(correction), F.lit(0.0)).alias("forecast_trips"),
+        F.greatest(corrected, F.lit(0.0)).alias("forecast_trips"),
     )
     return forecasts.join(weeks, ["region", "week_no"], "left").select(
         "region",
@@ -108,7 +109,8 @@ def _fit(examples: DataFrame) -> DataFrame:
     def products(name: str) -> Column:
         return F.array(*(F.sum(F.col(name) * F.col(other)) for other in _FEATURES))
 
-    sums = examples.groupBy("size_class").agg(F.array(*map(products, _FEATURES)), products("target"))
+    gram_matrix = F.array(*map(products, _FEATURES))
+    sums = examples.groupBy("size_class").agg(gram_matrix, products("target"))
     fitted = []
     for size_class, gram, moments in sums.collect():
         penalised = np.array(gram) + _RIDGE * np.diag(np.diag(gram))

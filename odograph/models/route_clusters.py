@@ -9,17 +9,16 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odograph.functions import earth
 from odograph.functions.clock import SECONDS_PER_DAY, seconds_between
-from odograph.functions.kernels import k_means
+from odograph.functions.kernels import k_means, nearest_centre
 from odograph.functions.points import has_route, lon_lat, origin_cell
 from odograph.operators.joins import lookup_join
 from odograph.operators.ordering import top_per_group
@@ -48,7 +47,7 @@ class RouteClusters(NamedTuple):
 
 def learn(trips: DataFrame, k: int = 8) -> RouteClusters:
     """Iterate until ``SETTLED_SHARE`` of the trips are nearest to the mean of their own cluster."""
-    vectors = save(trip_vectors(trips)).rows
+    vectors = _local_trip_vectors(trips)
     members = _assign(vectors.withColumn("cluster_no", F.lit(-1)), _seed_centres(vectors, k))
     while True:
         clusters = _means(members.rows)
@@ -60,15 +59,18 @@ def learn(trips: DataFrame, k: int = 8) -> RouteClusters:
         members = moved
 
 
-def trip_vectors(trips: DataFrame) -> DataFrame:
-    """The local trips as eight numbers: both ends in 3-D, in km, and the time on a circle."""
+def _local_trip_vectors(trips: DataFrame) -> DataFrame:
+    """Each trip as eight numbers: both ends in 3-D, in km, and the time on a circle."""
     radius_km = earth.MEAN_RADIUS_M / 1000
     place = [axis * radius_km for end in ENDS for axis in earth.unit_vector(*lon_lat(end))]
     midnight = F.col("datetime").cast("date").cast("timestamp_ntz")
     angle = seconds_between(midnight, F.col("datetime")) * (2 * math.pi / SECONDS_PER_DAY)
     clock = [F.cos(angle) * CLOCK_RADIUS_KM, F.sin(angle) * CLOCK_RADIUS_KM]
-    local = dated(trips).where(has_route() & (earth.trip_length_m() <= MAX_TRIP_KM * 1000))
-    return local.select("id", *origin_cell(), F.array(*place, *clock).alias("vector"))
+    vector = F.array(*place, *clock).alias("vector")
+    length = earth.trip_length_m().alias("length_m")
+    complete = dated(trips).where(has_route())
+    saved = save(complete.select("id", *origin_cell(), vector, length)).rows
+    return saved.where(F.col("length_m") <= MAX_TRIP_KM * 1000).drop("length_m")
 
 
 def _seed_centres(vectors: DataFrame, k: int) -> DataFrame:
@@ -88,11 +90,12 @@ def _seed_centres(vectors: DataFrame, k: int) -> DataFrame:
 
 def _assign(members: DataFrame, centres: DataFrame) -> Saved:
     """Move every trip to the nearest centre of its cell, and count those that stayed."""
+    position = F.arrow_udf(nearest_centre, "int")("vector", "centres.centre")
     assigned = lookup_join(members, centres, _CELL).select(
         "id",
         *_CELL,
         "vector",
-        _nearest_centre().alias("cluster_no"),
+        F.get("centres.cluster_no", position).alias("cluster_no"),
         F.col("cluster_no").alias("previous_no"),
     )
     return save(assigned, stayed=F.count_if(F.col("cluster_no") == F.col("previous_no")))
@@ -102,12 +105,3 @@ def _means(members: DataFrame) -> DataFrame:
     centre = F.array(*(F.avg(F.col("vector")[i]) for i in range(_DIMENSIONS)))
     clusters = members.groupBy(*_CELL, "cluster_no")
     return clusters.agg(centre.alias("centre"), F.count("*").alias("trips"))
-
-
-@cache
-def _nearest_centre() -> Column:
-    def scored(entry: Column) -> Column:
-        gaps = (F.col("vector")[i] - entry["centre"][i] for i in range(_DIMENSIONS))
-        return F.struct(earth.squared_length(gaps), entry["cluster_no"].alias("cluster_no"))
-
-    return F.array_min(F.transform("centres", scored))["cluster_no"]

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from odograph.functions.boxes import Box, BoxShape, is_usable
 from odograph.functions.clock import trip_week
 from odograph.functions.logic import any_of
-from odograph.functions.points import flatten_points, has_point, has_route, lon_lat, stored_lon_lat
+from odograph.functions.points import (
+    flatten_points,
+    has_point,
+    has_route,
+    lon_lat,
+    on_globe,
+    stored_lon_lat,
+)
 from odograph.operators import regions, weekly
 from odograph.operators.joins import lookup_join
 from odograph.operators.ordering import top_per_group
@@ -29,9 +36,13 @@ _SMALL_BOX_DEGREES = 8
 def trips_in_box(stored_trips: DataFrame, box: Box) -> DataFrame:
     """The flat trips with an end in one box, with ``origin_inside`` and ``destination_inside``."""
     shape = box.shape()
-    nearby = stored_trips.where(any_of(shape.may_contain(*stored_lon_lat(end)) for end in ENDS))
-    flags = {f"{end}_inside": shape.contains(*lon_lat(end)) for end in ENDS}
-    return flatten_points(nearby).withColumns(flags).where(any_of(map(F.col, flags)))
+    points = {f"{end}_inside": stored_lon_lat(end) for end in ENDS}
+    nearby = stored_trips.where(any_of(shape.may_contain(*point) for point in points.values()))
+    flags = {
+        name: on_globe(*point).eqNullSafe(True) & shape.contains(*point)
+        for name, point in points.items()
+    }
+    return flatten_points(nearby.withColumns(flags).where(any_of(map(F.col, flags))))
 
 
 def weekly_box_report(
@@ -81,7 +92,7 @@ def trips_in_boxes(
 
 
 def for_usable_boxes(answers: DataFrame, boxes: DataFrame, *counts: str) -> DataFrame:
-    """Complete per-box answers so that every usable box has a row, with 0 for missing ``counts``."""
+    """Give every usable box a row, with 0 for the ``counts`` of those that have no answer."""
     usable = boxes.where(is_usable()).select("box_id")
     return usable.join(answers, "box_id", "left").fillna(0, list(counts))
 
@@ -124,7 +135,8 @@ def compare_edges(trips: DataFrame, boxes: DataFrame) -> DataFrame:
     tests = {"geodesic_trips": geodesic, "planar_trips": planar, "both_trips": geodesic & planar}
     counts = readings.groupBy("box_id").agg(*(F.count_if(t).alias(n) for n, t in tests.items()))
     answers = boxes.select("box_id", is_usable().alias("usable")).join(counts, "box_id", "left")
-    return answers.withColumns({name: F.when(F.col("usable"), F.zeroifnull(name)) for name in tests})
+    usable = F.col("usable")
+    return answers.withColumns({name: F.when(usable, F.zeroifnull(name)) for name in tests})
 
 
 def flows(trips: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -154,7 +166,9 @@ def busiest_regions_per_box(trips: DataFrame, boxes: DataFrame, n: int = 2) -> D
     hits = trips_in_boxes(trips.where(F.col("region").isNotNull()), boxes)
     activity = regions.region_activity(hits, "box_id")
     ranked = top_per_group(activity, ["box_id"], regions.busiest_first(), n, rank="region_rank")
-    return ranked.select("box_id", "region_rank", "region", "region_count", "datasource", "datetime")
+    return ranked.select(
+        "box_id", "region_rank", "region", "region_count", "datasource", "datetime"
+    )
 
 
 def _box_tiles(boxes: DataFrame) -> DataFrame:

@@ -29,6 +29,8 @@ _QUANTILE_ACCURACY = 2000
 _LENGTH_QUANTILES = {"p50_m": 0.5, "p90_m": 0.9, "p99_m": 0.99}
 
 PAIR_COUNT_ERROR = 0.02
+_PILOT_RATE = 1 / 8
+
 SUMMARY_ROUTES = 2**15
 _DRAWS_PER_SUMMARY_ROUTE = 64
 
@@ -66,7 +68,7 @@ def pair_counts_by_radius(trips: DataFrame, radii_m: Sequence[int]) -> DataFrame
     sample that gives a standard error of ``PAIR_COUNT_ERROR``; with few pairs, all trips are used.
     """
     located = trips.where(has_route()).select("id", *ROUTE)
-    total, rates = _sampling_rates(located, sorted(set(radii_m)))
+    total, rates = located.count(), _sampling_rates(located, sorted(set(radii_m)))
     estimates = (
         _estimate_pairs(located, list(radii), rate) for rate, radii in groupby(rates, rates.get)
     )
@@ -126,7 +128,7 @@ def merge_frequent_regions(summary: DataFrame, trips: DataFrame, counters: int)
 
 
 def frequent_regions(summary: DataFrame, counters: int, min_share: float) -> DataFrame:
-    """The regions of a summary that may hold ``min_share`` of the trips. None that does is missed."""
+    """The regions that may hold ``min_share`` of a summary's trips. None that does is missed."""
     is_total = F.col("region").isNull()
     total = summary.where(is_total).agg(F.max("count")).scalar()
     listed = summary.where(~is_total).select(
@@ -141,30 +143,30 @@ def _lot() -> Column:
     return F.shiftrightunsigned(F.xxhash64("id"), 11) / 2**53
 
 
-def _sampling_rates(trips: DataFrame, radii_m: Sequence[int]) -> tuple[int, dict[int, float]]:
-    """The number of trips, and for each radius the share of them to sample.
+def _sampling_rates(trips: DataFrame, radii_m: Sequence[int]) -> dict[int, float]:
+    """For each radius the share of the trips to sample, judged from a pilot sample.
 
     Trips that share a cube of the radius's size at both ends stand in for the similar pairs. They
     give the two terms of the estimate's variance: that of single pairs and that of pairs with a
     trip in common. Rates are rounded up to powers of two so that radii can share one search.
     """
     cube = F.xxhash64(*(F.floor(F.col(axis) / F.col("radius_m")) for axis in AXES))
-    scaled = with_positions(trips).withColumn("radius_m", F.explode(F.lit(list(radii_m))))
+    pilot = with_positions(trips.where(_lot() < _PILOT_RATE))
+    scaled = pilot.withColumn("radius_m", F.explode(F.lit(list(radii_m))))
     size = F.col("count").cast("double")
     cubes = scaled.groupBy("radius_m", cube).count()
     moments = cubes.groupBy("radius_m").agg(
-        F.sum("count").alias("trips"),
-        F.sum(size * (size - 1) / 2).alias("pairs"),
-        F.sum(size * (size - 1) * (size - 2)).alias("overlaps"),
+        F.sum(size * (size - 1) / 2 / _PILOT_RATE**2).alias("pairs"),
+        F.sum(size * (size - 1) * (size - 2) / _PILOT_RATE**3).alias("overlaps"),
     )
 
-    total, rates = 0, dict.fromkeys(radii_m, 1.0)
-    for radius_m, total, pairs, overlaps in moments.collect():
+    rates = dict.fromkeys(radii_m, 1.0)
+    for radius_m, pairs, overlaps in moments.collect():
         if pairs:
             allowed = (PAIR_COUNT_ERROR * pairs) ** 2
             rate = (overlaps + math.sqrt(overlaps**2 + 4 * allowed * pairs)) / (2 * allowed)
             rates[radius_m] = min(1.0, 2.0 ** math.ceil(math.log2(rate)))
-    return total, rates
+    return rates
 
 
 def _estimate_pairs(trips: DataFrame, radii_m: Sequence[int], rate: float) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Edges have the bigint columns ``src`` and ``dst``, and a sortable ``place`` under which nearby edges
 sort together. Each task gets a bounded range of places and solves its own part of the graph, so a
-chain of any length inside one part costs a single round.
+chain of any length inside one part costs a single pass.
 """
 
 from __future__ import annotations
@@ -23,15 +23,15 @@ EDGES_PER_TASK = 1_000_000
 def connected_components(edges: DataFrame) -> Saved:
     """Give every ``node`` that has an edge its ``component``, the lowest node it is linked to.
 
-    Each round merges the nodes that some task finds connected and renames the edges accordingly.
-    Only edges between different tasks' parts survive that, and they are the next round's graph.
+    Each pass merges the nodes that some task finds connected and renames the edges accordingly.
+    Only edges between different tasks' parts survive that, and they are the graph of the next pass.
     """
     remaining = save(edges.select("src", "dst", "place"))
     if remaining.count <= EDGES_PER_TASK:
         return _merge_locally(remaining)
 
     # Were the lowest node always to absorb the others, a chain of ascending nodes could shrink by
-    # one per round. So each round orders the nodes anew (Bögeholz et al., randomised contraction).
+    # one per pass. So each pass orders the nodes anew (Bögeholz et al., randomised contraction).
     merges, masks = [], random.Random(0)
     while remaining.count:
         merges.append(_merge_locally(remaining, masks.getrandbits(63)))

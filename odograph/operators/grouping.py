@@ -96,23 +96,23 @@ def choose_representatives(trips: DataFrame, radius_m: float = DEFAULT_RADIUS_M)
     """Pick trips that are not near each other, such that every other trip is near one of them.
 
     Returns each trip's ``id``, its ``representative_id``, and whether it is ``alone``, near no trip
-    at all. Each round picks among the routes that nobody represents yet.
+    at all. Each pass picks among the routes that nobody represents yet.
     """
     unrepresented = _distinct_routes(trips, radius_m)
-    rounds = []
-    while unrepresented.count or not rounds:
+    passes = []
+    while unrepresented.count or not passes:
         chosen = _mutually_distant(unrepresented, radius_m)
         near = near_join(chosen, unrepresented.rows.drop("clique"), radius_m)
         offers = near.select(
             *from_side(["id", "trips", *ROUTE], "b"), F.col("id_a").alias("representative_id")
         )
-        rounds.append(save(offers).rows)
-        unrepresented = save(unrepresented.rows.join(rounds[-1], "id", "anti"))
+        passes.append(save(offers).rows)
+        unrepresented = save(unrepresented.rows.join(passes[-1], "id", "anti"))
 
-    # Only the first round saw all trips, and it chose every trip that has no neighbour.
-    reach = rounds[0].groupBy("representative_id").agg(F.sum("trips").alias("trips"))
+    # Only the first pass saw all trips, and it chose every trip that has no neighbour.
+    reach = passes[0].groupBy("representative_id").agg(F.sum("trips").alias("trips"))
     lonely = reach.where(F.col("trips") == 1).select(F.col("representative_id").alias("id"))
-    accompanied = reduce(DataFrame.union, rounds).join(lonely, "id", "anti")
+    accompanied = reduce(DataFrame.union, passes).join(lonely, "id", "anti")
     assigned = accompanied.groupBy(*ROUTE).agg(F.min("representative_id").alias("assigned_id"))
     return lookup_join(trips.select("id", *ROUTE), assigned, ROUTE, "left").select(
         "id",

@@ -62,7 +62,7 @@ def judge_records(
     """One row per record: ``record_no``, ``body``, the trip values and what becomes of it.
 
     ``fault`` is what is wrong with the record itself. If it is not ``accepted``, ``reason`` is that
-    fault or else ``LOST_WITH_ENVELOPE``. ``details`` are the paths of further record fields to keep,
+    fault or else ``LOST_WITH_ENVELOPE``. ``details`` are paths of further record fields to keep,
     like ``attributes.sender_id``. With ``keep_empty``, an envelope without records gives one row
     that has no ``record_no`` and is neither accepted nor given a reason.
     """
@@ -118,7 +118,7 @@ def envelope_outcomes(envelopes: DataFrame) -> DataFrame:
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
-    """Add the trip values, ``accepted`` and ``reason`` to each ``line_text`` that is not skipped."""
+    """Add the trip values, ``accepted`` and ``reason`` to each ``line_text`` not skipped."""
     # Behind a generator, later filters cannot make Catalyst parse a line a second time.
     judged = lines.where(~is_skipped(F.col("line_text"))).select("*", _line_verdict())
     return judged.withColumn("accepted", F.isnull("fault")).withColumnRenamed("fault", "reason")

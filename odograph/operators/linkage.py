@@ -19,10 +19,10 @@ from odograph.functions import extents
 from odograph.functions.points import route_curve
 from odograph.functions.route_grid import AXES, RouteGrid, route_grid
 from odograph.operators.graphs import connected_components, relabel
-from odograph.operators.joins import lookup_join, tiled_join
-from odograph.operators.proximity import as_side, home, in_reach, with_positions
+from odograph.operators.joins import lookup_join
+from odograph.operators.proximity import as_side, expand_pairs, home, in_reach, with_positions
 from odograph.schemas import ROUTE
-from odograph.sources.scratch import Saved, save
+from odograph.sources.scratch import save
 
 # With more doubtful pairs of trips than this per clique, it pays to follow the certain links first.
 DOUBTFUL_PAIRS_PER_CLIQUE = 8
@@ -59,36 +59,42 @@ def link_trips(
             *extents.extent_of_group(),
         )
     )
-    components = connected_components(_links(cliques, members, grid, on))
-    labels = relabel(cliques.rows.select("clique", "node"), components, "node")
-    labelled = lookup_join(members.select(*trips.columns, "clique"), labels, ["clique"])
-    return labelled.select(*trips.columns, F.col("node").alias("group_id"))
+    contacts = _contacts(cliques.rows, grid, on, all_new=grouped is None)
+    components = connected_components(_links(contacts, cliques.count, members, grid))
 
+    nodes = cliques.rows.select("clique", "node", "size")
+    linked = lookup_join(nodes, components, ["node"], "left")
+    accompanied = linked.where(F.col("component").isNotNull() | (F.col("size") > 1))
+    labels = accompanied.select("clique", F.coalesce("component", "node").alias("label"))
+    labelled = lookup_join(members.drop(*AXES), labels, ["clique"], "left")
+    return labelled.select(*trips.columns, F.coalesce("label", "group_id").alias("group_id"))
 
-def _links(cliques: Saved, members: DataFrame, grid: RouteGrid, on: Sequence[str]) -> DataFrame:
+
+def _links(contacts: DataFrame, cliques: int, members: DataFrame, grid: RouteGrid) -> DataFrame:
     """Enough of the links between cliques to connect all that are connected."""
-    certain = F.col("certain")
-    contacts = save(
-        _contacts(cliques.rows, grid, on), doubtful_pairs=F.sum(F.when(~certain, F.col("pairs")))
-    )
-    links, doubtful = contacts.rows.where(certain), contacts.rows.where(~certain)
-    doubtful_pairs = contacts.metrics["doubtful_pairs"]
+    certain, edge = F.col("certain"), ("src", "dst", "place")
+    saved = save(contacts, doubtful_pairs=F.sum(F.when(~certain, F.col("pairs"))))
+    links, doubtful = saved.rows.where(certain).select(*edge), saved.rows.where(~certain)
+    doubtful_pairs = saved.metrics["doubtful_pairs"]
     if not doubtful_pairs:
         return links
-    if doubtful_pairs > DOUBTFUL_PAIRS_PER_CLIQUE * cliques.count:
+    if doubtful_pairs > DOUBTFUL_PAIRS_PER_CLIQUE * cliques:
         between = relabel(doubtful, connected_components(links), "src", "dst")
         doubtful = save(between.where(F.col("src") != F.col("dst"))).rows
-    return links.unionByName(_confirm(doubtful, members, grid), allowMissingColumns=True)
+    confirmed = expand_pairs(doubtful, members, "clique", AXES).where(grid.are_near)
+    return links.union(confirmed.select(*edge).distinct())
 
 
-def _contacts(cliques: DataFrame, grid: RouteGrid, on: Sequence[str]) -> DataFrame:
+def _contacts(cliques: DataFrame, grid: RouteGrid, on: Sequence[str], all_new: bool) -> DataFrame:
     """Pairs of cliques that may hold near trips. No home holds enough cliques to skew the join."""
     new = cliques.where("is_new").withColumn("place", F.struct(*on, route_curve().alias("curve")))
     probes = in_reach(new, grid, on, further_m=extents.longest_diagonal())
+    if all_new:
+        probes = probes.where(F.col("cell") >= F.col("clique.cell"))
     residents = cliques.withColumn("cell", F.col("clique.cell"))
-    once = ~F.col("is_new_b") | (F.col("node_a") < F.col("node_b"))
+    once = ~F.col("is_new_b") | (F.col("clique_a") < F.col("clique_b"))
     met = as_side(probes, "a").join(as_side(residents, "b"), "cell")
-    return met.where(once & extents.some_may_be_near(grid.chord_m)).select(
+    return met.where(extents.some_may_be_near(grid.chord_m) & once).select(
         "clique_a",
         "clique_b",
         F.col("node_a").alias("src"),
@@ -97,15 +103,3 @@ def _contacts(cliques: DataFrame, grid: RouteGrid, on: Sequence[str]) -> DataFra
         grid.are_near.alias("certain"),
         (F.col("size_a").cast("double") * F.col("size_b")).alias("pairs"),
     )
-
-
-def _confirm(doubtful: DataFrame, members: DataFrame, grid: RouteGrid) -> DataFrame:
-    """The contacts in which some route of one clique is near some route of the other."""
-    involved = doubtful.select(F.explode(F.array("clique_a", "clique_b")).alias("clique"))
-    candidates = members.select("id", "clique", *AXES)
-    needed = lookup_join(candidates, involved.distinct(), ["clique"], "semi")
-    routes = save(needed.drop("id").distinct()).rows
-    pairs = doubtful
-    for side in "ab":
-        pairs = tiled_join(pairs, as_side(routes, side), f"clique_{side}")
-    return pairs.where(grid.are_near).select("src", "dst", "place").distinct()

@@ -19,13 +19,16 @@ log = logging.getLogger(__name__)
 class Landing:
     """The tables ``trips`` and ``rejects`` of a folder, created if they are absent.
 
+    The folder can serve as the data folder of any job that reads trips.
+
     ``trace`` declares the columns that tell where a row came from; both tables have them. ``raw``
     names the column with the original text, which is kept for rejects only.
     """
 
     def __init__(self, spark: SparkSession, folder: str, trace: str, raw: str):
-        self.trips = TripTable(spark, f"{folder}/trips", trace)
-        self.rejects = LoadTable(spark, f"{folder}/rejects", f"{trace}, reason string, {raw} string")
+        self.trips = TripTable(spark, f"{folder}/trips.parquet", trace)
+        rejected = f"{trace}, reason string, {raw} string"
+        self.rejects = LoadTable(spark, f"{folder}/rejects", rejected)
         self._folder = folder
         self._raw = raw
 

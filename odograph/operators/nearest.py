@@ -41,7 +41,7 @@ def nearest_trips(trips: DataFrame, k: int = 3, radius_m: float = DEFAULT_RADIUS
 def _closest_narrowing(
     routes: DataFrame, candidates: DataFrame, k: int, radius_m: float
 ) -> DataFrame:
-    """Like ``_closest``, but routes in a crowd try a narrower radius first and mostly stop there."""
+    """Like ``_closest``, but routes in a crowd first try a narrower radius, which mostly does."""
     narrower_m = radius_m / _NARROWING
     homed = routes.withColumn("cell", home(route_grid(radius_m)))
     crowded = save(homed.groupBy("cell").count().where(F.col("count") > CROWDED_HOME_ROUTES))

@@ -41,7 +41,7 @@ def near_totals(
 ) -> DataFrame:
     """Aggregate the ``members`` near each of the distinct ``routes``, per value of ``by``.
 
-    ``measures`` maps columns of the members to ``F.sum``, ``F.min`` or ``F.max``. Returns the route,
+    ``measures`` maps member columns to ``F.sum``, ``F.min`` or ``F.max``. Returns the route,
     ``by`` and the measures; a route with no member near it has no row. Both inputs are read more
     than once, so pass saved tables.
     """
@@ -52,18 +52,14 @@ def near_totals(
     cube = F.xxhash64(*extents.cubes(radius_m / _CUBES_PER_RADIUS)).alias("cube")
     bundle = F.struct(home(grid).alias("cell"), cube, *by)
     placed = with_positions(members).withColumn("bundle", bundle)
-    summed = placed.groupBy("bundle").agg(
-        F.count("*").alias("size"), *extents.extent_of_group(), *totals
-    )
-    bundles = save(summed.where(F.col("size") >= MIN_BUNDLE_ROWS))
+    sizes = placed.groupBy("bundle").count()
+    large = save(sizes.where(F.col("count") >= MIN_BUNDLE_ROWS))
 
-    if bundles.count:
-        loose = lookup_join(placed, bundles, ["bundle"], "anti").select(*members.columns)
-        bundled = lookup_join(placed, bundles, ["bundle"], "semi")
-        found = [
-            near_join(routes, save(loose).rows, radius_m),
-            *_near_bundles(routes, bundles.rows, save(bundled).rows, grid),
-        ]
+    if large.count:
+        loose = save(lookup_join(placed, large, ["bundle"], "anti").select(*members.columns)).rows
+        bundled = save(lookup_join(placed, large, ["bundle"], "semi")).rows
+        bundles = save(bundled.groupBy("bundle").agg(*extents.extent_of_group(), *totals)).rows
+        found = [near_join(routes, loose, radius_m), *_near_bundles(routes, bundles, bundled, grid)]
     else:
         found = [near_join(routes, members, radius_m)]
 

@@ -17,24 +17,25 @@ from odograph.functions.points import has_route
 from odograph.functions.route_grid import AXES, RouteGrid, distances, positions, route_grid
 from odograph.operators.joins import lookup_join, preview, tiled_join
 from odograph.schemas import ENDS
+from odograph.sources.scratch import save
 
 DEFAULT_RADIUS_M = 1000.0
 
 
 def near_join(
-    left: DataFrame, right: DataFrame, radius_m: float, on: Sequence[str] = ()
+    left: DataFrame, right: DataFrame, radius_m: float, on: Sequence[str] = (), names: str = "ab"
 ) -> DataFrame:
     """Match every left row with the right rows that are near it at both ends and agree on ``on``.
 
-    Returns the left columns with ``_a``, the right ones with ``_b``, and the distances ``origin_m``
-    and ``destination_m``. Only the left rows are copied, so make that the smaller side.
+    Returns the columns of both sides, with their ``names`` as suffixes, and the distances
+    ``origin_m`` and ``destination_m``. Only left rows are copied, so make that the smaller side.
     """
     grid = route_grid(radius_m)
 
     def sides(probes: DataFrame, residents: DataFrame) -> tuple[DataFrame, DataFrame]:
         return (
-            as_side(in_reach(with_positions(probes, on), grid, on), "a"),
-            as_side(with_positions(residents, on).withColumn("cell", home(grid, on)), "b"),
+            as_side(in_reach(with_positions(probes, on), grid, on), names[0]),
+            as_side(with_positions(residents, on).withColumn("cell", home(grid, on)), names[1]),
         )
 
     met = tiled_join(*sides(left, right), "cell", sides(preview(left), preview(right)))
@@ -64,6 +65,18 @@ def reachable_from(rows: DataFrame, probes: DataFrame, radius_m: float) -> DataF
     return lookup_join(homed, cells, ["cell"], "semi").drop("cell")
 
 
+def expand_pairs(
+    pairs: DataFrame, members: DataFrame, key: str, columns: Sequence[str]
+) -> DataFrame:
+    """From pairs of groups, ``<key>_a`` and ``<key>_b``, to pairs of their members' ``columns``."""
+    involved = pairs.select(F.explode(F.array(f"{key}_a", f"{key}_b")).alias(key)).distinct()
+    needed = lookup_join(members, involved, [key], "semi")
+    distinct = save(needed.select(key, *columns).distinct()).rows
+    for side in "ab":
+        pairs = tiled_join(pairs, as_side(distinct, side), f"{key}_{side}")
+    return pairs
+
+
 def with_positions(rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     """Keep the rows that have both points and no null in ``on``, and add their ``AXES``."""
     usable = rows.dropna(subset=list(on)) if on else rows
@@ -106,8 +119,8 @@ def lower_id_first(pairs: DataFrame, *names: str) -> DataFrame:
     """Swap the ids of a pair, and with them the columns ``names``, if ``id_a`` is the higher."""
     in_order = F.col("id_a") < F.col("id_b")
     swapped = {
-        f"{name}_{own}": F.when(in_order, F.col(f"{name}_{own}")).otherwise(F.col(f"{name}_{other}"))
+        name + own: F.when(in_order, F.col(name + own)).otherwise(F.col(name + other))
         for name in ("id", *names)
-        for own, other in ("ab", "ba")
+        for own, other in (("_a", "_b"), ("_b", "_a"))
     }
     return pairs.withColumns(swapped)

@@ -38,7 +38,7 @@ def region_activity(trips: DataFrame, *by: str) -> DataFrame:
 
 
 def busiest_regions(activity: DataFrame, n: int) -> DataFrame:
-    """The ``n`` regions with most trips. Trips without a region can take a place, but get no row."""
+    """The ``n`` regions with most trips. The null region can take a place, but gets no row."""
     return activity.orderBy(*busiest_first()).limit(n).where(F.col("region").isNotNull())
 
 

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from odograph.functions.clock import clock_time, seconds_between, trip_hour
 from odograph.functions.logic import all_of
 from odograph.functions.points import has_route
-from odograph.operators.joins import lookup_join, tiled_join
+from odograph.operators.joins import lookup_join
 from odograph.operators.neighbourhoods import near_totals
 from odograph.operators.proximity import (
     DEFAULT_RADIUS_M,
-    as_side,
+    expand_pairs,
     from_side,
     lower_id_first,
     near_join,
@@ -47,10 +47,12 @@ def pair_report(trips: DataFrame, radius_m: float = DEFAULT_RADIUS_M) -> DataFra
 
     Region and time play no part in the pairing.
     """
-    return _count_pairs(*_occasions_and_routes(trips), radius_m)
+    return _count_pairs(near_join(*_occasions_and_routes(trips), radius_m))
 
 
-def top_of_pair_report(trips: DataFrame, limit: int, radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
+def top_of_pair_report(
+    trips: DataFrame, limit: int, radius_m: float = DEFAULT_RADIUS_M
+) -> DataFrame:
     """The first rows of ``pair_report`` in ``report_order``, without computing all the others."""
     occasions, routes = _occasions_and_routes(trips)
     # An occasion with n trips gives a row of at least n(n - 1) pairs. If enough occasions have n,
@@ -58,9 +60,11 @@ def top_of_pair_report(trips: DataFrame, limit: int, radius_m: float = DEFAULT_R
     largest = occasions.orderBy(F.desc("trips")).limit(limit)
     found, least = largest.agg(F.count("*"), F.min("trips")).first()
     repeated = F.col("trips") >= (least if found == limit else 1)
-    from_repeated = _count_pairs(occasions.where(repeated), routes, radius_m)
-    to_repeated = _count_pairs(occasions.where(~repeated), routes.where(repeated), radius_m)
-    return from_repeated.union(to_repeated).orderBy(*report_order()).limit(limit)
+    from_repeated = near_join(occasions.where(repeated), routes, radius_m)
+    others = occasions.where(~repeated)
+    to_repeated = near_join(routes.where(repeated), others, radius_m, names="ba")
+    candidates = _count_pairs(from_repeated.unionByName(to_repeated))
+    return candidates.orderBy(*report_order()).limit(limit)
 
 
 def ordered_pairs(
@@ -145,9 +149,8 @@ def cross_source_pairs(trips: DataFrame, radius_m: float, tolerance_s: float) ->
 
     apart = F.abs(seconds_between(F.col("datetime_a"), F.col("datetime_b")))
     matched = near.where((F.col("datasource_a") < F.col("datasource_b")) & (apart <= tolerance_s))
-    pairs = save(matched.select("sighting_a", "sighting_b", apart.alias("seconds_apart"))).rows
-    for side in "ab":
-        pairs = tiled_join(pairs, as_side(reports, side), f"sighting_{side}")
+    found = save(matched.select("sighting_a", "sighting_b", apart.alias("seconds_apart"))).rows
+    pairs = expand_pairs(found, reports, "sighting", ["id"])
     feeds = (F.col(f"sighting_{side}.datasource").alias(f"datasource_{side}") for side in "ab")
     return lower_id_first(pairs.select("id_a", "id_b", *feeds, "seconds_apart"), "datasource")
 
@@ -160,9 +163,8 @@ def _occasions_and_routes(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     return occasions, save(occasions.groupBy(*ROUTE).agg(F.sum("trips").alias("trips"))).rows
 
 
-def _count_pairs(occasions: DataFrame, routes: DataFrame, radius_m: float) -> DataFrame:
-    """Each trip of an occasion pairs with each trip of a near route, except with itself."""
-    near = near_join(occasions, routes, radius_m)
+def _count_pairs(near: DataFrame) -> DataFrame:
+    """Each trip of an occasion (a) pairs with each trip of a near route (b), except itself."""
     same_route = all_of(F.col(f"{name}_a") == F.col(f"{name}_b") for name in ROUTE)
     pairs = F.col("trips_a") * (F.col("trips_b") - same_route.cast("bigint"))
     points = (F.col(source).alias(name) for name, source in _REPORT_POINTS.items())

@@ -68,7 +68,8 @@ def weekly_report(
     def entries(tally: Column) -> Column:
         if region_list is not RegionList.PER_TRIP:
             return tally["region"]
-        more = F.repeat(F.concat(F.lit(separator), tally["region"]), (tally["count"] - 1).cast("int"))
+        repeats = (tally["count"] - 1).cast("int")
+        more = F.repeat(F.concat(F.lit(separator), tally["region"]), repeats)
         return F.concat(tally["region"], more)
 
     listing = F.array_join(F.transform("tallies", entries), separator)

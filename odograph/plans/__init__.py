@@ -1,7 +1,7 @@
 """Complete jobs. Each takes a session and a data folder, and returns its result as a DataFrame.
 
 Jobs that write take ``output_dir``. Without it they work in a new folder under
-``spark.checkpoint.dir``; with it they add to, or resume from, the tables that are there. A job never
+``spark.checkpoint.dir``; with it they add to, or resume from, the tables that are there. No job
 overwrites anything. Jobs that add to a table take ``load``, a name under which they are applied
 at most once.
 

@@ -162,7 +162,7 @@ def _inside(end: str, geodesic: bool) -> str:
 
 
 def box_hits(boxes: str) -> str:
-    """``usable`` boxes, every trip ``tested`` against each of them, and the ``hits`` among those."""
+    """``usable`` boxes, every trip ``tested`` against each, and the ``hits`` among those."""
     return f"""
 usable AS (
     SELECT *, abs(max_lon - min_lon) AS apart, least(apart, 360 - apart) AS width,

@@ -62,7 +62,8 @@ def merge_csv_into_trips(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Backfill a working copy of the trip table with the CSV trips that it does not hold yet."""
-    table = TripTable(spark, f"{output_folder(spark, output_dir)}/trips", "file_name string")
+    path = f"{output_folder(spark, output_dir)}/trips.parquet"
+    table = TripTable(spark, path, "file_name string")
     table.start_from(read_trips(spark, data_dir))
     valid = _judged_lines(spark, data_dir).where("accepted")
     insert_new(table, valid.select(*TRIP_VALUES, "file_name"), TRIP_VALUES)

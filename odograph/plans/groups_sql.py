@@ -22,7 +22,7 @@ WITH RECURSIVE {PAIRS},
 core AS (SELECT a.id FROM pairs GROUP BY a.id HAVING count(*) >= 4),
 {components("linked", _BOTH_CORE)},
 clusters AS (SELECT id, coalesce(component, id) AS own FROM core LEFT JOIN linked ON node = id),
-touching AS (SELECT a.id, min(own) AS nearby FROM pairs JOIN clusters c ON c.id = b.id GROUP BY a.id)
+touching AS (SELECT a.id, min(own) AS nearby FROM pairs JOIN clusters c ON c.id = b.id GROUP BY 1)
 SELECT id, CASE WHEN own IS NOT NULL THEN 'core' WHEN nearby IS NOT NULL THEN 'border'
                 ELSE 'noise' END AS role,
        coalesce(own, nearby) AS cluster_id

@@ -29,7 +29,7 @@ hours AS (
     SELECT region, {ROUTE}, hour_of_day, count(*) AS n
     FROM celled WHERE region IS NOT NULL GROUP BY ALL)
 SELECT region,
-       (row_number() OVER (PARTITION BY region ORDER BY sum(n) DESC, {ROUTE}))::INTEGER AS route_rank,
+       row_number() OVER (PARTITION BY region ORDER BY sum(n) DESC, {ROUTE})::INTEGER AS route_rank,
        {ROUTE}, sum(n)::BIGINT AS trips,
        first(hour_of_day ORDER BY hour_of_day IS NULL, n DESC, hour_of_day) AS peak_hour
 FROM hours GROUP BY region, {ROUTE} QUALIFY route_rank <= 3"""

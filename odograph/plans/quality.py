@@ -23,7 +23,7 @@ def trip_quality_by_datasource(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.profile_datasources(read_trips(spark, data_dir))
 
 
-def datasource_silences(spark: SparkSession, data_dir: str, *, min_hours: float = 24.0) -> DataFrame:
+def datasource_silences(spark: SparkSession, data_dir: str, *, min_hours: float = 24) -> DataFrame:
     """Find the long periods in which a datasource reported no trip."""
     return quality.silences(read_trips(spark, data_dir), min_hours)
 

@@ -1,4 +1,4 @@
-"""What the jobs in ``queue`` return, as DuckDB SQL. Ids that a job is free to choose are left out."""
+"""What the jobs in ``queue`` return, as DuckDB SQL, without the ids that they choose."""
 
 from odograph.plans.common_sql import FLAT_TRIPS, MESSAGES, VALUES, judged_messages
 

@@ -4,7 +4,8 @@ from odograph.plans.common_sql import WEEK
 
 IN_REPORT_REGIONS = "region IN ('Varnholt', 'L''Orvessa', 'Tzürnwald')"
 
-_IS_LATEST = "row_number() OVER (PARTITION BY region ORDER BY datetime DESC NULLS FIRST, id DESC) = 1"
+_IS_LATEST = """
+row_number() OVER (PARTITION BY region ORDER BY datetime DESC NULLS FIRST, id DESC) = 1"""
 _WEEKLY_REPORT = f"""
 SELECT string_agg(region, ', ' ORDER BY region) AS regions, {WEEK} AS week_start,
        nullif(count(datetime), 0) AS weekly_avg_trips

@@ -36,7 +36,8 @@ GROUP BY flat.id"""
 NEAREST_TRIPS = f"""
 WITH {PAIRS}
 SELECT a.id, (row_number() OVER (
-           PARTITION BY a.id ORDER BY round(origin_m + destination_m), b.id))::INTEGER AS match_rank,
+           PARTITION BY a.id ORDER BY round(origin_m + destination_m), b.id
+       ))::INTEGER AS match_rank,
        b.id AS match_id, origin_m + destination_m AS gap_m
 FROM pairs QUALIFY match_rank <= 3"""
 

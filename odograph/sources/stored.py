@@ -2,7 +2,8 @@
 
 A load is written beside the table and then renamed into it, so readers see all of it or nothing.
 A load whose name is there already is not written again, which makes a rerun job or a replayed
-micro-batch harmless. Nothing is ever overwritten. A table has one writer at a time.
+micro-batch harmless. Nothing is ever overwritten. A table has one writer at a time, and to any
+other reader it is plain Parquet, partitioned by ``load``.
 """
 
 from __future__ import annotations
@@ -22,16 +23,16 @@ from odograph.sources.filesystem import SharedPath
 INITIAL_LOAD = "initial"
 SNAPSHOT_EVERY = 16
 
-_LOAD_FOLDER = re.compile(r"\d{9}-([\w.-]+)", re.ASCII)
+_LOAD_FOLDER = re.compile(r"load=\d{9}-([\w.-]+)", re.ASCII)
 
 
 def new_load_name() -> str:
     return uuid.uuid4().hex
 
 
-def load_name_of(rows: DataFrame, unique_column: str) -> str:
-    """A load name that depends only on the values of a unique column."""
-    count, digest = rows.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(unique_column)))).first()
+def load_name_of(rows: DataFrame) -> str:
+    """A load name that depends only on the contents of ``rows``, which must be distinct."""
+    count, digest = rows.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*rows.columns)))).first()
     return f"{count}-{digest}"
 
 
@@ -57,7 +58,7 @@ class LoadTable:
         """Add the table's columns of ``rows``, unless a load of that name was added before."""
         if self.has_load(load):
             return
-        name = f"{self.load_count:09d}-{load}"
+        name = f"load={self.load_count:09d}-{load}"
         if not _LOAD_FOLDER.fullmatch(name):
             raise ValueError(f"a load name consists of letters, digits and . _ -, not {load!r}")
         pending, final = self._folder / f"_pending-{uuid.uuid4().hex}", self._folder / name

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from odograph.functions.points import flatten_points
 from odograph.schemas import INPUT_TABLES
@@ -20,11 +21,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     One task reads a table that is a single small file. Jobs that do much work per row ask to
     ``spread`` such a table over all cores; any larger table is left as it is.
     """
-    path = SharedPath(spark, f"{data_dir}/{name}.parquet")
-    rows = spark.read.schema(INPUT_TABLES[name]).parquet(str(path))
-    if spread and path.is_file() and path.size_bytes() <= _SMALL_FILE_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism)
-    return rows
+    path = f"{data_dir}/{name}.parquet"
+    schema = StructType.fromDDL(INPUT_TABLES[name])
+    rows = spark.read.schema(schema).parquet(path).select(*schema.names)
+    return _spread_if_one_file(rows, path) if spread else rows
 
 
 def read_trips(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
@@ -40,10 +40,15 @@ def read_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
-    """Follow an input table as files are added, about ``batch_bytes`` of them per micro-batch."""
+    """Follow an input table as files are added, about ``batch_bytes`` of them per micro-batch.
+
+    Files may lie in subfolders, but must hold all the table's columns themselves.
+    """
     # The file source refuses the path of a single file, but takes a pattern that matches one.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return follow_files(spark, batch_bytes).schema(INPUT_TABLES[name]).parquet(pattern)
+    reader = follow_files(spark, batch_bytes).schema(INPUT_TABLES[name])
+    rows = reader.parquet(pattern, recursiveFileLookup=True)
+    return _spread_if_one_file(rows, f"{data_dir}/{name}.parquet")
 
 
 def stream_trips(
@@ -62,3 +67,10 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read back. Fails if the path exists."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _spread_if_one_file(rows: DataFrame, path: str) -> DataFrame:
+    table = SharedPath(rows.sparkSession, path)
+    if table.is_file() and table.size_bytes() <= _SMALL_FILE_BYTES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows

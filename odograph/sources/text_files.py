@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from odograph.session import session_setting
 from odograph.sources.filesystem import SharedPath
-from odograph.sources.tables import DEFAULT_BATCH_BYTES, follow_files, read_table
+from odograph.sources.tables import follow_files, read_table
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -37,7 +37,7 @@ class TextFolder:
         """One row of ``file_name`` and ``line_text`` per line."""
         return self._load(spark, spark.read, "line_text")
 
-    def stream_lines(self, spark: SparkSession, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
+    def stream_lines(self, spark: SparkSession, batch_bytes: int) -> DataFrame:
         """The lines of every file that is in the folder or is later moved into it, once."""
         return self._load(spark, follow_files(spark, batch_bytes), "line_text")
 
@@ -81,8 +81,10 @@ def unpack_files(archive: DataFrame, text: str, path: str, *order: str) -> TextF
     A large file is written by several tasks, as parts that follow ``order``. If the archive was
     fully unpacked to ``path`` before, those files are used as they are.
     """
-    if not (SharedPath(archive.sparkSession, path) / "_SUCCESS").exists():
-        keys = ("file_name", *order)
-        lined_up = archive.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    spark, keys = archive.sparkSession, ("file_name", *order)
+    if not (SharedPath(spark, path) / "_SUCCESS").exists():
+        # Making files takes time even if they are tiny, so the tasks must not be merged by size.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        lined_up = archive.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
         lined_up.select("file_name", text).write.partitionBy("file_name").text(path, lineSep="\n")
-    return TextFolder(path, in_parts=True)
+    return TextFolder(path, in_parts=not archive.isEmpty())

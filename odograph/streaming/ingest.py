@@ -26,7 +26,8 @@ log = logging.getLogger(__name__)
 _COUNTS = ("envelopes", "received", "stored", "faulty", "lost_valid")
 _DELIVERY_STATUS = ", ".join(["delivery_date date", *(f"{name} bigint" for name in _COUNTS)])
 _FILE_STATUS = """
-    file_name string, stored bigint, rejected bigint, first_trip timestamp_ntz, last_trip timestamp_ntz
+    file_name string, stored bigint, rejected bigint,
+    first_trip timestamp_ntz, last_trip timestamp_ntz
 """
 
 

@@ -28,11 +28,14 @@ _PAIRS = "id_a bigint, id_b bigint, region_a string, region_b string"
 _SEEN_TRIPS = ", ".join(["id bigint, region string", *(f"{name} double" for name in ROUTE)])
 
 
-def weekly_trips_by_region(envelopes: DataFrame, folder: str, continuous: bool = False) -> DataFrame:
+def weekly_trips_by_region(
+    envelopes: DataFrame, folder: str, continuous: bool = False
+) -> DataFrame:
     """Count valid messages per region and week, and those delivered after their week had ended."""
     keys = ["region", "week_start"]
     table = KeyedTable(envelopes.sparkSession, f"{folder}/weekly_trips", _REGION_WEEKS, keys)
-    trips = dated(judge_records(envelopes, Policy.RECORD).where("accepted")).select("*", trip_week())
+    valid = judge_records(envelopes, Policy.RECORD).where("accepted")
+    trips = dated(valid).select("*", trip_week())
     is_late = weeks_between(F.col("week_start"), F.col("delivered_at")) >= 1
     totals = trips.groupBy(*keys).agg(
         F.count("*").alias("trips"), F.count_if(is_late).alias("late_trips")

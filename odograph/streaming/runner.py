@@ -37,9 +37,9 @@ def run_stream(
             handle_load(rows, f"batch-{batch_id}")
 
     trigger = {"processingTime": TRIGGER_INTERVAL} if continuous else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle_batch).outputMode(output_mode).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(handle_batch).trigger(**trigger)
     with session_setting(stream.sparkSession, _STATE_STORE, _ON_DISK_STATE):
-        query = writer.start(checkpointLocation=f"{folder}/checkpoint")
+        query = writer.start(outputMode=output_mode, checkpointLocation=f"{folder}/checkpoint")
     try:
         query.awaitTermination()
     finally:

@@ -46,7 +46,7 @@ TIMES = [
     datetime(2023, 1, 4, 0, 0, 0, 1),
 ]
 MISSING_POINTS = [None, (None, 1.0), (1.0, None), (math.nan, 1.0), (180.01, 0.0), (0.0, -math.inf)]
-EXACT_POINTS = [(-120.0, 70.0), (50.0, -30.0), (10.9, 48.6), (180.0, 1.0), (-180.0, 1.0), (1e-7, -0.0)]
+EXACT_POINTS = [(-120, 70), (50, -30), (10.9, 48.6), (180, 1), (-180, 1), (1e-7, -0.0)]
 
 BOXES = [
     (-120, -30, 50, 70),

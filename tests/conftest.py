@@ -12,9 +12,11 @@ from tests import awkward
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session in a zone with clock changes, which no result may depend on."""
+    """A session in a zone with clock changes, which no result may depend on. Tasks retry once."""
     settings = {
-        "spark.driver.memory": "6g",
+        "spark.master": "local[4, 2]",
+        "spark.driver.memory": "3g",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.session.timeZone": "Europe/Prague",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }

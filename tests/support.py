@@ -60,7 +60,7 @@ def body(without: str = "", **changes: object) -> str:
 
 
 def envelope(envelope_id: int, bodies: Iterable[str | None], time: datetime | None = NOON) -> dict:
-    records = [{"message_id": f"{envelope_id}-{no}", "body": text} for no, text in enumerate(bodies)]
+    records = [{"message_id": f"{envelope_id}-{n}", "body": text} for n, text in enumerate(bodies)]
     return {"envelope_id": envelope_id, "delivered_at": time, "records": records}
 
 
@@ -112,7 +112,9 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], tolerance: float = 0) -> None:
+def assert_same_rows(
+    actual: Iterable[tuple], expected: Iterable[tuple], tolerance: float = 0
+) -> None:
     """Equal but for their order. Floats may differ by ``tolerance``."""
 
     def in_order(rows: Iterable[tuple]) -> list[tuple]:

@@ -61,7 +61,8 @@ def test_components_of_long_chains_and_a_hub_across_many_tasks(spark, monkeypatc
 def check_representatives(spark, data_dir):
     pairs = {row[:2] for row in rows_of(run_sql(data_dir, similar_sql.PAIRS_WITH_DISTANCES))}
     result = rows_of(groups.representative_trips(spark, data_dir))
-    assert_same_rows([row[:1] for row in result], rows_of(run_sql(data_dir, "SELECT id FROM trips")))
+    ids = rows_of(run_sql(data_dir, "SELECT id FROM trips"))
+    assert_same_rows([row[:1] for row in result], ids)
 
     chosen = {trip_id for trip_id, representative, _ in result if trip_id == representative}
     accompanied = {a for a, _ in pairs}

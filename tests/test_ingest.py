@@ -54,7 +54,7 @@ def test_each_ingest_appends_under_higher_ids_and_reports_its_losses(spark, tmp_
 
     first, second = ingest_ids(), ingest_ids()
     assert len(set(second)) == 4 and second[:2] == first
-    rejects = spark.read.parquet(f"{tmp_path}/out/rejects/*").select("record_no", "reason", "body")
+    rejects = spark.read.parquet(f"{tmp_path}/out/rejects").select("record_no", "reason", "body")
     assert_same_rows(
         rows_of(rejects), [(0, "lost_with_envelope", body()), (1, "bad_point", BAD_POINT)] * 2
     )
@@ -68,7 +68,7 @@ def test_replaying_plain_files_reports_the_broken_ones(spark, tmp_path):
     (inbox / "empty.json").write_text("")
     options = {"files_dir": str(inbox), "output_dir": f"{tmp_path}/out"}
     assert queue.replay_envelope_files(spark, str(tmp_path), **options).count() == 1
-    rejects = spark.read.parquet(f"{tmp_path}/out/rejects/*").select("file_name", "reason")
+    rejects = spark.read.parquet(f"{tmp_path}/out/rejects").select("file_name", "reason")
     assert dict(rows_of(rejects)) == {"cut off.json": "broken_file", "empty.json": "broken_file"}
 
 

@@ -26,7 +26,8 @@ from odograph.plans import (
     similar,
     similar_sql,
 )
-from tests.support import assert_same_rows, physical_plan, rows_of, run_sql
+from odograph.schemas import INPUT_TABLES
+from tests.support import add_file, assert_same_rows, physical_plan, rows_of, run_sql
 
 EXPECTED = {
     queue.flatten_envelope_records: queue_sql.FLAT_RECORDS,
@@ -103,7 +104,11 @@ EXPECTED_BUT_FOR_IDS = {
 }
 
 # These return distances, whose last digits depend on how the formula is arranged.
-WITH_DISTANCES = (similar.similar_trip_pairs, similar.nearest_similar_trips, quality.misplaced_trips)
+WITH_DISTANCES = (
+    similar.similar_trip_pairs,
+    similar.nearest_similar_trips,
+    quality.misplaced_trips,
+)
 
 
 def check_result(job, result, data_dir):
@@ -124,3 +129,21 @@ def test_job_matches_sql(spark, data_dir, job):
     check_result(job, result, data_dir)
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in physical_plan(result)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        queue.replay_envelope_files,
+        csv_files.load_trips_csv,
+        maintenance.write_trips_to_database,
+        groups.similar_trip_groups,
+        regions.region_datasource_coverage,
+        end_to_end.queue_to_reports,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_job_matches_sql_on_empty_tables(spark, tmp_path, job):
+    for table in INPUT_TABLES:
+        add_file(tmp_path, table, [])
+    check_result(job, job(spark, str(tmp_path)), tmp_path)

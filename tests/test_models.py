@@ -72,7 +72,8 @@ def test_region_prediction_is_as_good_as_a_one_degree_lookup(spark, sample_dir,
     assert predicted.predicted_region.isin(trips.region[trains]).all()
 
     lookup = trips[trains].groupby(CELL).region.agg(lambda names: names.mode()[0]).rename("guess")
-    tested = trips[is_labelled & ~trains].join(lookup, on=CELL).merge(predicted, on=["id", "region"])
+    held_out = trips[is_labelled & ~trains]
+    tested = held_out.join(lookup, on=CELL).merge(predicted, on=["id", "region"])
     accuracy = (tested.region == tested.predicted_region).mean()
     assert accuracy >= (tested.region == tested.guess).mean() - 0.02
     assert pd.read_parquet(tmp_path / "region_accuracy").accuracy[0] == pytest.approx(accuracy)
@@ -84,7 +85,8 @@ def test_the_forecast_beats_the_eight_week_mean(spark, sample_dir, tmp_path):
         SELECT region, week_start,
                count(*) FILTER (date_trunc('week', datetime) = week_start),
                count(*) FILTER (datetime >= '2023-03-06' AND datetime < '2023-05-01') / 8
-        FROM trips, generate_series(TIMESTAMP '2023-05-01', '2023-06-19', INTERVAL 7 DAY) w(week_start)
+        FROM trips,
+             generate_series(TIMESTAMP '2023-05-01', '2023-06-19', INTERVAL 7 DAY) w(week_start)
         WHERE region IS NOT NULL GROUP BY ALL
         HAVING bool_or(datetime >= '2022-05-02' AND datetime < '2023-05-01')"""
     given = result.drop(columns="forecast_trips").itertuples(index=False)
@@ -155,7 +157,7 @@ def test_aliases_need_both_a_like_spelling_and_the_same_place(spark):
     starts = [(name, row[0]) for name, row in names.items() for _ in range(row[1])]
     starts += [(None, here), ("", here)]
     trips = flat_trips(spark, [trip(no, p, region=name) for no, (name, p) in enumerate(starts)])
-    resolved = region_aliases.resolve(trips).select("region", "trips", "canonical_region", "relation")
+    resolved = region_aliases.resolve(trips)["region", "trips", "canonical_region", "relation"]
     assert_same_rows(rows_of(resolved), [(name, *row[1:]) for name, row in names.items()])
 
 

@@ -101,20 +101,22 @@ def test_ties_and_nulls_among_the_busiest_regions(spark):
     assert rows_of(busiest) == [("a", "undated", None, 2), ("b", None, NOON, 2)]
 
 
-def test_every_run_from_the_queue_starts_afresh_and_writes_all_reports(spark, awkward_dir, tmp_path):
+def test_every_run_from_the_queue_starts_afresh_and_writes_reports(spark, awkward_dir, tmp_path):
     runs = [end_to_end.queue_to_reports(spark, awkward_dir, output_dir=str(tmp_path)) for _ in "12"]
     overview = {row.week_start: row for row in runs[0].collect()}
     assert overview == {row.week_start: row for row in runs[1].collect()}
 
     folder = max(tmp_path.iterdir())
     for report, figure in (("in_box", "box_trips"), ("by_regions", "region_trips")):
-        dated = [row for row in read_response(folder / f"weekly_trips_{report}") if row["week_start"]]
+        response = read_response(folder / f"weekly_trips_{report}")
+        dated = [row for row in response if row["week_start"]]
         assert dated
         for row in dated:
-            assert row["weekly_avg_trips"] == overview[datetime.fromisoformat(row["week_start"])][figure]
+            week = datetime.fromisoformat(row["week_start"])
+            assert row["weekly_avg_trips"] == overview[week][figure]
     parts = (folder / "similar_trips").glob("part-*")
     pairs = [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
-    assert sum(row["trip_count"] for row in pairs) == sum(r.similar_pairs for r in overview.values())
+    assert sum(p["trip_count"] for p in pairs) == sum(r.similar_pairs for r in overview.values())
 
 
 def test_the_command_line_passes_typed_options(spark, three_weeks, tmp_path):

@@ -11,7 +11,16 @@ from odograph.operators import graphs, grouping, joins, linkage, nearest, neighb
 from odograph.plans import areas, csv_files, groups, live, maintenance, maps, quality, similar
 from odograph.sources import scratch
 from tests import awkward
-from tests.support import NOON, add_file, assert_same_rows, frame, moved, physical_plan, rows_of, trip
+from tests.support import (
+    NOON,
+    add_file,
+    assert_same_rows,
+    frame,
+    moved,
+    physical_plan,
+    rows_of,
+    trip,
+)
 from tests.test_groups import check_representatives
 from tests.test_jobs_against_sql import check_result
 

@@ -6,19 +6,29 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from odograph.functions.boxes import Box
 from odograph.operators import layout, publishing
 from odograph.operators.areas import trips_in_box
+from odograph.operators.ordering import with_serials
 from odograph.plans import csv_files, maintenance, maps, queue
 from odograph.sources import scratch, stored
 from odograph.sources.database import DatabaseTable, embedded_database_url
 from odograph.sources.stored import KeyedTable, LoadTable
 from odograph.sources.tables import read_table, read_trips
 from tests import awkward
-from tests.support import add_file, assert_same_rows, flat_trips, frame, physical_plan, rows_of, trip
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    flat_trips,
+    frame,
+    physical_plan,
+    rows_of,
+    trip,
+)
 
 
 def test_a_load_is_applied_once_even_by_another_writer(spark, tmp_path):
@@ -35,6 +45,21 @@ def test_a_failed_load_leaves_no_trace_in_the_table(spark, tmp_path):
     assert table.read().isEmpty() and not table.has_load("monday")
 
 
+def test_retried_tasks_neither_lose_nor_repeat_a_trip_or_an_id(spark, tmp_path):
+    def die_midway_once(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("made-up loss of an executor")
+
+    regions = [str(no) for no in range(200)]
+    trips = flat_trips(spark, [trip(0, region=name) for name in regions]).repartition(3)
+    table = stored.TripTable(spark, str(tmp_path))
+    table.append(with_serials(trips.mapInArrow(die_midway_once, trips.schema)), "monday")
+    table.check_unique_ids()
+    assert sorted(row.region for row in table.read().collect()) == sorted(regions)
+
+
 def test_a_load_name_cannot_leave_the_table(spark, tmp_path):
     with pytest.raises(ValueError):
         LoadTable(spark, str(tmp_path), "id bigint").append(spark.range(1), "../other")
@@ -115,7 +140,7 @@ def test_database_rows_are_committed_in_chunks(spark, database_table, monkeypatc
 def test_the_copy_survives_a_chunk_that_is_inserted_twice(spark, database_table, monkeypatch):
     insert = database_table.insert_partitions
     monkeypatch.setattr(publishing, "CHUNKS_PER_JOB", 1)
-    monkeypatch.setattr(database_table, "insert_partitions", lambda rows: [*map(insert, [rows] * 2)])
+    monkeypatch.setattr(database_table, "insert_partitions", lambda r: (insert(r), insert(r)))
     trips = flat_trips(spark, [*map(trip, range(700))])
     publishing.copy_to_database(trips, database_table)
     assert_same_rows(rows_of(database_table.read()), rows_of(trips))
@@ -128,9 +153,10 @@ def test_a_lasting_database_error_is_raised(spark, database_table):
 
 def test_trips_too_long_for_the_database_are_reported(spark, tmp_path, caplog):
     add_file(tmp_path, "trips", [trip(1, region="x" * 256), trip(2, region="x" * 254 + " ")])
-    written = maintenance.write_trips_to_database(spark, str(tmp_path), output_dir=f"{tmp_path}/out")
+    options = {"output_dir": f"{tmp_path}/out"}
+    written = maintenance.write_trips_to_database(spark, str(tmp_path), **options)
     assert [len(row.region) for row in written.collect()] == [255]
-    assert [row.id for row in spark.read.parquet(f"{tmp_path}/out/left_out/*").collect()] == [1]
+    assert [row.id for row in spark.read.parquet(f"{tmp_path}/out/left_out").collect()] == [1]
     assert "1 trips have names that are too long" in caplog.text
 
 
