@@ -33,14 +33,17 @@ _COARSE_TILE_DEGREES = 10.0
 _SMALL_BOX_DEGREES = 8
 
 
-def trips_in_box(stored_trips: DataFrame, box: Box) -> DataFrame:
-    """The flat trips with an end in one box, with ``origin_inside`` and ``destination_inside``."""
+def trips_in_box(stored_trips: DataFrame, box: Box, planar: bool = False) -> DataFrame:
+    """The flat trips with an end in one box, with ``origin_inside`` and ``destination_inside``.
+
+    If ``planar``, the top and bottom of the box are parallels rather than great-circle arcs.
+    """
     shape = box.shape()
+    holds = shape.rectangle_contains if planar else shape.contains
     points = {f"{end}_inside": stored_lon_lat(end) for end in ENDS}
     nearby = stored_trips.where(any_of(shape.may_contain(*point) for point in points.values()))
     flags = {
-        name: on_globe(*point).eqNullSafe(True) & shape.contains(*point)
-        for name, point in points.items()
+        name: on_globe(*point).eqNullSafe(True) & holds(*point) for name, point in points.items()
     }
     return flatten_points(nearby.withColumns(flags).where(any_of(map(F.col, flags))))
 
@@ -50,9 +53,10 @@ def weekly_box_report(
     box: Box,
     limit: int | None = 100,
     region_list: weekly.RegionList = weekly.RegionList.PER_TRIP,
+    planar: bool = False,
 ) -> DataFrame:
     """The ``weekly.weekly_report`` of the trips in one box, with the centre of that box."""
-    report = weekly.weekly_report(trips_in_box(stored_trips, box), ",", limit, region_list)
+    report = weekly.weekly_report(trips_in_box(stored_trips, box, planar), ",", limit, region_list)
     lon, lat = box.centre
     return report.select(
         "regions",

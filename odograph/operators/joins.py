@@ -40,6 +40,10 @@ def lookup_join(
     return joined.drop("_salt", *renamed.values())
 
 
+def fits_one_tile(matches: float) -> bool:
+    return matches <= TILE_ROWS**2
+
+
 def preview(rows: DataFrame) -> DataFrame:
     """The rows from which ``tiled_join`` estimates how heavy each key is."""
     return rows.sample(fraction=PREVIEW_SHARE, seed=1)

@@ -81,8 +81,8 @@ def _links(contacts: DataFrame, cliques: int, members: DataFrame, grid: RouteGri
     if doubtful_pairs > DOUBTFUL_PAIRS_PER_CLIQUE * cliques:
         between = relabel(doubtful, connected_components(links), "src", "dst")
         doubtful = save(between.where(F.col("src") != F.col("dst"))).rows
-    confirmed = expand_pairs(doubtful, members, "clique", AXES).where(grid.are_near)
-    return links.union(confirmed.select(*edge).distinct())
+    routes = expand_pairs(doubtful, members, "clique", AXES, doubtful_pairs)
+    return links.union(routes.where(grid.are_near).select(*edge).distinct())
 
 
 def _contacts(cliques: DataFrame, grid: RouteGrid, on: Sequence[str], all_new: bool) -> DataFrame:

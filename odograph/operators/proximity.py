@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from odograph.functions.points import has_route
 from odograph.functions.route_grid import AXES, RouteGrid, distances, positions, route_grid
-from odograph.operators.joins import lookup_join, preview, tiled_join
+from odograph.operators.joins import fits_one_tile, lookup_join, preview, tiled_join
 from odograph.schemas import ENDS
 from odograph.sources.scratch import save
 
@@ -66,14 +66,18 @@ def reachable_from(rows: DataFrame, probes: DataFrame, radius_m: float) -> DataF
 
 
 def expand_pairs(
-    pairs: DataFrame, members: DataFrame, key: str, columns: Sequence[str]
+    pairs: DataFrame, members: DataFrame, key: str, columns: Sequence[str], member_pairs: float
 ) -> DataFrame:
-    """From pairs of groups, ``<key>_a`` and ``<key>_b``, to pairs of their members' ``columns``."""
+    """From pairs of groups, ``<key>_a`` and ``<key>_b``, to pairs of their members' ``columns``.
+
+    ``member_pairs`` says how many those are at most, and only decides whether to join in tiles.
+    """
     involved = pairs.select(F.explode(F.array(f"{key}_a", f"{key}_b")).alias(key)).distinct()
     needed = lookup_join(members, involved, [key], "semi")
     distinct = save(needed.select(key, *columns).distinct()).rows
+    join = DataFrame.join if fits_one_tile(member_pairs) else tiled_join
     for side in "ab":
-        pairs = tiled_join(pairs, as_side(distinct, side), f"{key}_{side}")
+        pairs = join(pairs, as_side(distinct, side), f"{key}_{side}")
     return pairs
 
 

@@ -135,7 +135,7 @@ def cross_source_pairs(trips: DataFrame, radius_m: float, tolerance_s: float) ->
     """Similar trips from different datasources at most ``tolerance_s`` apart, lower id first."""
     fields = [*ROUTE, "datetime", "datasource"]
     reports = trips.dropna(subset=fields).select("id", F.struct(*fields).alias("sighting"))
-    sightings = save(reports.select("sighting").distinct()).rows.select("sighting", "sighting.*")
+    sightings = save(reports.groupBy("sighting").count()).rows.select("*", "sighting.*")
 
     # The time is one more join key. A second of slack keeps rounding from deciding a slot.
     reach_s = tolerance_s + 1
@@ -149,8 +149,12 @@ def cross_source_pairs(trips: DataFrame, radius_m: float, tolerance_s: float) ->
 
     apart = F.abs(seconds_between(F.col("datetime_a"), F.col("datetime_b")))
     matched = near.where((F.col("datasource_a") < F.col("datasource_b")) & (apart <= tolerance_s))
-    found = save(matched.select("sighting_a", "sighting_b", apart.alias("seconds_apart"))).rows
-    pairs = expand_pairs(found, reports, "sighting", ["id"])
+    copies = (F.col("count_a").cast("double") * F.col("count_b")).alias("copies")
+    found = save(
+        matched.select("sighting_a", "sighting_b", apart.alias("seconds_apart"), copies),
+        copies=F.zeroifnull(F.sum("copies")),
+    )
+    pairs = expand_pairs(found.rows, reports, "sighting", ["id"], found.metrics["copies"])
     feeds = (F.col(f"sighting_{side}.datasource").alias(f"datasource_{side}") for side in "ab")
     return lower_id_first(pairs.select("id_a", "id_b", *feeds, "seconds_apart"), "datasource")
 

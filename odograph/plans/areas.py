@@ -22,21 +22,24 @@ def weekly_trips_in_box(
     data_dir: str,
     *,
     box: Box = defaults.REPORT_BOX,
+    planar: bool = False,
     limit: int = 100,
     region_list: RegionList = RegionList.PER_TRIP,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Count the trips that start or end in a box, for the latest weeks, as a JSON response."""
-    report = areas.weekly_box_report(read_table(spark, data_dir, "trips"), box, limit, region_list)
+    trips = read_table(spark, data_dir, "trips")
+    report = areas.weekly_box_report(trips, box, limit, region_list, planar)
     path = f"{output_folder(spark, output_dir)}/weekly_trips_in_box"
     return write_response(report, weekly.latest_week_first(), path)
 
 
 def weekly_average_in_box(
-    spark: SparkSession, data_dir: str, *, box: Box = defaults.REPORT_BOX
+    spark: SparkSession, data_dir: str, *, box: Box = defaults.REPORT_BOX, planar: bool = False
 ) -> DataFrame:
     """Give the average number of trips per week for one box."""
-    return weekly.weekly_average(areas.trips_in_box(read_table(spark, data_dir, "trips"), box))
+    trips = read_table(spark, data_dir, "trips")
+    return weekly.weekly_average(areas.trips_in_box(trips, box, planar))
 
 
 def weekly_average_by_box(spark: SparkSession, data_dir: str) -> DataFrame:

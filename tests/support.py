@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -138,3 +140,14 @@ def read_response(folder: Path) -> list[dict]:
 def physical_plan(rows: DataFrame) -> str:
     jvm = rows.sparkSession._jvm
     return jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def run_cases_ahead(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict[str, Future]]:
+    """For a fixture: call ``run`` with the parameters of each selected test that uses the fixture.
+
+    A job on small data leaves most cores idle, so several run at once. Yields them by test name.
+    """
+    cases = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {case.name: pool.submit(run, **case.callspec.params) for case in cases}
+        pool.shutdown(cancel_futures=True)

@@ -64,10 +64,9 @@ def test_box_counts(spark, data_dir):
     check_box_counts(estimates.approx_box_trip_counts(spark, data_dir), data_dir)
 
 
-def test_box_counts_from_a_summary_much_smaller_than_the_table(spark, sample_dir, tmp_path):
-    data_dir = sample_dir.replace("sf0.01", "sf0.1")
-    result = estimates.approx_box_trip_counts(spark, data_dir, output_dir=str(tmp_path))
-    check_box_counts(result, data_dir)
+def test_box_counts_from_a_summary_much_smaller_than_the_table(spark, large_sample_dir, tmp_path):
+    result = estimates.approx_box_trip_counts(spark, large_sample_dir, output_dir=str(tmp_path))
+    check_box_counts(result, large_sample_dir)
     assert spark.read.parquet(f"{tmp_path}/route_summary").count() <= operators.SUMMARY_ROUTES
 
 

@@ -27,7 +27,14 @@ from odograph.plans import (
     similar_sql,
 )
 from odograph.schemas import INPUT_TABLES
-from tests.support import add_file, assert_same_rows, physical_plan, rows_of, run_sql
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    physical_plan,
+    rows_of,
+    run_cases_ahead,
+    run_sql,
+)
 
 EXPECTED = {
     queue.flatten_envelope_records: queue_sql.FLAT_RECORDS,
@@ -123,12 +130,24 @@ def check_result(job, result, data_dir):
     assert_same_rows(rows_of(table), rows_of(expected), 1e-6 if job in WITH_DISTANCES else 0)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir):
+    def compare(job, data):
+        data_dir = {"sample": sample_dir, "awkward": awkward_dir}[data]
+        result = job(spark, data_dir)
+        check_result(job, result, data_dir)
+        assert not result.isEmpty()
+        return physical_plan(result)
+
+    yield from run_cases_ahead(request, compare)
+
+
 @pytest.mark.parametrize("job", EXPECTED | EXPECTED_BUT_FOR_IDS, ids=lambda job: job.__name__)
-def test_job_matches_sql(spark, data_dir, job):
-    result = job(spark, data_dir)
-    check_result(job, result, data_dir)
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+def test_job_matches_sql(request, comparisons, job, data):
+    plan = comparisons[request.node.name].result()
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in physical_plan(result)
+        assert operator not in plan
 
 
 @pytest.mark.parametrize(

@@ -36,6 +36,15 @@ def test_the_box_response_is_one_document_with_the_latest_week_first(spark, thre
     assert repr(latest["weekly_avg_trips"]) == "3.0"
 
 
+@pytest.mark.parametrize("planar, trips", [(False, 3), (True, 1)])
+def test_great_circle_edges_bulge_towards_the_poles(spark, tmp_path, planar, trips):
+    add_file(tmp_path, "trips", [trip(lat, (-35, lat), None) for lat in (-85, -80, 20, 85, 89)])
+    options = {"box": Box(-120, -30, 50, 70), "planar": planar}
+    assert areas.weekly_average_in_box(spark, str(tmp_path), **options).first().trips == trips
+    report = areas.weekly_trips_in_box(spark, str(tmp_path), **options)
+    assert report.first().weekly_avg_trips == trips
+
+
 def test_an_unusable_box_is_an_error(spark, three_weeks):
     with pytest.raises(ValueError, match="180"):
         areas.weekly_trips_in_box(spark, three_weeks, box=Box(-90, 0, 90, 10))

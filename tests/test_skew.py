@@ -19,15 +19,17 @@ from tests.support import (
     moved,
     physical_plan,
     rows_of,
+    run_cases_ahead,
     trip,
 )
 from tests.test_groups import check_representatives
 from tests.test_jobs_against_sql import check_result
 
 
-@pytest.fixture
-def as_if_large(spark, monkeypatch):
+@pytest.fixture(scope="module")
+def as_if_large(spark):
     """Nothing fits a broadcast, and a few rows are already a crowd."""
+    monkeypatch = pytest.MonkeyPatch()
     monkeypatch.setattr(scratch, "BROADCAST_MAX_ROWS", 0)
     monkeypatch.setattr(joins, "SALTS", 3)
     monkeypatch.setattr(joins, "HOT_KEY_SHARE", 0.1)
@@ -45,6 +47,7 @@ def as_if_large(spark, monkeypatch):
     for key, value in settings.items():
         spark.conf.set(key, value)
     yield
+    monkeypatch.undo()
     for key in settings:
         spark.conf.unset(key)
 
@@ -69,6 +72,14 @@ def crowded_dir(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def split_runs(request, spark, as_if_large, crowded_dir):
+    def compare(job):
+        check_result(job, job(spark, crowded_dir), crowded_dir)
+
+    yield from run_cases_ahead(request, compare)
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -89,8 +100,8 @@ def crowded_dir(spark, tmp_path_factory):
     ],
     ids=lambda job: job.__name__,
 )
-def test_results_do_not_depend_on_how_the_work_is_split(spark, as_if_large, crowded_dir, job):
-    check_result(job, job(spark, crowded_dir), crowded_dir)
+def test_results_do_not_depend_on_how_the_work_is_split(request, split_runs, job):
+    split_runs[request.node.name].result()
 
 
 def test_representatives_of_crowds(spark, as_if_large, crowded_dir):
@@ -121,9 +132,16 @@ def test_a_salted_lookup_equals_a_plain_join_in_which_nulls_match(spark, as_if_l
     assert largest_partition_share(salted) < 0.8
 
 
-def test_a_small_lookup_is_broadcast(spark):
-    joined = joins.lookup_join(spark.range(10**9), spark.range(5), ["id"])
-    assert "BroadcastHashJoin" in physical_plan(joined)
+@pytest.mark.parametrize(
+    "max_rows, max_bytes, is_broadcast", [(5, 10**6, True), (4, 10**6, False), (5, 100, False)]
+)
+def test_a_lookup_is_broadcast_only_within_both_limits(
+    spark, as_if_large, monkeypatch, max_rows, max_bytes, is_broadcast
+):
+    monkeypatch.setattr(scratch, "BROADCAST_MAX_ROWS", max_rows)
+    monkeypatch.setattr(scratch, "BROADCAST_MAX_BYTES", max_bytes)
+    joined = joins.lookup_join(spark.range(1000), spark.range(5), ["id"])
+    assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
 
 
 def test_running_totals_continue_across_ranges(spark, as_if_large):

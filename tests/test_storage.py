@@ -2,6 +2,7 @@
 
 import random
 import uuid
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -151,6 +152,19 @@ def test_a_lasting_database_error_is_raised(spark, database_table):
         publishing.copy_to_database(flat_trips(spark, [trip(1), trip(1)]), database_table)
 
 
+def test_times_around_clock_changes_survive_a_jvm_that_is_not_in_utc(spark, tmp_path):
+    times = [datetime(2022, *day, hour, 30) for day in ((3, 27), (10, 30)) for hour in range(4)]
+    add_file(tmp_path, "trips", [trip(no, time=time) for no, time in enumerate([*times, None])])
+    zones = spark._jvm.java.util.TimeZone
+    original = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Europe/Prague"))
+    try:
+        written = rows_of(maintenance.write_trips_to_database(spark, str(tmp_path)))
+    finally:
+        zones.setDefault(original)
+    assert_same_rows(written, rows_of(read_trips(spark, str(tmp_path))))
+
+
 def test_trips_too_long_for_the_database_are_reported(spark, tmp_path, caplog):
     add_file(tmp_path, "trips", [trip(1, region="x" * 256), trip(2, region="x" * 254 + " ")])
     options = {"output_dir": f"{tmp_path}/out"}
