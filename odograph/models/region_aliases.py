@@ -2,10 +2,11 @@
 
 A name is an alias of a more common one if they are spelled alike and most of its trips start in the
 other's territory. Spelling alone would merge look-alike towns that are far apart, and place alone
-would merge neighbours.
+would merge neighbours. Only a name with too few trips to tell where it lies is merged on spelling
+alone, and then with a name of the very same letters.
 
 Names are never compared pair by pair. Each gives a few *signatures*, and every combination of a
-signature and a map cell is held by the most common name that claims it.
+signature and a cell of space is held by the most common name that claims it.
 """
 
 from __future__ import annotations
@@ -14,23 +15,26 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from odograph.functions.earth import earth_centred
 from odograph.functions.kernels import plain_words
 from odograph.functions.logic import first_true
-from odograph.functions.points import origin_cell
+from odograph.functions.points import lon_lat
 from odograph.operators.graphs import connected_components, relabel
 from odograph.operators.joins import lookup_join
 from odograph.operators.quality import has_region
 from odograph.sources.scratch import save
 
-# A name's territory is the one-degree cells with this share of its trips, and their neighbours.
+# A name's territory is the cubic cells with this share of its trips, and their neighbours.
+CELL_SIDE_M = 100_000
 TERRITORY_SHARE = 0.05
 MIN_OVERLAP = 0.5
+MIN_LOCATED_TRIPS = 3
 
 # In shorter names one letter makes another name; in longer ones the leading words decide.
 _TYPO_LENGTHS = (6, 40)
 # What sets a qualifier off from a name: a spaced dash, a slash or an opening bracket.
 _QUALIFIER = r"(?s)(\s\p{Pd}\s|[/(\[]).*"
-_CELL = ("cell_x", "cell_y")
+_CELL = ("cell_x", "cell_y", "cell_z")
 
 
 def resolve(trips: DataFrame) -> DataFrame:
@@ -38,12 +42,14 @@ def resolve(trips: DataFrame) -> DataFrame:
 
     The canonical name is the one with most trips. ``place_trips`` counts those of all its names.
     """
-    by_cell = trips.where(has_region()).groupBy("region", *origin_cell())
+    origin = earth_centred(*lon_lat("origin"))
+    cell = (F.floor(metres / CELL_SIDE_M).alias(axis) for axis, metres in zip(_CELL, origin))
+    by_cell = trips.where(has_region()).groupBy("region", *cell)
     footprints = save(by_cell.agg(F.count("*").alias("starts"), F.min("id").alias("id"))).rows
     names = save(_names(footprints)).rows
     located = lookup_join(footprints.drop("id").dropna(), names, ["region"])
 
-    linked = connected_components(_alias_links(located))
+    linked = connected_components(_links_by_place(located).union(_links_of_rare_names(names)))
     placed = relabel(names.withColumn("place_id", F.col("name_id")), linked, "place_id")
     places = placed.groupBy("place_id").agg(
         F.min(_precedence()).alias("main"), F.sum("trips").alias("place_trips")
@@ -73,25 +79,23 @@ def _names(footprints: DataFrame) -> DataFrame:
     names = footprints.groupBy("region").agg(
         F.min("id").alias("name_id"),
         F.sum("starts").alias("trips"),
-        F.sum(F.when(F.col("cell_x").isNotNull(), F.col("starts"))).alias("located_trips"),
+        F.sum(F.when(F.isnull("cell_x"), 0).otherwise(F.col("starts"))).alias("located_trips"),
     )
     stem = plain(F.regexp_replace("region", _QUALIFIER, ""))
     return names.withColumns({"words": plain("region"), "stem": stem})
 
 
-def _alias_links(footprints: DataFrame) -> DataFrame:
+def _links_by_place(footprints: DataFrame) -> DataFrame:
     """An edge from each alias to the name in whose territory its trips start."""
-    signed = footprints.where(F.col("stem") != "").withColumns(
-        {"share": F.col("starts") / F.col("located_trips"), "cell_x": F.pmod("cell_x", 360)}
-    )
-    signed = signed.withColumn("signature", F.explode(_signatures()))
+    share = (F.col("starts") / F.col("located_trips")).alias("share")
+    signature = F.explode(_signatures()).alias("signature")
+    signed = footprints.where(F.col("stem") != "").select("*", share, signature)
 
     territories = signed.where(F.col("share") >= TERRITORY_SHARE)
     for axis in _CELL:
         around = F.sequence(F.col(axis) - 1, F.col(axis) + 1)
         territories = territories.withColumn(axis, F.explode(around))
-    claims = territories.groupBy("signature", F.pmod("cell_x", 360).alias("cell_x"), "cell_y")
-    holders = claims.agg(F.min(_precedence()).alias("holder"))
+    holders = territories.groupBy("signature", *_CELL).agg(F.min(_precedence()).alias("holder"))
 
     met = lookup_join(signed, holders, ["signature", *_CELL]).where(F.col("holder") < _precedence())
     per_cell = met.groupBy("name_id", *_CELL, "share").agg(F.min("holder").alias("holder"))
@@ -100,6 +104,15 @@ def _alias_links(footprints: DataFrame) -> DataFrame:
     return links.select("name_id", "holder.name_id", "holder.stem").toDF("src", "dst", "place")
 
 
+def _links_of_rare_names(names: DataFrame) -> DataFrame:
+    """An edge from each name with few located trips to the most common name of the same stem."""
+    spelled = names.where(F.col("stem") != "")
+    holders = spelled.groupBy("stem").agg(F.min(_precedence()).alias("holder"))
+    rare = spelled.where(F.col("located_trips") < MIN_LOCATED_TRIPS)
+    met = lookup_join(rare, holders, ["stem"]).where(F.col("holder") < _precedence())
+    return met.select("name_id", "holder.name_id", "stem").toDF("src", "dst", "place")
+
+
 def _signatures() -> Column:
     """The letters of the stem, and the same with any one left out. Names a typo apart share one."""
     letters = F.replace("stem", F.lit(" "), F.lit(""))

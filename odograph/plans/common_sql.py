@@ -1,6 +1,6 @@
 """Common table expressions shared by the DuckDB statements beside the jobs.
 
-They spell the rules out in the plainest way, without grids, tiles or merging, so that tests can
+They spell the rules out in the plainest way, without the jobs' shortcuts, so that tests can
 check the jobs against them.
 """
 
@@ -103,7 +103,7 @@ CSV_LINES = _judged(
 
 
 def placed(name: str, source: str) -> str:
-    """Adds ``o`` and ``d``, the ends in metres from the centre of the WGS-84 spheroid."""
+    """Adds the ends ``o`` and ``d`` in metres from the centre of the WGS-84 spheroid."""
 
     def position(end: str) -> str:
         lon, lat = f"radians({end}_lon)", f"radians({end}_lat)"
@@ -124,9 +124,15 @@ def metres_apart(end: str) -> str:
     return f"2 * 6371008.8e0 * asin(least(1, sqrt({squares}) / (2 * 6371008.8e0)))"
 
 
-def near(radius_m: float) -> str:
-    """The condition that the placed rows ``a`` and ``b`` are within the radius at both ends."""
-    return f"""b.o.z BETWEEN a.o.z - {radius_m} AND a.o.z + {radius_m}
+def near_join(left: str, right: str, radius_m: float) -> str:
+    """The placed rows ``a`` and ``b`` that are within the radius at both ends.
+
+    Only rows in the same or adjacent slabs along the Earth's axis need to be compared.
+    """
+    return f"""
+    (SELECT l AS a, floor(l.o.z / {radius_m}) + unnest([-1, 0, 1]) AS slab FROM {left} l) lefts
+    JOIN (SELECT r AS b, floor(r.o.z / {radius_m}) AS slab FROM {right} r) rights
+    ON lefts.slab = rights.slab
         AND {metres_apart("o")} <= {radius_m} AND {metres_apart("d")} <= {radius_m}"""
 
 
@@ -135,7 +141,7 @@ PLACED_TRIPS = f"{FLAT_TRIPS}, {placed('placed', 'FROM flat')}"
 PAIRS = f"""{PLACED_TRIPS},
 pairs AS MATERIALIZED (
     SELECT a, b, {metres_apart("o")} AS origin_m, {metres_apart("d")} AS destination_m
-    FROM placed a JOIN placed b ON a.id <> b.id AND {near(1000)})"""
+    FROM {near_join("placed", "placed", 1000)} WHERE a.id <> b.id)"""
 
 
 def components(name: str, edges: str) -> str:

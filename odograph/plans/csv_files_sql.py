@@ -1,6 +1,6 @@
 """What the jobs in ``csv_files`` return, as DuckDB SQL, without the ids that they choose."""
 
-from odograph.plans.common_sql import CSV_LINES, FLAT_TRIPS, PLACED_TRIPS, VALUES, near, placed
+from odograph.plans.common_sql import CSV_LINES, FLAT_TRIPS, PLACED_TRIPS, VALUES, near_join, placed
 
 CSV_TRIPS = f"WITH {CSV_LINES} SELECT {VALUES} FROM lines WHERE fault IS NULL"
 
@@ -27,7 +27,7 @@ LINE_MATCHES = f"""
 WITH {PLACED_TRIPS}, {CSV_LINES}, {placed("probes", "FROM lines WHERE fault IS NULL")},
 found AS (
     SELECT a.file_name, a.line_no, b.id, b.datetime AS match_time
-    FROM probes a JOIN placed b ON {near(1000)})
+    FROM {near_join("probes", "placed", 1000)})
 SELECT file_name, line_no, count(id) AS matches, min(id) AS first_match_id,
        max(match_time) AS last_match_time
 FROM lines LEFT JOIN found USING (file_name, line_no)

@@ -1,7 +1,7 @@
 """What the job in ``end_to_end`` returns, as DuckDB SQL."""
 
 from odograph.plans.areas_sql import REPORT_BOX_HITS
-from odograph.plans.common_sql import MESSAGES, VALUES, WEEK, near, placed
+from odograph.plans.common_sql import MESSAGES, VALUES, WEEK, near_join, placed
 from odograph.plans.regions_sql import IN_REPORT_REGIONS
 
 WEEKLY_OVERVIEW = f"""
@@ -9,7 +9,7 @@ WITH {MESSAGES},
 flat AS MATERIALIZED (SELECT row_number() OVER () AS id, {VALUES} FROM messages WHERE is_stored),
 {placed("placed", "FROM flat")}, {REPORT_BOX_HITS},
 partners AS (
-    SELECT a.id, count(*) AS n FROM placed a JOIN placed b ON a.id <> b.id AND {near(1000)}
+    SELECT a.id, count(*) AS n FROM {near_join("placed", "placed", 1000)} WHERE a.id <> b.id
     GROUP BY a.id)
 SELECT {WEEK} AS week_start, count(*) AS trips,
        count(*) FILTER (origin_inside OR destination_inside) AS box_trips,

@@ -1,6 +1,13 @@
 """The exact figures that the jobs in ``estimates`` approximate, as DuckDB SQL."""
 
-from odograph.plans.common_sql import BOX_HITS, FLAT_TRIPS, PLACED_TRIPS, WEEK, metres_apart, near
+from odograph.plans.common_sql import (
+    BOX_HITS,
+    FLAT_TRIPS,
+    PLACED_TRIPS,
+    WEEK,
+    metres_apart,
+    near_join,
+)
 from odograph.plans.maps_sql import ROUTE, TRIPS_IN_CELLS
 
 EXACT_DISTINCT_ROUTES = f"""
@@ -26,7 +33,7 @@ EXACT_PAIR_COUNTS = f"""
 WITH {PLACED_TRIPS},
 gaps AS MATERIALIZED (
     SELECT greatest({metres_apart("o")}, {metres_apart("d")}) AS apart_m
-    FROM placed a JOIN placed b ON a.id < b.id AND {near(5000)})
+    FROM {near_join("placed", "placed", 5000)} WHERE a.id < b.id)
 SELECT radius_m, (SELECT count(*) FROM placed) AS trips,
        (SELECT count(*) FROM gaps WHERE apart_m <= radius_m) AS pairs
 FROM (VALUES (250), (500), (1000), (2000), (5000)) radii(radius_m)"""

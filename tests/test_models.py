@@ -149,7 +149,12 @@ def test_aliases_need_both_a_like_spelling_and_the_same_place(spark):
         "Harbour 11": (here, 9, "Harbour 11", "canonical"),
         "Harbour 12": (here, 8, "Harbour 12", "canonical"),
         "Dateline": (east, 9, "Dateline", "canonical"),
-        "dateline": (west, 2, "Dateline", "same_letters"),
+        "dateline": (west, 4, "Dateline", "same_letters"),
+        "DATELINE": (far, 1, "Dateline", "same_letters"),
+        "Dateline ": (None, 4, "Dateline", "same_letters"),
+        "NEIGHBOUR": (far, 10, "NEIGHBOUR", "canonical"),
+        "Pole Camp": ((0.0, -89.9), 9, "Pole Camp", "canonical"),
+        "pole camp": ((170.0, -89.9), 4, "Pole Camp", "same_letters"),
         "Nowhere": (None, 2, "Nowhere", "canonical"),
         "???": (here, 2, "???", "canonical"),
         "!!!": (here, 1, "!!!", "canonical"),
