@@ -62,6 +62,7 @@ def link_trips(
     contacts = _contacts(cliques.rows, grid, on, all_new=grouped is None)
     components = connected_components(_links(contacts, cliques.count, members, grid))
 
+    # A trip that is alone in an unlinked clique keeps its group, so it needs no lookup row.
     nodes = cliques.rows.select("clique", "node", "size")
     linked = lookup_join(nodes, components, ["node"], "left")
     accompanied = linked.where(F.col("component").isNotNull() | (F.col("size") > 1))
@@ -90,6 +91,7 @@ def _contacts(cliques: DataFrame, grid: RouteGrid, on: Sequence[str], all_new: b
     new = cliques.where("is_new").withColumn("place", F.struct(*on, route_curve().alias("curve")))
     probes = in_reach(new, grid, on, further_m=extents.longest_diagonal())
     if all_new:
+        # Of two new cliques with different homes, it is enough that one visits the other.
         probes = probes.where(F.col("cell") >= F.col("clique.cell"))
     residents = cliques.withColumn("cell", F.col("clique.cell"))
     once = ~F.col("is_new_b") | (F.col("clique_a") < F.col("clique_b"))

@@ -23,6 +23,8 @@ def build_session(
     if local_cores:
         options["spark.master"] = f"local[{local_cores}]"
         options["spark.sql.shuffle.partitions"] = str(local_cores)
+        # Small inputs still mean much work per row, so keep them spread over the cores.
+        options["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "256k"
     options.update(settings or {})
     return SparkSession.builder.appName("odograph").config(map=options).getOrCreate()
 
