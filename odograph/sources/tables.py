@@ -24,7 +24,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     path = f"{data_dir}/{name}.parquet"
     schema = StructType.fromDDL(INPUT_TABLES[name])
     rows = spark.read.schema(schema).parquet(path).select(*schema.names)
-    return _spread_if_one_file(rows, path) if spread else rows
+    return spread_if_one_file(rows, path) if spread else rows
 
 
 def read_trips(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
@@ -48,7 +48,7 @@ def stream_table(
     pattern = f"{data_dir}/{{{name}.parquet}}"
     reader = follow_files(spark, batch_bytes).schema(INPUT_TABLES[name])
     rows = reader.parquet(pattern, recursiveFileLookup=True)
-    return _spread_if_one_file(rows, f"{data_dir}/{name}.parquet")
+    return spread_if_one_file(rows, f"{data_dir}/{name}.parquet")
 
 
 def stream_trips(
@@ -69,7 +69,8 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _spread_if_one_file(rows: DataFrame, path: str) -> DataFrame:
+def spread_if_one_file(rows: DataFrame, path: str) -> DataFrame:
+    """Deal ``rows`` to all cores if ``path``, which they were read from, is one small file."""
     table = SharedPath(rows.sparkSession, path)
     if table.is_file() and table.size_bytes() <= _SMALL_FILE_BYTES:
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
