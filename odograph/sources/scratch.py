@@ -87,7 +87,7 @@ class Saved:
     rows: DataFrame
     count: int
     metrics: dict[str, Any]
-    folder: SharedPath
+    folder: _ScratchFolder
 
     def is_small(self) -> bool:
         """Whether every executor can hold a copy."""
@@ -96,6 +96,10 @@ class Saved:
     def renamed(self, *columns: str) -> Saved:
         return replace(self, rows=self.rows.toDF(*columns))
 
+    def free(self) -> None:
+        """Give the space back now. Nothing built from ``rows`` may be run afterwards."""
+        self.folder.remove()
+
 
 def save(rows: DataFrame, **metrics: Column) -> Saved:
     """Compute ``rows`` once, now. The aggregates in ``metrics`` are taken in the same pass."""
