@@ -8,7 +8,6 @@ gives the running count at the end of every chunk (Ladner and Fischer, 1980).
 
 from __future__ import annotations
 
-import marshal
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple, TypeVar
@@ -18,14 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odograph.llm.rows import TEXT_KEY, gather_chunks, pack_documents, text_chunks
-from odograph.llm.tasks import PerWorker
+from odograph.llm.tasks import PerWorker, text_slices
 from odograph.llm.transducer import START, CountingTransducer, State
 from odograph.llm.vocabulary import Vocabulary
 
 T = TypeVar("T")
 
 # The task that reads a text maps this many of its chunks. Further ones are dealt to other tasks.
-CHUNKS_IN_PLACE = 16
+CHUNKS_IN_PLACE = 32
 
 
 class StateMap(NamedTuple):
@@ -44,7 +43,7 @@ def count_tokens(
     docs: DataFrame,
     vocabulary: Vocabulary,
     *,
-    chunk_chars: int = 4096,
+    chunk_chars: int = 2048,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -65,7 +64,7 @@ def count_tokens(
         *TEXT_KEY, F.posexplode(text_chunks(F.col("text"), chunk_chars)).alias("chunk_no", "lead")
     )
     unmapped = chunks.withColumns(
-        {"n_bytes": F.octet_length("lead"), "exit": F.lit(b""), "emitted": F.lit(0)}
+        {"n_bytes": F.octet_length("lead"), "exit": F.lit(None).cast("binary"), "emitted": F.lit(0)}
     )
     in_place = F.col("chunk_no") < CHUNKS_IN_PLACE
     dealt = map_chunks(unmapped, in_place).hint("rebalance", *TEXT_KEY, "chunk_no")
@@ -77,12 +76,15 @@ def count_tokens(
     return counted.select(F.col("id").alias(id_col), "n_bytes", n_tokens, "running_tokens")
 
 
-def state_map(machine: CountingTransducer, chunk: str) -> StateMap:
-    length = machine.synchronising_length(chunk)
-    if length is None:
-        return StateMap(chunk)
-    met, _ = machine.run(START, chunk[length - 2 : length])
-    return StateMap(chunk[:length], *machine.run(met, chunk[length:]))
+def state_maps(machine: CountingTransducer, chunks: Sequence[str]) -> list[StateMap]:
+    maps = [StateMap(chunk) for chunk in chunks]
+    lengths = enumerate(map(machine.synchronising_length, chunks))
+    leads = {n: chunks[n][:length] for n, length in lengths if length}
+    met = [machine.run(START, lead[-2:])[0] for lead in leads.values()]
+    rests = [chunks[n][len(lead) :] for n, lead in leads.items()]
+    for n, outcome in zip(leads, machine.run_abreast(met, rests)):
+        maps[n] = StateMap(leads[n], *outcome)
+    return maps
 
 
 def compose(machine: CountingTransducer, first: StateMap, second: StateMap) -> StateMap:
@@ -108,12 +110,11 @@ def _map_chunks(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         due = batch["due"].to_numpy(zero_copy_only=False)
-        chunks = batch.filter(due).to_pylist()
-        for chunk in chunks:
-            lead, exit_state, emitted = state_map(shared.get(), chunk["lead"])
-            # Format 2 has no back references, so equal states are equal bytes.
-            chunk.update(lead=lead, exit=marshal.dumps(exit_state, 2), emitted=emitted)
-        yield pa.RecordBatch.from_pylist(chunks, batch.schema)
+        chunks = batch.filter(due)
+        for rows in text_slices(chunks["lead"]):
+            columns = chunks[rows].to_pydict()
+            columns.update(zip(StateMap._fields, zip(*state_maps(shared.get(), columns["lead"]))))
+            yield pa.RecordBatch.from_pydict(columns, batch.schema)
         yield batch.filter(~due)
 
 
@@ -123,7 +124,7 @@ def _scan_texts(
     for batch in batches:
         machine, sizes, counts = shared.get(), [], []
         for chunks in batch["chunks"].to_pylist():
-            maps = [StateMap(c["lead"], marshal.loads(c["exit"]), c["emitted"]) for c in chunks]
+            maps = [StateMap(c["lead"], c["exit"], c["emitted"]) for c in chunks]
             maps[0] = compose(machine, StateMap("", START), maps[0])
             prefixes = prefix_scan(maps, partial(compose, machine))
             counts.append([prefix.emitted + machine.finish(prefix.exit) for prefix in prefixes])

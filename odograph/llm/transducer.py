@@ -7,27 +7,47 @@ so their product is finite. It is too large to list, and is compiled as the text
 
 from __future__ import annotations
 
+import marshal
+from collections.abc import Sequence
 from itertools import pairwise, permutations
 
+import numpy as np
 import regex
 
+from odograph.llm.ragged import offsets_of
 from odograph.llm.vocabulary import Vocabulary
 
 # A token that may be under way: its bytes so far, the token before it, and how many tokens up to
 # that one have not been emitted yet.
 Candidates = tuple[tuple[bytes, bytes, int], ...]
-# The beginning of a special string, the kind of the open piece, characters that wait for the next
-# one before they can be placed in a piece, and the candidates.
-State = tuple[str, str, str, Candidates]
+# Packed by ``_state``, so that it means the same in every task.
+State = bytes
 
 _NEW_PIECE: Candidates = ((b"", b"", 0),)
-START: State = ("", "", "", _NEW_PIECE)
 
 # The endings that ``SPLIT_PATTERN`` makes pieces of their own.
 _CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 _KINDS = regex.compile(r"(?P<space>\s)|(?P<letter>\p{L})|(?P<number>\p{N})|(?P<other>.)")
 
-MAX_COMPILED_TRANSITIONS = 600_000
+MAX_COMPILED_TRANSITIONS = 1_200_000
+# A prime number of slots for the transitions in use, where NumPy can look them up.
+_SLOTS = 4_194_301
+# A transition takes (state, character) to (state, count). Each pair is one number, with its second
+# part in this many bits.
+_LOW_BITS = 21
+_LOW_MASK = 2**_LOW_BITS - 1
+_SPREAD = 2_654_435_761
+
+
+def _state(special: str, kind: str, waiting: str, candidates: Candidates) -> State:
+    """The beginning of a special string, the kind of the open piece, the characters that cannot
+    be placed in a piece before the next one is known, and the candidates.
+    """
+    # Format 2 has no back references, so equal states are equal bytes.
+    return marshal.dumps((special, kind, waiting, candidates), 2)
+
+
+START = _state("", "", "", _NEW_PIECE)
 
 
 class CountingTransducer:
@@ -45,20 +65,35 @@ class CountingTransducer:
 
     def run(self, state: State, text: str) -> tuple[State, int]:
         """The state after ``text``, and the number of tokens emitted on the way."""
-        number, total = self._number(state), 0
-        table = self._table
+        numbers, total = [self._number(state)], 0
         for char in text:
-            try:
-                number, emitted = table[number][char]
-            except KeyError:
-                number, emitted = self._compile(number, char)
-                table = self._table
-            total += emitted
-        return self._states[number], total
+            self._make_room(numbers)
+            outcome = self._transition(numbers[0] << _LOW_BITS | ord(char))
+            numbers[0], total = outcome >> _LOW_BITS, total + (outcome & _LOW_MASK)
+        return self._states[numbers[0]], total
+
+    def run_abreast(
+        self, states: Sequence[State], texts: Sequence[str]
+    ) -> list[tuple[State, int]]:
+        """``run`` for many texts, which all advance by one character at a time."""
+        lengths = np.array([len(text) for text in texts], dtype=np.int64)
+        chars = np.frombuffer("".join(texts).encode("utf-32-le"), np.int32)
+        longest_first = np.argsort(-lengths)
+        starts = offsets_of(lengths)[longest_first]
+        numbers = np.array([self._number(states[n]) for n in longest_first], dtype=np.int64)
+        totals = np.zeros_like(numbers)
+
+        unfinished = len(texts) - np.cumsum(np.bincount(lengths))[:-1]
+        for step, count in enumerate(unfinished.tolist()):
+            self._make_room(numbers)
+            outcomes = self._transitions(numbers[:count] << _LOW_BITS | chars[starts[:count] + step])
+            numbers[:count] = outcomes >> _LOW_BITS
+            totals[:count] += outcomes & _LOW_MASK
+        return [(self._states[numbers[n]], int(totals[n])) for n in np.argsort(longest_first)]
 
     def finish(self, state: State) -> int:
         """The number of tokens still to emit if the text ends in ``state``."""
-        special, kind, waiting, candidates = state
+        special, kind, waiting, candidates = marshal.loads(state)
         (_, _, candidates), emitted = self._read(kind, waiting + special, candidates, at_end=True)
         return emitted + candidates[-1][2]
 
@@ -77,36 +112,49 @@ class CountingTransducer:
     def _forget(self) -> None:
         self._states: list[State] = []
         self._numbers: dict[State, int] = {}
-        self._table: list[dict[str, tuple[int, int]]] = []
-        self._may_follow: dict[tuple[bytes, bytes], bool] = {}
-        self._compiled = 0
+        self._table: dict[int, int] = {}
+        self._slots: np.ndarray | None = None
+        self._may_follow: dict[int, bool] = {}
+
+    def _make_room(self, numbers: list[int] | np.ndarray) -> None:
+        """If the table is full, start a new one that knows only these states, and renumber them."""
+        if len(self._table) >= MAX_COMPILED_TRANSITIONS:
+            states = [self._states[number] for number in numbers]
+            self._forget()
+            numbers[:] = [self._number(state) for state in states]
 
     def _number(self, state: State) -> int:
         number = self._numbers.setdefault(state, len(self._states))
         if number == len(self._states):
             self._states.append(state)
-            self._table.append({})
         return number
 
-    def _compile(self, number: int, char: str) -> tuple[int, int]:
-        state = self._states[number]
-        if self._compiled >= MAX_COMPILED_TRANSITIONS:
-            self._forget()
-            number = self._number(state)
-        target, emitted = self._step(state, char)
-        self._compiled += 1
-        transition = self._table[number][char] = self._number(target), emitted
-        return transition
+    def _transitions(self, keys: np.ndarray) -> np.ndarray:
+        if self._slots is None:
+            self._slots = np.full((_SLOTS, 2), -1)
+        places = ((keys >> _LOW_BITS) + (keys & _LOW_MASK) * _SPREAD) % _SLOTS
+        found = self._slots.take(places, axis=0)
+        (missed,) = (found[:, 0] != keys).nonzero()
+        if len(missed):
+            found[missed] = [(key, self._transition(key)) for key in keys[missed].tolist()]
+            self._slots[places[missed]] = found[missed]
+        return found[:, 1]
+
+    def _transition(self, key: int) -> int:
+        if key not in self._table:
+            target, emitted = self._step(self._states[key >> _LOW_BITS], chr(key & _LOW_MASK))
+            self._table[key] = self._number(target) << _LOW_BITS | emitted
+        return self._table[key]
 
     def _step(self, state: State, char: str) -> tuple[State, int]:
-        special, kind, waiting, candidates = state
+        special, kind, waiting, candidates = marshal.loads(state)
         special += char
         while special not in self._special_starts:
             waiting, special = waiting + special[0], special[1:]
         if special in self._vocabulary.special_strings:
-            return START, self.finish(("", kind, waiting, candidates)) + 1
+            return START, self.finish(_state("", kind, waiting, candidates)) + 1
         rest, emitted = self._read(kind, waiting, candidates, at_end=False)
-        return (special, *rest), emitted
+        return _state(special, *rest), emitted
 
     def _read(
         self, kind: str, text: str, candidates: Candidates, at_end: bool
@@ -120,6 +168,9 @@ class CountingTransducer:
                 candidates, emitted = self._merge_byte(candidates, bytes([byte]))
                 total += emitted
             text = text[length:]
+        if text and _kind(text[0]) != kind:
+            # Whatever follows, the open piece has ended. Forgetting it now merges many states.
+            return ("", text, _NEW_PIECE), total + candidates[-1][2]
         return (kind, text, candidates), total
 
     def _merge_byte(self, candidates: Candidates, byte: bytes) -> tuple[Candidates, int]:
@@ -134,11 +185,13 @@ class CountingTransducer:
         return tuple((start, before, owed - certain) for start, before, owed in alive), certain
 
     def _ends_encoding(self, before: bytes, token: bytes) -> bool:
-        if token not in self._vocabulary.ranks:
-            return False
-        if (before, token) not in self._may_follow:
-            self._may_follow[before, token] = self._vocabulary.merge(before + token)[-1] == token
-        return self._may_follow[before, token]
+        ranks = self._vocabulary.ranks
+        if not before or token not in ranks:
+            return token in ranks
+        pair = ranks[before] * len(ranks) + ranks[token]
+        if pair not in self._may_follow:
+            self._may_follow[pair] = self._vocabulary.merge(before + token)[-1] == token
+        return self._may_follow[pair]
 
 
 def _kind(char: str) -> str:
