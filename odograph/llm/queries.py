@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odograph.llm import bpe
+from odograph.llm.passages import covered
 from odograph.llm.simhash import simhash_groups
+from odograph.llm.substring_dedup import remove_repeated_words
+from odograph.llm.suffix_dedup import remove_repeated_bytes
 from odograph.llm.tables import read_corpus_table
 from odograph.llm.token_counts import count_tokens
 from odograph.llm.vocabulary import read_rank_file, read_tokenizer_json, tokenizer_file
@@ -39,6 +42,27 @@ def bpe_round_trip(
     )
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when all strings of 400 bytes that occur twice are removed."""
+    return remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        covered(F.col("removed_spans")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when runs of 50 words from earlier documents are removed."""
+    return remove_repeated_words(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        covered(F.col("removed_spans")).alias("n_removed"),
+        F.sha2("kept_text", 256).alias("kept_sha256"),
+    )
+
+
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of every document, and its group of documents linked within three bits."""
     groups = simhash_groups(read_corpus_table(spark, data_dir, "documents"))
