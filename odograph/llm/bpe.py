@@ -44,8 +44,9 @@ def encode(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """One row per input row: the id and ``token_ids``, the ranks of the text's tokens.
+    """One row per input row: the id, ``text_hash`` and ``token_ids``, the ranks of its tokens.
 
+    The hash is the ``xxhash64`` of the text, by which a decoding can be checked without the text.
     Special strings are ordinary text. Null and empty texts have no tokens. Texts of more than
     ``subtree_chars`` are spread over tasks; no other row is shuffled, and neither size changes any
     result. Null ids, repeated ids and repeated rows are all kept. Other columns are ignored.
@@ -62,8 +63,9 @@ def encode(
         *TEXT_KEY, F.posexplode(text_chunks(F.col("text"), subtree_chars)).alias("chunk_no", "text")
     )
     roots = gather_chunks(encoded(subtrees.hint("rebalance", *TEXT_KEY, "chunk_no")), "token_ids")
-    short = encoded(texts.where(~is_long).select("id", "text"))
-    long = roots.select("id", "chunks.token_ids").mapInArrow(partial(_join_subtrees, codec), short.schema)
+    short = encoded(texts.where(~is_long).select(*TEXT_KEY, "text"))
+    join_subtrees = partial(_join_subtrees, codec)
+    long = roots.select(*TEXT_KEY, "chunks.token_ids").mapInArrow(join_subtrees, short.schema)
     return short.unionByName(long).withColumnRenamed("id", id_col)
 
 
@@ -202,4 +204,4 @@ def _join_subtrees(
         for row, subtrees in enumerate(batch["token_ids"]):
             encodings = [array("i", ids.values.to_numpy().tobytes()) for ids in subtrees]
             ids = _id_lists([reduce_tree(encodings, codec.get().join)])
-            yield pa.record_batch({"id": batch["id"][row : row + 1], "token_ids": ids})
+            yield batch[row : row + 1].select(TEXT_KEY).append_column("token_ids", ids)

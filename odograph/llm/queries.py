@@ -5,25 +5,50 @@ from __future__ import annotations
 import hashlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odograph.llm import bpe
+from odograph.llm.decontamination import find_contamination
+from odograph.llm.embedding_dedup import embedding_groups
+from odograph.llm.line_dedup import remove_similar_lines
 from odograph.llm.passages import covered
 from odograph.llm.simhash import simhash_groups
 from odograph.llm.substring_dedup import remove_repeated_words
 from odograph.llm.suffix_dedup import remove_repeated_bytes
 from odograph.llm.tables import read_corpus_table
 from odograph.llm.token_counts import count_tokens
+from odograph.llm.toxicity import fit_toxicity, score_toxicity
+from odograph.llm.url_filter import ALLOW, BLOCK, judge_urls
 from odograph.llm.vocabulary import read_rank_file, read_tokenizer_json, tokenizer_file
 
+# Verdict, host and path.
+URL_RULES = (
+    (ALLOW, "org", "/"),
+    (BLOCK, "example.org", "/es/"),
+    (BLOCK, "example.org", "/en/1"),
+    (ALLOW, "com", "/fr/"),
+    (BLOCK, "com", "/de/"),
+)
+COUNTING_TOKENIZER = "byte_bpe_50k.json"
+ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
+TOXIC_SCORE = 0.3
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by ``URL_RULES``, or else by what its URL looks like."""
+    rules = [F.struct(*map(F.lit, rule)) for rule in URL_RULES]
+    table = spark.range(1).select(F.inline(F.array(*rules))).toDF("verdict", "host", "path")
+    judged = judge_urls(read_corpus_table(spark, data_dir, "pages").select("page_id", "url"), table)
+    return judged.drop("url")
+
 
 def token_counts(
     spark: SparkSession, data_dir: str, *, limit: int = 512, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """The size of every document in bytes and in tokens, and whether it is over ``limit`` tokens."""
-    vocabulary = read_tokenizer_json(tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
-    counts = count_tokens(read_corpus_table(spark, data_dir, "documents"), vocabulary)
+    """The size of every document in bytes and tokens, and whether it is over ``limit`` tokens."""
+    vocabulary = read_tokenizer_json(tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir))
+    counts = count_tokens(_texts(spark, data_dir), vocabulary)
     over_limit = (F.col("n_tokens") > limit).alias("over_limit")
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit)
 
@@ -32,9 +57,8 @@ def bpe_round_trip(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode every document and decode it again, with a digest of the ids and of the bytes."""
-    vocabulary = read_rank_file(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
-    encoded = bpe.encode(read_corpus_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    vocabulary = read_rank_file(tokenizer_file(ENCODING_RANKS, tokenizer_dir))
+    return bpe.decode(bpe.encode(_texts(spark, data_dir), vocabulary), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.arrow_udf(_id_digests, "string")("token_ids").alias("ids_sha256"),
@@ -44,7 +68,7 @@ def bpe_round_trip(
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses when all strings of 400 bytes that occur twice are removed."""
-    return remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents")).select(
+    return remove_repeated_bytes(_texts(spark, data_dir)).select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         covered(F.col("removed_spans")).alias("n_removed"),
@@ -53,9 +77,53 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document, and its group of documents linked within three bits."""
+    groups = simhash_groups(_texts(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links and the group of every embedding, at a cosine of 0.9 or more."""
+    return embedding_groups(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and whether any was altered."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return find_contamination(_texts(spark, data_dir), benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.col("leaks.item_id").alias("item_ids"),
+        F.coalesce(F.array_max("leaks.matched"), F.lit(0)).alias("matched_tokens"),
+        F.array_contains("leaks.altered", True).alias("reparameterised"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model that saw no label of the held-out quarter."""
+    docs = _texts(spark, data_dir)
+    return score_toxicity(docs, fit_toxicity(docs, training_labels(spark, data_dir))).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that have 0.8 of their words in common with earlier ones."""
+    return remove_similar_lines(_texts(spark, data_dir)).select(
+        "doc_id",
+        F.size("removed_lines").cast("long").alias("n_removed"),
+        "removed_lines",
+        F.col("kept_text").alias("text"),
+    )
+
+
 def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses when runs of 50 words from earlier documents are removed."""
-    return remove_repeated_words(read_corpus_table(spark, data_dir, "documents")).select(
+    return remove_repeated_words(_texts(spark, data_dir)).select(
         "doc_id",
         "n_words",
         covered(F.col("removed_spans")).alias("n_removed"),
@@ -63,10 +131,17 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fingerprint of every document, and its group of documents linked within three bits."""
-    groups = simhash_groups(read_corpus_table(spark, data_dir, "documents"))
-    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that models may learn from."""
+    return read_corpus_table(spark, data_dir, "labels").where(~_held_out())
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
 def _id_digests(lists: pa.Array) -> pa.Array:

@@ -38,6 +38,17 @@ def cuts_by_weight(weights: np.ndarray, limit: int) -> np.ndarray:
     return np.append(run_starts(offsets_of(weights)[:-1] // limit), len(weights))
 
 
+def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Connect each element in ``a`` to that in ``b``. A label is the least element of its class."""
+    while (apart := labels[a] != labels[b]).any():
+        a, b = labels[a[apart]], labels[b[apart]]
+        labels = labels.copy()
+        np.minimum.at(labels, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(roots := labels[labels], labels):
+            labels = roots
+    return labels
+
+
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, and the offsets of the texts among them."""
     texts = texts.cast(pa.large_binary())

@@ -52,9 +52,10 @@ def text_chunks(text: Column, chars: int) -> Column:
 
 
 def gather_chunks(chunks: DataFrame, *fields: str) -> DataFrame:
-    """One row per input row again: ``id`` and the list ``chunks`` of ``fields`` by ``chunk_no``."""
+    """One row per input row again: ``TEXT_KEY`` and ``chunks``, the ``fields`` by ``chunk_no``."""
     texts = chunks.groupBy(*TEXT_KEY).agg(
         F.sort_array(F.collect_set(F.struct("chunk_no", *fields))).alias("chunks"),
         F.count_if(F.col("chunk_no") == 0).alias("repeats"),
     )
-    return texts.select("id", "chunks", F.explode(F.sequence(F.lit(1), "repeats"))).drop("col")
+    repeated = texts.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
+    return repeated.select(*TEXT_KEY, "chunks")
