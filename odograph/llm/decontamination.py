@@ -66,10 +66,10 @@ def find_contamination(
     texts = pack_documents(docs, id_col, text_col).fillna({"id": 0})
     readings = F.array_distinct(F.array("text", F.lower("text")))
     items = _templates(benchmark.select("item_id", F.explode(readings).alias("text")).distinct())
-    items = items.withColumns({"reading": F.xxhash64("text"), "n_tokens": F.size("tokens")})
+    items = items.withColumns({"item_hash": F.xxhash64("tokens"), "n_tokens": F.size("tokens")})
     item_windows = _windows(items, [F.least("n_tokens", F.lit(window_tokens))])
     known = save(
-        item_windows.select("item_id", "reading", "n_tokens", "window", "at", "values", "shape"),
+        item_windows.select("item_id", "item_hash", "n_tokens", "window", "at", "values", "shape"),
         widths=F.collect_set(F.size("shape")),
     )
 
@@ -137,7 +137,7 @@ def _leaks(hits: DataFrame, min_tokens: int) -> DataFrame:
     telling = hits.where(verbatim | (F.size("shape") - F.size(slots) >= _MIN_FIXED_WORDS))
 
     item = [*TEXT_KEY, "item_id", "n_tokens"]
-    alignments = telling.groupBy(*item, "reading", F.col("doc_at") - F.col("at")).agg(
+    alignments = telling.groupBy(*item, "item_hash", F.col("doc_at") - F.col("at")).agg(
         union(slots).alias("slots"),
         union(places).alias("places"),
         union(F.when(verbatim, places)).alias("verbatim_places"),

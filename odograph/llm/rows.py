@@ -32,8 +32,8 @@ def pack_documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def unpack(packed: DataFrame, **results: Column) -> DataFrame:
     """The input columns, less those that ``results`` replace, and then the results."""
     stand_ins = {uuid.uuid4().hex: name for name in results}
-    both = packed.select("row.*", *(results[name].alias(key) for key, name in stand_ins.items()))
-    return both.drop(*results).withColumnsRenamed(stand_ins)
+    computed = packed.select("row", *(results[name].alias(key) for key, name in stand_ins.items()))
+    return computed.select("row.*", *stand_ins).drop(*results).withColumnsRenamed(stand_ins)
 
 
 def with_findings(packed: DataFrame, findings: Saved) -> DataFrame:
