@@ -11,8 +11,10 @@ from odograph.schemas import MESSAGE_KEYS
 
 HEADER = ",".join(MESSAGE_KEYS)
 
-_LINE_SCHEMA = ", ".join(f"{name} string" for name in (*MESSAGE_KEYS, "malformed"))
+_LINE_SCHEMA = ", ".join(f"{name} string" for name in ("lead", *MESSAGE_KEYS, "malformed"))
 _DIALECT = {"escape": '"', "columnNameOfCorruptRecord": "malformed"}
+_FIELD = r'(?:(?:"[^"]*+")++|(?!")[^,]*+)'
+_FIVE_FIELDS = rf"\A{','.join([_FIELD] * len(MESSAGE_KEYS))}\z"
 
 
 def is_skipped(line: Column) -> Column:
@@ -24,7 +26,10 @@ def judge_line(line: Column) -> Column:
     """Split and validate a line. See ``functions.validation`` for the verdict."""
 
     def judge(fields: Column) -> Column:
-        format_faults = {"bad_fields": fields["malformed"].isNotNull()}
+        format_faults = {"bad_fields": fields.isNull() | fields["malformed"].isNotNull()}
         return judge_fields(fields, lambda name: fields[name].isNotNull(), format_faults)
 
-    return let(F.from_csv(line, _LINE_SCHEMA, _DIALECT), judge)
+    # The parser gives up on the whole job at some thousands of fields, so it never sees such lines.
+    # It also drops a byte order mark at the very start, so an empty field goes in front.
+    guarded = F.when(line.rlike(_FIVE_FIELDS), F.concat(F.lit(","), line))
+    return let(F.from_csv(guarded, _LINE_SCHEMA, _DIALECT), judge)

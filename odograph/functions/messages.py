@@ -9,7 +9,7 @@ from odograph.functions.clock import format_time, from_epoch_millis
 from odograph.functions.logic import any_of, let
 from odograph.functions.points import format_point, lon_lat
 from odograph.functions.validation import judge_fields
-from odograph.schemas import MESSAGE_KEYS, SAVED_RECORDS
+from odograph.schemas import MESSAGE_KEYS, SAVED_RECORD
 
 # Faults in the make-up of a message, as opposed to a point or time that cannot be read.
 SHAPE_FAULTS = ("bad_json", "missing_key", "bad_region", "bad_datasource")
@@ -74,8 +74,12 @@ def parse_saved_records(file_text: Column) -> Column:
         body = json_string(saved["body"])
         return F.struct(saved["messageId"].alias("message_id"), body.alias("body"))
 
-    records = parse_json_object(file_text, "Records: variant")["Records"]
-    return F.transform(records.try_cast(SAVED_RECORDS), as_record)
+    at_once = parse_json_object(file_text, "Records: variant")["Records"]
+    # A variant refuses a key that is repeated anywhere. Then only what matters is read, by record.
+    texts = parse_json_object(file_text, "Records: array<string>")["Records"]
+    one_by_one = F.transform(texts, lambda text: F.from_json(text, SAVED_RECORD))
+    records = F.coalesce(at_once.try_cast(f"array<{SAVED_RECORD}>"), one_by_one)
+    return F.transform(records, as_record)
 
 
 def encode_message() -> Column:

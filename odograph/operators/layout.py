@@ -1,8 +1,9 @@
 """A trip table arranged by location, so that area lookups read little of it.
 
 Trips whose points lie in one 30-degree zone share that zone's folder, and the few that cross zones
-share another. Within a folder they follow a Z-order curve over both ends, which keeps the Parquet
-statistics of origin and destination narrow alike. One copy of the data thus serves both lookups.
+share another with all that were added later. Within a folder they follow a Z-order curve over both
+ends, which keeps the Parquet statistics of origin and destination narrow alike. One copy of the
+data thus serves both lookups.
 """
 
 from __future__ import annotations
@@ -12,30 +13,29 @@ from pyspark.sql import functions as F
 
 from odograph import schemas
 from odograph.functions.boxes import Box
-from odograph.functions.points import lon_lat, nest_points, route_curve
+from odograph.functions.points import lon_lat, route_curve
 from odograph.operators.areas import trips_in_box
+from odograph.sources.stored import ANY_ZONE
 
 _ZONE_DEGREES = 30
 _ZONES_AROUND = 360 // _ZONE_DEGREES
-_SEVERAL_ZONES = -1
 _NO_ZONE = -2
 
 
-def write_by_location(trips: DataFrame, path: str) -> None:
-    """Write flat trips, those without points included, as a new table with the trip schema."""
+def by_location(trips: DataFrame) -> DataFrame:
+    """Flat trips, those without points included, with their ``zone`` and in the order to store."""
     origin, destination = (_zone(*lon_lat(end)) for end in schemas.ENDS)
-    zone = F.when(origin != destination, _SEVERAL_ZONES).otherwise(
+    zone = F.when(origin != destination, ANY_ZONE).otherwise(
         F.coalesce(origin, destination, F.lit(_NO_ZONE))
     )
-    keyed = trips.withColumns({"zone": zone, "curve": route_curve()})
+    keyed = trips.withColumns({"zone": zone.cast("int"), "curve": route_curve()})
     # The id lets a range boundary fall inside a route that is repeated very often.
     order = ("zone", "curve", "id")
-    arranged = nest_points(keyed).repartitionByRange(*order).sortWithinPartitions(*order)
-    arranged.select("id", *schemas.MESSAGE_KEYS, "zone").write.partitionBy("zone").parquet(path)
+    return keyed.repartitionByRange(*order).sortWithinPartitions(*order).drop("curve")
 
 
 def look_up_box(spark: SparkSession, path: str, box: Box) -> DataFrame:
-    """``areas.trips_in_box`` on a table from ``write_by_location``."""
+    """``areas.trips_in_box`` on a trip table, reading only the zones that the box touches."""
     shape = box.shape()
     west, east = (F.floor(lon / _ZONE_DEGREES) for lon in shape.lon_range())
     south, north = map(_zone_row, shape.lat_range())
@@ -44,7 +44,7 @@ def look_up_box(spark: SparkSession, path: str, box: Box) -> DataFrame:
     overlaps = alongside & F.floor(zone / _ZONES_AROUND).between(south, north)
 
     table = spark.read.schema(f"{schemas.TRIPS}, zone int").parquet(path)
-    return trips_in_box(table.where(overlaps | (zone == _SEVERAL_ZONES)).drop("zone"), box)
+    return trips_in_box(table.where(overlaps | (zone == ANY_ZONE)).drop("zone", "load"), box)
 
 
 def _zone(lon: Column, lat: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from odograph.operators.ingest import Policy, judge_records
 from odograph.operators.joins import not_yet_in
 from odograph.operators.ordering import with_serials
+from odograph.sources.filesystem import SharedPath
 from odograph.sources.scratch import scratch_scope
 from odograph.sources.stored import LoadTable, TripTable, new_load_name
 
@@ -27,11 +28,11 @@ class Landing:
     """
 
     def __init__(self, spark: SparkSession, folder: str, trace: str, raw: str):
-        self.trips = TripTable(spark, f"{folder}/trips.parquet", trace)
-        rejected = f"{trace}, reason string, {raw} string"
-        self.rejects = LoadTable(spark, f"{folder}/rejects", rejected)
+        self._spark = spark
         self._folder = folder
+        self._trace = trace
         self._raw = raw
+        self._open()
 
     @classmethod
     def for_envelopes(cls, spark: SparkSession, folder: str) -> Landing:
@@ -45,6 +46,14 @@ class Landing:
     def for_csv_files(cls, spark: SparkSession, folder: str) -> Landing:
         return cls(spark, folder, "file_name string", "line_text")
 
+    def recreate(self) -> None:
+        """Start both tables afresh. The old ones are retired, with the progress of their stream."""
+        SharedPath(self._spark, f"{self._folder}/checkpoint").retire()
+        for folder in (self.rejects.folder, self.trips.folder):
+            if folder.child_names():
+                folder.retire()
+        self._open()
+
     def store(self, records: DataFrame, load: str) -> DataFrame:
         """Write one load to both tables. Repeating it only completes what is missing.
 
@@ -67,6 +76,11 @@ class Landing:
         if stored + rejected != expected:
             raise RuntimeError(f"{stored} stored and {rejected} rejected, but {expected} came in")
 
+    def _open(self) -> None:
+        self.trips = TripTable(self._spark, f"{self._folder}/trips.parquet", self._trace)
+        rejected = f"{self._trace}, reason string, {self._raw} string"
+        self.rejects = LoadTable(self._spark, f"{self._folder}/rejects", rejected)
+
 
 def store_envelopes(
     landing: Landing, envelopes: DataFrame, policy: Policy, load: str | None = None

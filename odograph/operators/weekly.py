@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from odograph.functions.clock import add_weeks, trip_hour, trip_week, weeks_between
 from odograph.operators.joins import lookup_join
+from odograph.sources.scratch import save
 
 MOVING_AVERAGE_WEEKS = 4
 
@@ -52,18 +53,24 @@ def weekly_report(
     """Each week's sorted ``regions`` and its trip count, ``weekly_avg_trips``, latest week first.
 
     Undated trips form a null week, which comes first and has no count. Only counts per region are
-    shuffled; the list is spelled out from them at the very end, for the weeks that are kept.
+    shuffled. The weeks that are kept are dealt to many tasks, which spell out their lists.
     """
     region_list = RegionList(region_list)
     region = F.lit(None).cast("string") if region_list is RegionList.NONE else F.col("region")
     counts = trips.groupBy(trip_week(), region.alias("region")).count()
+    if limit is not None:
+        counts = save(counts).rows
+        latest = counts.select("week_start").distinct().orderBy(*latest_week_first()).limit(limit)
+        is_kept = F.col("week_start").eqNullSafe(F.col("kept"))
+        counts = counts.join(F.broadcast(latest.toDF("kept")), is_kept, "semi")
     tally = F.when(F.col("region").isNotNull(), F.struct("region", "count"))
     weeks = counts.groupBy("week_start").agg(
         F.sort_array(F.collect_list(tally)).alias("tallies"), F.sum("count").alias("trips")
     )
-    weeks = weeks.orderBy(*latest_week_first())
-    if limit is not None:
-        weeks = weeks.limit(limit)
+    # The lists are far larger than their tallies, so these tasks must not be merged by size.
+    tasks = trips.sparkSession.sparkContext.defaultParallelism
+    weeks = weeks.repartitionByRange(tasks, *latest_week_first())
+    weeks = weeks.sortWithinPartitions(*latest_week_first())
 
     def entries(tally: Column) -> Column:
         if region_list is not RegionList.PER_TRIP:

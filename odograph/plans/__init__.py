@@ -2,8 +2,8 @@
 
 Jobs that write take ``output_dir``. Without it they work in a new folder under
 ``spark.checkpoint.dir``; with it they add to, or resume from, the tables that are there. No job
-overwrites anything. Jobs that add to a table take ``load``, a name under which they are applied
-at most once.
+deletes anything there: what one replaces is moved to ``_retired``. Jobs that add to a table take
+``load``, a name under which they are applied at most once.
 
 Beside each module, one ending in ``_sql`` states the same results as plain DuckDB SQL, for tests.
 """

@@ -33,7 +33,7 @@ def load_trips_csv(
     folder, load = output_folder(spark, output_dir), load or new_load_name()
     files = csv_folder(spark, data_dir, files_dir, unpack_to=f"{folder}/files/{load}")
     landing = Landing.for_csv_files(spark, folder)
-    landing.store(judge_lines(files.read_lines(spark)), load)
+    landing.store(judge_lines(files.read_lines()), load)
     return landing.trips.read().select("id", *TRIP_VALUES)
 
 

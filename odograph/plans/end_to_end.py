@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +18,12 @@ from odograph.operators.regions import in_regions
 from odograph.operators.weekly import RegionList
 from odograph.plans import defaults
 from odograph.schemas import ENDS
+from odograph.sources.filesystem import SharedPath
 from odograph.sources.responses import write_json_lines, write_response
 from odograph.sources.scratch import output_folder, save
 from odograph.sources.tables import read_envelopes
 
-log = logging.getLogger(__name__)
+_REPORTS = ("similar_trips", "weekly_trips_in_box", "weekly_trips_by_regions")
 
 
 def queue_to_reports(
@@ -38,15 +37,15 @@ def queue_to_reports(
 ) -> DataFrame:
     """Rebuild the trip table from the queue and write the similar-trips, box and region reports.
 
-    Every run recreates the table, empty, in a folder named after its start time; earlier runs stay
-    as they are. Returns an overview with each week's figures from the table and the three reports.
+    Every run recreates the table and the reports at the same paths, and keeps those of the run
+    before in ``_retired``. Returns an overview with each week's figures from all four.
     """
-    shape = box.shape()
-    started = datetime.datetime.now(datetime.UTC)
-    folder = f"{output_folder(spark, output_dir)}/run-{started:%Y%m%dT%H%M%S.%f}"
-    log.info("rebuilding the trip table and the reports in %s", folder)
-
+    shape, folder = box.shape(), output_folder(spark, output_dir)
     landing = Landing.for_envelopes(spark, folder)
+    landing.recreate()
+    for report in _REPORTS:
+        SharedPath(spark, f"{folder}/{report}").retire()
+
     store_envelopes(landing, read_envelopes(spark, data_dir), Policy.ENVELOPE)
     trips = landing.trips.read()
 
@@ -68,4 +67,4 @@ def queue_to_reports(
     )
     figures = trip_counts.unionByName(pair_counts, allowMissingColumns=True)
     sums = (F.zeroifnull(F.sum(name)).alias(name) for name in figures.columns[1:])
-    return figures.groupBy("week_start").agg(*sums)
+    return save(figures.groupBy("week_start").agg(*sums)).rows

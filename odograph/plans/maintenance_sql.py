@@ -13,6 +13,23 @@ FROM (VALUES (1, 'create', false), (2, 'load', true), (3, 'create_again', true),
              (4, 'truncate', false), (5, 'reload', true), (6, 'recreate', false))
      steps(step_no, step_name, is_filled)"""
 
+COUNTS_AFTER_EACH_ACTION = f"""
+WITH {FLAT_TRIPS}, {MESSAGES},
+steps(step_no, step_name, given, deduplicated, ingests) AS (
+    VALUES (1, 'recreate', 0, 0, 0), (2, 'ingest', 0, 0, 1), (3, 'truncate', 0, 0, 0),
+           (4, 'load', 1, 0, 0), (5, 'deduplicate', 0, 1, 0), (6, 'ingest_again', 0, 1, 1),
+           (7, 'cluster', 0, 1, 1), (8, 'stream_ingest', 0, 1, 2)),
+tallies AS (
+    SELECT count(*) FILTER (is_given) AS in_trips, count(*) FILTER (NOT is_given) AS in_queue
+    FROM (SELECT {VALUES}, true AS is_given FROM flat
+          UNION ALL SELECT {VALUES}, false FROM messages WHERE is_stored)
+    GROUP BY {VALUES})
+SELECT step_no, step_name, coalesce(sum(copies), 0)::BIGINT AS row_count, row_count AS distinct_ids,
+       count(*) FILTER (copies > 0) AS distinct_trips
+FROM (SELECT *, given * in_trips + deduplicated * least(in_trips, 1) + ingests * in_queue AS copies
+      FROM steps LEFT JOIN tallies ON true)
+GROUP BY step_no, step_name"""
+
 DISTINCT_TRIPS = f"""
 WITH {FLAT_TRIPS}
 SELECT min(id) AS id, {VALUES}, count(*) AS copies FROM flat GROUP BY ALL"""

@@ -91,7 +91,7 @@ def replay_envelope_files(
     folder, load = output_folder(spark, output_dir), load or new_load_name()
     files = envelope_folder(spark, data_dir, files_dir, unpack_to=f"{folder}/files/{load}")
     landing = Landing.for_envelope_files(spark, folder)
-    landing.store(ingest.judge_saved_envelopes(files.read_files(spark), Policy.ENVELOPE), load)
+    landing.store(ingest.judge_saved_envelopes(files.read_files(), Policy.ENVELOPE), load)
     return landing.trips.read().select("id", *TRIP_VALUES)
 
 

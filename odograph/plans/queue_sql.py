@@ -59,6 +59,10 @@ QUALIFY NOT bool_or(is_stored) OVER (PARTITION BY message_id, body)
 
 REPLAYED_TRIPS = f"WITH {_FILE_MESSAGES} SELECT {VALUES} FROM file_messages WHERE is_stored"
 
+REPLAYED_RECORDS = f"""
+WITH {_FILE_MESSAGES}
+SELECT file_name, record_no::INTEGER AS record_no, {VALUES} FROM file_messages WHERE is_stored"""
+
 NEW_FILE_MESSAGES = f"""
 WITH {MESSAGES}, {_FILE_MESSAGES}
 SELECT message_id, min(file_name) AS file_name, {VALUES}

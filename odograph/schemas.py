@@ -35,9 +35,10 @@ ENVELOPES = """
         aws_region: string>>
 """
 
-# The part of a saved envelope's "Records" that ingest reads.
-SAVED_RECORDS = "array<struct<messageId: string, body: variant>>"
+# The part of a saved envelope's record that ingest reads.
+SAVED_RECORD = "struct<messageId: string, body: variant>"
 
+MANUAL_TRIPS = TRIPS.replace("id bigint", "entry_id bigint")
 ENVELOPE_FILES = "file_name string, file_text string"
 CSV_LINES = "file_name string, line_no bigint, line_text string"
 QUERY_BOXES = "box_id bigint, min_lon double, min_lat double, max_lon double, max_lat double"
@@ -45,6 +46,7 @@ REGION_LISTS = "list_id bigint, regions array<string>"
 
 INPUT_TABLES = {
     "trips": TRIPS,
+    "manual_trips": MANUAL_TRIPS,
     "envelopes": ENVELOPES,
     "envelope_files": ENVELOPE_FILES,
     "trip_csv_lines": CSV_LINES,

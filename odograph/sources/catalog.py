@@ -1,53 +1,45 @@
-"""A trip table in Spark's catalog, for people and tools that query it by name in SQL."""
+"""The trip table under a name in Spark's catalog, for people and tools that query it in SQL."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from odograph import schemas
 
+_COMMENT = "Odograph trip table"
 
-class NamedTripTable:
-    """The life cycle of a managed Parquet table with the trip schema."""
 
-    def __init__(self, spark: SparkSession, name: str):
+class TableName:
+    """An SQL name for the trip table at ``path``. Dropping it leaves the files alone.
+
+    By default it is made from the path, so that tables in different places do not compete for it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, name: str | None = None):
         self.spark = spark
-        self.name = name
+        self.name = name or f"trips_{zlib.crc32(path.encode()):08x}"
+        self._path = path
 
     def create(self) -> None:
-        """Create the table unless it exists."""
-        self._sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schemas.TRIPS}) USING parquet")
-
-    def recreate(self) -> None:
+        """Make the name stand for the table. A name that something else has is refused."""
         self.drop()
-        self.create()
+        self._sql(
+            f"CREATE TABLE IDENTIFIER(:name) ({schemas.TRIPS}) USING parquet"
+            f" OPTIONS (recursiveFileLookup true) COMMENT '{_COMMENT}' LOCATION :path"
+        )
 
     def drop(self) -> None:
-        self._sql("DROP TABLE IF EXISTS IDENTIFIER(:name)")
-
-    def truncate(self) -> None:
-        self._sql("TRUNCATE TABLE IDENTIFIER(:name)")
-
-    def append(self, stored_trips: DataFrame) -> None:
-        stored_trips.select(*self.read().columns).write.insertInto(self.name)
+        if self.spark.catalog.tableExists(self.name):
+            if self.spark.catalog.getTable(self.name).description != _COMMENT:
+                raise ValueError(f"{self.name} is the name of a table that is no trip table")
+            self._sql("DROP TABLE IDENTIFIER(:name)")
 
     def read(self) -> DataFrame:
+        """The table as it is now. Spark remembers a named table's files until it is refreshed."""
+        self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
     def _sql(self, statement: str) -> None:
-        self.spark.sql(statement, args={"name": self.name})
-
-
-@contextmanager
-def temporary_database(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Make a database under a new name inside ``folder``, and drop it after the block."""
-    name = f"odograph_{uuid.uuid4().hex}"
-    spark.sql(f"CREATE DATABASE {name} LOCATION :path", args={"path": f"{folder}/{name}"})
-    try:
-        yield name
-    finally:
-        spark.sql(f"DROP DATABASE {name} CASCADE")
+        self.spark.sql(statement, args={"name": self.name, "path": self._path})

@@ -2,8 +2,16 @@
 
 from __future__ import annotations
 
+import datetime
+import logging
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
+RETIRED = "_retired"
+
 
 class SharedPath:
     """A file or folder that every node of the cluster can reach."""
@@ -20,6 +28,21 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    @property
+    def absolute(self) -> SharedPath:
+        return SharedPath(self._spark, self._system.makeQualified(self._path).toString())
+
+    @property
+    def parent(self) -> SharedPath:
+        return SharedPath(self._spark, self.absolute._path.getParent().toString())
+
+    def is_same(self, other: SharedPath) -> bool:
+        return self.absolute._path.equals(other.absolute._path)
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -30,11 +53,11 @@ class SharedPath:
         return self._system.getContentSummary(self._path).getLength()
 
     def child_names(self) -> list[str]:
-        return sorted(child.getPath().getName() for child in self._system.listStatus(self._path))
-
-    def empty_file_names(self) -> list[str]:
-        children = self._system.listStatus(self._path)
-        return [c.getPath().getName() for c in children if not c.getLen() and c.isFile()]
+        """The names in a folder, fetched from the JVM in one piece."""
+        jvm = self._spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._path))
+        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
@@ -42,3 +65,26 @@ class SharedPath:
     def rename(self, target: SharedPath) -> None:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
+
+    def retire(self) -> SharedPath:
+        """Make way for a successor by moving this path, if it exists, into ``RETIRED`` beside it.
+
+        It stays there, under the returned name, until its owner decides to delete it.
+        """
+        now = datetime.datetime.now(datetime.UTC)
+        target = self.parent / RETIRED / f"{now:%Y%m%dT%H%M%S.%f}-{self.name}"
+        if self.exists():
+            target.parent.make_folder()
+            self.rename(target)
+            log.info("kept the former %s as %s", self, target)
+        return target
+
+    def create_file(self) -> closing:
+        """A Java stream into a new file. Fails if the file exists."""
+        return closing(self._system.create(self._path, False))
+
+    def copy_into(self, stream: object, skip_bytes: int = 0) -> None:
+        """Append this file to a stream from ``create_file``, through a small buffer."""
+        with closing(self._system.open(self._path)) as source:
+            source.seek(skip_bytes)
+            source.transferTo(stream)

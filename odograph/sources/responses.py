@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from odograph.sources.scratch import save
+from odograph.sources.filesystem import SharedPath
+from odograph.sources.scratch import save, scratch_folder, scratch_scope
 
 _JSON_OPTIONS = {
     "ignoreNullFields": "false",
@@ -16,7 +18,7 @@ _JSON_OPTIONS = {
 }
 # Counts that clients read as floats.
 _FLOAT_FIELDS = ("weekly_avg_trips",)
-_OPENING, _ROW, _CLOSING = range(3)
+_DOCUMENT = "part-00000.json"
 
 
 def write_json_lines(rows: DataFrame, path: str) -> None:
@@ -27,23 +29,23 @@ def write_json_lines(rows: DataFrame, path: str) -> None:
 def write_response(report: DataFrame, order: Sequence[Column], path: str) -> DataFrame:
     """Write a report as the one document ``{"data": [...]}``, and return its rows in ``order``.
 
-    A single file has a single writer, so this is for reports whose number of rows is bounded by a
-    limit or by the calendar. The rows are streamed a line at a time, never gathered in one value.
+    Tasks sort and encode the rows in parallel. Their pieces are then streamed into the one file in
+    the new folder ``path``, so the document is never held in memory.
     """
-    rows = save(report).rows
-    position = F.row_number().over(Window.orderBy(*order))
+    spark, rows = report.sparkSession, save(report).rows.orderBy(*order)
     as_json = F.to_json(F.struct(*_json_columns(rows)), _JSON_OPTIONS)
-    lines = rows.select(
-        F.lit(_ROW).alias("part"),
-        position.alias("position"),
-        F.concat(F.when(position > 1, ",").otherwise(" "), as_json).alias("line"),
-    )
-    brackets = rows.sparkSession.sql(
-        "VALUES (?, 0, ?), (?, 0, ?)", args=[_OPENING, '{"data": [', _CLOSING, "]}"]
-    )
-    document = lines.union(brackets).coalesce(1).sortWithinPartitions("part", "position")
-    document.select("line").write.text(path)
-    return rows.orderBy(*order)
+    folder = SharedPath(spark, path)
+    pending = folder.parent / f"_pending-{uuid.uuid4().hex}"
+    with scratch_scope(), (pending / _DOCUMENT).create_file() as document:
+        encoded = scratch_folder(spark) / "pieces"
+        rows.select(F.concat(F.lit(","), as_json).alias("line")).write.text(str(encoded))
+        pieces = (encoded / name for name in encoded.child_names() if name.startswith("part-"))
+        document.writeBytes('{"data": [\n')
+        for number, piece in enumerate(filter(SharedPath.size_bytes, pieces)):
+            piece.copy_into(document, skip_bytes=0 if number else len(","))
+        document.writeBytes("]}\n")
+    pending.rename(folder)
+    return rows
 
 
 def _json_columns(rows: DataFrame) -> list[Column]:

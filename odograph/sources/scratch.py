@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
@@ -93,6 +93,10 @@ class Saved:
         """Whether every executor can hold a copy."""
         return self.count <= BROADCAST_MAX_ROWS and self.folder.size_bytes() <= BROADCAST_MAX_BYTES
 
+    def for_join(self) -> DataFrame:
+        """The rows, marked for broadcast if they are small."""
+        return F.broadcast(self.rows) if self.is_small() else self.rows
+
     def renamed(self, *columns: str) -> Saved:
         return replace(self, rows=self.rows.toDF(*columns))
 
@@ -101,20 +105,33 @@ class Saved:
         self.folder.remove()
 
 
+def scratch_folder(spark: SparkSession) -> _ScratchFolder:
+    """A new, empty folder that lasts as long as the current scope or, outside any, the application."""
+    folder, scope = _ScratchFolder(spark), _scope.get()
+    folder.make_folder()
+    if scope is None:
+        folder.remove_at_exit()
+    else:
+        scope.append(folder)
+    return folder
+
+
 def save(rows: DataFrame, **metrics: Column) -> Saved:
     """Compute ``rows`` once, now. The aggregates in ``metrics`` are taken in the same pass."""
-    spark = rows.sparkSession
-    folder = _ScratchFolder(spark)
-    scope = _scope.get()
-    if scope is not None:
-        scope.append(folder)
+    return _save_in(scratch_folder(rows.sparkSession), rows, metrics)
 
-    observation = Observation()
-    measures = [value.alias(name) for name, value in {"count": F.count("*"), **metrics}.items()]
-    rows.observe(observation, *measures).write.parquet(str(folder))
-    if scope is None:
-        folder.remove_at_exit()
 
+def save_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> Saved:
+    """Save what ``compute`` returns, and free all that it saved on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        return _save_in(folder, compute(), {})
+
+
+def _save_in(folder: _ScratchFolder, rows: DataFrame, metrics: dict[str, Column]) -> Saved:
+    observation, path = Observation(), f"{folder}/rows"
+    measures = [value.alias(name) for name, value in {"count": F.count("*"), **metrics}.items()]
+    rows.observe(observation, *measures).write.parquet(path)
     measured = dict(observation.get)
-    written = spark.read.schema(rows.schema).parquet(str(folder))
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return Saved(written, measured.pop("count"), measured, folder)

@@ -2,8 +2,9 @@
 
 A load is written beside the table and then renamed into it, so readers see all of it or nothing.
 A load whose name is there already is not written again, which makes a rerun job or a replayed
-micro-batch harmless. Nothing is ever overwritten. A table has one writer at a time, and to any
-other reader it is plain Parquet, partitioned by ``load``.
+micro-batch harmless. Nothing is ever deleted: a table that is emptied or rewritten is retired as a
+whole. A table has one writer at a time, and to any other reader it is plain Parquet, partitioned
+by ``load``.
 """
 
 from __future__ import annotations
@@ -22,35 +23,46 @@ from odograph.sources.filesystem import SharedPath
 
 INITIAL_LOAD = "initial"
 SNAPSHOT_EVERY = 16
+# The zone of trips that may lie anywhere, which all are until the table is arranged by location.
+ANY_ZONE = -1
 
 _LOAD_FOLDER = re.compile(r"load=\d{9}-([\w.-]+)", re.ASCII)
+_LAST_ID_NOTE = "_last-id-"
 
 
 def new_load_name() -> str:
     return uuid.uuid4().hex
 
 
-def load_name_of(rows: DataFrame) -> str:
-    """A load name that depends only on the contents of ``rows``, which must be distinct."""
-    count, digest = rows.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*rows.columns)))).first()
-    return f"{count}-{digest}"
-
-
 class LoadTable:
-    """An append-only table, created empty if it is absent."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
+    """An append-only table, created empty if it is absent. A folder of anything else is refused."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        partition_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._folder = SharedPath(spark, path)
-        self._folder.make_folder()
-        matches = map(_LOAD_FOLDER.fullmatch, self._folder.child_names())
-        self._loads = {match[1]: f"{self._folder}/{match[0]}" for match in matches if match}
+        self.folder = SharedPath(spark, path)
+        self._partition_by = partition_by
+        self.folder.make_folder()
+        names = [name for name in self.folder.child_names() if name[0] not in "_."]
+        matches = [_LOAD_FOLDER.fullmatch(name) for name in names]
+        if not all(matches):
+            raise ValueError(f"cannot add to {path}, which holds files that are not loads")
+        self._loads = {match[1]: f"{self.folder}/{match[0]}" for match in matches}
 
     @property
     def load_count(self) -> int:
         return len(self._loads)
 
+    @property
+    def latest_load(self) -> str | None:
+        return next(reversed(self._loads), None)
+
     def has_load(self, load: str) -> bool:
         return load in self._loads
 
@@ -61,25 +73,26 @@ class LoadTable:
         name = f"load={self.load_count:09d}-{load}"
         if not _LOAD_FOLDER.fullmatch(name):
             raise ValueError(f"a load name consists of letters, digits and . _ -, not {load!r}")
-        pending, final = self._folder / f"_pending-{uuid.uuid4().hex}", self._folder / name
+        pending, final = self.folder / f"_pending-{uuid.uuid4().hex}", self.folder / name
         columns = (F.col(field.name).cast(field.dataType) for field in self.schema)
-        rows.select(*columns).write.parquet(str(pending))
+        rows.select(*columns).write.parquet(str(pending), partitionBy=self._partition_by or None)
         pending.rename(final)
         self._loads[load] = str(final)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later loads do not show in the result."""
-        return self._read_folders([str(self._folder)])
+        return self._read_folders([str(self.folder)])
 
     def read_load(self, load: str) -> DataFrame:
         return self._read_folders([self._loads[load]])
 
     def read_latest(self, loads: int = 1) -> DataFrame:
         """The rows of the most recent loads."""
-        return self._read_folders(list(self._loads.values())[-loads:] or [str(self._folder)])
+        return self._read_folders(list(self._loads.values())[-loads:] or [str(self.folder)])
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+        reader = self.spark.read.schema(self.schema).option("basePath", str(self.folder))
+        return reader.parquet(*folders).select(*self.schema.names)
 
 
 class KeyedTable:
@@ -133,22 +146,33 @@ class TripTable:
     """A table with the trip schema that hands out ids. It takes and returns flat trips.
 
     ``extra_columns`` declares further columns, such as the record that a trip came from. They
-    are null for trips that are added without them.
+    are null for trips that are added without them. Every load is partitioned by ``zone``, so the
+    table has one layout whether or not it was arranged by location.
     """
 
     def __init__(self, spark: SparkSession, path: str, extra_columns: str = ""):
-        schema = f"{schemas.TRIPS}, {extra_columns}" if extra_columns else schemas.TRIPS
-        self._table = LoadTable(spark, path, schema)
-        self._last_id: int | None = None if self._table.load_count else 0
+        self.spark = spark
+        self.folder = SharedPath(spark, path)
+        self._extra_columns = extra_columns
+        self._successor = self.folder.parent / f"_next-{self.folder.name}"
+        self._open()
+
+    @property
+    def is_new(self) -> bool:
+        return not self._table.load_count
 
     def has_load(self, load: str) -> bool:
         return self._table.has_load(load)
 
     def start_from(self, trips: DataFrame) -> None:
         """Fill a new table with trips that keep their ids. A table in use is left alone."""
-        if not self._table.load_count:
-            self._table.append(self._as_stored(trips), INITIAL_LOAD)
-            self._last_id = None
+        if self.is_new:
+            self.append_with_ids(trips, INITIAL_LOAD)
+
+    def append_with_ids(self, trips: DataFrame, load: str) -> None:
+        """Append trips under their own ids, which the table must not hold yet."""
+        self._table.append(self._as_stored(trips), load)
+        self._last_id = None
 
     def append(self, trips: DataFrame, load: str) -> None:
         """Append trips under new ids, all above those in the table.
@@ -163,28 +187,61 @@ class TripTable:
         self._table.append(numbered.observe(written, F.max("id").alias("id")), load)
         self._last_id = written.get["id"] or last_id
 
+    def rewrite(self, trips: DataFrame | None) -> DataFrame:
+        """Replace all rows by ``trips``, which keep their ids, or by none. Returns the old rows.
+
+        The new table is completed beside the old one before the two change places. Ids that were
+        handed out are not used again. Of the loads only the latest keeps its name, since that is
+        the one which a stream may replay.
+        """
+        pending = self.folder.parent / f"_pending-{uuid.uuid4().hex}"
+        (pending / f"{_LAST_ID_NOTE}{self._highest_id()}").make_folder()
+        if trips is not None:
+            draft = TripTable(self.spark, str(pending), self._extra_columns)
+            draft.append_with_ids(trips, self._table.latest_load or INITIAL_LOAD)
+        pending.rename(self._successor)
+        retired = self.folder.retire()
+        self._open()
+        return TripTable(self.spark, str(retired), self._extra_columns).read()
+
+    def truncate(self) -> None:
+        self.rewrite(None)
+
     def read(self) -> DataFrame:
         return flatten_points(self.read_stored())
 
     def read_load(self, load: str) -> DataFrame:
-        return flatten_points(self._table.read_load(load))
+        return flatten_points(self._table.read_load(load).drop("zone"))
 
     def read_stored(self) -> DataFrame:
         """The table with its points as structs, like the input table ``trips``."""
-        return self._table.read()
+        return self._table.read().drop("zone")
 
     def check_unique_ids(self) -> None:
         rows, ids = self.read_stored().agg(F.count("*"), F.count_distinct("id")).first()
         if rows != ids:
             raise RuntimeError(f"the trip table has {rows} rows but {ids} different ids")
 
+    def _open(self) -> None:
+        """Look at the folder, after finishing a rewrite that has got as far as a complete table."""
+        if self._successor.exists():
+            self.folder.retire()
+            self._successor.rename(self.folder)
+        schema = ", ".join(filter(None, [schemas.TRIPS, self._extra_columns, "zone int"]))
+        self._table = LoadTable(self.spark, str(self.folder), schema, ["zone"])
+        self._last_id: int | None = None
+
     def _as_stored(self, trips: DataFrame) -> DataFrame:
         nested = nest_points(trips)
-        absent = set(self._table.schema.names) - set(nested.columns)
-        return nested.withColumns(dict.fromkeys(absent, F.lit(None)))
+        defaults = dict.fromkeys(self._table.schema.names) | {"zone": ANY_ZONE}
+        absent = {name: F.lit(value) for name, value in defaults.items() if name not in nested.columns}
+        return nested.withColumns(absent)
 
     def _highest_id(self) -> int:
         if self._last_id is None:
-            highest = self.read_stored().agg(F.greatest(F.max("id"), F.lit(0)))
-            self._last_id = highest.first()[0]
+            notes = (name.partition(_LAST_ID_NOTE) for name in self.folder.child_names())
+            ids = [0, *(int(number) for before, _, number in notes if not before)]
+            if not self.is_new:
+                ids.append(self.read_stored().agg(F.max("id")).first()[0] or 0)
+            self._last_id = max(ids)
         return self._last_id

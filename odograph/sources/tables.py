@@ -10,7 +10,7 @@ from odograph.functions.points import flatten_points
 from odograph.schemas import INPUT_TABLES
 from odograph.sources.filesystem import SharedPath
 
-DEFAULT_BATCH_BYTES = 16 * 2**30
+DEFAULT_BATCH_BYTES = 128 * 2**20
 
 _SMALL_FILE_BYTES = 256 * 2**20
 
@@ -46,7 +46,7 @@ def stream_table(
     """
     # The file source refuses the path of a single file, but takes a pattern that matches one.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    reader = follow_files(spark, batch_bytes).schema(INPUT_TABLES[name])
+    reader = follow_files(spark, maxBytesPerTrigger=batch_bytes).schema(INPUT_TABLES[name])
     rows = reader.parquet(pattern, recursiveFileLookup=True)
     return spread_if_one_file(rows, f"{data_dir}/{name}.parquet")
 
@@ -57,10 +57,10 @@ def stream_trips(
     return flatten_points(stream_table(spark, data_dir, "trips", batch_bytes))
 
 
-def follow_files(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+def follow_files(spark: SparkSession, **batch_limit: int) -> DataStreamReader:
     """A reader that takes every file once, in micro-batches of bounded size."""
     # By default, a file that is a week older than the newest one would be passed over.
-    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    return spark.readStream.options(maxFileAge="36500d", **batch_limit)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -1,90 +1,141 @@
-"""Folders of text files: CSV exports and saved envelopes."""
+"""Folders of text files: CSV exports and saved envelopes.
+
+A folder holds either plain files, or an archive table that was unpacked into it. An archived name
+can be any text, so unpacked files get generated names, and readers get the real ones back.
+"""
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from odograph.session import session_setting
 from odograph.sources.filesystem import SharedPath
+from odograph.sources.scratch import Saved, save
 from odograph.sources.tables import follow_files, read_table
 
+log = logging.getLogger(__name__)
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 @dataclass(frozen=True)
-class TextFolder:
-    """A folder of plain files or, if ``in_parts``, of folders ``file_name=<name>`` of parts."""
+class CsvFolder:
+    """CSV files. Unpacked ones are folders of parts under a ``file_key``, listed in ``names``."""
 
+    spark: SparkSession
     path: str
-    in_parts: bool = False
+    names: Saved | None = None
 
-    def read_files(self, spark: SparkSession) -> DataFrame:
-        """One row of ``file_name`` and ``file_text`` per file."""
-        files = self._load(spark, spark.read.option("wholetext", True), "file_text")
-        if self.in_parts:
-            return files
-        # Spark's readers pass over files of no bytes, but their senders should hear of them.
-        empty = [n for n in SharedPath(spark, self.path).empty_file_names() if n[0] not in "_."]
-        names = spark.createDataFrame(pa.table({"file_name": pa.array(empty, pa.string())}))
-        return files.union(names.withColumn("file_text", F.lit("")))
-
-    def read_lines(self, spark: SparkSession) -> DataFrame:
+    def read_lines(self) -> DataFrame:
         """One row of ``file_name`` and ``line_text`` per line."""
-        return self._load(spark, spark.read, "line_text")
+        return self._load(self.spark.read)
 
-    def stream_lines(self, spark: SparkSession, batch_bytes: int) -> DataFrame:
+    def stream_lines(self, batch_bytes: int) -> DataFrame:
         """The lines of every file that is in the folder or is later moved into it, once."""
-        return self._load(spark, follow_files(spark, batch_bytes), "line_text")
-
-    def _load(
-        self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, column: str
-    ) -> DataFrame:
-        if self.in_parts:
-            reader = reader.schema("value string, file_name string").option("lineSep", "\n")
-            name = F.coalesce("file_name", F.lit(""))
-        else:
-            reader = reader.schema("value string")
-            name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+        return self._load(follow_files(self.spark, maxBytesPerTrigger=batch_bytes))
+
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        if not self.names:
+            lines = reader.schema("line_text string").text(self.path)
+            return lines.select(_decoded("_metadata.file_name"), "line_text")
         # Spark would otherwise start a task for every folder that it lists.
-        with session_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
-            texts = reader.format("text").load(self.path)
-        return texts.select(name.alias("file_name"), F.col("value").alias(column))
+        with session_setting(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
+            lines = reader.schema("line_text string, file_key string").text(self.path, lineSep="\n")
+        return lines.join(self.names.for_join(), "file_key").select("file_name", "line_text")
+
+
+@dataclass(frozen=True)
+class EnvelopeFolder:
+    """Saved envelopes, one to a file. An ``unpacked`` file starts with a line that has its name."""
+
+    spark: SparkSession
+    path: str
+    unpacked: bool = False
+
+    def read_files(self) -> DataFrame:
+        """One row of ``file_name`` and ``file_text`` per file."""
+        return self._load(self.spark.read).union(self.empty_files())
+
+    def stream_files(self, batch_files: int) -> DataFrame:
+        """Every file that is in the folder or is later moved into it, once, but ``empty_files``."""
+        return self._load(follow_files(self.spark, maxFilesPerTrigger=batch_files))
+
+    def empty_files(self) -> DataFrame:
+        """Spark's readers list files of no bytes but pass over them. Their senders should know."""
+        if self.unpacked:
+            return self.spark.range(0).selectExpr("'' AS file_name", "'' AS file_text")
+        files, jvm = self.spark.read.format("binaryFile").load(self.path), self.spark._jvm
+        paths = jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toSeq()
+        as_text = jvm.org.apache.spark.sql.Encoders.STRING()
+        listed = DataFrame(self.spark._jsparkSession.createDataset(paths, as_text).toDF(), self.spark)
+        names = listed.select(F.substring_index("value", "/", -1).alias("name"))
+        unread = names.subtract(files.select("_metadata.file_name"))
+        return unread.select(_decoded("name"), F.lit("").alias("file_text"))
+
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        files = reader.schema("file_text string").text(self.path, wholetext=True)
+        if not self.unpacked:
+            return files.select(_decoded("_metadata.file_name"), "file_text")
+        parts = F.split("file_text", "\n", 2)
+        return files.select(F.url_decode(parts[0]).alias("file_name"), parts[1].alias("file_text"))
 
 
 def csv_folder(
     spark: SparkSession, data_dir: str, files_dir: str | None, unpack_to: str
-) -> TextFolder:
-    """The CSV files in ``files_dir`` or, without one, those of the table ``trip_csv_lines``."""
+) -> CsvFolder:
+    """The CSV files in ``files_dir`` or, without one, those of the table ``trip_csv_lines``.
+
+    A large file is unpacked by several tasks, as parts in the order of its lines.
+    """
     if files_dir:
-        return TextFolder(files_dir)
-    archive = read_table(spark, data_dir, "trip_csv_lines")
-    return unpack_files(archive, "line_text", unpack_to, "line_no")
+        return CsvFolder(spark, _checked(spark, files_dir))
+    archive = read_table(spark, data_dir, "trip_csv_lines").withColumn("file_key", F.md5("file_name"))
+    if not _is_unpacked(spark, unpack_to):
+        order, line = ("file_key", "line_no"), F.col("line_text")
+        # Readers drop this mark at the start of a part, so an empty line, which is skipped, leads.
+        guarded = F.when(line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit("\n"), line)).otherwise(line)
+        lines = archive.repartitionByRange(_writers(spark), *order).sortWithinPartitions(*order)
+        parts = lines.select("file_key", guarded.alias("line_text")).write.partitionBy("file_key")
+        parts.text(unpack_to, lineSep="\n")
+    return CsvFolder(spark, unpack_to, save(archive.select("file_key", "file_name").distinct()))
 
 
 def envelope_folder(
     spark: SparkSession, data_dir: str, files_dir: str | None, unpack_to: str
-) -> TextFolder:
+) -> EnvelopeFolder:
     """The saved envelopes in ``files_dir`` or, without one, those of ``envelope_files``."""
     if files_dir:
-        return TextFolder(files_dir)
-    return unpack_files(read_table(spark, data_dir, "envelope_files"), "file_text", unpack_to)
+        return EnvelopeFolder(spark, _checked(spark, files_dir))
+    if not _is_unpacked(spark, unpack_to):
+        archive = read_table(spark, data_dir, "envelope_files").repartition(_writers(spark), "file_name")
+        files = archive.select(F.concat_ws("\n", F.url_encode("file_name"), "file_text").alias("text"))
+        files.write.option("maxRecordsPerFile", 1).text(unpack_to)
+    return EnvelopeFolder(spark, unpack_to, unpacked=True)
 
 
-def unpack_files(archive: DataFrame, text: str, path: str, *order: str) -> TextFolder:
-    """Write an archive table out as files: per ``file_name``, a line for each row's ``text``.
+def _is_unpacked(spark: SparkSession, path: str) -> bool:
+    return (SharedPath(spark, path) / "_SUCCESS").exists()
 
-    A large file is written by several tasks, as parts that follow ``order``. If the archive was
-    fully unpacked to ``path`` before, those files are used as they are.
-    """
-    spark, keys = archive.sparkSession, ("file_name", *order)
-    if not (SharedPath(spark, path) / "_SUCCESS").exists():
-        # Making files takes time even if they are tiny, so the tasks must not be merged by size.
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        lined_up = archive.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
-        lined_up.select("file_name", text).write.partitionBy("file_name").text(path, lineSep="\n")
-    return TextFolder(path, in_parts=not archive.isEmpty())
+
+def _writers(spark: SparkSession) -> int:
+    """Making files takes time even if they are tiny, so these tasks must not be merged by size."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _decoded(name: str) -> Column:
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
+def _checked(spark: SparkSession, path: str) -> str:
+    """Warn of files whose names mark them, by Spark's convention, as not yet complete."""
+    names = SharedPath(spark, path).child_names()
+    hidden = [n for n in names if n[0] in "_." and n != "_SUCCESS" and not n.endswith(".crc")]
+    if hidden:
+        log.warning("%d files in %s are not read until renamed, such as %s", len(hidden), path, hidden[0])
+    return path

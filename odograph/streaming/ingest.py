@@ -15,16 +15,22 @@ from odograph.operators.ingest import (
     Policy,
     judge_lines,
     judge_records,
+    judge_saved_envelopes,
     message_key,
 )
 from odograph.operators.loading import Landing
-from odograph.sources.stored import LoadTable
+from odograph.operators.publishing import copy_to_database
+from odograph.sources.database import DatabaseInbox
+from odograph.sources.scratch import save
+from odograph.sources.stored import LoadTable, new_load_name
+from odograph.sources.text_files import EnvelopeFolder
 from odograph.streaming.runner import run_stream
 
 log = logging.getLogger(__name__)
 
 _COUNTS = ("envelopes", "received", "stored", "faulty", "lost_valid")
 _DELIVERY_STATUS = ", ".join(["delivery_date date", *(f"{name} bigint" for name in _COUNTS)])
+_LOST_RECORDS = "envelope_id bigint, record_no int, message_id string, reason string, body string"
 _FILE_STATUS = """
     file_name string, stored bigint, rejected bigint,
     first_trip timestamp_ntz, last_trip timestamp_ntz
@@ -55,6 +61,36 @@ def ingest(envelopes: DataFrame, folder: str, policy: Policy, continuous: bool =
     return landing
 
 
+def ingest_files(
+    files: EnvelopeFolder, folder: str, batch_files: int, continuous: bool = False
+) -> Landing:
+    """Like ``ingest`` for saved envelopes. Files of no bytes are reported when the stream starts."""
+    landing = Landing.for_envelope_files(files.spark, folder)
+    unreported = files.empty_files().join(landing.rejects.read(), "file_name", "anti")
+    if not unreported.isEmpty():
+        landing.store(judge_saved_envelopes(unreported, Policy.ENVELOPE), new_load_name())
+    records = judge_saved_envelopes(files.stream_files(batch_files), Policy.ENVELOPE)
+    run_stream(records, landing.store, folder, continuous)
+    return landing
+
+
+def ingest_into_database(
+    envelopes: DataFrame, table: DatabaseInbox, folder: str, continuous: bool = False
+) -> None:
+    """Insert the trips of a stream of envelopes, and keep the other records in ``rejects``.
+
+    A replayed batch inserts only the records that the database does not hold yet.
+    """
+    rejects = LoadTable(envelopes.sparkSession, f"{folder}/rejects", _LOST_RECORDS)
+
+    def store(batch: DataFrame, load: str) -> None:
+        records = save(batch.withColumn("body", F.when(~F.col("accepted"), F.col("body")))).rows
+        copy_to_database(records.where("accepted"), table)
+        rejects.append(records.where("NOT accepted"), load)
+
+    run_stream(judge_records(envelopes, Policy.ENVELOPE, "message_id"), store, folder, continuous)
+
+
 def ingest_once_per_message(envelopes: DataFrame, folder: str, continuous: bool = False) -> Landing:
     """Like ``ingest`` under ``Policy.RECORD``, but a redelivered message is not stored again.
 

@@ -33,8 +33,10 @@ def run_stream(
     """
 
     def handle_batch(rows: DataFrame, batch_id: int) -> None:
+        # The query's id lasts as long as its checkpoint, and so does the numbering of its batches.
+        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope():
-            handle_load(rows, f"batch-{batch_id}")
+            handle_load(rows, f"batch-{batch_id}-{query_id[:8]}")
 
     trigger = {"processingTime": TRIGGER_INTERVAL} if continuous else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle_batch).trigger(**trigger)

@@ -167,6 +167,8 @@ def envelope_files() -> list[tuple]:
         saved([5, None, "text", [], {}, record("beside junk")]),
         saved([record("new"), {"body": body(datetime="soon")}]),
         saved([record("windows")]).replace("\n", "\r\n"),
+        saved([record("repeated key"), 5]).replace('"body"', '"awsRegion": 1, "awsRegion": 2, "body"'),
+        saved([record("repeated too")]).replace('"body"', '"md5OfBody": 1, "md5OfBody": 2, "body"'),
         saved([]),
         "",
         saved([record("cut off")])[:-1],
@@ -175,7 +177,7 @@ def envelope_files() -> list[tuple]:
         json.dumps({"Records": record("not a list")}),
         json.dumps({"records": [record("lower case")]}),
     ]
-    names = ["z.json", "_hidden", "a/b c%20+=.json", "é*?.json", "007", ""]
+    names = ["z.json", "_hidden", "a/b c%20+=.json", "é*?.json", "007", "", "x" * 250, "a\nb"]
     names += [f"file_{no}.json" for no in range(len(texts))]
     return list(zip(names, texts))
 
@@ -195,6 +197,8 @@ def trip_csv_lines() -> list[tuple]:
         "_2.csv": [*faulty, "a,,,,b", plain],
         "only header.csv": [HEADER],
         "3": faulty,
+        "ü" * 250: ["\ufeffmarked,,,,feed", "," * 20_999, plain],
+        "marked header.csv": [f"\ufeff{HEADER}"],
     }
     return [(name, no, text) for name in files for no, text in enumerate(files[name], start=1)]
 

@@ -60,16 +60,18 @@ def test_each_ingest_appends_under_higher_ids_and_reports_its_losses(spark, tmp_
     )
 
 
-def test_replaying_plain_files_reports_the_broken_ones(spark, tmp_path):
+def test_replaying_plain_files_reports_the_broken_ones(spark, tmp_path, caplog):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     (inbox / "good.json").write_text(json.dumps({"Records": [{"body": body()}]}, indent=2))
     (inbox / "cut off.json").write_text('{"Records": [')
-    (inbox / "empty.json").write_text("")
+    (inbox / "empty 1+1%.json").write_text("")
+    (inbox / "_unfinished.json").write_text("{")
     options = {"files_dir": str(inbox), "output_dir": f"{tmp_path}/out"}
     assert queue.replay_envelope_files(spark, str(tmp_path), **options).count() == 1
     rejects = spark.read.parquet(f"{tmp_path}/out/rejects").select("file_name", "reason")
-    assert dict(rows_of(rejects)) == {"cut off.json": "broken_file", "empty.json": "broken_file"}
+    assert dict(rows_of(rejects)) == dict.fromkeys(["cut off.json", "empty 1+1%.json"], "broken_file")
+    assert "_unfinished.json" in caplog.text
 
 
 def test_judging_parses_each_text_once_and_shuffles_nothing(spark, sample_dir):
@@ -79,7 +81,8 @@ def test_judging_parses_each_text_once_and_shuffles_nothing(spark, sample_dir):
     policy = ingest.Policy.ENVELOPE
     for judged, parser, uses in (
         (ingest.judge_records(table("envelopes"), policy), "from_json", 1),
-        (ingest.judge_saved_envelopes(table("envelope_files"), policy), "from_json", 2),
+        # Two of these are the fallback, which runs only for files that the first could not read.
+        (ingest.judge_saved_envelopes(table("envelope_files"), policy), "from_json", 4),
         (ingest.judge_lines(table("trip_csv_lines")), "from_csv", 1),
     ):
         plan = physical_plan(judged.where("accepted AND datetime IS NOT NULL"))

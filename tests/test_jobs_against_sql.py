@@ -1,6 +1,7 @@
 """Every job whose result SQL can state gives that result, on sample data and on awkward data."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from odograph.plans import (
     areas,
@@ -27,6 +28,7 @@ from odograph.plans import (
     similar_sql,
 )
 from odograph.schemas import INPUT_TABLES
+from odograph.sources.scratch import save
 from tests.support import (
     add_file,
     assert_same_rows,
@@ -48,6 +50,7 @@ EXPECTED = {
     maintenance.stored_trips: maintenance_sql.ALL_TRIPS,
     maintenance.count_trips: maintenance_sql.TRIP_COUNT,
     maintenance.reset_and_reload_trip_table: maintenance_sql.LIFE_CYCLE_COUNTS,
+    maintenance.trip_table_life_cycle: maintenance_sql.COUNTS_AFTER_EACH_ACTION,
     maintenance.deduplicate_trip_table: maintenance_sql.DISTINCT_TRIPS,
     maintenance.cluster_trips_by_location: maintenance_sql.TRIPS_IN_LOOKUP_BOX,
     maintenance.upsert_weekly_counts: maintenance_sql.UPDATED_WEEKLY_COUNTS,
@@ -108,6 +111,8 @@ EXPECTED_BUT_FOR_IDS = {
     csv_files.load_trips_csv: csv_files_sql.CSV_TRIPS,
     csv_files.merge_csv_into_trips: csv_files_sql.OLD_AND_MERGED_TRIPS,
     live.stream_ingest_envelopes: queue_sql.INGESTED_TRIPS,
+    live.stream_envelope_files: queue_sql.REPLAYED_RECORDS,
+    live.stream_queue_to_database: queue_sql.INGESTED_TRIPS,
 }
 
 # These return distances, whose last digits depend on how the formula is arranged.
@@ -130,14 +135,39 @@ def check_result(job, result, data_dir):
     assert_same_rows(rows_of(table), rows_of(expected), 1e-6 if job in WITH_DISTANCES else 0)
 
 
+def check_plan(rows):
+    plan = physical_plan(rows)
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan
+
+
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dir, awkward_dir):
+def written_plans_are_checked():
+    """Most jobs do their work in the tables that they write on the way."""
+    open_writer = DataFrameWriter.__init__
+
+    def check_and_open(writer, rows):
+        check_plan(rows)
+        open_writer(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", check_and_open)
+        yield
+
+
+def test_a_bad_plan_cannot_hide_behind_a_written_table(spark, written_plans_are_checked):
+    with pytest.raises(AssertionError):
+        save(spark.range(2).toDF("a").crossJoin(spark.range(2)))
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, written_plans_are_checked):
     def compare(job, data):
         data_dir = {"sample": sample_dir, "awkward": awkward_dir}[data]
         result = job(spark, data_dir)
         check_result(job, result, data_dir)
         assert not result.isEmpty()
-        return physical_plan(result)
+        check_plan(result)
 
     yield from run_cases_ahead(request, compare)
 
@@ -145,9 +175,7 @@ def comparisons(request, spark, sample_dir, awkward_dir):
 @pytest.mark.parametrize("job", EXPECTED | EXPECTED_BUT_FOR_IDS, ids=lambda job: job.__name__)
 @pytest.mark.parametrize("data", ["sample", "awkward"])
 def test_job_matches_sql(request, comparisons, job, data):
-    plan = comparisons[request.node.name].result()
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan
+    comparisons[request.node.name].result()
 
 
 @pytest.mark.parametrize(
@@ -156,6 +184,8 @@ def test_job_matches_sql(request, comparisons, job, data):
         queue.replay_envelope_files,
         csv_files.load_trips_csv,
         maintenance.write_trips_to_database,
+        maintenance.trip_table_life_cycle,
+        live.stream_envelope_files,
         groups.similar_trip_groups,
         regions.region_datasource_coverage,
         end_to_end.queue_to_reports,

@@ -4,13 +4,17 @@ import json
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from odograph import cli
 from odograph.functions.boxes import Box
 from odograph.operators import regions as region_ops
 from odograph.operators import similarity, weekly
 from odograph.plans import areas, end_to_end, regions, similar
-from tests.support import NOON, add_file, flat_trips, moved, read_response, rows_of, trip
+from odograph.session import session_setting
+from odograph.sources.responses import write_response
+from odograph.sources.tables import read_trips
+from tests.support import NOON, add_file, flat_trips, moved, physical_plan, read_response, rows_of, trip
 
 SUNDAY_NIGHT = datetime(2023, 1, 1, 23, 59, 59, 999_999)
 MONDAY = datetime(2023, 1, 2)
@@ -110,20 +114,35 @@ def test_ties_and_nulls_among_the_busiest_regions(spark):
     assert rows_of(busiest) == [("a", "undated", None, 2), ("b", None, NOON, 2)]
 
 
+def test_the_regions_of_any_datasource_come_largest_first(spark, tmp_path):
+    reports = [*zip("abbbcc", ["bus"] * 6), *zip("aaaa", ["cheap_mobile"] * 4)]
+    add_file(tmp_path, "trips", [trip(0, region=name, datasource=feed) for name, feed in reports])
+    found = regions.regions_for_datasource(spark, str(tmp_path), datasource="bus")
+    assert rows_of(found) == [("b", 3), ("c", 2), ("a", 1)]
+
+
+def test_a_response_is_in_order_although_many_tasks_encode_it(spark, tmp_path):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    with session_setting(spark, setting, "false"):
+        rows = write_response(spark.range(1000), [F.desc("id")], f"{tmp_path}/response")
+        assert rows.rdd.getNumPartitions() > 1 and "SinglePartition" not in physical_plan(rows)
+    assert read_response(tmp_path / "response") == [{"id": no} for no in reversed(range(1000))]
+
+
 def test_every_run_from_the_queue_starts_afresh_and_writes_reports(spark, awkward_dir, tmp_path):
     runs = [end_to_end.queue_to_reports(spark, awkward_dir, output_dir=str(tmp_path)) for _ in "12"]
     overview = {row.week_start: row for row in runs[0].collect()}
     assert overview == {row.week_start: row for row in runs[1].collect()}
 
-    folder = max(tmp_path.iterdir())
+    assert read_trips(spark, str(tmp_path)).count() == sum(row.trips for row in overview.values())
     for report, figure in (("in_box", "box_trips"), ("by_regions", "region_trips")):
-        response = read_response(folder / f"weekly_trips_{report}")
+        response = read_response(tmp_path / f"weekly_trips_{report}")
         dated = [row for row in response if row["week_start"]]
         assert dated
         for row in dated:
             week = datetime.fromisoformat(row["week_start"])
             assert row["weekly_avg_trips"] == overview[week][figure]
-    parts = (folder / "similar_trips").glob("part-*")
+    parts = (tmp_path / "similar_trips").glob("part-*")
     pairs = [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
     assert sum(p["trip_count"] for p in pairs) == sum(r.similar_pairs for r in overview.values())
 

@@ -12,18 +12,21 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from odograph.functions.boxes import Box
-from odograph.operators import layout, publishing
+from odograph.operators import layout, publishing, syncing
 from odograph.operators.areas import trips_in_box
 from odograph.operators.ordering import with_serials
-from odograph.plans import csv_files, maintenance, maps, queue
+from odograph.plans import csv_files, live, maintenance, maps, queue
 from odograph.sources import scratch, stored
 from odograph.sources.database import DatabaseTable, embedded_database_url
+from odograph.sources.filesystem import SharedPath
 from odograph.sources.stored import KeyedTable, LoadTable
 from odograph.sources.tables import read_table, read_trips
 from tests import awkward
 from tests.support import (
     add_file,
     assert_same_rows,
+    body,
+    envelope,
     flat_trips,
     frame,
     physical_plan,
@@ -99,7 +102,7 @@ def test_a_second_replay_inserts_nothing(spark, awkward_dir, tmp_path):
     def inserted():
         return queue.replay_only_new_messages(spark, awkward_dir, output_dir=str(tmp_path)).count()
 
-    assert [inserted(), inserted()] == [5, 0]
+    assert [inserted(), inserted()] == [7, 0]
 
 
 def test_a_job_does_not_overwrite_an_earlier_result(spark, awkward_dir, tmp_path):
@@ -112,7 +115,90 @@ def test_removed_copies_point_to_the_trip_that_was_kept(spark, tmp_path):
     copies = [trip(7, None), trip(3, (200.0, 0.0)), trip(9, None), trip(5)]
     add_file(tmp_path, "trips", copies)
     maintenance.deduplicate_trip_table(spark, str(tmp_path), output_dir=f"{tmp_path}/out")
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/removed_ids").collect(), [(7, 3), (9, 3)])
+    removed = spark.read.parquet(f"{tmp_path}/out/removed_ids").select("id", "kept_id")
+    assert_same_rows(rows_of(removed), [(7, 3), (9, 3)])
+
+
+@pytest.mark.parametrize(
+    "rewrite, left",
+    [(maintenance.deduplicate_trip_table, 2), (maintenance.cluster_trips_by_location, 3)],
+    ids=["deduplicate", "cluster"],
+)
+def test_a_rewritten_table_takes_further_trips_under_fresh_ids(spark, tmp_path, rewrite, left):
+    inbox, lake = str(tmp_path), f"{tmp_path}/lake"
+    add_file(tmp_path, "envelopes", [envelope(1, [body(region="other"), body(), body()])])
+    first_ids = {row[0] for row in rows_of(queue.ingest_envelopes(spark, inbox, output_dir=lake))}
+    rewrite(spark, lake, output_dir=lake)
+    queue.ingest_envelopes(spark, inbox, output_dir=lake)
+    ids = [row[0] for row in rows_of(live.stream_ingest_envelopes(spark, inbox, output_dir=lake))]
+
+    assert len(ids) == len(set(ids)) == left + 6 and len(set(ids) - first_ids) == 6
+    assert maintenance.count_trips(spark, lake).first().trips == len(ids)
+    assert sum(row.region_count for row in live.stream_latest_datasource(spark, lake).collect()) == len(ids)
+    assert layout.look_up_box(spark, f"{lake}/trips.parquet", Box(9, 49, 11, 51)).count() == len(ids)
+
+
+def test_a_table_of_another_layout_or_with_other_trips_is_refused(spark, tmp_path, awkward_dir):
+    add_file(tmp_path, "trips", [trip(1)])
+    for job in (queue.ingest_envelopes, maintenance.trip_table_life_cycle):
+        with pytest.raises(ValueError, match="not loads"):
+            job(spark, awkward_dir, output_dir=str(tmp_path))
+    maintenance.deduplicate_trip_table(spark, str(tmp_path), output_dir=f"{tmp_path}/out")
+    with pytest.raises(ValueError, match="other trips"):
+        maintenance.deduplicate_trip_table(spark, awkward_dir, output_dir=f"{tmp_path}/out")
+
+
+def test_a_rewrite_that_stops_between_its_renames_is_finished_later(spark, tmp_path, monkeypatch):
+    def retire_and_crash(path, retire=SharedPath.retire):
+        retire(path)
+        raise OSError("made-up crash")
+
+    table = stored.TripTable(spark, f"{tmp_path}/trips")
+    table.start_from(flat_trips(spark, [trip(1), trip(2)]))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(SharedPath, "retire", retire_and_crash)
+        table.rewrite(table.read().where("id = 1"))
+    assert [row.id for row in stored.TripTable(spark, f"{tmp_path}/trips").read().collect()] == [1]
+    (retired,) = (tmp_path / "_retired").iterdir()
+    assert spark.read.parquet(str(retired)).count() == 2
+
+
+def test_the_life_cycle_repeats_and_leaves_one_named_table(spark, tmp_path):
+    def run(**options):
+        options = {"table_name": "all_trips", "output_dir": str(lake), **options}
+        return rows_of(maintenance.trip_table_life_cycle(spark, str(tmp_path), **options))
+
+    lake = tmp_path / "lake"
+    add_file(tmp_path, "trips", [trip(1), trip(2)])
+    add_file(tmp_path, "envelopes", [envelope(1, [body(), body(region="other")])])
+    add_file(lake, "region_lists", [])
+    assert [step[2] for step in run()] == [step[2] for step in run()] == [0, 2, 0, 2, 1, 3, 3, 5]
+    assert spark.sql("FROM all_trips").count() == read_trips(spark, str(lake)).count() == 5
+    with pytest.raises(ValueError, match="are taken"):
+        run(actions=["load"])
+    assert run(actions=["truncate"]) == [(1, "truncate", 0, 0, 0)]
+    assert read_trips(spark, str(lake)).isEmpty() and (lake / "region_lists.parquet").exists()
+
+    spark.range(1).write.saveAsTable("taken")
+    with pytest.raises(ValueError, match="no trip table"):
+        run(table_name="taken")
+
+
+def test_weekly_counts_take_each_envelope_once_also_after_a_crash(spark, tmp_path, monkeypatch):
+    def total():
+        counts = maintenance.upsert_weekly_counts(spark, str(tmp_path), output_dir=f"{tmp_path}/out")
+        return sum(row.trips for row in counts.collect())
+
+    add_file(tmp_path, "trips", [trip(1)])
+    add_file(tmp_path, "envelopes", [envelope(1, [body()] * 10)])
+    assert total() == 11
+    add_file(tmp_path, "envelopes", [envelope(2, [body()])])
+    assert total() == 12
+    add_file(tmp_path, "envelopes", [envelope(3, [body()])])
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(KeyedTable, "add")
+        total()
+    assert [total(), total()] == [13, 13]
 
 
 @pytest.fixture
@@ -127,6 +213,7 @@ def test_database_rows_are_committed_in_chunks(spark, database_table, monkeypatc
     insert, chunks = database_table.insert_partitions, []
 
     def insert_and_note(rows):
+        assert "GreaterThanOrEqual(row_no" in physical_plan(rows)
         chunks.extend(row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect())
         insert(rows)
 
@@ -156,13 +243,52 @@ def test_times_around_clock_changes_survive_a_jvm_that_is_not_in_utc(spark, tmp_
     times = [datetime(2022, *day, hour, 30) for day in ((3, 27), (10, 30)) for hour in range(4)]
     add_file(tmp_path, "trips", [trip(no, time=time) for no, time in enumerate([*times, None])])
     zones = spark._jvm.java.util.TimeZone
-    original = zones.getDefault()
+    original, url = zones.getDefault(), embedded_database_url(spark, str(tmp_path))
     zones.setDefault(zones.getTimeZone("Europe/Prague"))
     try:
-        written = rows_of(maintenance.write_trips_to_database(spark, str(tmp_path)))
+        written = rows_of(maintenance.write_trips_to_database(spark, str(tmp_path), url=url))
     finally:
         zones.setDefault(original)
     assert_same_rows(written, rows_of(read_trips(spark, str(tmp_path))))
+    hours = spark.read.jdbc(url, "(SELECT id, HOUR(datetime) AS stored_hour FROM trips) hours")
+    assert_same_rows(rows_of(hours), enumerate([*(time.hour for time in times), None]))
+
+
+def test_a_sync_fetches_only_missing_rows_and_resumes(spark, database_table, tmp_path, monkeypatch):
+    read_ranges, fetched, stops = database_table.read_ranges, [], []
+
+    def read_and_note(statements):
+        if stops and stops.pop():
+            raise OSError("made-up crash")
+        rows = read_ranges(statements)
+        fetched.extend(row.id for row in rows.collect())
+        return rows
+
+    def sync(*ids):
+        publishing.copy_to_database(flat_trips(spark, [*map(trip, ids)]), database_table)
+        syncing.sync(database_table, syncing.synced_table(spark, f"{tmp_path}/trips.parquet"))
+
+    monkeypatch.setattr(database_table, "read_ranges", read_and_note)
+    monkeypatch.setattr(syncing, "RANGES_PER_STATEMENT", 2)
+    monkeypatch.setattr(syncing, "MAX_CONNECTIONS", 1)
+    sync(10, 20, 30)
+    stops += [True, False]
+    with pytest.raises(OSError):
+        sync(-5, 11, 12, 25, 40)
+    sync()
+    sync()
+    assert sorted(fetched) == [-5, 10, 11, 12, 20, 25, 30, 40]
+    assert_same_rows(rows_of(read_trips(spark, str(tmp_path))), rows_of(database_table.read()))
+
+    database_table._execute(f"DELETE FROM {database_table.name} WHERE id = 10")
+    with pytest.raises(RuntimeError, match="7 rows but its copy 8"):
+        sync()
+
+
+def test_awkward_trips_come_back_from_the_database_unchanged(spark, awkward_dir, tmp_path):
+    written = maintenance.write_trips_to_database(spark, awkward_dir, output_dir=str(tmp_path))
+    copy = maintenance.copy_trips_from_database(spark, str(tmp_path))
+    assert_same_rows(rows_of(copy), [(*row, 1) for row in rows_of(written)])
 
 
 def test_trips_too_long_for_the_database_are_reported(spark, tmp_path, caplog):
@@ -175,8 +301,8 @@ def test_trips_too_long_for_the_database_are_reported(spark, tmp_path, caplog):
 
 
 def test_lookups_in_the_arranged_table_miss_nothing(spark, awkward_dir, tmp_path):
-    path, original = f"{tmp_path}/trips", read_table(spark, awkward_dir, "trips")
-    layout.write_by_location(read_trips(spark, awkward_dir), path)
+    path, original = f"{tmp_path}/trips.parquet", read_table(spark, awkward_dir, "trips")
+    maintenance.cluster_trips_by_location(spark, awkward_dir, output_dir=str(tmp_path))
     assert spark.read.parquet(path).count() == original.count()
     for box in (Box(*bounds) for bounds in awkward.BOXES[:12]):
         found = layout.look_up_box(spark, path, box)
@@ -184,18 +310,18 @@ def test_lookups_in_the_arranged_table_miss_nothing(spark, awkward_dir, tmp_path
 
 
 def test_a_lookup_by_both_ends_skips_most_of_the_arranged_table(spark, sample_dir, tmp_path):
-    path = tmp_path / "trips"
-    layout.write_by_location(read_trips(spark, sample_dir), str(path))
+    path = tmp_path / "trips.parquet"
+    maintenance.cluster_trips_by_location(spark, sample_dir, output_dir=str(tmp_path))
     found = layout.look_up_box(spark, str(path), Box(-60, -34, -59, -33))
     pushed = next(line for line in physical_plan(found).splitlines() if "PushedFilters" in line)
     assert "origin_coord.lat" in pushed and "destination_coord.lat" in pushed
 
     # The lookup would fail on any of the files spoiled here if it opened them.
     # Its box has one side on the border between two zones.
-    needed = {path / f"zone={zone}" for zone in (21, 22, -1)}
+    needed = {f"zone={zone}" for zone in (21, 22, -1)}
     skipped, expected = 0, found.count()
-    for file in path.glob("*/part-*"):
-        if file.parent not in needed:
+    for file in path.glob("*/*/part-*"):
+        if file.parent.name not in needed:
             skipped += pq.read_metadata(file).num_rows
             file.write_text("spoiled")
     assert found.count() == expected > 0
@@ -210,6 +336,12 @@ def test_scratch_tables_live_in_the_configured_folder_until_their_scope_ends(spa
     assert not saved.folder.exists()
 
 
+def test_saving_an_outcome_frees_what_was_saved_on_the_way(spark):
+    steps = []
+    outcome = scratch.save_outcome(spark, lambda: steps.append(scratch.save(spark.range(5))) or steps[0].rows)
+    assert outcome.rows.count() == 5 and not steps[0].folder.exists()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
