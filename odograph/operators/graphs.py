@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import random
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,20 +29,22 @@ def connected_components(edges: DataFrame) -> Saved:
     """
     remaining = save(edges.select("src", "dst", "place"))
     if remaining.count <= EDGES_PER_TASK:
-        return _merge_locally(remaining)
+        components = _merge_locally(remaining)
+        remaining.free()
+        return components
 
     # Were the lowest node always to absorb the others, a chain of ascending nodes could shrink by
     # one per pass. So each pass orders the nodes anew (Bögeholz et al., randomised contraction).
     merges, masks = [], random.Random(0)
     while remaining.count:
         merges.append(_merge_locally(remaining, masks.getrandbits(63)))
-        remaining = save(_contract(remaining.rows, merges[-1]))
+        remaining = _save_instead(_contract(remaining.rows, merges[-1]), remaining)
 
     components = merges.pop()
-    while merges:
-        components = save(relabel(merges.pop().rows, components, "component"))
+    for merged in reversed(merges):
+        components = _save_instead(relabel(merged.rows, components, "component"), merged, components)
     lowest = save(components.rows.groupBy("component").agg(F.min("node")))
-    return save(relabel(components.rows, lowest, "component"))
+    return _save_instead(relabel(components.rows, lowest, "component"), components, lowest, remaining)
 
 
 def relabel(rows: DataFrame, components: Saved, *columns: str) -> DataFrame:
@@ -53,9 +56,31 @@ def relabel(rows: DataFrame, components: Saved, *columns: str) -> DataFrame:
 
 
 def dominated_nodes(edges: DataFrame) -> DataFrame:
-    """Nodes whose removal leaves no edge. The lowest node of a component is never among them."""
-    parts = _in_parts(save(edges.select("src", "dst", "place")))
-    return parts.mapInArrow(kernels.dominated_nodes, "node long").distinct()
+    """The nodes that are passed over if each, lowest first, is taken unless a neighbour was.
+
+    That set is the same however the work is split (Blelloch, Fineman and Shun, 2012). While the
+    edges overfill a task, the nodes below all their neighbours are taken at once. This needs few
+    passes if nodes are numbered at random, and no ``place``.
+    """
+    ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+    remaining, dominated = save(edges.select(*ends)), []
+    while remaining.count > EDGES_PER_TASK:
+        higher_ends = remaining.rows.select("dst").distinct().toDF("src")
+        from_taken = lookup_join(remaining.rows, higher_ends, ["src"], "anti")
+        dominated.append(save(from_taken.select("dst").distinct()))
+        undecided = remaining.rows
+        for end in ("src", "dst"):
+            undecided = lookup_join(undecided, dominated[-1].renamed(end), [end], "anti")
+        remaining = _save_instead(undecided, remaining)
+    rest = remaining.rows.coalesce(1).mapInArrow(kernels.dominated_nodes, "node long")
+    return reduce(DataFrame.union, (nodes.rows for nodes in dominated), rest)
+
+
+def _save_instead(rows: DataFrame, *used: Saved) -> Saved:
+    saved = save(rows)
+    for table in used:
+        table.free()
+    return saved
 
 
 def _in_parts(edges: Saved) -> DataFrame:

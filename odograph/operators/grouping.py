@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odograph.functions.clock import trip_hour
-from odograph.functions.points import has_route, route_curve
+from odograph.functions.points import has_route
 from odograph.functions.route_grid import AXES, route_grid
 from odograph.operators.graphs import dominated_nodes
 from odograph.operators.joins import lookup_join
@@ -21,10 +21,7 @@ from odograph.operators.proximity import (
     with_positions,
 )
 from odograph.schemas import ROUTE
-from odograph.sources.scratch import Saved, save
-
-# So few routes have few enough pairs for all of them to stand as representatives at once.
-FEW_ROUTES = 1400
+from odograph.sources.scratch import Saved, save, save_outcome
 
 
 def chain_groups(
@@ -46,8 +43,8 @@ def chain_groups(
     return linked.select("id", "group_id").union(alone)
 
 
-def with_group_sizes(memberships: DataFrame) -> DataFrame:
-    saved = save(memberships).rows
+def with_group_sizes(memberships: Saved) -> DataFrame:
+    saved = memberships.rows
     sizes = saved.groupBy("group_id").count().where(F.col("count") > 1)
     return lookup_join(saved, sizes, ["group_id"], "left").select(
         *saved.columns, F.coalesce("count", F.lit(1)).alias("group_size")
@@ -74,7 +71,7 @@ def density_clusters(
     reached = neighbours.groupBy("id").agg(F.sum("trips_b").alias("trips"))
     outskirts = reached.where(F.col("trips") <= min_neighbours)
     core_routes = routes.select("id", *ROUTE).join(outskirts, "id", "anti")
-    core = save(link_trips(core_routes, radius_m)).rows
+    core = save_outcome(trips.sparkSession, lambda: link_trips(core_routes, radius_m)).rows
 
     clusters = core.select(F.col("id").alias("id_b"), "group_id")
     touched = neighbours.join(outskirts, "id", "semi").join(clusters, "id_b")
@@ -96,18 +93,16 @@ def choose_representatives(trips: DataFrame, radius_m: float = DEFAULT_RADIUS_M)
     """Pick trips that are not near each other, such that every other trip is near one of them.
 
     Returns each trip's ``id``, its ``representative_id``, and whether it is ``alone``, near no trip
-    at all. Each pass picks among the routes that nobody represents yet.
+    at all. Each pass picks among the routes that nobody represents yet, in an order that depends on
+    nothing but their ids.
     """
     unrepresented = _distinct_routes(trips, radius_m)
     passes = []
     while unrepresented.count or not passes:
-        chosen = _mutually_distant(unrepresented, radius_m)
-        near = near_join(chosen, unrepresented.rows.drop("clique"), radius_m)
-        offers = near.select(
-            *from_side(["id", "trips", *ROUTE], "b"), F.col("id_a").alias("representative_id")
-        )
-        passes.append(save(offers).rows)
-        unrepresented = save(unrepresented.rows.join(passes[-1], "id", "anti"))
+        offers = save_outcome(trips.sparkSession, partial(_offers, unrepresented.rows, radius_m))
+        passes.append(offers.rows)
+        before, unrepresented = unrepresented, save(unrepresented.rows.join(passes[-1], "id", "anti"))
+        before.free()
 
     # Only the first pass saw all trips, and it chose every trip that has no neighbour.
     reach = passes[0].groupBy("representative_id").agg(F.sum("trips").alias("trips"))
@@ -128,12 +123,16 @@ def _distinct_routes(trips: DataFrame, radius_m: float) -> Saved:
     return save(keyed.drop(*AXES))
 
 
-def _mutually_distant(routes: Saved, radius_m: float) -> DataFrame:
-    """Some routes of which no two are near. With one candidate per clique, each has few rivals."""
-    candidates = routes.rows.select("id", *ROUTE)
-    if routes.count > FEW_ROUTES:
-        leader = (F.min_by(name, "id").alias(name) for name in candidates.columns)
-        candidates = save(routes.rows.groupBy("clique").agg(*leader).drop("clique")).rows
-    rivals = near_pairs(candidates.withColumn("place", route_curve()), radius_m)
-    beaten = dominated_nodes(rivals.select("id_a", "id_b", "place_a").toDF("src", "dst", "place"))
-    return save(candidates.join(beaten.toDF("id"), "id", "anti")).rows
+def _offers(routes: DataFrame, radius_m: float) -> DataFrame:
+    """Choose routes of which no two are near, and offer each to the routes around it.
+
+    With one candidate per clique, each has few rivals. The hash of its id gives its turn.
+    """
+    leader = (F.min_by(name, "id").alias(name) for name in ("id", *ROUTE))
+    leaders = save(routes.groupBy("clique").agg(*leader).drop("clique")).rows
+    rivals = near_pairs(leaders, radius_m).select(F.xxhash64("id_a"), F.xxhash64("id_b"))
+    beaten = dominated_nodes(rivals.toDF("src", "dst"))
+    chosen = save(leaders.join(beaten, F.xxhash64("id") == F.col("node"), "anti")).rows
+    return near_join(chosen, routes.drop("clique"), radius_m).select(
+        *from_side(["id", "trips", *ROUTE], "b"), F.col("id_a").alias("representative_id")
+    )

@@ -27,10 +27,8 @@ def lookup_join(
     of ``rows`` are salted and their lookup rows repeated. ``how`` is inner, left, semi or anti.
     """
     saved = lookup if isinstance(lookup, Saved) else save(lookup)
-    right = saved.rows
-    if saved.is_small():
-        right = F.broadcast(right)
-    elif not rows.isStreaming:
+    right = saved.for_join()
+    if not (saved.is_small() or rows.isStreaming):
         rows, right = _salt_hot_keys(rows, right, keys)
         keys = [*keys, "_salt"]
 
@@ -61,8 +59,10 @@ def tiled_join(
     the same derivation applied to a ``preview`` of their input.
     """
     heavy = save(_heavy_keys(*(previews or (preview(left), preview(right))), key))
+    # A broadcast would leave the tiles in the tasks that read them. And it would rest on Spark's
+    # estimate of a side's size, which does not know that its rows were copied.
     if not heavy.count:
-        return left.join(right, key)
+        return left.join(right.hint("merge"), key)
 
     def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_strips, other_strips = (F.coalesce(f"{s}_strips", F.lit(1)) for s in (own, other))
@@ -73,7 +73,6 @@ def tiled_join(
         )
 
     tile = ["left_strip", "right_strip"]
-    # A broadcast would leave the tiles in the tasks that read them.
     shuffled_right = in_tiles(right, "right", "left").hint("merge")
     return in_tiles(left, "left", "right").join(shuffled_right, [key, *tile]).drop(*tile)
 

@@ -19,8 +19,15 @@ from odograph.functions import extents
 from odograph.functions.points import route_curve
 from odograph.functions.route_grid import AXES, RouteGrid, route_grid
 from odograph.operators.graphs import connected_components, relabel
-from odograph.operators.joins import lookup_join
-from odograph.operators.proximity import as_side, expand_pairs, home, in_reach, with_positions
+from odograph.operators.joins import lookup_join, preview, tiled_join
+from odograph.operators.proximity import (
+    as_side,
+    expand_pairs,
+    home,
+    in_reach,
+    reachable_from,
+    with_positions,
+)
 from odograph.schemas import ROUTE
 from odograph.sources.scratch import save
 
@@ -41,34 +48,46 @@ def link_trips(
     """Add ``group_id``, the lowest id that a chain of near trips agreeing on ``on`` leads to.
 
     Trips that lack a point or a value in ``on`` are left out. ``grouped`` are further trips that
-    have a ``group_id`` from an earlier run. They are not compared with each other again, and are
-    returned too, under the group they belong to now.
+    have a ``group_id`` from an earlier run. Only those that a new trip reaches are looked at, but
+    all are returned, under the group they belong to now.
     """
     grid = route_grid(radius_m)
     rows = trips.withColumns({"group_id": F.col("id"), "is_new": F.lit(True)})
     if grouped is not None:
-        rows = rows.unionByName(grouped.withColumn("is_new", F.lit(False)))
-    rows = with_positions(rows, on).withColumn("clique", clique_key(grid, on, ["is_new"]))
-    members = save(rows).rows
-
-    cliques = save(
-        members.groupBy("clique", "is_new", *on).agg(
-            F.min("group_id").alias("node"),
-            F.count("*").alias("size"),
-            *(F.min_by(name, "id").alias(name) for name in (*ROUTE, *AXES)),
-            *extents.extent_of_group(),
-        )
-    )
+        reached = reachable_from(grouped, trips, radius_m, on)
+        rows = rows.unionByName(reached.withColumn("is_new", F.lit(False)))
+    # Positions take less to compute again than to store.
+    keyed = with_positions(rows, on).withColumn("clique", clique_key(grid, on, ["is_new"]))
+    members = save(keyed.drop(*AXES)).rows
+
+    cliques = save(_cliques(with_positions(members), on))
     contacts = _contacts(cliques.rows, grid, on, all_new=grouped is None)
-    components = connected_components(_links(contacts, cliques.count, members, grid))
+    links = _links(contacts, cliques.count, with_positions(members), grid)
+    components = connected_components(links)
 
     # A trip that is alone in an unlinked clique keeps its group, so it needs no lookup row.
-    nodes = cliques.rows.select("clique", "node", "size")
+    nodes = cliques.rows.where("is_new").select("clique", "node", "size")
     linked = lookup_join(nodes, components, ["node"], "left")
     accompanied = linked.where(F.col("component").isNotNull() | (F.col("size") > 1))
     labels = accompanied.select("clique", F.coalesce("component", "node").alias("label"))
-    labelled = lookup_join(members.drop(*AXES), labels, ["clique"], "left")
-    return labelled.select(*trips.columns, F.coalesce("label", "group_id").alias("group_id"))
+    labelled = lookup_join(members.where("is_new"), labels, ["clique"], "left")
+    cliques.free()
+    new = labelled.select(*trips.columns, F.coalesce("label", "group_id").alias("group_id"))
+    if grouped is None:
+        return new
+    return new.unionByName(relabel(with_positions(grouped, on).drop(*AXES), components, "group_id"))
+
+
+def _cliques(members: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each clique's leading route and, unless that is its only one, its extent."""
+    cliques = members.groupBy("clique", "is_new", *on).agg(
+        F.min("group_id").alias("node"),
+        F.count("*").alias("size"),
+        *(F.min_by(name, "id").alias(name) for name in ROUTE),
+        *extents.extent_of_group(),
+    )
+    is_shared = F.col("size") > 1
+    return cliques.withColumns({b: F.when(is_shared, F.col(b)) for b in extents.extent_of_route()})
 
 
 def _links(contacts: DataFrame, cliques: int, members: DataFrame, grid: RouteGrid) -> DataFrame:
@@ -87,15 +106,21 @@ def _links(contacts: DataFrame, cliques: int, members: DataFrame, grid: RouteGri
 
 
 def _contacts(cliques: DataFrame, grid: RouteGrid, on: Sequence[str], all_new: bool) -> DataFrame:
-    """Pairs of cliques that may hold near trips. No home holds enough cliques to skew the join."""
-    new = cliques.where("is_new").withColumn("place", F.struct(*on, route_curve().alias("curve")))
-    probes = in_reach(new, grid, on, further_m=extents.longest_diagonal())
-    if all_new:
-        # Of two new cliques with different homes, it is enough that one visits the other.
-        probes = probes.where(F.col("cell") >= F.col("clique.cell"))
-    residents = cliques.withColumn("cell", F.col("clique.cell"))
+    """Pairs of cliques that may hold near trips. A dense city has thousands of them in one home."""
+    bounds = {name: F.coalesce(name, own) for name, own in extents.extent_of_route().items()}
+
+    def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        placed = with_positions(rows).withColumns(bounds)
+        new = placed.where("is_new").withColumn("place", F.struct(*on, route_curve().alias("curve")))
+        probes = in_reach(new, grid, on, further_m=extents.longest_diagonal())
+        if all_new:
+            # Of two new cliques with different homes, it is enough that one visits the other.
+            probes = probes.where(F.col("cell") >= F.col("clique.cell"))
+        residents = placed.withColumn("cell", F.col("clique.cell"))
+        return as_side(probes.drop(*ROUTE), "a"), as_side(residents.drop(*ROUTE), "b")
+
+    met = tiled_join(*sides(cliques), "cell", sides(preview(cliques)))
     once = ~F.col("is_new_b") | (F.col("clique_a") < F.col("clique_b"))
-    met = as_side(probes, "a").join(as_side(residents, "b"), "cell")
     return met.where(extents.some_may_be_near(grid.chord_m) & once).select(
         "clique_a",
         "clique_b",

@@ -9,18 +9,22 @@ distance test decides. Keying on both ends keeps a busy station from being one l
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odograph.functions.points import has_route
-from odograph.functions.route_grid import AXES, RouteGrid, distances, positions, route_grid
+from odograph.functions.route_grid import AXES, END_AXES, RouteGrid, distances, positions, route_grid
 from odograph.operators.joins import fits_one_tile, lookup_join, preview, tiled_join
 from odograph.schemas import ENDS
 from odograph.sources.scratch import save
 
 DEFAULT_RADIUS_M = 1000.0
 
+# Eight of these span the globe.
+_ZONE_SIDE_M = 1_600_000
+
 
 def near_join(
     left: DataFrame, right: DataFrame, radius_m: float, on: Sequence[str] = (), names: str = "ab"
@@ -57,12 +61,30 @@ def near_pairs(rows: DataFrame, radius_m: float, on: Sequence[str] = ()) -> Data
     return keep_near(met.where(once), grid).drop("cell", "home_a")
 
 
-def reachable_from(rows: DataFrame, probes: DataFrame, radius_m: float) -> DataFrame:
-    """The rows whose home some probe reaches. With few probes, ``rows`` is not shuffled."""
+def reachable_from(
+    rows: DataFrame, probes: DataFrame, radius_m: float, on: Sequence[str] = ()
+) -> DataFrame:
+    """The rows whose home some probe reaches. With few probes, ``rows`` is not shuffled.
+
+    Rows that were stored with their ``home`` as ``cell`` are spared computing it.
+    """
     grid = route_grid(radius_m)
-    cells = in_reach(probes.where(has_route()), grid).select("cell").distinct()
-    homed = rows.where(has_route()).withColumn("cell", home(grid))
-    return lookup_join(homed, cells, ["cell"], "semi").drop("cell")
+    cells = in_reach(probes.where(has_route()), grid, on).select("cell").distinct()
+    if "cell" not in rows.columns:
+        rows = rows.where(has_route()).withColumn("cell", home(grid, on))
+    return lookup_join(rows, cells, ["cell"], "semi").drop("cell")
+
+
+def zone() -> Column:
+    """The cube of space, of continental size, in which a route with positions starts."""
+    return _zone_number([F.col(axis) for axis in END_AXES["origin"]])
+
+
+def zones_in_reach(routes: DataFrame, radius_m: float) -> list[int]:
+    """The zones in which a route near any of these can start. There are at most 512."""
+    reach = [(F.col(axis) - radius_m, F.col(axis) + radius_m) for axis in END_AXES["origin"]]
+    corners = F.array(*map(_zone_number, product(*reach)))
+    return with_positions(routes).select(F.explode(corners)).agg(F.collect_set("col")).first()[0]
 
 
 def expand_pairs(
@@ -128,3 +150,8 @@ def lower_id_first(pairs: DataFrame, *names: str) -> DataFrame:
         for own, other in (("_a", "_b"), ("_b", "_a"))
     }
     return pairs.withColumns(swapped)
+
+
+def _zone_number(position: Sequence[Column]) -> Column:
+    x, y, z = (F.floor(metres / _ZONE_SIDE_M) for metres in position)
+    return F.pmod(x * 64 + y * 8 + z, 512).cast("int")

@@ -10,7 +10,7 @@ from odograph.operators import grouping
 from odograph.operators.proximity import DEFAULT_RADIUS_M
 from odograph.plans import defaults
 from odograph.schemas import ROUTE
-from odograph.sources.scratch import output_folder, save
+from odograph.sources.scratch import output_folder, save, save_outcome, scratch_scope
 from odograph.sources.stored import INITIAL_LOAD, KeyedTable, new_load_name
 from odograph.sources.tables import read_trips
 
@@ -19,7 +19,9 @@ def similar_trip_groups(
     spark: SparkSession, data_dir: str, *, radius_m: float = DEFAULT_RADIUS_M
 ) -> DataFrame:
     """Group trips of similar origin, destination and hour, following chains of similarity."""
-    return grouping.with_group_sizes(grouping.chain_groups(read_trips(spark, data_dir), radius_m))
+    trips = read_trips(spark, data_dir)
+    memberships = save_outcome(spark, lambda: grouping.chain_groups(trips, radius_m))
+    return grouping.with_group_sizes(memberships)
 
 
 def update_trip_groups(
@@ -40,13 +42,15 @@ def update_trip_groups(
     table = KeyedTable(spark, path, "id bigint, group_id bigint", ["id"])
     if not table.has_load(INITIAL_LOAD):
         history = trips.where(F.col("datetime") < clock_time(history_end))
-        table.upsert(grouping.chain_groups(history, radius_m), INITIAL_LOAD)
+        with scratch_scope():
+            table.upsert(grouping.chain_groups(history, radius_m), INITIAL_LOAD)
 
     known = save(trips.join(table.read(), "id", "left")).rows
     is_new = F.col("group_id").isNull()
     new_trips = known.where(is_new).drop("group_id")
-    regrouped = grouping.chain_groups(new_trips, radius_m, grouped=known.where(~is_new))
-    table.upsert(regrouped.join(known, ["id", "group_id"], "anti"), new_load_name())
+    with scratch_scope():
+        regrouped = grouping.chain_groups(new_trips, radius_m, grouped=known.where(~is_new))
+        table.upsert(regrouped.join(known, ["id", "group_id"], "anti"), new_load_name())
 
     before = known.select("id", F.col("group_id").alias("old_group_id"))
     return before.join(table.read(), "id")

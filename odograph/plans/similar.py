@@ -9,7 +9,7 @@ from odograph.functions.clock import format_time, trip_hour
 from odograph.operators import nearest, similarity
 from odograph.operators.proximity import DEFAULT_RADIUS_M
 from odograph.sources.responses import write_response
-from odograph.sources.scratch import output_folder
+from odograph.sources.scratch import output_folder, save_outcome
 from odograph.sources.tables import read_trips
 
 
@@ -17,8 +17,10 @@ def similar_trips(
     spark: SparkSession, data_dir: str, *, radius_m: float = DEFAULT_RADIUS_M
 ) -> DataFrame:
     """Count similar pairs per region, date, hour and four points, largest count first."""
-    report = similarity.pair_report(read_trips(spark, data_dir), radius_m)
-    return report.orderBy(*similarity.report_order())
+    trips = read_trips(spark, data_dir)
+    # A sort reads its input twice, which must not mean joining twice.
+    report = save_outcome(spark, lambda: similarity.pair_report(trips, radius_m))
+    return report.rows.orderBy(*similarity.report_order())
 
 
 def similar_trips_top10(

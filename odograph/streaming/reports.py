@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from odograph.functions.clock import trip_week, weeks_between
 from odograph.functions.points import has_route
-from odograph.operators import estimates, regions
+from odograph.functions.route_grid import route_grid
+from odograph.operators import estimates, proximity, regions
 from odograph.operators.areas import trips_in_boxes
 from odograph.operators.ingest import Policy, judge_records
-from odograph.operators.proximity import lower_id_first, near_join, near_pairs, reachable_from
 from odograph.operators.weekly import dated
 from odograph.schemas import ROUTE
 from odograph.sources.scratch import save
@@ -25,7 +25,8 @@ _REGION_WEEKS = "region string, week_start timestamp_ntz, trips bigint, late_tri
 _BOX_WEEKS = "box_id bigint, week_start timestamp_ntz, trips bigint, starts bigint, ends bigint"
 _REGION_ACTIVITY = "region string, datasource string, datetime timestamp_ntz, region_count bigint"
 _PAIRS = "id_a bigint, id_b bigint, region_a string, region_b string"
-_SEEN_TRIPS = ", ".join(["id bigint, region string", *(f"{name} double" for name in ROUTE)])
+_COORDINATES = ", ".join(f"{name} double" for name in ROUTE)
+_SEEN_TRIPS = f"id bigint, region string, {_COORDINATES}, cell bigint, zone int"
 
 
 def weekly_trips_by_region(
@@ -88,22 +89,24 @@ def similar_pairs(
     """Append each similar pair, lower id first, when its second trip arrives.
 
     Earlier trips are kept in a table rather than in join state, where a crowded cell could not be
-    split. Only those in cells that the batch reaches take part in its join.
+    split. A batch opens only the zones that it reaches, and joins only the cells that it reaches.
     """
     pairs = LoadTable(trips.sparkSession, f"{folder}/pairs", _PAIRS)
-    seen = LoadTable(trips.sparkSession, f"{folder}/seen_trips", _SEEN_TRIPS)
+    seen = LoadTable(trips.sparkSession, f"{folder}/seen_trips", _SEEN_TRIPS, ["zone"])
 
     def match(batch: DataFrame, load: str) -> None:
         # Trips are recorded after their pairs, so a batch never finds itself among earlier trips.
         if seen.has_load(load):
             return
         new = save(batch).rows
-        found = near_pairs(new, radius_m)
+        found = proximity.near_pairs(new, radius_m)
         if seen.load_count:
-            earlier = save(reachable_from(seen.read(), new, radius_m)).rows
-            found = found.unionByName(near_join(new, earlier, radius_m))
-        pairs.append(lower_id_first(found, "region"), load)
-        seen.append(new, load)
-
-    run_stream(trips.where(has_route()).select(*seen.schema.names), match, folder, continuous)
+            around = seen.read().where(F.col("zone").isin(proximity.zones_in_reach(new, radius_m)))
+            earlier = save(proximity.reachable_from(around.drop("zone"), new, radius_m)).rows
+            found = found.unionByName(proximity.near_join(new, earlier, radius_m))
+        pairs.append(proximity.lower_id_first(found, "region"), load)
+        places = {"cell": proximity.home(route_grid(radius_m)), "zone": proximity.zone()}
+        seen.append(proximity.with_positions(new).withColumns(places).hint("rebalance", "zone"), load)
+
+    run_stream(trips.where(has_route()).select("id", "region", *ROUTE), match, folder, continuous)
     return pairs.read()

@@ -77,6 +77,12 @@ def test_representatives_are_apart_and_cover_all_trips(spark, data_dir):
     check_representatives(spark, data_dir)
 
 
+def test_representatives_do_not_depend_on_how_the_work_is_split(spark, awkward_dir, monkeypatch):
+    in_one_task = rows_of(groups.representative_trips(spark, awkward_dir))
+    monkeypatch.setattr(graphs, "EDGES_PER_TASK", 10)
+    assert_same_rows(rows_of(groups.representative_trips(spark, awkward_dir)), in_one_task)
+
+
 def test_a_later_update_starts_from_the_stored_groups(spark, tmp_path):
     trips, output_dir = awkward.trips(), str(tmp_path / "out")
     add_file(tmp_path, "trips", trips[::2])

@@ -7,7 +7,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from odograph.operators import graphs, grouping, joins, linkage, nearest, neighbourhoods, ordering
+from odograph.operators import graphs, joins, linkage, nearest, neighbourhoods, ordering
 from odograph.plans import areas, csv_files, groups, live, maintenance, maps, quality, similar
 from odograph.sources import scratch
 from tests import awkward
@@ -15,6 +15,7 @@ from tests.support import (
     NOON,
     add_file,
     assert_same_rows,
+    flat_trips,
     frame,
     moved,
     physical_plan,
@@ -36,7 +37,6 @@ def as_if_large(spark):
     monkeypatch.setattr(joins, "TILE_ROWS", 30)
     monkeypatch.setattr(joins, "PREVIEW_SHARE", 0.5)
     monkeypatch.setattr(graphs, "EDGES_PER_TASK", 400)
-    monkeypatch.setattr(grouping, "FEW_ROUTES", 20)
     monkeypatch.setattr(linkage, "DOUBTFUL_PAIRS_PER_CLIQUE", 0)
     monkeypatch.setattr(nearest, "CROWDED_HOME_ROUTES", 60)
     monkeypatch.setattr(neighbourhoods, "MIN_BUNDLE_ROWS", 2)
@@ -121,6 +121,22 @@ def test_a_tiled_join_spreads_one_heavy_key_over_the_tasks(spark, as_if_large):
     assert largest_partition_share(joined) < 0.5
 
 
+def test_the_cliques_of_a_dense_city_are_compared_in_many_tasks(spark, as_if_large, monkeypatch):
+    links, shares, rng = linkage._links, [], random.Random(12)
+
+    def note_and_link(contacts, *arguments):
+        shares.append(largest_partition_share(contacts))
+        return links(contacts, *arguments)
+
+    def downtown():
+        return moved((0.0, 0.0), rng.uniform(-1500, 1500), rng.uniform(-1500, 1500))
+
+    monkeypatch.setattr(linkage, "_links", note_and_link)
+    monkeypatch.setattr(graphs, "EDGES_PER_TASK", 10**6)
+    linkage.link_trips(flat_trips(spark, [trip(no, downtown(), downtown()) for no in range(400)]), 1000)
+    assert shares[0] < 0.5
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_lookup_equals_a_plain_join_in_which_nulls_match(spark, as_if_large, how):
     rows = spark.range(600).select("id", F.when(F.col("id") < 200, F.col("id")).alias("key"))
