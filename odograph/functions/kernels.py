@@ -6,7 +6,6 @@ This module travels with the tasks that use it, so executors do not need the pac
 from __future__ import annotations
 
 import sys
-import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -49,14 +48,16 @@ def _local_graph(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndar
     return nodes, lows, highs
 
 
-def k_means(points: np.ndarray, k: int, starts: int = 4, steps: int = 40) -> np.ndarray:
+def k_means(
+    points: np.ndarray, weights: np.ndarray, k: int, starts: int = 4, steps: int = 40
+) -> np.ndarray:
     """Up to ``k`` centres: the best of several runs of Lloyd's method from k-means++ seeds."""
-    distinct = np.unique(points, axis=0)
-    if len(distinct) <= k:
-        return distinct
+    if len(points) <= k:
+        return points
     random = np.random.default_rng(0)
-    runs = [_lloyd(points, _spread_seeds(points, k, random), steps) for _ in range(starts)]
-    return min(runs, key=lambda centres: _squared_distances(points, centres).min(axis=1).sum())
+    seeds = (_spread_seeds(points, weights, k, random) for _ in range(starts))
+    runs = [_lloyd(points, weights, centres, steps) for centres in seeds]
+    return min(runs, key=lambda centres: _squared_distances(points, centres).min(axis=1) @ weights)
 
 
 def nearest_centre(vectors: pa.Array, centres: pa.Array) -> pa.Array:
@@ -70,17 +71,20 @@ def nearest_centre(vectors: pa.Array, centres: pa.Array) -> pa.Array:
     return pa.array(gaps.argmin(axis=1), pa.int32())
 
 
-def _spread_seeds(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    seeds = points[[random.integers(len(points))]]
-    while len(seeds) < k and (gaps := _squared_distances(points, seeds).min(axis=1)).any():
-        seeds = np.vstack([seeds, points[random.choice(len(points), p=gaps / gaps.sum())]])
+def _spread_seeds(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
+    seeds, odds = points[:0], weights
+    while len(seeds) < k and odds.any():
+        seeds = np.vstack([seeds, points[random.choice(len(points), p=odds / odds.sum())]])
+        odds = _squared_distances(points, seeds).min(axis=1) * weights
     return seeds
 
 
-def _lloyd(points: np.ndarray, centres: np.ndarray, steps: int) -> np.ndarray:
+def _lloyd(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, steps: int) -> np.ndarray:
     for _ in range(steps):
         nearest = _squared_distances(points, centres).argmin(axis=1)
-        members = nearest == np.unique(nearest)[:, None]
+        members = (nearest == np.unique(nearest)[:, None]) * weights
         means = members @ points / members.sum(axis=1, keepdims=True)
         if np.array_equal(means, centres):
             break
@@ -91,10 +95,3 @@ def _lloyd(points: np.ndarray, centres: np.ndarray, steps: int) -> np.ndarray:
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     offsets = points[:, None, :] - centres
     return np.einsum("pcd,pcd->pc", offsets, offsets)
-
-
-def plain_words(name: str) -> str:
-    """A name in lower case and without accents, its words joined by single spaces."""
-    letters = unicodedata.normalize("NFKD", name).casefold()
-    unaccented = (char for char in letters if not unicodedata.combining(char))
-    return " ".join("".join(char if char.isalnum() else " " for char in unaccented).split())

@@ -2,22 +2,25 @@
 
 A name is an alias of a more common one if they are spelled alike and most of its trips start in the
 other's territory. Spelling alone would merge look-alike towns that are far apart, and place alone
-would merge neighbours. Only a name with too few trips to tell where it lies is merged on spelling
-alone, and then with a name of the very same letters.
+would merge neighbours. Only a name without any located trip is merged on spelling alone, and then
+with a name of the very same letters.
 
-Names are never compared pair by pair. Each gives a few *signatures*, and every combination of a
-signature and a cell of space is held by the most common name that claims it.
+Whole names are compared, but never pair by pair. Each gives some *signatures*, and every
+combination of a signature and a cell of space is held by the most common name that claims it. Only
+a name and the holders it meets are checked against each other.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
+from odograph.functions import spelling
 from odograph.functions.earth import earth_centred
-from odograph.functions.kernels import plain_words
-from odograph.functions.logic import first_true
 from odograph.functions.points import lon_lat
 from odograph.operators.graphs import connected_components, relabel
 from odograph.operators.joins import lookup_join
@@ -28,12 +31,10 @@ from odograph.sources.scratch import save
 CELL_SIDE_M = 100_000
 TERRITORY_SHARE = 0.05
 MIN_OVERLAP = 0.5
-MIN_LOCATED_TRIPS = 3
+# A name with other letters is an alias only if it has a single trip, or at most this share of the
+# other's. Two common names at one spot are two districts.
+MAX_ALIAS_SHARE = 0.5
 
-# In shorter names one letter makes another name; in longer ones the leading words decide.
-_TYPO_LENGTHS = (6, 40)
-# What sets a qualifier off from a name: a spaced dash, a slash or an opening bracket.
-_QUALIFIER = r"(?s)(\s\p{Pd}\s|[/(\[]).*"
 _CELL = ("cell_x", "cell_y", "cell_z")
 
 
@@ -45,87 +46,88 @@ def resolve(trips: DataFrame) -> DataFrame:
     origin = earth_centred(*lon_lat("origin"))
     cell = (F.floor(metres / CELL_SIDE_M).alias(axis) for axis, metres in zip(_CELL, origin))
     by_cell = trips.where(has_region()).groupBy("region", *cell)
-    footprints = save(by_cell.agg(F.count("*").alias("starts"), F.min("id").alias("id"))).rows
+    footprints = save(by_cell.agg(F.count("*").alias("starts"))).rows
     names = save(_names(footprints)).rows
-    located = lookup_join(footprints.drop("id").dropna(), names, ["region"])
 
-    linked = connected_components(_links_by_place(located).union(_links_of_rare_names(names)))
-    placed = relabel(names.withColumn("place_id", F.col("name_id")), linked, "place_id")
-    places = placed.groupBy("place_id").agg(
-        F.min(_precedence()).alias("main"), F.sum("trips").alias("place_trips")
-    )
-    relations = {
-        "canonical": F.col("region") == F.col("main.region"),
-        "same_letters": F.col("words") == F.col("main.words"),
-        "qualified": F.col("stem") == F.col("main.stem"),
-        "misspelled": F.lit(True),
-    }
+    links = _links_by_place(footprints.dropna(), names).union(_links_of_unlocated_names(names))
+    placed = relabel(names.withColumn("place_id", F.col("name_id")), connected_components(links), "place_id")
+    main = F.min(F.struct(-F.col("trips"), "region", "words")).alias("main")
+    places = placed.groupBy("place_id").agg(main, F.sum("trips").alias("place_trips"))
+    # A name that is linked only through another one is some slips further off.
+    relation = F.coalesce(_relation("words", "main.words"), F.lit(spelling.MISSPELLED))
     return lookup_join(placed, places, ["place_id"]).select(
         "region",
         F.col("main.region").alias("canonical_region"),
-        first_true(relations).alias("relation"),
+        F.when(F.col("region") == F.col("main.region"), "canonical").otherwise(relation).alias("relation"),
         "trips",
         "place_trips",
     )
 
 
 def _names(footprints: DataFrame) -> DataFrame:
-    """Each name's counts, its plain ``words``, and its ``stem``: the words before any qualifier."""
-
-    @F.pandas_udf("string")
-    def plain(names: pd.Series) -> pd.Series:
-        return names.map(plain_words)
-
+    """Each name's id, counts and plain ``words``."""
     names = footprints.groupBy("region").agg(
-        F.min("id").alias("name_id"),
         F.sum("starts").alias("trips"),
         F.sum(F.when(F.isnull("cell_x"), 0).otherwise(F.col("starts"))).alias("located_trips"),
     )
-    stem = plain(F.regexp_replace("region", _QUALIFIER, ""))
-    return names.withColumns({"words": plain("region"), "stem": stem})
+    words = _per_row(spelling.plain_words, pa.string())("region")
+    return names.withColumns({"name_id": F.xxhash64("region"), "words": words})
 
 
-def _links_by_place(footprints: DataFrame) -> DataFrame:
+def _links_by_place(footprints: DataFrame, names: DataFrame) -> DataFrame:
     """An edge from each alias to the name in whose territory its trips start."""
-    share = (F.col("starts") / F.col("located_trips")).alias("share")
-    signature = F.explode(_signatures()).alias("signature")
-    signed = footprints.where(F.col("stem") != "").select("*", share, signature)
+    located = lookup_join(footprints, names.where(F.col("words") != ""), ["region"])
+    shares = save(located.withColumn("share", F.col("starts") / F.col("located_trips"))).rows
+
+    def signed(rows: DataFrame, signatures: Callable[[str], list[int]]) -> DataFrame:
+        signature = F.explode(_per_row(signatures, pa.list_(pa.int64()))("words"))
+        return rows.select(*_CELL, "share", _precedence().alias("name"), signature.alias("signature"))
 
-    territories = signed.where(F.col("share") >= TERRITORY_SHARE)
+    territories = signed(shares.where(F.col("share") >= TERRITORY_SHARE), spelling.signatures)
     for axis in _CELL:
         around = F.sequence(F.col(axis) - 1, F.col(axis) + 1)
         territories = territories.withColumn(axis, F.explode(around))
-    holders = territories.groupBy("signature", *_CELL).agg(F.min(_precedence()).alias("holder"))
+    visits = save(signed(shares, spelling.signatures_sought)).rows
+    spot = ["signature", *_CELL]
+    visited = lookup_join(territories, visits.select(*spot).distinct(), spot, "semi")
+    holders = visited.groupBy(*spot).agg(F.min("name").alias("holder"))
+    met = lookup_join(visits, holders, spot).where(F.col("holder") < F.col("name"))
 
-    met = lookup_join(signed, holders, ["signature", *_CELL]).where(F.col("holder") < _precedence())
-    per_cell = met.groupBy("name_id", *_CELL, "share").agg(F.min("holder").alias("holder"))
-    overlaps = per_cell.groupBy("name_id", "holder").agg(F.sum("share").alias("overlap"))
-    links = overlaps.where(F.col("overlap") > MIN_OVERLAP)
-    return links.select("name_id", "holder.name_id", "holder.stem").toDF("src", "dst", "place")
+    pairs, words = met.drop("signature").distinct(), save(names.select(_precedence(), "words"))
+    for side in ("name", "holder"):
+        pairs = lookup_join(pairs, words.renamed(side, f"{side}_words"), [side])
+    relation = _relation("name_words", "holder_words")
+    is_rarer = F.col("name.rarity") >= F.least(F.col("holder.rarity") * MAX_ALIAS_SHARE, F.lit(-1))
+    alike = pairs.where((relation == spelling.SAME_LETTERS) | (relation.isNotNull() & is_rarer))
 
+    overlaps = alike.groupBy("name", "holder").agg(F.sum("share").alias("overlap"))
+    links = overlaps.where(F.col("overlap") > MIN_OVERLAP).groupBy("name")
+    return _as_edges(links.agg(F.min("holder").alias("holder")))
 
-def _links_of_rare_names(names: DataFrame) -> DataFrame:
-    """An edge from each name with few located trips to the most common name of the same stem."""
-    spelled = names.where(F.col("stem") != "")
-    holders = spelled.groupBy("stem").agg(F.min(_precedence()).alias("holder"))
-    rare = spelled.where(F.col("located_trips") < MIN_LOCATED_TRIPS)
-    met = lookup_join(rare, holders, ["stem"]).where(F.col("holder") < _precedence())
-    return met.select("name_id", "holder.name_id", "stem").toDF("src", "dst", "place")
 
+def _links_of_unlocated_names(names: DataFrame) -> DataFrame:
+    """An edge from each name without a located trip to the most common name of the same words."""
+    spelled = names.where(F.col("words") != "").withColumn("name", _precedence())
+    holders = spelled.groupBy("words").agg(F.min("name").alias("holder"))
+    met = lookup_join(spelled.where(F.col("located_trips") == 0), holders, ["words"])
+    return _as_edges(met.where(F.col("holder") < F.col("name")))
 
-def _signatures() -> Column:
-    """The letters of the stem, and the same with any one left out. Names a typo apart share one."""
-    letters = F.replace("stem", F.lit(" "), F.lit(""))
-    shortened = F.transform(
-        F.sequence(F.lit(1), F.length(letters)), lambda at: F.overlay(letters, F.lit(""), at, 1)
-    )
-    typos = F.when(F.length(letters).between(*_TYPO_LENGTHS), shortened).otherwise(F.array())
-    # Numbers must agree exactly: "Zone 11" is no misspelling of "Zone 12".
-    digits = F.regexp_replace(letters, r"\D", "")
-    forms = F.array_distinct(F.array_append(typos, letters))
-    return F.transform(forms, lambda form: F.concat_ws(" ", form, digits))
+
+def _as_edges(links: DataFrame) -> DataFrame:
+    return links.select("name.name_id", "holder.name_id", "holder").toDF("src", "dst", "place")
 
 
 def _precedence() -> Column:
     """Sorts names from the most to the least common."""
-    return F.struct((-F.col("trips")).alias("rarity"), "region", "name_id", "words", "stem")
+    return F.struct((-F.col("trips")).alias("rarity"), "name_id")
+
+
+def _relation(alias: str, name: str) -> Column:
+    return _per_row(spelling.relation, pa.string())(alias, name)
+
+
+def _per_row(function: Callable, result: pa.DataType) -> Callable[..., Column]:
+    def in_batches(*columns: pa.Array) -> pa.Array:
+        return pa.array(map(function, *(column.to_pylist() for column in columns)), result)
+
+    return F.arrow_udf(in_batches, from_arrow_type(result))

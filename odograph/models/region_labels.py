@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from odograph.functions.points import has_point, lon_lat, map_cell
 from odograph.operators.joins import lookup_join
 from odograph.operators.quality import has_region
-from odograph.sources.scratch import save
 
 # Cells per degree, finest first. At 0, the whole globe is one cell.
 _SCALES = (10.0, 1.0, 0.125, 0.0)
@@ -35,13 +34,15 @@ def train(trips: DataFrame) -> DataFrame:
 
 
 def predict(model: DataFrame, trips: DataFrame) -> DataFrame:
-    """Add ``predicted_region`` to the trips that have an origin."""
-    labels = save(model)
+    """Add ``predicted_region`` to the trips that have an origin.
+
+    Each scale is looked up on its own. The globe has so few coarse cells that those are broadcast.
+    """
     rows = trips.where(has_point("origin"))
     votes = [f"label_{level}" for level in range(len(_SCALES))]
     for scale, vote in zip(_SCALES, votes):
-        placed = rows.withColumn("cell", _cell(scale))
-        rows = lookup_join(placed, labels.renamed("cell", vote), ["cell"], "left")
+        labels = model.where(F.col("cell.scale") == scale).toDF("cell", vote)
+        rows = lookup_join(rows.withColumn("cell", _cell(scale)), labels, ["cell"], "left")
     return rows.select(*trips.columns, F.coalesce(*votes).alias("predicted_region"))
 
 

@@ -1,7 +1,8 @@
 """Typical trip patterns of each one-degree map cell, by k-means over place and time of day.
 
-All cells are clustered at once. Starting centres come from a bounded draw of each cell's trips;
-Lloyd's method then runs over all trips as joins and sums, so no task ever holds a whole cell.
+All cells are clustered at once. All trips of a cell are first summed into the boxes of a grid, and
+starting centres are fitted to those weighted boxes. Lloyd's method then runs over the trips
+themselves as joins and sums, so no task ever holds a whole cell.
 """
 
 from __future__ import annotations
@@ -13,15 +14,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odograph.functions import earth
 from odograph.functions.clock import SECONDS_PER_DAY, seconds_between
 from odograph.functions.kernels import k_means, nearest_centre
+from odograph.functions.logic import sum_of
 from odograph.functions.points import has_route, lon_lat, origin_cell
 from odograph.operators.joins import lookup_join
-from odograph.operators.ordering import top_per_group
 from odograph.operators.weekly import dated
 from odograph.schemas import ENDS
 from odograph.sources.scratch import Saved, save
@@ -31,8 +32,9 @@ log = logging.getLogger(__name__)
 MAX_TRIP_KM = 100
 # The time of day is a point on a circle of this radius, so twelve hours weigh as much as 8 km.
 CLOCK_RADIUS_KM = 4.0
-SEED_TRIPS = 1000
 SETTLED_SHARE = 0.98
+# The boxes of the grid are no smaller than this, so geometry bounds their number in a cell.
+MIN_BOX_KM = 0.25
 
 _CELL = ("cell_x", "cell_y")
 _DIMENSIONS = 8
@@ -45,18 +47,19 @@ class RouteClusters(NamedTuple):
     clusters: DataFrame
 
 
-def learn(trips: DataFrame, k: int = 8) -> RouteClusters:
-    """Iterate until ``SETTLED_SHARE`` of the trips are nearest to the mean of their own cluster."""
+def learn(trips: DataFrame, k: int = 8, settled_share: float = SETTLED_SHARE) -> RouteClusters:
+    """Update all trips until ``settled_share`` of them are nearest to their own cluster's mean."""
     vectors = _local_trip_vectors(trips)
     members = _assign(vectors.withColumn("cluster_no", F.lit(-1)), _seed_centres(vectors, k))
+    moved = _update(members.rows)
     while True:
-        clusters = _means(members.rows)
-        in_order = F.sort_array(F.collect_list(F.struct("cluster_no", "centre")))
-        moved = _assign(members.rows, clusters.groupBy(*_CELL).agg(in_order.alias("centres")))
+        members.free()
+        members, moved = moved, _update(moved.rows)
         log.info("%d of %d trips stay in their cluster", moved.metrics["stayed"], moved.count)
-        if moved.metrics["stayed"] >= SETTLED_SHARE * moved.count:
-            return RouteClusters(members.rows.select("id", *_CELL, "cluster_no"), clusters)
-        members = moved
+        if moved.metrics["stayed"] >= settled_share * moved.count:
+            moved.free()
+            labels = members.rows.select("id", *_CELL, "cluster_no")
+            return RouteClusters(labels, _means(members.rows))
 
 
 def _local_trip_vectors(trips: DataFrame) -> DataFrame:
@@ -73,15 +76,31 @@ def _local_trip_vectors(trips: DataFrame) -> DataFrame:
     return saved.where(F.col("length_m") <= MAX_TRIP_KM * 1000).drop("length_m")
 
 
+def _weighted_boxes(vectors: DataFrame) -> DataFrame:
+    """The mean and the number of the trips in each box, as one ``point`` of nine numbers.
+
+    A box is half as wide as its cell's trips are spread, and wider towards the sparse outskirts.
+    """
+    spread = F.sqrt(sum_of(map(F.var_pop, _axes("vector"))))
+    cells = vectors.groupBy(*_CELL).agg(
+        F.array(*map(F.avg, _axes("vector"))).alias("middle"),
+        F.greatest(spread / 2, F.lit(MIN_BOX_KM)).alias("side"),
+    )
+    offsets = (own - middle for own, middle in zip(_axes("vector"), _axes("middle")))
+    box = (F.floor(F.asinh(offset / F.col("side"))) for offset in offsets)
+    point = F.array(*map(F.avg, _axes("vector")), F.count("*")).alias("point")
+    return lookup_join(vectors, cells, _CELL).groupBy(*_CELL, *box).agg(point)
+
+
 def _seed_centres(vectors: DataFrame, k: int) -> DataFrame:
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            draws = (np.asarray(cell.values.flatten()) for cell in batch["vectors"])
-            centres = [k_means(draw.reshape(-1, _DIMENSIONS), k).tolist() for draw in draws]
+            cells = (np.reshape(c.values.flatten(), (-1, _DIMENSIONS + 1)) for c in batch["vectors"])
+            centres = [k_means(cell[:, :-1], cell[:, -1], k).tolist() for cell in cells]
             yield batch.set_column(len(_CELL), "vectors", pa.array(centres, batch["vectors"].type))
 
-    drawn = top_per_group(vectors, _CELL, [F.xxhash64("id")], SEED_TRIPS)
-    per_cell = drawn.groupBy(*_CELL).agg(F.sort_array(F.collect_list("vector")).alias("vectors"))
+    boxes = _weighted_boxes(vectors).groupBy(*_CELL)
+    per_cell = boxes.agg(F.sort_array(F.collect_list("point")).alias("vectors"))
     numbered = F.transform(
         "vectors", lambda centre, no: F.struct(no.alias("cluster_no"), centre.alias("centre"))
     )
@@ -101,7 +120,16 @@ def _assign(members: DataFrame, centres: DataFrame) -> Saved:
     return save(assigned, stayed=F.count_if(F.col("cluster_no") == F.col("previous_no")))
 
 
+def _update(members: DataFrame) -> Saved:
+    in_order = F.sort_array(F.collect_list(F.struct("cluster_no", "centre")))
+    return _assign(members, _means(members).groupBy(*_CELL).agg(in_order.alias("centres")))
+
+
 def _means(members: DataFrame) -> DataFrame:
-    centre = F.array(*(F.avg(F.col("vector")[i]) for i in range(_DIMENSIONS)))
+    centre = F.array(*map(F.avg, _axes("vector")))
     clusters = members.groupBy(*_CELL, "cluster_no")
     return clusters.agg(centre.alias("centre"), F.count("*").alias("trips"))
+
+
+def _axes(vector: str) -> list[Column]:
+    return [F.col(vector)[axis] for axis in range(_DIMENSIONS)]

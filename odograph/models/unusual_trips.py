@@ -1,9 +1,10 @@
 """Score how unusual each trip is for its region, to expose faulty devices.
 
-The model is a histogram per region for each of four *aspects* of a trip: where it starts, its
-route, its length and its hour. A missing value is a bin like any other. A trip's surprise in an
-aspect is the information content of its bin, in bits, less that of the region's average trip, which
-makes regions of any size and spread comparable (compare Goldstein and Dengel, "HBOS", 2012).
+The model is a histogram for each of five *aspects* of a trip: where it starts, its route, its length
+and its hour, each within its region, and its year among all trips. A missing value is a bin like
+any other. A trip's surprise in an aspect is the information content of its bin, in bits, less that
+of the average trip, which makes regions of any size and spread comparable (compare Goldstein and
+Dengel, "HBOS", 2012).
 """
 
 from __future__ import annotations
@@ -17,36 +18,60 @@ from odograph.functions.points import origin_cell, route_cells
 from odograph.operators.joins import lookup_join
 from odograph.sources.scratch import save
 
-ASPECTS = ("place", "route", "length", "hour")
+ASPECTS = ("place", "route", "length", "hour", "date")
 UNUSUAL_BITS = 10.0
 
 _PSEUDO_COUNT = 0.25
+# Clocks are reset to the same date everywhere, and a small region could not tell that it is rare.
+_GLOBAL_ASPECT = "date"
 
 
 def train(trips: DataFrame) -> DataFrame:
-    """The histograms: per ``region``, ``aspect`` and ``bin``, its ``trips`` and ``surprise``."""
+    """The histograms: per ``region``, ``aspect`` and ``bin``, its ``trips`` and ``surprise``.
+
+    The null bin of each stands for all that no training trip fell into.
+    """
     binned = trips.select("region", *_bins()).unpivot("region", list(ASPECTS), "aspect", "bin")
-    counts = save(binned.groupBy(*binned.columns).agg(F.count("*").alias("trips"))).rows
+    region = F.when(F.col("aspect") != _GLOBAL_ASPECT, F.col("region")).alias("region")
+    by_bin = binned.dropna(subset="bin").groupBy(region, "aspect", "bin")
+    counts = save(by_bin.agg(F.count("*").alias("trips"))).rows
 
     # A trip does not vouch for itself, so one is taken off its bin.
-    rarity = -F.log2(F.col("trips") - 1 + _PSEUDO_COUNT)
+    rarity = -F.log2(F.greatest(F.col("trips") - 1, F.lit(0)) + _PSEUDO_COUNT)
     usual = (F.sum(rarity * F.col("trips")) / F.sum("trips")).alias("usual")
     histogram = ["region", "aspect"]
-    compared = lookup_join(counts, counts.groupBy(*histogram).agg(usual), histogram)
+    averages = save(counts.groupBy(*histogram).agg(usual))
+    unseen = averages.rows.withColumns({"bin": F.lit(None), "trips": F.lit(0)})
+    compared = lookup_join(counts, averages, histogram).unionByName(unseen)
     return compared.select(*counts.columns, (rarity - F.col("usual")).alias("surprise"))
 
 
 def score(model: DataFrame, trips: DataFrame) -> DataFrame:
-    """Score the trips that the model was trained on.
+    """Score any trips, also ones in bins or regions that the model has not seen.
 
     Gives the surprise in each aspect, their sum as ``score``, the aspect that adds most as
-    ``main_reason``, and whether the score reaches ``UNUSUAL_BITS``.
+    ``main_reason``, and whether the score or one aspect alone reaches ``UNUSUAL_BITS``. An unknown
+    region counts as that much surprise in place.
     """
     rows = trips.select("id", "region", "datasource", *_bins())
     bits = {aspect: f"{aspect}_bits" for aspect in ASPECTS}
     for aspect, name in bits.items():
-        histograms = model.where(F.col("aspect") == aspect).select("region", "bin", "surprise")
-        rows = lookup_join(rows, histograms.toDF("region", aspect, name), ["region", aspect])
+        scope = [] if aspect == _GLOBAL_ASPECT else ["region"]
+        seen = model.where((F.col("aspect") == aspect) & F.isnotnull("bin"))
+        surprises = seen.select(*scope, F.col("bin").alias(aspect), F.col("surprise").alias(name))
+        rows = lookup_join(rows, surprises, [*scope, aspect], "left")
+
+    unseen = model.where(F.isnull("bin"))
+    by_region = unseen.groupBy("region").pivot("aspect", list(ASPECTS)).max("surprise")
+    fallbacks = by_region.select("region", F.struct(*ASPECTS).alias("unseen"))
+    (unseen_date,) = unseen.where(F.col("aspect") == _GLOBAL_ASPECT).agg(F.max("surprise")).first()
+    instead = {aspect: F.col("unseen")[aspect] for aspect in ASPECTS}
+    instead["place"] = F.coalesce(instead["place"], F.lit(UNUSUAL_BITS))
+    # A missing time counts once, as a missing hour.
+    instead[_GLOBAL_ASPECT] = F.when(F.isnotnull(_GLOBAL_ASPECT), F.lit(unseen_date))
+    rows = lookup_join(rows, fallbacks, ["region"], "left").withColumns(
+        {name: F.coalesce(name, instead[aspect], F.lit(0.0)) for aspect, name in bits.items()}
+    )
 
     total = sum_of(map(F.col, bits.values()))
     reasons = (F.struct(F.col(n).alias("bits"), F.lit(a).alias("aspect")) for a, n in bits.items())
@@ -57,7 +82,7 @@ def score(model: DataFrame, trips: DataFrame) -> DataFrame:
         *bits.values(),
         total.alias("score"),
         F.greatest(*reasons)["aspect"].alias("main_reason"),
-        (total >= UNUSUAL_BITS).alias("is_unusual"),
+        (F.greatest(total, *bits.values()) >= UNUSUAL_BITS).alias("is_unusual"),
     )
 
 
@@ -71,14 +96,13 @@ def summarise_datasources(scores: DataFrame) -> DataFrame:
 
 
 def _bins() -> list[Column]:
-    """One-degree cell, 0.1-degree cells of both ends, power of two of the metres, and hour."""
+    """One-degree cell, 0.1-degree cells of both ends, power of two of the metres, hour and year."""
     parts = (
         origin_cell(),
         route_cells(10),
         [F.floor(F.log2(trip_length_m() + 1))],
         [F.hour("datetime")],
     )
-    return [
-        F.array_join(F.array(*numbers).cast("array<string>"), " ", "missing").alias(aspect)
-        for aspect, numbers in zip(ASPECTS, parts)
-    ]
+    bins = [F.array_join(F.array(*numbers).cast("array<string>"), " ", "missing") for numbers in parts]
+    year = F.year(F.col("datetime").cast("date")).cast("string")
+    return [value.alias(aspect) for aspect, value in zip(ASPECTS, [*bins, year])]

@@ -32,7 +32,6 @@ PAIR_COUNT_ERROR = 0.02
 _PILOT_RATE = 1 / 8
 
 SUMMARY_ROUTES = 2**15
-_DRAWS_PER_SUMMARY_ROUTE = 64
 
 
 def distinct_routes_by_week(trips: DataFrame) -> DataFrame:
@@ -61,14 +60,17 @@ def length_quantiles(trips: DataFrame) -> DataFrame:
     return lengths.select("region", "trips", *quantiles)
 
 
-def pair_counts_by_radius(trips: DataFrame, radii_m: Sequence[int]) -> DataFrame:
+def pair_counts_by_radius(
+    trips: DataFrame, radii_m: Sequence[int], error: float = PAIR_COUNT_ERROR
+) -> DataFrame:
     """Estimate the number of unordered similar pairs for each radius.
 
-    The pairs are counted in a sample and scaled up. The more pairs a radius has, the smaller the
-    sample that gives a standard error of ``PAIR_COUNT_ERROR``; with few pairs, all trips are used.
+    The pairs are counted in a sample and scaled up. Its size follows from ``error``, the relative
+    standard error aimed at: the more pairs a radius has, the smaller the sample. With few pairs, or
+    an error of 0, that is all trips.
     """
     located = trips.where(has_route()).select("id", *ROUTE)
-    total, rates = located.count(), _sampling_rates(located, sorted(set(radii_m)))
+    total, rates = located.count(), sampling_rates(located, sorted(set(radii_m)), error)
     estimates = (
         _estimate_pairs(located, list(radii), rate) for rate, radii in groupby(rates, rates.get)
     )
@@ -84,13 +86,11 @@ def pair_counts_by_radius(trips: DataFrame, radii_m: Sequence[int]) -> DataFrame
 def summarise_routes(trips: DataFrame, size: int = SUMMARY_ROUTES) -> DataFrame:
     """At most ``size`` routes, each with the ``weight`` of the trips it stands for.
 
-    A random draw of the trips is laid along a Z-order curve and sampled at even steps. Every area
+    All trips are laid along a Z-order curve, and the routes at even steps are taken. Every area
     thus gets almost exactly its share of the summary, which a plain random sample would not give.
     """
     located = trips.where(has_point("origin") | has_point("destination"))
-    total = located.count()
-    drawn = located.where(_lot() * total < size * _DRAWS_PER_SUMMARY_ROUTE)
-    routes = drawn.groupBy(*ROUTE).count().withColumn("curve", route_curve())
+    routes = located.groupBy(*ROUTE).count().withColumn("curve", route_curve())
     lined_up = with_running_totals(routes, ["curve", *ROUTE], {"count": F.col("count")})
 
     picks = F.least(F.lit(size), F.col("total_count"))
@@ -100,7 +100,8 @@ def summarise_routes(trips: DataFrame, size: int = SUMMARY_ROUTES) -> DataFrame:
 
     end = F.col("running_count")
     picked = picks_up_to(end) - picks_up_to(end - F.col("count"))
-    return lined_up.where(picked > 0).select(*ROUTE, (picked / picks * total).alias("weight"))
+    weight = picked / picks * F.col("total_count")
+    return lined_up.where(picked > 0).select(*ROUTE, weight.alias("weight"))
 
 
 def box_counts_from_summary(summary: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -143,7 +144,7 @@ def _lot() -> Column:
     return F.shiftrightunsigned(F.xxhash64("id"), 11) / 2**53
 
 
-def _sampling_rates(trips: DataFrame, radii_m: Sequence[int]) -> dict[int, float]:
+def sampling_rates(trips: DataFrame, radii_m: Sequence[int], error: float) -> dict[int, float]:
     """For each radius the share of the trips to sample, judged from a pilot sample.
 
     Trips that share a cube of the radius's size at both ends stand in for the similar pairs. They
@@ -162,8 +163,7 @@ def _sampling_rates(trips: DataFrame, radii_m: Sequence[int]) -> dict[int, float
 
     rates = dict.fromkeys(radii_m, 1.0)
     for radius_m, pairs, overlaps in moments.collect():
-        if pairs:
-            allowed = (PAIR_COUNT_ERROR * pairs) ** 2
+        if allowed := (error * pairs) ** 2:
             rate = (overlaps + math.sqrt(overlaps**2 + 4 * allowed * pairs)) / (2 * allowed)
             rates[radius_m] = min(1.0, 2.0 ** math.ceil(math.log2(rate)))
     return rates

@@ -22,10 +22,17 @@ def approx_trip_length_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_similar_pair_counts(
-    spark: SparkSession, data_dir: str, *, radii_m: Sequence[int] = (250, 500, 1000, 2000, 5000)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    radii_m: Sequence[int] = (250, 500, 1000, 2000, 5000),
+    error: float = estimates.PAIR_COUNT_ERROR,
 ) -> DataFrame:
-    """Estimate how many similar pairs each radius gives, to choose one before the full search."""
-    return estimates.pair_counts_by_radius(read_trips(spark, data_dir, spread=True), radii_m)
+    """Estimate how many similar pairs each radius gives, to choose one before the full search.
+
+    ``error`` is the relative standard error aimed at. The larger it is, the fewer trips are joined.
+    """
+    return estimates.pair_counts_by_radius(read_trips(spark, data_dir, spread=True), radii_m, error)
 
 
 def approx_box_trip_counts(

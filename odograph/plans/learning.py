@@ -8,20 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odograph.functions.clock import clock_time
+from odograph.functions.points import flatten_points
 from odograph.models import forecast, region_aliases, region_labels, route_clusters, unusual_trips
+from odograph.operators.joins import lookup_join
 from odograph.operators.quality import has_region
 from odograph.plans import defaults
 from odograph.sources.scratch import output_folder
-from odograph.sources.tables import read_trips, write_table
+from odograph.sources.tables import read_table, read_trips, write_table
 
 log = logging.getLogger(__name__)
 
 
 def learn_route_clusters(
-    spark: SparkSession, data_dir: str, *, patterns: int = 8, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    patterns: int = 8,
+    settled_share: float = route_clusters.SETTLED_SHARE,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Learn each map cell's typical trip patterns, store them, and give every trip its pattern."""
-    members, clusters = route_clusters.learn(read_trips(spark, data_dir, spread=True), patterns)
+    """Learn each map cell's typical trip patterns, store them, and give every trip its pattern.
+
+    Learning stops when ``settled_share`` of all trips are nearest to their own pattern.
+    """
+    trips = read_trips(spark, data_dir, spread=True)
+    members, clusters = route_clusters.learn(trips, patterns, settled_share)
     write_table(clusters, f"{output_folder(spark, output_dir)}/route_clusters")
     return members
 
@@ -84,5 +95,19 @@ def resolve_region_aliases(
     return write_table(aliases, f"{output_folder(spark, output_dir)}/region_aliases")
 
 
+def correct_manual_regions(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Give each hand-typed trip the usual name of its region, as both trip tables spell it.
+
+    The mapping of the names is stored too. A trip without a region stays without.
+    """
+    typed = flatten_points(read_table(spark, data_dir, "manual_trips"))
+    both = read_trips(spark, data_dir).unionByName(typed, allowMissingColumns=True)
+    path = f"{output_folder(spark, output_dir)}/typed_region_aliases"
+    aliases = write_table(region_aliases.resolve(both), path).drop("trips", "place_trips")
+    return lookup_join(typed.select("entry_id", "region"), aliases, ["region"], "left")
+
+
 def _report(one_row: DataFrame, path: str) -> None:
     log.info("%s: %s", path, write_table(one_row, path).first().asDict())

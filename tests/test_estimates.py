@@ -4,11 +4,14 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from odograph.operators import estimates as operators
 from odograph.plans import estimates, estimates_sql, live
+from odograph.schemas import ROUTE
 from tests.support import add_file, rows_of, run_sql, trip
 
 
@@ -60,6 +63,33 @@ def test_pair_counts_of_shuttles_too_large_to_count_in_full(spark):
     assert estimated[250][1] != within
 
 
+@pytest.mark.parametrize("layout", ["crowd", "chain", "sparse"])
+def test_sampled_pair_counts_of_noisy_trips(spark, layout):
+    """On the equator, 16,000 trips lie in one blob, along a road, or in 400 distant groups."""
+    rng, size, radii = np.random.default_rng(13), 16_000, [500, 1000]
+    along = {"crowd": 0, "chain": np.arange(size) * 10, "sparse": np.arange(size) // 40 * 5000}
+    metres = rng.normal(scale=300 if layout == "crowd" else 100, size=(size, 4))
+    metres[:, 0] += along[layout]
+    routes = dict(zip(ROUTE, (metres / [111_319.5, 110_574.3, 111_319.5, 110_574.3]).T))
+    trips = spark.createDataFrame(pa.table({"id": np.arange(size), **routes}))
+
+    exact = np.zeros(len(radii))
+    for no, route in enumerate(metres):
+        squares = (metres[:no] - route).T ** 2
+        apart = np.maximum(squares[0] + squares[1], squares[2] + squares[3])
+        exact += [np.count_nonzero(apart <= radius**2) for radius in radii]
+    assert max(operators.sampling_rates(trips, radii, error=0.03).values()) < 1
+    estimated = by_key(operators.pair_counts_by_radius(trips, radii, error=0.03))
+    assert [estimated[radius][1] for radius in radii] == pytest.approx(exact, rel=0.1)
+
+
+def test_the_summary_is_made_from_all_trips_however_many_they_are(spark):
+    lon = F.floor(F.log2(F.col("id") % 16 + 1)).cast("double")
+    trips = spark.range(160_000).select("id", *(lon.alias(name) for name in ROUTE))
+    summary = operators.summarise_routes(trips, size=16).select("origin_lon", "weight")
+    assert dict(rows_of(summary)) == {0: 10_000, 1: 20_000, 2: 40_000, 3: 80_000, 4: 10_000}
+
+
 def test_box_counts(spark, data_dir):
     check_box_counts(estimates.approx_box_trip_counts(spark, data_dir), data_dir)
 

@@ -9,10 +9,22 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from odograph.models import forecast, region_aliases, route_clusters, unusual_trips
+from odograph.models import forecast, region_aliases, region_labels, route_clusters, unusual_trips
 from odograph.plans import learning, maintenance_sql
+from odograph.session import session_setting
+from odograph.sources import scratch
 from odograph.sources.tables import read_trips
-from tests.support import NOON, assert_same_rows, flat_trips, moved, rows_of, run_sql, trip
+from tests.support import (
+    NOON,
+    add_file,
+    assert_same_rows,
+    flat_trips,
+    moved,
+    physical_plan,
+    rows_of,
+    run_sql,
+    trip,
+)
 
 CELL = ["cell_x", "cell_y"]
 VECTOR = list(range(8))
@@ -35,11 +47,25 @@ def trip_vectors(trips):
     return trips[["id", *CELL]].join(vectors)[is_local].dropna()
 
 
-@pytest.mark.parametrize("seed_trips", [route_clusters.SEED_TRIPS, 30])
-def test_route_clusters_are_settled_and_tight(spark, sample_dir, tmp_path, monkeypatch, seed_trips):
-    monkeypatch.setattr(route_clusters, "SEED_TRIPS", seed_trips)
-    members = learning.learn_route_clusters(spark, sample_dir, output_dir=str(tmp_path)).toPandas()
-    vectors = trip_vectors(all_trips(sample_dir))
+def test_route_clusters_are_settled_and_tight(spark, sample_dir, tmp_path):
+    check_route_clusters(spark, sample_dir, tmp_path)
+
+
+def test_a_rare_and_distant_pattern_in_a_busy_cell_gets_its_own_cluster(spark, tmp_path):
+    rng = random.Random(14)
+
+    def around(point):
+        return moved(point, rng.gauss(0, 100), rng.gauss(0, 100))
+
+    places = [(10.9, 50.9)] * 5 + [(10.1, 50.1)] * 50_000
+    add_file(tmp_path, "trips", [trip(no, around(p), around(p)) for no, p in enumerate(places)])
+    labels = check_route_clusters(spark, str(tmp_path), tmp_path).set_index("id").cluster_no
+    assert sorted(labels[labels == labels[0]].index) == [0, 1, 2, 3, 4]
+
+
+def check_route_clusters(spark, data_dir, tmp_path):
+    members = learning.learn_route_clusters(spark, data_dir, output_dir=str(tmp_path)).toPandas()
+    vectors = trip_vectors(all_trips(data_dir))
     rows = vectors.merge(members, on=["id", *CELL])
     assert len(rows) == len(vectors) == len(members)
     assert rows.cluster_no.between(0, 7).all()
@@ -61,6 +87,7 @@ def test_route_clusters_are_settled_and_tight(spark, sample_dir, tmp_path, monke
     clusters = rows.groupby([*CELL, "cluster_no"])
     assert stored.trips.tolist() == clusters.size().tolist()
     np.testing.assert_allclose(np.stack(stored.centre), clusters[VECTOR].mean(), atol=1e-6)
+    return rows
 
 
 def test_region_prediction_is_as_good_as_a_one_degree_lookup(spark, sample_dir, tmp_path):
@@ -79,6 +106,14 @@ def test_region_prediction_is_as_good_as_a_one_degree_lookup(spark, sample_dir,
     assert pd.read_parquet(tmp_path / "region_accuracy").accuracy[0] == pytest.approx(accuracy)
 
 
+def test_coarse_labels_are_broadcast_although_the_whole_model_is_too_large(spark, monkeypatch):
+    trips = flat_trips(spark, [trip(no, (10.05 + no % 9 / 10, 50.5)) for no in range(27)])
+    monkeypatch.setattr(scratch, "BROADCAST_MAX_ROWS", 5)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = physical_plan(region_labels.predict(region_labels.train(trips), trips))
+    assert (plan.count("BroadcastHashJoin LeftOuter"), plan.count("SortMergeJoin LeftOuter")) == (3, 1)
+
+
 def test_the_forecast_beats_the_eight_week_mean(spark, sample_dir, tmp_path):
     result = learning.forecast_weekly_trips(spark, sample_dir, output_dir=str(tmp_path)).toPandas()
     facts = """
@@ -128,7 +163,8 @@ def test_the_trips_of_a_faulty_device_score_highest(spark):
         trip(-4, north, None, None, datasource="faulty"),
     ]
     trips = flat_trips(spark, faulty + [usual(no, rng.choice(list(towns))) for no in range(3000)])
-    scores = unusual_trips.score(unusual_trips.train(trips), trips).toPandas().set_index("id")
+    model = unusual_trips.train(trips)
+    scores = unusual_trips.score(model, trips).toPandas().set_index("id")
 
     assert len(scores) == 3004 and scores.score.notna().all()
     assert set(scores.score.nlargest(4).index) == {-1, -2, -3, -4}
@@ -136,9 +172,25 @@ def test_the_trips_of_a_faulty_device_score_highest(spark):
     unusual_share = scores.groupby("datasource").is_unusual.mean()
     assert unusual_share["faulty"] == 1 and unusual_share["feed"] < 0.01
 
+    new_trips = [
+        usual(1, "Northtown"),
+        trip(2, (-70.0, 5.0), moved((-70.0, 5.0), 3000, 0)),
+        usual(3, "Northtown") | {"datetime": datetime(1970, 1, 1, 12)},
+        usual(4, "Northtown") | {"region": "Newtown"},
+    ]
+    new_scores = unusual_trips.score(model, flat_trips(spark, new_trips)).orderBy("id").collect()
+    assert [row.is_unusual and row.main_reason for row in new_scores] == [False, "place", "date", "place"]
+
+
+def test_reset_clocks_among_the_training_trips_are_flagged(spark, sample_dir):
+    reset = rows_of(run_sql(sample_dir, "SELECT id FROM trips WHERE year(datetime) = 1970"))
+    flagged = learning.score_unusual_trips(spark, sample_dir).where("is_unusual").select("id")
+    assert reset and set(reset) <= set(rows_of(flagged))
+
 
 def test_aliases_need_both_a_like_spelling_and_the_same_place(spark):
     here, far, east, west = (10.5, 50.5), (80.0, 10.0), (179.9, 5.0), (-179.9, 5.0)
+    long_name = "Eastbrook Harbour and Lower Market Conservation Quarter"
     names = {
         "Müllheim Nord": (here, 50, "Müllheim Nord", "canonical"),
         " MULLHEIM-NORD ": (here, 3, "Müllheim Nord", "same_letters"),
@@ -150,7 +202,18 @@ def test_aliases_need_both_a_like_spelling_and_the_same_place(spark):
         "Harbour 12": (here, 8, "Harbour 12", "canonical"),
         "Dateline": (east, 9, "Dateline", "canonical"),
         "dateline": (west, 4, "Dateline", "same_letters"),
-        "DATELINE": (far, 1, "Dateline", "same_letters"),
+        "DATELINE": (far, 1, "DATELINE", "canonical"),
+        "Zone (11)": (here, 9, "Zone (11)", "canonical"),
+        "Zone (12)": (here, 2, "Zone (12)", "canonical"),
+        "Znoe (11)": (here, 1, "Zone (11)", "misspelled"),
+        "Springfield (Illinois)": (here, 9, "Springfield (Illinois)", "canonical"),
+        "Springfield (Oregon)": (far, 2, "Springfield (Oregon)", "canonical"),
+        long_name: (here, 9, long_name, "canonical"),
+        long_name.replace("Quarter", "Quartr"): (here, 1, long_name, "misspelled"),
+        long_name.replace("Eastbrook", "Millfield"): (here, 3, "Millfield" + long_name[9:], "canonical"),
+        "Nieghbor": (here, 1, "Neighbour", "misspelled"),
+        "Neighbour City": (here, 1, "Neighbour", "qualified"),
+        "Neighbour 2": (here, 1, "Neighbour 2", "canonical"),
         "Dateline ": (None, 4, "Dateline", "same_letters"),
         "NEIGHBOUR": (far, 10, "NEIGHBOUR", "canonical"),
         "Pole Camp": ((0.0, -89.9), 9, "Pole Camp", "canonical"),
@@ -166,6 +229,17 @@ def test_aliases_need_both_a_like_spelling_and_the_same_place(spark):
     assert_same_rows(rows_of(resolved), [(name, *row[1:]) for name, row in names.items()])
 
 
+def test_most_hand_typed_names_that_no_feed_uses_are_corrected(spark, sample_dir):
+    corrected = learning.correct_manual_regions(spark, sample_dir).toPandas()
+    entries = rows_of(run_sql(sample_dir, "SELECT entry_id FROM manual_trips"))
+    assert sorted(zip(corrected.entry_id)) == sorted(entries)
+    known = all_trips(sample_dir).region.value_counts().loc[lambda counts: counts > 20].index
+    named = corrected[corrected.region.fillna("") != ""]
+    assert (named.relation[named.region.isin(known)] == "canonical").all()
+    rare = named[named.region.map(named.region.value_counts()).eq(1) & ~named.region.isin(known)]
+    assert (rare.relation != "canonical").mean() > 0.8
+
+
 @pytest.mark.parametrize(
     "job",
     [
