@@ -5,13 +5,26 @@ from __future__ import annotations
 import base64
 import json
 import os
+import sys
+import unicodedata
 from dataclasses import dataclass
+from functools import cache
 from heapq import heapify, heappop, heappush
+from itertools import groupby
 from pathlib import Path
 
+import regex
+
 # The pattern by which byte-level tokenizers cut a text into pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that Unicode 16 added, which Python knows only from version 3.14 on.
+_ADDED_IN_UNICODE_16 = """
+    1C89-1C8A A7CB-A7CD A7DA-A7DC 105C0-105F3 10D40-10D65 10D6F-10D85 10EC2-10EC4 11380-11389 1138B
+    1138E 11390-113B5 113B7 113D1 113D3 116D0-116E3 11BC0-11BE0 11BF0-11BF9 13460-143FA 16100-1611D
+    16130-16139 16D40-16D6C 16D70-16D79 18CFF 1CCF0-1CCF9 1E5D0-1E5ED 1E5F0-1E5FA
+"""
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -43,6 +56,11 @@ class Vocabulary:
         return [piece[start:end] for start, end in enumerate(ends) if end]
 
 
+def compile_pattern(pattern: str) -> regex.Pattern:
+    """Compile a pattern whose letters and numbers are those of Unicode 16, as in the tokenizers."""
+    return regex.compile(regex.sub(r"\\p\{[LN]\}", rf"[\g<0>--{_newer_chars()}]", pattern), regex.V1)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
@@ -83,3 +101,17 @@ def _bytes_by_stand_in() -> dict[int, int]:
     """Such files spell the bytes that do not print as the characters from U+0100 on."""
     hidden = (byte for byte in range(256) if byte == 32 or not chr(byte).isprintable())
     return dict(enumerate(hidden, start=256))
+
+
+@cache
+def _newer_chars() -> str:
+    """The set of the letters and numbers that ``regex`` knows from later versions of Unicode."""
+    spans = ([int(end, 16) for end in span.split("-")] for span in _ADDED_IN_UNICODE_16.split())
+    added = {point for ends in spans for point in range(ends[0], ends[-1] + 1)}
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode))))
+    newer = {ord(char) for char in known if unicodedata.category(char) == "Cn"} - added
+    points = [*sorted(newer), sys.maxunicode]
+    runs = (list(run) for _, run in groupby(enumerate(points), lambda item: item[1] - item[0]))
+    ranges = "".join(f"{chr(run[0][1])}-{chr(run[-1][1])}" for run in runs)
+    # The first test settles most characters.
+    return f"[{chr(points[0])}-{chr(points[-1])}&&[{ranges}]]"
