@@ -11,6 +11,7 @@ Repeated rows share their fate, and rows without an id are never taken for dupli
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from odograph.llm.tables import read_corpus_table
 from odograph.llm.toxicity import fit_toxicity, score_toxicity
 from odograph.llm.vocabulary import read_rank_file, tokenizer_file
 from odograph.session import build_session
-from odograph.sources.scratch import save
+from odograph.sources.scratch import save_outcome
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each is written to the shared folder and read again."""
     docs, previous = read_corpus_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        written = save(stage(spark, docs, sf_dir))
+        written = save_outcome(spark, partial(stage, spark, docs, sf_dir))
         if previous:
             previous.free()
         docs, previous = written.rows, written

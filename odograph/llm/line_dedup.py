@@ -219,9 +219,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"block": np.arange(_COUNTER_BLOCKS), "counts": blocks})
 
 
-def _add_counts(parts: pa.Table) -> pa.Table:
-    counts = (np.frombuffer(part.as_buffer(), np.float32).astype(float) for part in parts["counts"])
-    return pa.table({"block": parts["block"][:1], "counts": [sum(counts).astype(np.float32).tobytes()]})
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(RARITY_SLOTS // _COUNTER_BLOCKS)
+    for batch in batches:
+        for part in batch["counts"]:
+            total += np.frombuffer(part.as_buffer(), np.float32)
+    yield pa.record_batch({"block": batch["block"][:1], "counts": [total.astype("f4").tobytes()]})
 
 
 def _post_prefixes(shared: PerWorker[_Join], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -41,8 +41,7 @@ def with_findings(packed: DataFrame, findings: Saved) -> DataFrame:
 
     The findings are broadcast if they measure small, which spares shuffling the texts.
     """
-    right = F.broadcast(findings.rows) if findings.is_small() else findings.rows
-    return packed.join(right, TEXT_KEY, "left")
+    return packed.join(findings.for_join(), TEXT_KEY, "left")
 
 
 def text_chunks(text: Column, chars: int) -> Column:

@@ -118,7 +118,9 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, segments: int) ->
     pages = F.explode(F.sequence(F.lit(0), F.col("pages") - 1))
     fetched = lookup_join(probes, sizes, bucket).withColumn("page", pages).join(table, [*bucket, "page"])
     matches = fetched.select("fingerprint", "members")
-    return matches.mapInArrow(partial(_verified_forest, max_distance), "src long, dst long").distinct()
+    forest = matches.mapInArrow(partial(_verified_forest, max_distance), "src long, dst long")
+    # A retried task may pick another forest, so no shuffle may mix the edges of two attempts.
+    return save(forest).rows.distinct()
 
 
 def _groups(texts: DataFrame, shingle_words: int, max_distance: int, segments: int) -> DataFrame:
