@@ -36,7 +36,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that nearly repeat an earlier one. A document stays even if it is left empty."""
+    """Cut the lines that nearly repeat an earlier one. A document stays even if left empty."""
     row = F.col("row").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         n_chars = F.when(F.size("removed_lines") > 0, F.length("kept_text"))

@@ -46,7 +46,7 @@ def merge(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.
     Rows are numbered through all transforms. Returns them in merged order, and the common prefix of
     each with the one before: exactly ``depth`` if it is that long, else more than half its length.
 
-    The interleave starts out right to one symbol and is refined in passes (Holt and McMillan, 2014).
+    The interleave starts right to one symbol and is refined in passes (Holt and McMillan, 2014).
     Rows that still agree form a block, and the pass in which a block splits tells their common
     prefix (Egidi and Manzini, 2017). Here a pass looks as far ahead as is already known, so the
     depth doubles. The rows of each transform stay in order, so a pass merges and never sorts.
@@ -78,7 +78,7 @@ def _first_columns(transforms: Sequence[np.ndarray]) -> list[tuple[np.ndarray, n
 
 
 def _interleave(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Merge sorted runs of keys: the order, each row's block, and who agrees with the one before."""
+    """Merge sorted runs of keys: the order, each row's block, and which repeat a key."""
     # For 64-bit keys this is Timsort, which finds the runs and merges them.
     order = np.argsort(keys, kind="stable")
     keys = keys.take(order)

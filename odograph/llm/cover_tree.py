@@ -24,7 +24,7 @@ _ROWS_AT_ONCE = 128
 
 
 class Level(NamedTuple):
-    """Node i is the points ``bounds[i]`` up to ``bounds[i + 1]``, all within ``radii[i]`` of the first."""
+    """A node is the points between two ``bounds``. All are within its radius of the first."""
 
     bounds: np.ndarray
     radii: np.ndarray
@@ -98,7 +98,8 @@ def close_ranges(
             for start, end in pairwise([*run_starts(a_range[0]), a_range.shape[1]]):
                 below = depth + 1
                 a_children = _nodes_in(left.levels[below], a_range[:, start : start + 1])
-                pending.append((below, a_children, _nodes_in(right.levels[below], b_range[:, start:end])))
+                b_children = _nodes_in(right.levels[below], b_range[:, start:end])
+                pending.append((below, a_children, b_children))
 
 
 def _cover(points: np.ndarray, radius: float) -> np.ndarray:
@@ -121,7 +122,8 @@ def _overlapping(
     rows = np.column_stack([x, r, r**2 / 2, np.ones_like(r)])
     columns = np.column_stack([y, s, np.ones_like(s), s**2 / 2]).T
     for at in range(0, len(rows), _ROWS_AT_ONCE):
-        row, column = np.divmod(np.flatnonzero(rows[at : at + _ROWS_AT_ONCE] @ columns >= 1), len(y))
+        overlap = rows[at : at + _ROWS_AT_ONCE] @ columns >= 1
+        row, column = np.divmod(np.flatnonzero(overlap), len(y))
         if len(row):
             yield at + row, column
 

@@ -24,9 +24,10 @@ NUMBER_WORDS = """
     sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
     hundred thousand million billion
 """.split()
-# Common units of length, weight, volume, time and money, one kind to a line.
+# Common units of length, weight, volume, time and money.
 UNIT_WORDS = """
-    mm cm m km metre metres meter meters kilometres kilometers inch inches foot feet yards mile miles
+    mm cm m km metre metres meter meters kilometres kilometers
+    inch inches foot feet yard yards mile miles
     mg g kg gram grams kilogram kilograms ounce ounces pound pounds lb lbs ton tons
     ml litre litres liter liters gallon gallons cup cups
     seconds minute minutes hour hours day days week weeks month months year years
@@ -104,7 +105,7 @@ def _templates(texts: DataFrame) -> DataFrame:
 
 
 def _windows(templates: DataFrame, widths: Sequence[Column]) -> DataFrame:
-    """A row for each window: where it is ``at``, its ``values``, its ``shape`` and that one's hash."""
+    """A row for each window: where it is ``at``, its ``values``, its ``shape`` and its hash."""
     last = F.size("template") - F.col("width") + 1
     starts = F.when((F.col("width") > 0) & (last > 0), F.sequence(F.lit(1), last))
     return (

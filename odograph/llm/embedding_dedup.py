@@ -30,6 +30,8 @@ MAX_CELLS = 1024
 # The centres are chosen among this many vectors per cell. They place work and change no result.
 DRAWS_PER_CELL = 4
 
+_CELL = ["size", "cell"]
+
 
 def embedding_groups(
     embeddings: DataFrame,
@@ -48,18 +50,18 @@ def embedding_groups(
     nothing, and neither do vectors of different lengths. Repeated rows link with each other. A row
     without an id names no component and is kept. Other columns are ignored.
     """
-    rows = embeddings.select(
-        F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector")
-    ).withColumn("digest", F.when(_is_usable(F.col("vector")), _digest(F.col("vector"))))
+    vector = F.col(vector_col).cast("array<double>").alias("vector")
+    rows = embeddings.select(F.col(id_col).cast("long").alias("id"), vector)
+    rows = rows.withColumn("digest", F.when(_is_usable(F.col("vector")), _digest(F.col("vector"))))
     distinct = rows.where(F.isnotnull("digest")).groupBy("digest", "vector")
     counted = distinct.agg(F.count("*").alias("copies"), F.min("id").alias("id"))
     nodes = save(counted.withColumn("node", F.monotonically_increasing_id()))
 
     found = save(_links(nodes, min_cosine, block_vectors)).rows
-    edges = found.where("node != linked").selectExpr("node AS src", "linked AS dst", "linked AS place")
+    edges = found.where("node != linked").select("node", "linked", "linked")
     members = relabel(
         nodes.rows.select("digest", "id", "node", F.col("node").alias("component")),
-        connected_components(edges),
+        connected_components(edges.toDF("src", "dst", "place")),
         "component",
     )
     names = members.groupBy("component").agg(F.min("id").alias("component_id"))
@@ -86,59 +88,61 @@ def _digest(vector: Column) -> Column:
 
 
 def _links(nodes: Saved, min_cosine: float, block_vectors: int) -> DataFrame:
-    """Rows that add ``partners`` to a ``node``, its own copies too, and name one it is ``linked`` to."""
-    spark = nodes.rows.sparkSession
+    """Rows that add ``partners`` to a ``node``, itself included, and name one ``linked`` to it."""
     cells = min(MAX_CELLS, math.ceil(nodes.count / block_vectors))
     drawn = nodes.rows.orderBy("digest").limit(cells * DRAWS_PER_CELL).select("vector").toArrow()
     centres = _spread_centres(drawn["vector"].combine_chunks())
-    placed = save(
-        nodes.rows.select("node", "copies", "vector").mapInArrow(
-            partial(_place, PerWorker(spark, centres)),
-            "node long, copies long, vector array<double>, size long, cell long, reach double",
-        )
-    )
-    cell = ["size", "cell"]
-    extents = save(
-        placed.rows.groupBy(*cell).agg(
-            F.max("reach").alias("radius"), F.ceil(F.count("*") / block_vectors).alias("blocks")
-        )
-    )
-    blocks = lookup_join(placed.rows, extents, cell).withColumn(
-        "block", F.struct(*cell, F.pmod(F.xxhash64("node"), "blocks").alias("part"))
-    )
-    grown = deal(blocks, "block").groupBy("block")
-    trees = save(grown.applyInArrow(_grow_tree, f"{blocks.select('block').schema.toDDL()}, tree binary"))
+    extents, trees = _grow_trees(nodes.rows, centres, block_vectors)
 
     # Each tree is sent to its meetings with the blocks of every cell in reach.
+    in_reach = _cells_in_reach(extents, centres, min_cosine)
     other = F.struct("size", F.col("other.cell").alias("cell"), "part")
     meetings = (
-        lookup_join(trees.rows.select("*", "block.size", "block.cell"), _cells_in_reach(extents, centres, min_cosine), cell)
+        lookup_join(trees.select("*", "block.size", "block.cell"), in_reach, _CELL)
         .withColumn("other", F.explode("others"))
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("other.blocks") - 1)))
-        .select(F.least("block", other).alias("first"), F.greatest("block", other).alias("second"), "tree")
+        .select(F.sort_array(F.array("block", other)).alias("blocks"), "tree")
     )
-    return (
-        deal(meetings, "first", "second")
-        .groupBy("first", "second")
-        .applyInArrow(lambda pair: _traverse(pair, min_cosine), "node long, partners long, linked long")
+    by_meeting = deal(meetings, "blocks").groupBy("blocks")
+    return by_meeting.applyInArrow(
+        lambda pair: _traverse(pair, min_cosine), "node long, partners long, linked long"
     )
 
 
+def _grow_trees(
+    nodes: DataFrame, centres: dict[int, np.ndarray], block_vectors: int
+) -> tuple[Saved, DataFrame]:
+    """Each cell's covering ``radius`` and number of ``blocks``, and each block's ``tree``."""
+    placed = save(
+        nodes.select("node", "copies", "vector").mapInArrow(
+            partial(_place, PerWorker(nodes.sparkSession, centres)),
+            "node long, copies long, vector array<double>, size long, cell long, reach double",
+        )
+    )
+    count = F.ceil(F.count("*") / block_vectors).alias("blocks")
+    extents = save(placed.rows.groupBy(*_CELL).agg(F.max("reach").alias("radius"), count))
+    block = F.struct(*_CELL, F.pmod(F.xxhash64("node"), "blocks").alias("part"))
+    blocks = lookup_join(placed.rows, extents, _CELL).withColumn("block", block)
+    schema = "block struct<size: long, cell: long, part: long>, tree binary"
+    trees = save(deal(blocks, "block").groupBy("block").applyInArrow(_grow_tree, schema))
+    placed.free()
+    return extents, trees.rows
+
+
 def _cells_in_reach(extents: Saved, centres: dict[int, np.ndarray], min_cosine: float) -> DataFrame:
-    """For each cell the ``others``, itself among them, that its covering radius does not rule out."""
-    schema = "size long, cell long, other_cell long, gap double"
+    """For each cell the ``others``, itself among them, that the covering radii do not rule out."""
     gaps = extents.rows.selectExpr("size", "cell", "cell AS other_cell", "0D AS gap")
     for size, points in centres.items():
         cell, other = np.nonzero(~np.eye(len(points), dtype=bool))
         columns = [np.full(len(cell), size), cell, other, chord(points @ points.T)[cell, other]]
-        gaps = gaps.union(gaps.sparkSession.createDataFrame(pa.table(columns, gaps.columns), schema))
+        gaps = gaps.union(gaps.sparkSession.createDataFrame(pa.table(columns, gaps.columns)))
 
     others = extents.renamed("size", "other_cell", "other_radius", "other_blocks")
-    pairs = lookup_join(lookup_join(gaps, extents, ["size", "cell"]), others, ["size", "other_cell"])
+    pairs = lookup_join(lookup_join(gaps, extents, _CELL), others, ["size", "other_cell"])
     nearest = F.col("gap") - F.col("radius") - F.col("other_radius")
     other = F.struct(F.col("other_cell").alias("cell"), F.col("other_blocks").alias("blocks"))
     in_reach = pairs.where(nearest <= float(chord(min_cosine)) + SLACK)
-    return in_reach.groupBy("size", "cell").agg(F.collect_list(other).alias("others"))
+    return in_reach.groupBy(*_CELL).agg(F.collect_list(other).alias("others"))
 
 
 def _by_size(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -187,10 +191,14 @@ def _grow_tree(block: pa.Table) -> pa.Table:
     return pa.table({"block": block["block"][:1], "tree": [packed]})
 
 
+def _unpack_tree(packed: bytes) -> tuple[np.ndarray, np.ndarray, CoverTree]:
+    nodes, copies, order, points, levels = pickle.loads(packed)
+    return nodes, copies, CoverTree(order, points, [Level(*level) for level in levels])
+
+
 def _traverse(pair: pa.Table, min_cosine: float) -> pa.Table:
     """Count and connect the links between two trees, or within one, without listing them."""
-    nodes, copies, *parts = zip(*map(pickle.loads, pair["tree"].to_pylist()))
-    trees = [CoverTree(order, points, [Level(*level) for level in levels]) for order, points, levels in zip(*parts)]
+    nodes, copies, trees = zip(*map(_unpack_tree, pair["tree"].to_pylist()))
     shift = len(nodes[0]) * (len(trees) - 1)
     nodes, copies_before = np.concatenate(nodes), offsets_of(np.concatenate(copies))
 
@@ -210,4 +218,5 @@ def _traverse(pair: pa.Table, min_cosine: float) -> pa.Table:
     labels = merge_labels(labels, in_chain, in_chain + 1)
 
     partners = np.cumsum(partners)[:-1]
-    return pa.table({"node": nodes, "partners": partners, "linked": nodes[labels]}).filter(partners > 0)
+    found = pa.table({"node": nodes, "partners": partners, "linked": nodes[labels]})
+    return found.filter(partners > 0)

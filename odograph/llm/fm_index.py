@@ -19,7 +19,8 @@ class WaveletTree:
         self._levels = []
         for level in range(int(alphabet[-1]).bit_length()):
             bits = (symbols >> level & 1).astype(bool)
-            words = np.packbits(np.pad(bits, (0, 64 - len(bits) % 64)), bitorder="little").view("<u8")
+            padded = np.pad(bits, (0, 64 - len(bits) % 64))
+            words = np.packbits(padded, bitorder="little").view("<u8")
             self._levels.append((words, offsets_of(np.bitwise_count(words)), np.sum(~bits)))
             symbols = np.concatenate([symbols[~bits], symbols[bits]])
         self._leaf_starts = self._descend(alphabet, np.zeros_like(alphabet))
@@ -30,14 +31,14 @@ class WaveletTree:
 
     def _descend(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         for level, (words, ones_before, zeros) in enumerate(self._levels):
-            word, lower_bits = positions >> 6, ~(-1 << (positions & 63))
-            ones = ones_before.take(word) + np.bitwise_count(words.take(word) & lower_bits.view("u8"))
+            word, lower_bits = positions >> 6, ~(-1 << (positions & 63)).view(np.uint64)
+            ones = ones_before.take(word) + np.bitwise_count(words.take(word) & lower_bits)
             positions = np.where(symbols >> level & 1, zeros + ones, positions - ones)
         return positions
 
 
 class FMIndex:
-    """An index of strings, as ``bwt.terminated`` lays them out, with the id of each one's holder."""
+    """An index of strings, as ``bwt.terminated`` lays them out, with the ids of their holders."""
 
     def __init__(self, text: np.ndarray, holders: np.ndarray):
         suffixes = bwt.suffix_array(text)

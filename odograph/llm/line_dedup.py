@@ -44,10 +44,11 @@ STRIP_LINES = 1024
 
 _POSITION = [*TEXT_KEY, "line_no"]
 _WORD_SET = ["digest", "check"]
-# A word in the prefix of a line. The two halves of its signature have a bit flipped by every word of
-# the line, so two lines differ in at least as many words as their signatures do in bits.
+# A word in the prefix of a line. Every word of the line flips one bit of its signature, ``low`` and
+# ``high``, so two lines differ in at least as many words as their signatures do in bits.
 _POSTING = np.dtype(
-    [("word", "i4"), ("size", "i4"), ("place", "i4"), ("low", "i8"), ("high", "i8"), ("digest", "i8")]
+    [(name, "i4") for name in ("word", "size", "place")]
+    + [(name, "i8") for name in ("low", "high", "digest")]
 )
 _COUNTER_BLOCKS = 256
 _PAIRS_AT_ONCE = 2**17
@@ -59,9 +60,9 @@ def remove_similar_lines(
 ) -> DataFrame:
     """Add ``removed_lines``, numbered from 0, and ``kept_text``, replacing columns so named.
 
-    Lines end at a line feed. One is removed if its set of lower-cased words has a Jaccard similarity
-    of ``min_jaccard`` or more with any earlier line of the input, removed or not: one in a document
-    with a smaller id, or further up in its own. Words are split at ASCII white space.
+    A line is removed if its set of lower-cased words has a Jaccard similarity of ``min_jaccard`` or
+    more with any earlier line of the input, removed or not: one in a document with a smaller id, or
+    further up in its own. Lines end at a line feed, and words at ASCII white space.
 
     Lines without words always stay, and a null text stays null. Long texts and lines count whole.
     Repeated rows are one document and get equal results; different texts under one id are ordered
@@ -110,7 +111,8 @@ def _removals(texts: DataFrame, min_jaccard: float) -> Saved:
 
     fates = lookup_join(places.rows, firsts.rows.join(matched, _WORD_SET, "left"), _WORD_SET)
     gone = fates.where(F.isnotnull("matched") | (F.struct(*_POSITION) != F.col("first")))
-    result = save(gone.groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_set("line_no")).alias("removed")))
+    removed = F.sort_array(F.collect_set("line_no")).alias("removed")
+    result = save(gone.groupBy(*TEXT_KEY).agg(removed))
     for used in (lines, suspects, places, firsts, members):
         used.free()
     return result
@@ -118,8 +120,8 @@ def _removals(texts: DataFrame, min_jaccard: float) -> Saved:
 
 def _suspects(texts: DataFrame, min_jaccard: float) -> DataFrame:
     """Postings under a ``group``, such that any two similar lines share a group."""
-    partial_counts = texts.mapInArrow(_count_words, "block long, counts binary")
-    blocks = partial_counts.groupBy("block").applyInArrow(_add_counts, partial_counts.schema).collect()
+    parts = texts.mapInArrow(_count_words, "block long, counts binary")
+    blocks = parts.groupBy("block").applyInArrow(_add_counts, parts.schema).collect()
     counts = np.zeros((_COUNTER_BLOCKS, RARITY_SLOTS // _COUNTER_BLOCKS), dtype=np.float32)
     for block in blocks:
         counts[block.block] = np.frombuffer(block.counts, np.float32)
@@ -132,7 +134,8 @@ def _suspects(texts: DataFrame, min_jaccard: float) -> DataFrame:
         lambda bucket: _screen(join.get(), bucket),
         "group long, size int, place int, low long, high long, digest long",
     )
-    return screened.groupBy("group", "digest", "size", "low", "high").agg(F.min("place").alias("place"))
+    per_line = screened.groupBy("group", "digest", "size", "low", "high")
+    return per_line.agg(F.min("place").alias("place"))
 
 
 def _read_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -168,9 +171,8 @@ def _matched_sets(members: DataFrame, min_jaccard: float) -> DataFrame:
         return matched.rows
 
     crowds = at_home.where(F.isnotnull("strips"))
-    visitors = lookup_join(crowds, matched, _WORD_SET, "anti").withColumn(
-        "strip", F.explode(F.array_remove(F.sequence(F.lit(0), F.col("strips") - 1), F.col("strip")))
-    )
+    elsewhere = F.explode(F.array_remove(F.sequence(F.lit(0), F.col("strips") - 1), F.col("strip")))
+    visitors = lookup_join(crowds, matched, _WORD_SET, "anti").withColumn("strip", elsewhere)
     visits = visitors.unionByName(crowds.withColumn("asks", F.lit(False)))
     return matched.rows.union(verified(visits.withColumn("answers", ~F.col("asks"))).distinct())
 
@@ -227,7 +229,9 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"block": batch["block"][:1], "counts": [total.astype("f4").tobytes()]})
 
 
-def _post_prefixes(shared: PerWorker[_Join], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _post_prefixes(
+    shared: PerWorker[_Join], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Pack the postings of a slice of texts into one value per bucket."""
     for batch in batches:
         for rows in text_slices(batch["text"]):
@@ -238,7 +242,8 @@ def _post_prefixes(shared: PerWorker[_Join], batches: Iterator[pa.RecordBatch])
             order = np.argsort(buckets)
             starts = run_starts(buckets[order])
             packs = [pack.tobytes() for pack in np.split(postings.take(order), starts)[1:]]
-            yield pa.record_batch({"bucket": buckets[order[starts]], "postings": pa.array(packs, pa.binary())})
+            columns = [buckets[order[starts]], pa.array(packs, pa.binary())]
+            yield pa.record_batch(columns, ["bucket", "postings"])
 
 
 def _prefix_postings(join: _Join, words: Words) -> np.ndarray:

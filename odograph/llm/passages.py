@@ -108,9 +108,8 @@ def _matched_spans(texts: DataFrame, matcher: Matcher, grams_per_window: int) ->
     overfull = (F.col("count") > MAX_PASSAGES_PER_ANCHOR) & F.lit(grams_per_window > 1)
     crowded = save(sizes.where(overfull).select("anchor"))
     shards = deal(lookup_join(passages.rows, crowded, ["anchor"], "anti"), "anchor")
-    found = shards.sortWithinPartitions("anchor").mapInArrow(
-        partial(_search, matcher), f"anchor long, text_hash long, id long, after long, spans {_SPANS}"
-    )
+    schema = f"anchor long, text_hash long, id long, after long, spans {_SPANS}"
+    found = shards.sortWithinPartitions("anchor").mapInArrow(partial(_search, matcher), schema)
     if crowded.count:
         again = lookup_join(passages.rows, crowded, ["anchor"], "semi")
         fewer = math.isqrt(grams_per_window) if grams_per_window > 20 else 1
@@ -121,10 +120,7 @@ def _matched_spans(texts: DataFrame, matcher: Matcher, grams_per_window: int) ->
     hits = lookup_join(places.rows, verdicts, ["anchor", "digest"])
     if matcher.ordered:
         hits = hits.where(F.coalesce(F.col("id") > F.col("after"), F.col("id") == F.col("holder")))
-    in_text = F.transform(
-        "spans",
-        lambda span: F.struct(*((span[end] + F.col("start")).alias(end) for end in ("start", "end"))),
-    )
+    in_text = F.transform("spans", lambda span: _shifted(span, F.col("start")))
     spans = F.arrow_udf(_merge_spans, _SPANS)(F.flatten(F.collect_set(in_text))).alias("spans")
     result = save(hits.groupBy(*TEXT_KEY).agg(spans))
     places.free()
@@ -132,6 +128,10 @@ def _matched_spans(texts: DataFrame, matcher: Matcher, grams_per_window: int) ->
     return result
 
 
+def _shifted(span: Column, offset: Column) -> Column:
+    return F.struct(*((span[bound] + offset).alias(bound) for bound in ("start", "end")))
+
+
 def _distinct_passages(places: DataFrame, texts: DataFrame, matcher: Matcher) -> Saved:
     """Each passage as a text of its own, read from its first place, with its ``anchor``.
 
@@ -143,7 +143,8 @@ def _distinct_passages(places: DataFrame, texts: DataFrame, matcher: Matcher) ->
         F.sum("copies").alias("copies"),
     )
     wanted = F.struct("anchor", "digest", "last_id", "copies", "first.start", "first.length")
-    requests = distinct.groupBy("first.id", "first.text_hash").agg(F.collect_list(wanted).alias("wanted"))
+    by_source = distinct.groupBy("first.id", "first.text_hash")
+    requests = by_source.agg(F.collect_list(wanted).alias("wanted"))
     sources = with_findings(texts, save(requests)).where(F.isnotnull("wanted"))
     read = sources.select("id", "data", "wanted").mapInArrow(
         partial(_read_passages, matcher),
@@ -169,8 +170,8 @@ def _cut(
             for at in range(0, len(symbols) - window + 1, _BLOCK):
                 block = symbols[at : at + _BLOCK + window - 1]
                 text, columns = _cut_block(block, offsets - at, hasher, window)
-                passages = batch[rows].drop_columns("data").take(text)
-                yield pa.record_batch({**dict(zip(passages.schema.names, passages.columns)), **columns})
+                sources = {name: batch[name][rows].take(text) for name in (*TEXT_KEY, "copies")}
+                yield pa.record_batch(sources | columns)
 
 
 def _cut_block(

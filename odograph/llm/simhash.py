@@ -96,8 +96,9 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, segments: int) ->
     if not 2 <= segments <= 64 or max_distance < 0:
         raise ValueError("there must be 2 to 64 segments, and the distance cannot be negative")
     widths = list(pairwise(64 * n // segments for n in range(segments + 1)))
-    keys = (F.shiftright("fingerprint", low).bitwiseAND(2 ** (high - low) - 1) for low, high in widths)
-    entries = fingerprints.select("fingerprint", F.posexplode(F.array(*keys)).alias("segment", "key"))
+    value = F.col("fingerprint")
+    keys = (F.shiftright(value, low).bitwiseAND(2 ** (high - low) - 1) for low, high in widths)
+    entries = fingerprints.select(value, F.posexplode(F.array(*keys)).alias("segment", "key"))
 
     bucket = ["segment", "key"]
     sizes = save(entries.groupBy(*bucket).agg(F.ceil(F.count("*") / PAGE_SIZE).alias("pages")))
@@ -116,8 +117,8 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, segments: int) ->
         .select("fingerprint", "segment", near_key.alias("key"))
     )
     pages = F.explode(F.sequence(F.lit(0), F.col("pages") - 1))
-    fetched = lookup_join(probes, sizes, bucket).withColumn("page", pages).join(table, [*bucket, "page"])
-    matches = fetched.select("fingerprint", "members")
+    requests = lookup_join(probes, sizes, bucket).withColumn("page", pages)
+    matches = requests.join(table, [*bucket, "page"]).select("fingerprint", "members")
     forest = matches.mapInArrow(partial(_verified_forest, max_distance), "src long, dst long")
     # A retried task may pick another forest, so no shuffle may mix the edges of two attempts.
     return save(forest).rows.distinct()
@@ -149,7 +150,9 @@ def _flips(width: int, radius: int) -> Column:
     return F.from_json(F.lit(str(masks)), "array<long>")
 
 
-def _verified_forest(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verified_forest(
+    max_distance: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         members = batch["members"].flatten().to_numpy()
         askers = batch["fingerprint"].to_numpy().repeat(batch["members"].value_lengths().to_numpy())

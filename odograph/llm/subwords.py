@@ -55,11 +55,12 @@ class Sparse(NamedTuple):
         places[columns] = np.arange(len(columns))
         places = places.take(self.columns)
         keep = np.flatnonzero(places >= 0)
-        return Sparse(self.rows[keep], places[keep], self.values[keep], (self.shape[0], len(columns)))
+        shape = self.shape[0], len(columns)
+        return Sparse(self.rows[keep], places[keep], self.values[keep], shape)
 
 
 class SubwordClassifier(NamedTuple):
-    """The ``embeddings`` of the learned ``buckets``, all others being zero, and the output layer."""
+    """The ``embeddings`` of the learned ``buckets``, the others being 0, and the output layer."""
 
     buckets: np.ndarray
     embeddings: np.ndarray

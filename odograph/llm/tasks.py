@@ -47,7 +47,9 @@ def deal(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str, rows: int
+) -> Iterator[pa.RecordBatch]:
     """Re-cut batches sorted by ``key`` into ones of about ``rows`` rows that split no group.
 
     The caller sees to it that no group is large.

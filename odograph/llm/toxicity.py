@@ -46,16 +46,17 @@ def fit_toxicity(
     toxic. A model that saw only one label, or none, gives every text the same score.
     """
     texts = pack_documents(docs, id_col, text_col).select("id", "text")
-    given = labels.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("label"))
+    label = F.col(label_col).cast("int").alias("label")
+    given = labels.select(F.col(id_col).cast("long").alias("id"), label).where("label IN (0, 1)")
+    one_each = given.groupBy("id").agg(F.max("label").alias("label"))
     with scratch_scope():
-        one_each = given.where("label IN (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
-        known = save(one_each.join(texts.select("id"), "id", "semi"), toxic=F.count_if(F.col("label") == 1))
+        known = save(one_each.join(texts, "id", "semi"), toxic=F.count_if(F.col("label") == 1))
         sizes = np.array([known.count - known.metrics["toxic"], known.metrics["toxic"]])
         clean, toxic = (
-            known.rows.where(F.col("label") == label).orderBy(F.xxhash64("id")).limit(rows_per_label)
-            for label in (0, 1)
+            known.rows.where(F.col("label") == n).orderBy(F.xxhash64("id")).limit(rows_per_label)
+            for n in (0, 1)
         )
-        sample = save(lookup_join(texts, clean.union(toxic), ["id"]).select("text", "label").distinct())
+        sample = save(lookup_join(texts, clean.union(toxic), ["id"]).drop("id").distinct())
         examples = sample.rows.repartition(docs.sparkSession.sparkContext.defaultParallelism)
         buckets, paces = _telling_buckets(examples, max_buckets)
         features, classes = _features(examples, buckets)
@@ -63,7 +64,9 @@ def fit_toxicity(
     return SubwordClassifier(buckets, *subwords.train(features, classes, priors, paces, steps))
 
 
-def score_toxicity(docs: DataFrame, model: SubwordClassifier, *, text_col: str = "text") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: SubwordClassifier, *, text_col: str = "text"
+) -> DataFrame:
     """Add ``score``, the probability that the whole text is toxic, replacing a column so named.
 
     Nothing but the text goes into it, so repeated rows tie. Null and empty texts get the score of a
@@ -101,8 +104,8 @@ def _features(examples: DataFrame, buckets: np.ndarray) -> tuple[Sparse, np.ndar
     table = keyed.mapInArrow(partial(_bag_texts, buckets), schema).toArrow().sort_by("text_hash")
     columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
     rows, shape = owners_of(columns.value_lengths().to_numpy()), (len(table), len(buckets))
-    features = Sparse(rows, columns.flatten().to_numpy().astype(int), values.flatten().to_numpy(), shape)
-    return features, table["label"].to_numpy()
+    columns, values = columns.flatten().to_numpy().astype(int), values.flatten().to_numpy()
+    return Sparse(rows, columns, values, shape), table["label"].to_numpy()
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,9 +127,10 @@ def _bag_texts(buckets: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterat
             shares, grams = subwords.bags(batch["text"][rows])
             bag = shares.times_sparse(grams.only_columns(buckets))
             offsets = offsets_of(np.bincount(bag.rows, minlength=bag.shape[0]))
+            by_text = partial(pa.ListArray.from_arrays, offsets)
             yield (
                 batch[rows]
                 .select(["text_hash", "label"])
-                .append_column("columns", pa.ListArray.from_arrays(offsets, bag.columns.astype("i4")))
-                .append_column("values", pa.ListArray.from_arrays(offsets, bag.values.astype("f4")))
+                .append_column("columns", by_text(bag.columns.astype(np.int32)))
+                .append_column("values", by_text(bag.values.astype(np.float32)))
             )

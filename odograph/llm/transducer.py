@@ -86,7 +86,8 @@ class CountingTransducer:
         unfinished = len(texts) - np.cumsum(np.bincount(lengths))[:-1]
         for step, count in enumerate(unfinished.tolist()):
             self._make_room(numbers)
-            outcomes = self._transitions(numbers[:count] << _LOW_BITS | chars[starts[:count] + step])
+            keys = numbers[:count] << _LOW_BITS | chars[starts[:count] + step]
+            outcomes = self._transitions(keys)
             numbers[:count] = outcomes >> _LOW_BITS
             totals[:count] += outcomes & _LOW_MASK
         return [(self._states[numbers[n]], int(totals[n])) for n in np.argsort(longest_first)]

@@ -50,8 +50,8 @@ def judge_urls(
     """
     packed = pack(pages, url=F.coalesce(F.col(url_col).cast("string"), F.lit("")))
     held_out = F.pmod(F.xxhash64("url"), 1000) < 1000 * calibration_share
-    urls = save(_with_rules(packed.select("url").distinct(), rules).withColumn("held_out", held_out))
-    scored = save(_with_scores(urls.rows, order, min_context_count))
+    urls = save(_with_rules(packed.select("url").distinct(), rules)).rows
+    scored = save(_with_scores(urls.withColumn("held_out", held_out), order, min_context_count))
 
     log_odds = _calibrated(scored.rows)
     judged = lookup_join(packed, scored, ["url"]).withColumn("chance", 1 / (1 + F.exp(-log_odds)))
@@ -89,7 +89,8 @@ def _with_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     depths = range(1, (saved.metrics["depth"] or 1) + 1)
     domains = F.array_distinct(F.array(*(F.substring_index("host", ".", -n) for n in depths)))
     parts = urls.withColumns({"host": _host(F.col("url")), "path": _path(F.col("url"))})
-    candidates = lookup_join(parts.withColumn("domain", F.explode(domains)), saved, ["domain"], "left")
+    parts = parts.withColumn("domain", F.explode(domains))
+    candidates = lookup_join(parts, saved, ["domain"], "left")
 
     rule = F.concat("domain", "prefix").alias("rule")
     fitting = F.when(F.startswith("path", "prefix"), F.struct(F.length(rule), "verdict", rule))
@@ -118,8 +119,8 @@ def _log_ratios(gram_counts: DataFrame, order: int, min_context_count: int) -> D
     Each longer context is blended with the shorter one by how often it met a new character
     (Witten and Bell, 1991).
     """
-    length = F.col("length")
-    steps = gram_counts.withColumn("length", F.explode(F.sequence(F.lit(0), F.lit(order)))).withColumns(
+    length, lengths = F.col("length"), F.sequence(F.lit(0), F.lit(order))
+    steps = gram_counts.withColumn("length", F.explode(lengths)).withColumns(
         {
             "context": F.col("gram").substr(order + 1 - length, length),
             "next": F.substring("gram", -1, 1),
@@ -162,6 +163,7 @@ def _calibrated(scored: DataFrame) -> Column:
         return F.lit(-math.inf)
     if not (allowed.variance and blocked.variance and blocked.mean > allowed.mean):
         return F.col("score")
-    variance = (allowed.n * allowed.variance + blocked.n * blocked.variance) / (allowed.n + blocked.n)
+    squares = allowed.n * allowed.variance + blocked.n * blocked.variance
+    variance = squares / (allowed.n + blocked.n)
     centred = F.col("score") - (allowed.mean + blocked.mean) / 2
     return centred * (blocked.mean - allowed.mean) / variance + math.log(blocked.n / allowed.n)

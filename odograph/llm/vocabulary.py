@@ -58,7 +58,8 @@ class Vocabulary:
 
 def compile_pattern(pattern: str) -> regex.Pattern:
     """Compile a pattern whose letters and numbers are those of Unicode 16, as in the tokenizers."""
-    return regex.compile(regex.sub(r"\\p\{[LN]\}", rf"[\g<0>--{_newer_chars()}]", pattern), regex.V1)
+    narrowed = regex.sub(r"\\p\{[LN]\}", rf"[\g<0>--{_newer_chars()}]", pattern)
+    return regex.compile(narrowed, regex.V1)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:

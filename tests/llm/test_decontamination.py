@@ -63,7 +63,9 @@ def test_empty_tables(spark):
 def test_the_query_finds_the_items_in_the_sample_and_little_else(spark, sample_dir):
     texts = sample_column(sample_dir, "documents", "text")
     items = sample_column(sample_dir, "benchmark", "text")
-    verbatim = {(key, n) for key, text in texts.items() for n, item in items.items() if item in text}
+    verbatim = {
+        (key, n) for key, text in texts.items() for n, item in items.items() if item in text
+    }
     rows = rows_of(queries.benchmark_leaks(spark, sample_dir))
     found = {(key, item_id) for key, _, item_ids, *_ in rows for item_id in item_ids}
     assert len(rows) == len(texts)

@@ -68,13 +68,15 @@ def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [
         *enumerate(unusable, start=100),
-        *[(1, [1e300, 0.0]), (2, [1e-320, 0.0]), (3, [2.0, 0.1]), (3, [2.0, 0.1]), (None, [1.0, 0.0])],
+        *[(1, [1e300, 0.0]), (2, [1e-320, 0.0]), (3, [2.0, 0.1]), (3, [2.0, 0.1])],
+        (None, [1.0, 0.0]),
         *[(4, [1.0, 0.0, 0.0, 0.0]), (5, [9.0, 3.0, 3.0, 1.0]), (6, [9.0, -3.0, -3.0, -1.001])],
     ]
     table = frame(spark, rows, SCHEMA).selectExpr("*", "1 AS id", "2 AS kept", "3 AS vector")
     expected = [
         *((key, 0, key, True) for key in range(100, 112)),
-        *[(1, 4, 1, True), (2, 4, 1, False), (3, 4, 1, False), (3, 4, 1, False), (None, 4, 1, True)],
+        *[(1, 4, 1, True), (2, 4, 1, False), (3, 4, 1, False), (3, 4, 1, False)],
+        (None, 4, 1, True),
         *[(4, 1, 4, True), (5, 1, 4, False), (6, 0, 6, True)],
     ]
     assert_same_rows(rows_of(embedding_groups(table)), expected)

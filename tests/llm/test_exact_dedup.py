@@ -24,7 +24,10 @@ ODD_ROWS = [
     *[(7, "a" * 31), (8, "ab " * 300), (9, "ab\n" * 12), (-10, f"{prose(4, 20)} x {prose(4, 20)}")],
     *[(11, f"é{prose(5, 20)}é"), (12, f"©{prose(5, 20)}è"), (13, "\0" * 50)],
     *[(14, prose(6, 150_000)), (15, prose(6, 150_000)[-150_000:])],
-    *((n, f"{prose(n, n % 15)} {edited(SHARED, n, n % 2)} {prose(n + 500, 9)}") for n in range(100, 160)),
+    *(
+        (n, f"{prose(n, n % 15)} {edited(SHARED, n, n % 2)} {prose(n + 500, 9)}")
+        for n in range(100, 160)
+    ),
 ]
 
 
@@ -40,7 +43,8 @@ def _cut(items, starts, window):
 
 def without_repeated_bytes(rows, window):
     def windows(key, data):
-        return [hash(data[at : at + window]) for at in range(len(data) - window + 1)] * (key is not None)
+        places = range(len(data) - window + 1) if key is not None else []
+        return [hash(data[at : at + window]) for at in places]
 
     texts = [(key, (text or "").encode()) for key, text in rows]
     seen = Counter(one for row in texts for one in windows(*row))
@@ -55,13 +59,17 @@ def without_repeated_words(rows, window):
     for key, text in sorted(rows, key=lambda row: row[0] or 0):
         words = (text or "").encode().split()
         places = range(len(words) - window + 1) if key is not None else []
-        starts = [at for at in places if first.setdefault(tuple(words[at : at + window]), key) < key]
+        starts = [
+            at for at in places if first.setdefault(tuple(words[at : at + window]), key) < key
+        ]
         spans, kept = _cut(words, starts, window)
         yield key, len(words), spans, b" ".join(kept)
 
 
 def _with_plain_spans(result):
-    return [(*row[:2], [tuple(span.values()) for span in row[2]], row[3]) for row in rows_of(result)]
+    return [
+        (*row[:2], [tuple(span.values()) for span in row[2]], row[3]) for row in rows_of(result)
+    ]
 
 
 @pytest.fixture(params=["roomy", "crowded"])
@@ -73,7 +81,9 @@ def shards(request, monkeypatch):
 
 
 def _strings(draw):
-    return [draw.choices([0, 0, 1, 2], k=draw.randrange(1, 25)) for _ in range(draw.randrange(1, 6))]
+    return [
+        draw.choices([0, 0, 1, 2], k=draw.randrange(1, 25)) for _ in range(draw.randrange(1, 6))
+    ]
 
 
 def _laid_out(strings):

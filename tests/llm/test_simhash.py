@@ -48,13 +48,15 @@ def test_the_tables_connect_all_that_is_within_the_distance(
 
 def test_odd_rows(spark):
     texts = {
-        **{1: None, 2: "", 3: " \r\n", 4: "One", 5: "oNE", 6: "É two", 7: "é\vtwo", 8: "a\xa0b c d"},
+        **{1: None, 2: "", 3: " \r\n", 4: "One", 5: "oNE"},
+        **{6: "É two", 7: "é\vtwo", 8: "a\xa0b c d"},
         **{-9: prose(1, 70_000), 10: edited(prose(1, 70_000), 1, 5)},
         **{n: edited(prose(2, 300), n, n % 4) for n in range(100, 160)},
     }
     expected = true_groups(texts)
     docs = documents(spark, [*texts.items(), (5, "oNE"), (None, "one")], "id", "fingerprint")
-    found = [(key, value % 2**64, group) for key, value, group in rows_of(simhash.simhash_groups(docs))]
+    signed = rows_of(simhash.simhash_groups(docs))
+    found = [(key, value % 2**64, group) for key, value, group in signed]
     one = true_fingerprint("one")
     assert_same_rows(found, [*expected, (5, one, 4), (None, one, 4)])
 

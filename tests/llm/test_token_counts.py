@@ -78,7 +78,9 @@ def test_odd_rows(spark, vocabulary, true_count):
 
 def test_running_counts_are_those_of_the_text_cut_after_each_chunk(spark, vocabulary, true_count):
     text = prose(3, 50)
-    ((*_, running),) = rows_of(count_tokens(documents(spark, [(1, text)]), vocabulary, chunk_chars=9))
+    ((*_, running),) = rows_of(
+        count_tokens(documents(spark, [(1, text)]), vocabulary, chunk_chars=9)
+    )
     assert running == [true_count(text[: at + 9]) for at in range(0, len(text), 9)]
 
 

@@ -53,7 +53,9 @@ def test_odd_rows(spark, model):
     assert rows_of(score_toxicity(documents(spark, []), model)) == []
 
 
-@pytest.mark.parametrize(("labels", "toxic"), [([], False), ([(0, 0), (1, 0)], False), ([(0, 1)], True)])
+@pytest.mark.parametrize(
+    ("labels", "toxic"), [([], False), ([(0, 0), (1, 0)], False), ([(0, 1)], True)]
+)
 def test_without_both_labels_all_texts_score_alike(spark, labels, toxic):
     texts = [prose(1, 30), insulting(2, 30)]
     model = fit_toxicity(documents(spark, enumerate(texts)), frame(spark, labels, LABELS))
@@ -65,7 +67,9 @@ def test_the_query_is_accurate_on_held_out_labels(spark, large_sample_dir):
     labels = sample_column(large_sample_dir, "labels", "toxic")
     rows = rows_of(queries.toxicity_scores(spark, large_sample_dir))
     assert all(predicted == (score >= 0.3) for *_, score, predicted in rows)
-    judged = [(labels[key], predicted) for key, held, _, predicted in rows if held and key in labels]
+    judged = [
+        (labels[key], predicted) for key, held, _, predicted in rows if held and key in labels
+    ]
     hits = judged.count((1, 1))
     assert 2 * hits / (2 * hits + judged.count((0, 1)) + judged.count((1, 0))) > 0.9
 
