@@ -50,15 +50,17 @@ def resolve(trips: DataFrame) -> DataFrame:
     names = save(_names(footprints)).rows
 
     links = _links_by_place(footprints.dropna(), names).union(_links_of_unlocated_names(names))
-    placed = relabel(names.withColumn("place_id", F.col("name_id")), connected_components(links), "place_id")
+    linked = connected_components(links)
+    placed = relabel(names.withColumn("place_id", F.col("name_id")), linked, "place_id")
     main = F.min(F.struct(-F.col("trips"), "region", "words")).alias("main")
     places = placed.groupBy("place_id").agg(main, F.sum("trips").alias("place_trips"))
     # A name that is linked only through another one is some slips further off.
     relation = F.coalesce(_relation("words", "main.words"), F.lit(spelling.MISSPELLED))
+    is_main = F.col("region") == F.col("main.region")
     return lookup_join(placed, places, ["place_id"]).select(
         "region",
         F.col("main.region").alias("canonical_region"),
-        F.when(F.col("region") == F.col("main.region"), "canonical").otherwise(relation).alias("relation"),
+        F.when(is_main, "canonical").otherwise(relation).alias("relation"),
         "trips",
         "place_trips",
     )
@@ -81,7 +83,8 @@ def _links_by_place(footprints: DataFrame, names: DataFrame) -> DataFrame:
 
     def signed(rows: DataFrame, signatures: Callable[[str], list[int]]) -> DataFrame:
         signature = F.explode(_per_row(signatures, pa.list_(pa.int64()))("words"))
-        return rows.select(*_CELL, "share", _precedence().alias("name"), signature.alias("signature"))
+        named = rows.withColumns({"name": _precedence(), "signature": signature})
+        return named.select(*_CELL, "share", "name", "signature")
 
     territories = signed(shares.where(F.col("share") >= TERRITORY_SHARE), spelling.signatures)
     for axis in _CELL:

@@ -95,7 +95,8 @@ def _weighted_boxes(vectors: DataFrame) -> DataFrame:
 def _seed_centres(vectors: DataFrame, k: int) -> DataFrame:
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = (np.reshape(c.values.flatten(), (-1, _DIMENSIONS + 1)) for c in batch["vectors"])
+            numbers = (np.asarray(cell.values.flatten()) for cell in batch["vectors"])
+            cells = (flat.reshape(-1, _DIMENSIONS + 1) for flat in numbers)
             centres = [k_means(cell[:, :-1], cell[:, -1], k).tolist() for cell in cells]
             yield batch.set_column(len(_CELL), "vectors", pa.array(centres, batch["vectors"].type))
 

@@ -1,10 +1,10 @@
 """Score how unusual each trip is for its region, to expose faulty devices.
 
-The model is a histogram for each of five *aspects* of a trip: where it starts, its route, its length
-and its hour, each within its region, and its year among all trips. A missing value is a bin like
-any other. A trip's surprise in an aspect is the information content of its bin, in bits, less that
-of the average trip, which makes regions of any size and spread comparable (compare Goldstein and
-Dengel, "HBOS", 2012).
+The model is a histogram for each of five *aspects* of a trip: where it starts, its route, its
+length and its hour, each within its region, and its year among all trips. A missing value is a bin
+like any other. A trip's surprise in an aspect is the information content of its bin, in bits, less
+that of the average trip, which makes regions of any size and spread comparable (compare Goldstein
+and Dengel, "HBOS", 2012).
 """
 
 from __future__ import annotations
@@ -103,6 +103,7 @@ def _bins() -> list[Column]:
         [F.floor(F.log2(trip_length_m() + 1))],
         [F.hour("datetime")],
     )
-    bins = [F.array_join(F.array(*numbers).cast("array<string>"), " ", "missing") for numbers in parts]
+    texts = (F.array(*numbers).cast("array<string>") for numbers in parts)
+    bins = [F.array_join(text, " ", "missing") for text in texts]
     year = F.year(F.col("datetime").cast("date")).cast("string")
     return [value.alias(aspect) for aspect, value in zip(ASPECTS, [*bins, year])]

@@ -39,12 +39,14 @@ def connected_components(edges: DataFrame) -> Saved:
     while remaining.count:
         merges.append(_merge_locally(remaining, masks.getrandbits(63)))
         remaining = _save_instead(_contract(remaining.rows, merges[-1]), remaining)
+    remaining.free()
 
     components = merges.pop()
     for merged in reversed(merges):
-        components = _save_instead(relabel(merged.rows, components, "component"), merged, components)
+        relabelled = relabel(merged.rows, components, "component")
+        components = _save_instead(relabelled, merged, components)
     lowest = save(components.rows.groupBy("component").agg(F.min("node")))
-    return _save_instead(relabel(components.rows, lowest, "component"), components, lowest, remaining)
+    return _save_instead(relabel(components.rows, lowest, "component"), components, lowest)
 
 
 def relabel(rows: DataFrame, components: Saved, *columns: str) -> DataFrame:

@@ -101,8 +101,9 @@ def choose_representatives(trips: DataFrame, radius_m: float = DEFAULT_RADIUS_M)
     while unrepresented.count or not passes:
         offers = save_outcome(trips.sparkSession, partial(_offers, unrepresented.rows, radius_m))
         passes.append(offers.rows)
-        before, unrepresented = unrepresented, save(unrepresented.rows.join(passes[-1], "id", "anti"))
-        before.free()
+        left_over = save(unrepresented.rows.join(offers.rows, "id", "anti"))
+        unrepresented.free()
+        unrepresented = left_over
 
     # Only the first pass saw all trips, and it chose every trip that has no neighbour.
     reach = passes[0].groupBy("representative_id").agg(F.sum("trips").alias("trips"))

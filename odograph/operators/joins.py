@@ -101,8 +101,9 @@ def _salt_hot_keys(
     # One pass without a shuffle, which returns at most 1 / HOT_KEY_SHARE numbers.
     frequent = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
     salts = F.when(key_hash.isin(frequent), SALTS).otherwise(1)
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
     return (
-        rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts)),
+        rows.withColumn("_salt", F.pmod(F.hash(*hashable), salts)),
         lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
     )
 

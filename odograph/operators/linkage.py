@@ -107,11 +107,12 @@ def _links(contacts: DataFrame, cliques: int, members: DataFrame, grid: RouteGri
 
 def _contacts(cliques: DataFrame, grid: RouteGrid, on: Sequence[str], all_new: bool) -> DataFrame:
     """Pairs of cliques that may hold near trips. A dense city has thousands of them in one home."""
+    place = F.struct(*on, route_curve().alias("curve"))
     bounds = {name: F.coalesce(name, own) for name, own in extents.extent_of_route().items()}
 
     def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         placed = with_positions(rows).withColumns(bounds)
-        new = placed.where("is_new").withColumn("place", F.struct(*on, route_curve().alias("curve")))
+        new = placed.where("is_new").withColumn("place", place)
         probes = in_reach(new, grid, on, further_m=extents.longest_diagonal())
         if all_new:
             # Of two new cliques with different homes, it is enough that one visits the other.

@@ -15,7 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odograph.functions.points import has_route
-from odograph.functions.route_grid import AXES, END_AXES, RouteGrid, distances, positions, route_grid
+from odograph.functions.route_grid import (
+    AXES,
+    END_AXES,
+    RouteGrid,
+    distances,
+    positions,
+    route_grid,
+)
 from odograph.operators.joins import fits_one_tile, lookup_join, preview, tiled_join
 from odograph.schemas import ENDS
 from odograph.sources.scratch import save

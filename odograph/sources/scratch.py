@@ -106,7 +106,7 @@ class Saved:
 
 
 def scratch_folder(spark: SparkSession) -> _ScratchFolder:
-    """A new, empty folder that lasts as long as the current scope or, outside any, the application."""
+    """A new folder that lasts as long as the current scope or, outside any, the application."""
     folder, scope = _ScratchFolder(spark), _scope.get()
     folder.make_folder()
     if scope is None:

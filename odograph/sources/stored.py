@@ -234,8 +234,8 @@ class TripTable:
     def _as_stored(self, trips: DataFrame) -> DataFrame:
         nested = nest_points(trips)
         defaults = dict.fromkeys(self._table.schema.names) | {"zone": ANY_ZONE}
-        absent = {name: F.lit(value) for name, value in defaults.items() if name not in nested.columns}
-        return nested.withColumns(absent)
+        absent = defaults.keys() - nested.columns
+        return nested.withColumns({name: F.lit(defaults[name]) for name in absent})
 
     def _highest_id(self) -> int:
         if self._last_id is None:

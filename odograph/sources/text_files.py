@@ -45,7 +45,8 @@ class CsvFolder:
             lines = reader.schema("line_text string").text(self.path)
             return lines.select(_decoded("_metadata.file_name"), "line_text")
         # Spark would otherwise start a task for every folder that it lists.
-        with session_setting(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
+        cores = self.spark.sparkContext.defaultParallelism
+        with session_setting(self.spark, _LISTING_TASKS, cores):
             lines = reader.schema("line_text string, file_key string").text(self.path, lineSep="\n")
         return lines.join(self.names.for_join(), "file_key").select("file_name", "line_text")
 
@@ -73,7 +74,8 @@ class EnvelopeFolder:
         files, jvm = self.spark.read.format("binaryFile").load(self.path), self.spark._jvm
         paths = jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toSeq()
         as_text = jvm.org.apache.spark.sql.Encoders.STRING()
-        listed = DataFrame(self.spark._jsparkSession.createDataset(paths, as_text).toDF(), self.spark)
+        in_jvm = self.spark._jsparkSession.createDataset(paths, as_text)
+        listed = DataFrame(in_jvm.toDF(), self.spark)
         names = listed.select(F.substring_index("value", "/", -1).alias("name"))
         unread = names.subtract(files.select("_metadata.file_name"))
         return unread.select(_decoded("name"), F.lit("").alias("file_text"))
@@ -95,11 +97,12 @@ def csv_folder(
     """
     if files_dir:
         return CsvFolder(spark, _checked(spark, files_dir))
-    archive = read_table(spark, data_dir, "trip_csv_lines").withColumn("file_key", F.md5("file_name"))
+    archive = read_table(spark, data_dir, "trip_csv_lines")
+    archive = archive.withColumn("file_key", F.md5("file_name"))
     if not _is_unpacked(spark, unpack_to):
         order, line = ("file_key", "line_no"), F.col("line_text")
         # Readers drop this mark at the start of a part, so an empty line, which is skipped, leads.
-        guarded = F.when(line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit("\n"), line)).otherwise(line)
+        guarded = F.concat_ws("\n", F.when(line.startswith(_BYTE_ORDER_MARK), ""), line)
         lines = archive.repartitionByRange(_writers(spark), *order).sortWithinPartitions(*order)
         parts = lines.select("file_key", guarded.alias("line_text")).write.partitionBy("file_key")
         parts.text(unpack_to, lineSep="\n")
@@ -113,8 +116,9 @@ def envelope_folder(
     if files_dir:
         return EnvelopeFolder(spark, _checked(spark, files_dir))
     if not _is_unpacked(spark, unpack_to):
-        archive = read_table(spark, data_dir, "envelope_files").repartition(_writers(spark), "file_name")
-        files = archive.select(F.concat_ws("\n", F.url_encode("file_name"), "file_text").alias("text"))
+        archive = read_table(spark, data_dir, "envelope_files")
+        text = F.concat_ws("\n", F.url_encode("file_name"), "file_text").alias("text")
+        files = archive.repartition(_writers(spark), "file_name").select(text)
         files.write.option("maxRecordsPerFile", 1).text(unpack_to)
     return EnvelopeFolder(spark, unpack_to, unpacked=True)
 
@@ -137,5 +141,5 @@ def _checked(spark: SparkSession, path: str) -> str:
     names = SharedPath(spark, path).child_names()
     hidden = [n for n in names if n[0] in "_." and n != "_SUCCESS" and not n.endswith(".crc")]
     if hidden:
-        log.warning("%d files in %s are not read until renamed, such as %s", len(hidden), path, hidden[0])
+        log.warning("%d hidden files in %s are not read, such as %s", len(hidden), path, hidden[0])
     return path

@@ -64,7 +64,7 @@ def ingest(envelopes: DataFrame, folder: str, policy: Policy, continuous: bool =
 def ingest_files(
     files: EnvelopeFolder, folder: str, batch_files: int, continuous: bool = False
 ) -> Landing:
-    """Like ``ingest`` for saved envelopes. Files of no bytes are reported when the stream starts."""
+    """Like ``ingest`` for saved envelopes. Files of no bytes are reported at each start."""
     landing = Landing.for_envelope_files(files.spark, folder)
     unreported = files.empty_files().join(landing.rejects.read(), "file_name", "anti")
     if not unreported.isEmpty():

@@ -106,7 +106,8 @@ def similar_pairs(
             found = found.unionByName(proximity.near_join(new, earlier, radius_m))
         pairs.append(proximity.lower_id_first(found, "region"), load)
         places = {"cell": proximity.home(route_grid(radius_m)), "zone": proximity.zone()}
-        seen.append(proximity.with_positions(new).withColumns(places).hint("rebalance", "zone"), load)
+        placed = proximity.with_positions(new).withColumns(places)
+        seen.append(placed.hint("rebalance", "zone"), load)
 
     run_stream(trips.where(has_route()).select("id", "region", *ROUTE), match, folder, continuous)
     return pairs.read()

@@ -167,8 +167,8 @@ def envelope_files() -> list[tuple]:
         saved([5, None, "text", [], {}, record("beside junk")]),
         saved([record("new"), {"body": body(datetime="soon")}]),
         saved([record("windows")]).replace("\n", "\r\n"),
-        saved([record("repeated key"), 5]).replace('"body"', '"awsRegion": 1, "awsRegion": 2, "body"'),
-        saved([record("repeated too")]).replace('"body"', '"md5OfBody": 1, "md5OfBody": 2, "body"'),
+        saved([record("twice"), 5]).replace('"body"', '"awsRegion": 1, "awsRegion": 2, "body"'),
+        saved([record("twice too")]).replace('"body"', '"md5OfBody": 1, "md5OfBody": 2, "body"'),
         saved([]),
         "",
         saved([record("cut off")])[:-1],

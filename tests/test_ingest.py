@@ -70,7 +70,8 @@ def test_replaying_plain_files_reports_the_broken_ones(spark, tmp_path, caplog):
     options = {"files_dir": str(inbox), "output_dir": f"{tmp_path}/out"}
     assert queue.replay_envelope_files(spark, str(tmp_path), **options).count() == 1
     rejects = spark.read.parquet(f"{tmp_path}/out/rejects").select("file_name", "reason")
-    assert dict(rows_of(rejects)) == dict.fromkeys(["cut off.json", "empty 1+1%.json"], "broken_file")
+    broken = ["cut off.json", "empty 1+1%.json"]
+    assert dict(rows_of(rejects)) == dict.fromkeys(broken, "broken_file")
     assert "_unfinished.json" in caplog.text
 
 

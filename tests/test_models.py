@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from odograph.models import forecast, region_aliases, region_labels, route_clusters, unusual_trips
+from odograph.models import forecast, region_aliases, region_labels, unusual_trips
 from odograph.plans import learning, maintenance_sql
 from odograph.session import session_setting
 from odograph.sources import scratch
@@ -111,7 +111,8 @@ def test_coarse_labels_are_broadcast_although_the_whole_model_is_too_large(spark
     monkeypatch.setattr(scratch, "BROADCAST_MAX_ROWS", 5)
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         plan = physical_plan(region_labels.predict(region_labels.train(trips), trips))
-    assert (plan.count("BroadcastHashJoin LeftOuter"), plan.count("SortMergeJoin LeftOuter")) == (3, 1)
+    assert plan.count("BroadcastHashJoin LeftOuter") == 3
+    assert plan.count("SortMergeJoin LeftOuter") == 1
 
 
 def test_the_forecast_beats_the_eight_week_mean(spark, sample_dir, tmp_path):
@@ -179,7 +180,8 @@ def test_the_trips_of_a_faulty_device_score_highest(spark):
         usual(4, "Northtown") | {"region": "Newtown"},
     ]
     new_scores = unusual_trips.score(model, flat_trips(spark, new_trips)).orderBy("id").collect()
-    assert [row.is_unusual and row.main_reason for row in new_scores] == [False, "place", "date", "place"]
+    reasons = [row.is_unusual and row.main_reason for row in new_scores]
+    assert reasons == [False, "place", "date", "place"]
 
 
 def test_reset_clocks_among_the_training_trips_are_flagged(spark, sample_dir):
@@ -191,6 +193,7 @@ def test_reset_clocks_among_the_training_trips_are_flagged(spark, sample_dir):
 def test_aliases_need_both_a_like_spelling_and_the_same_place(spark):
     here, far, east, west = (10.5, 50.5), (80.0, 10.0), (179.9, 5.0), (-179.9, 5.0)
     long_name = "Eastbrook Harbour and Lower Market Conservation Quarter"
+    next_door = long_name.replace("Eastbrook", "Millfield")
     names = {
         "Müllheim Nord": (here, 50, "Müllheim Nord", "canonical"),
         " MULLHEIM-NORD ": (here, 3, "Müllheim Nord", "same_letters"),
@@ -210,7 +213,7 @@ def test_aliases_need_both_a_like_spelling_and_the_same_place(spark):
         "Springfield (Oregon)": (far, 2, "Springfield (Oregon)", "canonical"),
         long_name: (here, 9, long_name, "canonical"),
         long_name.replace("Quarter", "Quartr"): (here, 1, long_name, "misspelled"),
-        long_name.replace("Eastbrook", "Millfield"): (here, 3, "Millfield" + long_name[9:], "canonical"),
+        next_door: (here, 3, next_door, "canonical"),
         "Nieghbor": (here, 1, "Neighbour", "misspelled"),
         "Neighbour City": (here, 1, "Neighbour", "qualified"),
         "Neighbour 2": (here, 1, "Neighbour 2", "canonical"),

@@ -14,7 +14,16 @@ from odograph.plans import areas, end_to_end, regions, similar
 from odograph.session import session_setting
 from odograph.sources.responses import write_response
 from odograph.sources.tables import read_trips
-from tests.support import NOON, add_file, flat_trips, moved, physical_plan, read_response, rows_of, trip
+from tests.support import (
+    NOON,
+    add_file,
+    flat_trips,
+    moved,
+    physical_plan,
+    read_response,
+    rows_of,
+    trip,
+)
 
 SUNDAY_NIGHT = datetime(2023, 1, 1, 23, 59, 59, 999_999)
 MONDAY = datetime(2023, 1, 2)

@@ -133,7 +133,8 @@ def test_the_cliques_of_a_dense_city_are_compared_in_many_tasks(spark, as_if_lar
 
     monkeypatch.setattr(linkage, "_links", note_and_link)
     monkeypatch.setattr(graphs, "EDGES_PER_TASK", 10**6)
-    linkage.link_trips(flat_trips(spark, [trip(no, downtown(), downtown()) for no in range(400)]), 1000)
+    trips = flat_trips(spark, [trip(no, downtown(), downtown()) for no in range(400)])
+    linkage.link_trips(trips, 1000)
     assert shares[0] < 0.5
 
 

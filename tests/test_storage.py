@@ -134,8 +134,10 @@ def test_a_rewritten_table_takes_further_trips_under_fresh_ids(spark, tmp_path,
 
     assert len(ids) == len(set(ids)) == left + 6 and len(set(ids) - first_ids) == 6
     assert maintenance.count_trips(spark, lake).first().trips == len(ids)
-    assert sum(row.region_count for row in live.stream_latest_datasource(spark, lake).collect()) == len(ids)
-    assert layout.look_up_box(spark, f"{lake}/trips.parquet", Box(9, 49, 11, 51)).count() == len(ids)
+    streamed = live.stream_latest_datasource(spark, lake).collect()
+    assert sum(row.region_count for row in streamed) == len(ids)
+    in_box = layout.look_up_box(spark, f"{lake}/trips.parquet", Box(9, 49, 11, 51))
+    assert in_box.count() == len(ids)
 
 
 def test_a_table_of_another_layout_or_with_other_trips_is_refused(spark, tmp_path, awkward_dir):
@@ -186,7 +188,9 @@ def test_the_life_cycle_repeats_and_leaves_one_named_table(spark, tmp_path):
 
 def test_weekly_counts_take_each_envelope_once_also_after_a_crash(spark, tmp_path, monkeypatch):
     def total():
-        counts = maintenance.upsert_weekly_counts(spark, str(tmp_path), output_dir=f"{tmp_path}/out")
+        counts = maintenance.upsert_weekly_counts(
+            spark, str(tmp_path), output_dir=f"{tmp_path}/out"
+        )
         return sum(row.trips for row in counts.collect())
 
     add_file(tmp_path, "trips", [trip(1)])
@@ -338,7 +342,12 @@ def test_scratch_tables_live_in_the_configured_folder_until_their_scope_ends(spa
 
 def test_saving_an_outcome_frees_what_was_saved_on_the_way(spark):
     steps = []
-    outcome = scratch.save_outcome(spark, lambda: steps.append(scratch.save(spark.range(5))) or steps[0].rows)
+
+    def compute():
+        steps.append(scratch.save(spark.range(5)))
+        return steps[0].rows
+
+    outcome = scratch.save_outcome(spark, compute)
     assert outcome.rows.count() == 5 and not steps[0].folder.exists()
 
 
