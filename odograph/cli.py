@@ -32,6 +32,8 @@ from odograph.plans import (
 from odograph.session import build_session
 from odograph.sources.responses import write_json_lines
 
+Modules = Sequence[types.ModuleType]
+
 _JOB_MODULES = (
     end_to_end,
     queue,
@@ -49,19 +51,19 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Modules = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name."""
     return {
         name: job
-        for module in _JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(argv))
-    job, data_dir = jobs()[options.pop("job")], options.pop("data_dir")
+def main(argv: Sequence[str] | None = None, modules: Modules = _JOB_MODULES) -> None:
+    options = vars(_parser(modules).parse_args(argv))
+    job, data_dir = jobs(modules)[options.pop("job")], options.pop("data_dir")
     parquet_path, json_path = options.pop("to_parquet"), options.pop("to_json")
     if "box" in options:
         options["box"] = Box(*options["box"])
@@ -78,7 +80,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Modules) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("data_dir", help="the folder that holds the input tables")
     shared.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
@@ -86,9 +88,9 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--to-parquet", metavar="PATH", help="write the result, not its first rows")
     result.add_argument("--to-json", metavar="PATH", help="the same, as JSON lines")
 
-    parser = argparse.ArgumentParser(prog="odograph", description="Ingest and analyse trips.")
+    parser = argparse.ArgumentParser(prog="odograph", description="Run a job on a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         summary = about.partition("\n")[0]
         command = commands.add_parser(name, parents=[shared], help=summary, description=about)
