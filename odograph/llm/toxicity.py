@@ -39,8 +39,8 @@ def fit_toxicity(
 
     Of each label, at most ``rows_per_label`` documents are drawn, by a hash of the id, and weighted
     back to that label's share of all. Their whole texts count, and equal texts once. Up to
-    ``max_buckets`` n-gram vectors are learned, the faster the more their frequency differs between
-    the labels; that keeps a few insults from drowning in the average of a long text.
+    ``max_buckets`` n-gram vectors are learned, the faster the more they lean towards toxic texts.
+    So a few insults neither drown in the average of a long text nor are offset by polite words.
 
     Other labels, null ids and labels without a document are ignored, and an id with both labels is
     toxic. A model that saw only one label, or none, gives every text the same score.
@@ -92,7 +92,8 @@ def _telling_buckets(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.nd
         return buckets[:0], np.empty(0)
     share = toxic.sum() / (toxic.sum() + clean.sum())
     log_odds = np.log((toxic / share + _SMOOTHING) / (clean / (1 - share) + _SMOOTHING))
-    paces = (np.abs(log_odds) / (np.abs(log_odds).max() or 1)) ** _PACE_POWER
+    leaning = np.maximum(log_odds, 0)
+    paces = (leaning / (leaning.max() or 1)) ** _PACE_POWER
     best = np.argsort(-paces, kind="stable")[: min(limit, np.sum(paces >= _LEAST_PACE))]
     return buckets[best], paces[best]
 
