@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from odograph.llm.ragged import bytes_of, offsets_of
 from odograph.llm.rows import TEXT_KEY, gather_chunks, pack, pack_documents, text_chunks, unpack
-from odograph.llm.tasks import PerWorker, text_slices
+from odograph.llm.tasks import PerWorker, keep_batches_small, text_slices
 from odograph.llm.vocabulary import SPLIT_PATTERN, Vocabulary, compile_pattern
 
 T = TypeVar("T")
@@ -48,6 +48,7 @@ def encode(
     ``subtree_chars`` are spread over tasks; no other row is shuffled, and neither size changes any
     result. Null ids, repeated ids and repeated rows are all kept. Other columns are ignored.
     """
+    keep_batches_small(docs.sparkSession)
     codec = PerWorker(docs.sparkSession, TreeCodec(vocabulary, leaf_size))
 
     def encoded(rows: DataFrame) -> DataFrame:
@@ -71,6 +72,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, *, ids_col: str = "token_
 
     It is null if the list is null, or holds a null or an id that the vocabulary lacks.
     """
+    keep_batches_small(encoded.sparkSession)
     codec = PerWorker(encoded.sparkSession, TreeCodec(vocabulary))
 
     @F.arrow_udf("binary")

@@ -19,6 +19,8 @@ T = TypeVar("T")
 
 SLICE_BYTES = 4 * 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class PerWorker(Generic[T]):
     """An object of fixed size that each Python worker unpacks once, so its caches outlive tasks."""
@@ -33,6 +35,15 @@ class PerWorker(Generic[T]):
         return cell["value"]
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """From now on, hand Python about ``SLICE_BYTES`` at a time, unless the user chose a size.
+
+    Spark's default suits narrow rows. With texts, both sides hold several large copies of a batch.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+
+
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive rows with about ``SLICE_BYTES`` of text, to keep working arrays small."""
     sizes = pc.binary_length(texts).to_numpy()
