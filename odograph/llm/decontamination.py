@@ -47,6 +47,7 @@ def find_contamination(
     *,
     window_tokens: int = 8,
     min_tokens: int = 13,
+    min_item_tokens: int = 5,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -60,15 +61,17 @@ def find_contamination(
     different names stay different. Any capitalised word is taken for a name. Punctuation does not
     matter, and neither does writing the whole item in lower or upper case.
 
-    Null and empty texts or items match nothing, and long texts are searched whole. Repeated rows
-    get equal results and do not add to each other. Rows without an id are checked like any other.
+    Null and empty texts match nothing. Neither do items of under ``min_item_tokens``, which any
+    text may hold by chance. Long texts are searched whole. Repeated rows get equal results and do
+    not add to each other. Rows without an id are checked like any other.
     """
     # The id only routes the findings back to their text, so any will do.
     texts = pack_documents(docs, id_col, text_col).fillna({"id": 0})
     readings = F.array_distinct(F.array("text", F.lower("text")))
     items = _templates(benchmark.select("item_id", F.explode(readings).alias("text")).distinct())
     items = items.withColumns({"item_hash": F.xxhash64("tokens"), "n_tokens": F.size("tokens")})
-    item_windows = _windows(items, [F.least("n_tokens", F.lit(window_tokens))])
+    width = F.when(F.col("n_tokens") >= min_item_tokens, F.least("n_tokens", F.lit(window_tokens)))
+    item_windows = _windows(items, [width])
     known = save(
         item_windows.select("item_id", "item_hash", "n_tokens", "window", "at", "values", "shape"),
         widths=F.collect_set(F.size("shape")),

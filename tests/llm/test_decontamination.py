@@ -45,7 +45,7 @@ def test_verbatim_and_reparameterised_items_are_found(spark, monkeypatch, broadc
         (12, "", []),
     ]
     docs = documents(spark, [case[:2] for case in cases], "window", "item_id", "leaks")
-    result = find_contamination(docs, benchmark(spark, [*items, (4, None), (None, "")]))
+    result = find_contamination(docs, benchmark(spark, [*items, (4, None), (None, ""), (5, "is")]))
     assert result.columns[2:] == ["window", "item_id", "contaminated", "leaks"]
     found = [
         (key, flag, [(leak["item_id"], leak["altered"]) for leak in leaks])
