@@ -31,6 +31,8 @@ T = TypeVar("T")
 PATTERN_REACH = 16
 MAX_CACHED_PIECES = 500_000
 
+_PIECES = compile_pattern(SPLIT_PATTERN)
+
 
 def encode(
     docs: DataFrame,
@@ -90,13 +92,12 @@ class TreeCodec:
         if vocabulary.ranks[self._tokens[-1]] != len(self._tokens) - 1:
             raise ValueError("the ranks must run from 0 without a gap")
         self._token_column = pa.array(self._tokens, pa.large_binary())
-        self._pattern = compile_pattern(SPLIT_PATTERN)
         self._pieces = _PieceCache(vocabulary)
         self._leaf_size = leaf_size
 
     def encode(self, text: str) -> array:
         def encode_leaf(leaf: str) -> array:
-            return array("i", b"".join(map(self._pieces.__getitem__, self._pattern.findall(leaf))))
+            return array("i", b"".join(map(self._pieces.__getitem__, _PIECES.findall(leaf))))
 
         return reduce_tree([encode_leaf(leaf) for leaf in self._leaves(text)], self.join)
 
@@ -142,7 +143,7 @@ class TreeCodec:
             b"".join(map(self._tokens.__getitem__, ids[low:high])) for low, high in pairwise(bounds)
         )
         window, at = array("i"), -len(before)
-        for piece in self._pattern.findall(_as_text(before + inside + after)):
+        for piece in _PIECES.findall(_as_text(before + inside + after)):
             size = len(_as_bytes(piece))
             window.frombytes(self._pieces[_as_text(inside[max(at, 0) : max(at + size, 0)])])
             at += size

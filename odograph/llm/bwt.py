@@ -18,7 +18,7 @@ def terminated(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Sort the suffixes by prefix doubling. Each round takes only those that are still tied."""
+    """Sort the suffixes by prefix doubling. Each pass takes only those that are still tied."""
     size, bits = len(text), max(int(text.max()).bit_length(), 1)
     depth, keys = 62 // bits, np.zeros(size, dtype=np.int64)
     padded = np.append(text, np.zeros(depth, dtype=np.int64))

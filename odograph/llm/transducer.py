@@ -26,7 +26,7 @@ _NEW_PIECE: Candidates = ((b"", b"", 0),)
 
 # The endings that ``SPLIT_PATTERN`` makes pieces of their own.
 _CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
-_KINDS = r"(?P<space>\s)|(?P<letter>\p{L})|(?P<number>\p{N})|(?P<other>.)"
+_KINDS = compile_pattern(r"(?P<space>\s)|(?P<letter>\p{L})|(?P<number>\p{N})|(?P<other>.)")
 
 MAX_COMPILED_TRANSITIONS = 1_200_000
 # A prime number of slots for the transitions in use, where NumPy can look them up.
@@ -57,7 +57,6 @@ class CountingTransducer:
         if any(one in other for one, other in permutations(specials, 2)):
             raise ValueError("no special string may contain another")
         self._vocabulary = vocabulary
-        self._kinds = compile_pattern(_KINDS)
         self._special_chars = set("".join(specials))
         self._special_starts = {""} | {s[:n] for s in specials for n in range(len(s) + 1)}
         self._token_starts = {t[:n] for t in vocabulary.ranks for n in range(1, len(t))}
@@ -106,7 +105,7 @@ class CountingTransducer:
         for length, (last, char) in enumerate(pairwise(text), start=2):
             undecided = "'" in (last, char) or last in self._special_chars
             if not undecided and char not in self._special_starts:
-                if self._kind(char) not in ("space", self._kind(last)):
+                if _kind(char) not in ("space", _kind(last)):
                     return length
         return None
 
@@ -161,7 +160,7 @@ class CountingTransducer:
         self, kind: str, text: str, candidates: Candidates, at_end: bool
     ) -> tuple[tuple[str, str, Candidates], int]:
         total = 0
-        while text and (placed := self._place(kind, text, at_end)):
+        while text and (placed := _place(kind, text, at_end)):
             length, opens_piece, kind = placed
             if opens_piece:
                 total, candidates = total + candidates[-1][2], _NEW_PIECE
@@ -169,7 +168,7 @@ class CountingTransducer:
                 candidates, emitted = self._merge_byte(candidates, bytes([byte]))
                 total += emitted
             text = text[length:]
-        if text and self._kind(text[0]) != kind:
+        if text and _kind(text[0]) != kind:
             # Whatever follows, the open piece has ended. Forgetting it now merges many states.
             return ("", text, _NEW_PIECE), total + candidates[-1][2]
         return (kind, text, candidates), total
@@ -194,24 +193,26 @@ class CountingTransducer:
             self._may_follow[pair] = self._vocabulary.merge(before + token)[-1] == token
         return self._may_follow[pair]
 
-    def _kind(self, char: str) -> str:
-        return self._kinds.match(char).lastgroup
 
-    def _place(self, open_kind: str, text: str, at_end: bool) -> tuple[int, bool, str] | None:
-        """How much of ``text`` goes into a piece, whether that is new, and what may join it.
+def _kind(char: str) -> str:
+    return _KINDS.match(char).lastgroup
 
-        None if that depends on characters still to come.
-        """
-        kind = self._kind(text[0])
-        if kind == "space":
-            if len(text) > 1 and (next_kind := self._kind(text[1])) != "space":
-                return (2, True, next_kind) if text[0] == " " else (1, True, "")
-            if len(text) == 1 and not at_end:
+
+def _place(open_kind: str, text: str, at_end: bool) -> tuple[int, bool, str] | None:
+    """How much of ``text`` goes into a piece, whether that is new, and what may join it.
+
+    None if that depends on characters still to come.
+    """
+    kind = _kind(text[0])
+    if kind == "space":
+        if len(text) > 1 and (next_kind := _kind(text[1])) != "space":
+            return (2, True, next_kind) if text[0] == " " else (1, True, "")
+        if len(text) == 1 and not at_end:
+            return None
+    elif text[0] == "'" and open_kind != "other":
+        for ending in _CONTRACTIONS:
+            if text.startswith(ending):
+                return len(ending), True, ""
+            if ending.startswith(text) and not at_end:
                 return None
-        elif text[0] == "'" and open_kind != "other":
-            for ending in _CONTRACTIONS:
-                if text.startswith(ending):
-                    return len(ending), True, ""
-                if ending.startswith(text) and not at_end:
-                    return None
-        return 1, kind != open_kind, kind
+    return 1, kind != open_kind, kind
