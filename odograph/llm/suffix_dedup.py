@@ -32,8 +32,8 @@ def remove_repeated_bytes(
     """
     matcher = Matcher(min_bytes, bytes_of, _excerpts, _repeats, shard_passages=128, ordered=False)
     texts = with_matched_spans(pack_documents(docs, id_col, text_col), matcher)
-    data = F.col("text").cast("binary")
-    parts = gaps(F.col("spans"), F.length(data), data.substr)
+    texts = texts.withColumn("data", F.col("text").cast("binary"))
+    parts = gaps(F.col("spans"), F.length("data"), F.col("data").substr)
     return unpack(texts, removed_spans=F.col("spans"), kept_bytes=_joined(parts))
 
 
