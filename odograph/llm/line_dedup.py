@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from odograph.llm.ragged import (
     Words,
@@ -50,6 +51,9 @@ _POSTING = np.dtype(
     [(name, "i4") for name in ("word", "size", "place")]
     + [(name, "i8") for name in ("low", "high", "digest")]
 )
+_CENSUS = pa.schema(
+    dict.fromkeys([*_POSITION, *_WORD_SET, "block"], pa.int64()) | {"counts": pa.binary()}
+)
 _COUNTER_BLOCKS = 256
 _PAIRS_AT_ONCE = 2**17
 _ROUNDING = 1e-9
@@ -96,14 +100,14 @@ class _Join(NamedTuple):
 
 def _removals(texts: DataFrame, min_jaccard: float) -> Saved:
     """``TEXT_KEY`` and the numbers of the lines ``removed``."""
-    schema = "id long, text_hash long, line_no long, digest long, check long"
-    lines = save(texts.select(*TEXT_KEY, "text").mapInArrow(_digest_lines, schema))
-    suspects = save(_suspects(texts.select("text"), min_jaccard))
+    census = save(texts.select(*TEXT_KEY, "text").mapInArrow(_census, from_arrow_schema(_CENSUS)))
+    lines = census.rows.where(F.isnotnull("digest")).select(*_POSITION, *_WORD_SET)
+    suspects = save(_suspects(texts.select("text"), _word_counts(census.rows), min_jaccard))
 
     # Only the first line with given words can be the earliest match of another.
-    repeated = lines.rows.groupBy("digest").count().where("count > 1").select("digest")
+    repeated = lines.groupBy("digest").count().where("count > 1").select("digest")
     notable = repeated.union(suspects.rows.select("digest")).distinct()
-    places = save(lookup_join(lines.rows, notable, ["digest"], "semi"))
+    places = save(lookup_join(lines, notable, ["digest"], "semi"))
     firsts = save(places.rows.groupBy(*_WORD_SET).agg(F.min(F.struct(*_POSITION)).alias("first")))
     wanted = firsts.rows.join(suspects.rows.select("digest").distinct(), "digest", "semi")
     members = save(_read_lines(texts, wanted).join(suspects.rows, "digest"))
@@ -113,22 +117,25 @@ def _removals(texts: DataFrame, min_jaccard: float) -> Saved:
     gone = fates.where(F.isnotnull("matched") | (F.struct(*_POSITION) != F.col("first")))
     removed = F.sort_array(F.collect_set("line_no")).alias("removed")
     result = save(gone.groupBy(*TEXT_KEY).agg(removed))
-    for used in (lines, suspects, places, firsts, members):
+    for used in (census, suspects, places, firsts, members):
         used.free()
     return result
 
 
-def _suspects(texts: DataFrame, min_jaccard: float) -> DataFrame:
-    """Postings under a ``group``, such that any two similar lines share a group."""
-    parts = texts.mapInArrow(_count_words, "block long, counts binary")
+def _word_counts(census: DataFrame) -> np.ndarray:
+    parts = census.where(F.isnotnull("block")).select("block", "counts")
     blocks = parts.groupBy("block").applyInArrow(_add_counts, parts.schema).collect()
     counts = np.zeros((_COUNTER_BLOCKS, RARITY_SLOTS // _COUNTER_BLOCKS), dtype=np.float32)
     for block in blocks:
         counts[block.block] = np.frombuffer(block.counts, np.float32)
+    return counts.ravel()
+
 
+def _suspects(texts: DataFrame, counts: np.ndarray, min_jaccard: float) -> DataFrame:
+    """Postings under a ``group``, such that any two similar lines share a group."""
     prefix_words = counts.sum(dtype=float) * (1.05 - min_jaccard)
     buckets = max(1, math.ceil(prefix_words / POSTINGS_PER_BUCKET))
-    join = PerWorker(texts.sparkSession, _Join(min_jaccard, counts.ravel(), buckets))
+    join = PerWorker(texts.sparkSession, _Join(min_jaccard, counts, buckets))
     postings = texts.mapInArrow(partial(_post_prefixes, join), "bucket long, postings binary")
     screened = deal(postings, "bucket").groupBy("bucket").applyInArrow(
         lambda bucket: _screen(join.get(), bucket),
@@ -194,31 +201,32 @@ def _word_sets(words: Words, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return keys & 0xFFFFFFFF, starts, keys[starts] >> 32
 
 
-def _digest_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _census(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row with the digests of each line, and at the end the task's word counts, in blocks."""
+    counts = np.zeros(RARITY_SLOTS)
     for batch in batches:
         for rows in text_slices(batch["text"]):
             words, lines_per_text = _line_words(batch["text"][rows])
-            codes, starts, lines = _word_sets(words, np.arange(len(words.vocabulary)))
-            hashes = words.vocabulary_hashes().view(np.int64)[codes]
-            yield (
-                batch[rows]
-                .select(TEXT_KEY)
-                .take(owners_of(lines_per_text)[lines])
-                .append_column("line_no", pa.array(ranges(0, lines_per_text)[lines]))
-                .append_column("digest", pa.array(np.add.reduceat(hashes, starts)))
-                .append_column("check", pa.array(np.add.reduceat(hashes * (hashes >> 31), starts)))
+            hashes = words.vocabulary_hashes().view(np.int64)
+            uses = np.bincount(words.codes, minlength=len(hashes)).astype(float)
+            np.add.at(counts, hashes.astype(np.int32) % RARITY_SLOTS, uses)
+
+            codes, starts, lines = _word_sets(words, np.arange(len(hashes)))
+            hashes, text = hashes[codes], owners_of(lines_per_text)[lines]
+            yield _census_rows(
+                **{name: batch[name][rows].take(text) for name in TEXT_KEY},
+                line_no=ranges(0, lines_per_text)[lines],
+                digest=np.add.reduceat(hashes, starts),
+                check=np.add.reduceat(hashes * (hashes >> 31), starts),
             )
+    blocks = [block.tobytes() for block in counts.astype(np.float32).reshape(_COUNTER_BLOCKS, -1)]
+    yield _census_rows(block=np.arange(_COUNTER_BLOCKS), counts=blocks)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(RARITY_SLOTS)
-    for batch in batches:
-        for rows in text_slices(batch["text"]):
-            words = split_words(pc.utf8_lower(batch["text"][rows]))
-            slots = words.vocabulary_hashes().astype(np.int32) % RARITY_SLOTS
-            np.add.at(counts, slots, np.bincount(words.codes, minlength=len(slots)).astype(float))
-    blocks = [block.tobytes() for block in counts.astype(np.float32).reshape(_COUNTER_BLOCKS, -1)]
-    yield pa.record_batch({"block": np.arange(_COUNTER_BLOCKS), "counts": blocks})
+def _census_rows(**columns: object) -> pa.RecordBatch:
+    length = len(next(iter(columns.values())))
+    filled = [columns.get(field.name, pa.nulls(length, field.type)) for field in _CENSUS]
+    return pa.record_batch(filled, schema=_CENSUS)
 
 
 def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
