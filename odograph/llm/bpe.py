@@ -38,6 +38,7 @@ def encode(
     docs: DataFrame,
     vocabulary: Vocabulary,
     *,
+    decode_again: bool = False,
     leaf_size: int = 2048,
     subtree_chars: int = 65_536,
     id_col: str = "doc_id",
@@ -45,7 +46,9 @@ def encode(
 ) -> DataFrame:
     """One row per input row: the id, ``text_hash`` and ``token_ids``, the ranks of its tokens.
 
-    The hash is the ``xxhash64`` of the text, by which a decoding can be checked without the text.
+    ``decode_again`` adds ``decoded`` as ``decode`` would, but without a second Python worker beside
+    each task. It can be checked against the hash, which is the ``xxhash64`` of the text.
+
     Special strings are ordinary text. Null and empty texts have no tokens. Texts of more than
     ``subtree_chars`` are spread over tasks; no other row is shuffled, and neither size changes any
     result. Null ids, repeated ids and repeated rows are all kept. Other columns are ignored.
@@ -53,20 +56,20 @@ def encode(
     keep_batches_small(docs.sparkSession)
     codec = PerWorker(docs.sparkSession, TreeCodec(vocabulary, leaf_size))
 
-    def encoded(rows: DataFrame) -> DataFrame:
-        schema = f"{rows.drop('text').schema.toDDL()}, token_ids array<int>"
-        return rows.mapInArrow(partial(_encode_texts, codec), schema)
+    def mapped(rows: DataFrame, encode_rows: Callable, is_final: bool = True) -> DataFrame:
+        """Replace the last column by its encoding."""
+        decodes = decode_again and is_final
+        keys = rows.drop(rows.columns[-1]).schema.toDDL()
+        schema = f"{keys}, token_ids array<int>" + ", decoded binary" * decodes
+        return rows.mapInArrow(partial(_encode_batches, codec, encode_rows, decodes), schema)
 
-    texts = pack_documents(docs, id_col, text_col)
+    texts = pack_documents(docs, id_col, text_col).select(*TEXT_KEY, "text")
     is_long = F.octet_length("text") > subtree_chars
-    subtrees = texts.where(is_long).select(
-        *TEXT_KEY, F.posexplode(text_chunks(F.col("text"), subtree_chars)).alias("chunk_no", "text")
-    )
-    roots = gather_chunks(encoded(subtrees.hint("rebalance", *TEXT_KEY, "chunk_no")), "token_ids")
-    short = encoded(texts.where(~is_long).select(*TEXT_KEY, "text"))
-    join_subtrees = partial(_join_subtrees, codec)
-    long = roots.select(*TEXT_KEY, "chunks.token_ids").mapInArrow(join_subtrees, short.schema)
-    return short.unionByName(long).withColumnRenamed("id", id_col)
+    chunks = F.posexplode(text_chunks(F.col("text"), subtree_chars)).alias("chunk_no", "text")
+    dealt = texts.where(is_long).select(*TEXT_KEY, chunks).hint("rebalance", *TEXT_KEY, "chunk_no")
+    subtrees = gather_chunks(mapped(dealt, _encode_texts, is_final=False), "token_ids")
+    long = mapped(subtrees.select(*TEXT_KEY, "chunks.token_ids"), _join_subtrees)
+    return mapped(texts.where(~is_long), _encode_texts).union(long).withColumnRenamed("id", id_col)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, *, ids_col: str = "token_ids") -> DataFrame:
@@ -79,7 +82,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, *, ids_col: str = "token_
 
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
-        return pa.array([codec.get().decode(ids.values) for ids in lists], pa.binary())
+        return _decode_lists(codec.get(), lists)
 
     return unpack(pack(encoded, ids=F.col(ids_col).cast("array<int>")), decoded=decoded("ids"))
 
@@ -189,20 +192,32 @@ def _id_lists(encodings: Sequence[array]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encodings), np.int32))
 
 
-def _encode_texts(
-    codec: PerWorker[TreeCodec], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in text_slices(batch["text"]):
-            ids = _id_lists([codec.get().encode(text) for text in batch["text"][rows].to_pylist()])
-            yield batch[rows].drop_columns("text").append_column("token_ids", ids)
+def _decode_lists(codec: TreeCodec, lists: pa.Array) -> pa.Array:
+    return pa.array([codec.decode(ids.values) for ids in lists], pa.binary())
 
 
-def _join_subtrees(
-    codec: PerWorker[TreeCodec], batches: Iterator[pa.RecordBatch]
+def _encode_batches(
+    codec: PerWorker[TreeCodec],
+    encode_rows: Callable[[TreeCodec, pa.Array], Iterator[tuple[slice, list[array]]]],
+    decode_again: bool,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, subtrees in enumerate(batch["token_ids"]):
-            encodings = [array("i", ids.values.to_numpy().tobytes()) for ids in subtrees]
-            ids = _id_lists([reduce_tree(encodings, codec.get().join)])
-            yield batch[row : row + 1].select(TEXT_KEY).append_column("token_ids", ids)
+        keys = batch.select(batch.schema.names[:-1])
+        for rows, encodings in encode_rows(codec.get(), batch.columns[-1]):
+            ids = _id_lists(encodings)
+            result = keys[rows].append_column("token_ids", ids)
+            if decode_again:
+                result = result.append_column("decoded", _decode_lists(codec.get(), ids))
+            yield result
+
+
+def _encode_texts(codec: TreeCodec, texts: pa.Array) -> Iterator[tuple[slice, list[array]]]:
+    for rows in text_slices(texts):
+        yield rows, [codec.encode(text) for text in texts[rows].to_pylist()]
+
+
+def _join_subtrees(codec: TreeCodec, texts: pa.Array) -> Iterator[tuple[slice, list[array]]]:
+    for row, subtrees in enumerate(texts):
+        encodings = [array("i", ids.values.to_numpy().tobytes()) for ids in subtrees]
+        yield slice(row, row + 1), [reduce_tree(encodings, codec.join)]

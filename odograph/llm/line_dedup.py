@@ -32,7 +32,7 @@ from odograph.llm.ragged import (
     split_words,
 )
 from odograph.llm.rows import TEXT_KEY, pack_documents, unpack, with_findings
-from odograph.llm.tasks import PerWorker, deal, text_slices, whole_groups
+from odograph.llm.tasks import PerWorker, deal, keep_batches_small, text_slices, whole_groups
 from odograph.operators.joins import lookup_join
 from odograph.sources.scratch import Saved, save
 
@@ -74,6 +74,7 @@ def remove_similar_lines(
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError("the similarity must be above 0 and at most 1")
+    keep_batches_small(docs.sparkSession)
     packed = pack_documents(docs, id_col, text_col).withColumn("lines", F.split("text", "\n"))
     removals = _removals(packed.where(F.isnotnull("id")).drop("row"), min_jaccard)
 

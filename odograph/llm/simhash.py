@@ -19,6 +19,7 @@ from xxhash import xxh64_intdigest
 
 from odograph.functions.kernels import lowest_linked_nodes
 from odograph.llm.rows import TEXT_KEY, pack_documents, unpack, with_findings
+from odograph.llm.tasks import keep_batches_small
 from odograph.operators.graphs import connected_components, relabel
 from odograph.operators.joins import lookup_join
 from odograph.sources.scratch import save
@@ -129,6 +130,7 @@ def _groups(texts: DataFrame, shingle_words: int, max_distance: int, segments: i
     def fingerprints(column: pa.Array) -> pa.Array:
         return pa.array([fingerprint(text.as_py(), shingle_words) for text in column], pa.int64())
 
+    keep_batches_small(texts.sparkSession)
     value = fingerprints(F.col("text").cast("binary")).alias("fingerprint")
     printed = save(texts.select(*TEXT_KEY, value)).rows
     distinct = save(printed.groupBy("fingerprint").agg(F.min("id").alias("id"))).rows
