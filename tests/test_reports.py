@@ -130,6 +130,11 @@ def test_the_regions_of_any_datasource_come_largest_first(spark, tmp_path):
     assert rows_of(found) == [("b", 3), ("c", 2), ("a", 1)]
 
 
+def test_sorting_the_pair_report_does_not_join_again(spark, three_weeks):
+    plan = physical_plan(similar.similar_trips(spark, three_weeks))
+    assert "Sort" in plan and "Join" not in plan
+
+
 def test_a_response_is_in_order_although_many_tasks_encode_it(spark, tmp_path):
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
     with session_setting(spark, setting, "false"):
@@ -163,6 +168,13 @@ def test_the_command_line_passes_typed_options(spark, three_weeks, tmp_path):
     assert [tuple(row) for row in result] == [("a'); --,b", 1.5, 50.0, MONDAY, 3)]
 
 
+def test_the_command_line_takes_single_actions_on_the_table(spark, three_weeks, tmp_path):
+    options = ["--actions", "load", "cluster", "--output-dir", f"{tmp_path}/lake"]
+    cli.main(["trip_table_life_cycle", three_weeks, *options])
+    stored, given = (read_trips(spark, folder) for folder in (f"{tmp_path}/lake", three_weeks))
+    assert stored.count() == given.count() > 0
+
+
 def test_every_job_has_a_help_text(capsys):
     for name in cli.jobs():
         with pytest.raises(SystemExit, match="0"):
