@@ -3,7 +3,8 @@
 Equal vectors are merged, and the rest are divided among the nearest of some well-spread centres.
 Those cells are the top level of the tree, and a crowded one is cut into blocks of bounded size.
 Each block builds its own subtree. Only blocks whose cells' covering radii allow a link are brought
-together, each pair in a task, where the traversal goes on.
+together in a task, where the traversal goes on. They travel in bundles, so a tree is copied once
+for each bundle that it meets rather than once for each block.
 """
 
 from __future__ import annotations
@@ -12,10 +13,11 @@ import math
 import pickle
 from collections.abc import Iterator
 from functools import partial
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odograph.llm import cover_tree
@@ -29,6 +31,8 @@ from odograph.sources.scratch import Saved, save
 MAX_CELLS = 1024
 # The centres are chosen among this many vectors per cell. They place work and change no result.
 DRAWS_PER_CELL = 4
+# A task holds two bundles, each with at most about this many bytes of vectors, or else one block.
+BUNDLE_BYTES = 64 * 2**20
 
 _CELL = ["size", "cell"]
 
@@ -94,18 +98,19 @@ def _links(nodes: Saved, min_cosine: float, block_vectors: int) -> DataFrame:
     centres = _spread_centres(drawn["vector"].combine_chunks())
     extents, trees = _grow_trees(nodes.rows, centres, block_vectors)
 
-    # Each tree is sent to its meetings with the blocks of every cell in reach.
-    in_reach = _cells_in_reach(extents, centres, min_cosine)
-    other = F.struct("size", F.col("other.cell").alias("cell"), "part")
+    # Each tree is sent to the meetings of its bundle with all bundles that hold a cell in reach.
+    cores = nodes.rows.sparkSession.sparkContext.defaultParallelism
+    routes = _routes(_bundled(extents.rows, block_vectors, cores), centres, min_cosine)
     meetings = (
-        lookup_join(trees.select("*", "block.size", "block.cell"), in_reach, _CELL)
-        .withColumn("other", F.explode("others"))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("other.blocks") - 1)))
-        .select(F.sort_array(F.array("block", other)).alias("blocks"), "tree")
+        lookup_join(trees.select("block.*", "tree"), routes, _CELL)
+        .select("size", "cell", "in_reach", "tree", _bundle_of(F.col("part")), F.inline("visits"))
+        .withColumn("other", F.explode(F.sequence("first", "last")))
+        .withColumn("meeting", F.sort_array(F.array("bundle", "other")))
+        .drop("first", "last", "other")
     )
-    by_meeting = deal(meetings, "blocks").groupBy("blocks")
+    by_meeting = deal(meetings, "size", "meeting").groupBy("size", "meeting")
     return by_meeting.applyInArrow(
-        lambda pair: _traverse(pair, min_cosine), "node long, partners long, linked long"
+        lambda meeting: _traverse(meeting, min_cosine), "node long, partners long, linked long"
     )
 
 
@@ -129,30 +134,65 @@ def _grow_trees(
     return extents, trees.rows
 
 
-def _cells_in_reach(extents: Saved, centres: dict[int, np.ndarray], min_cosine: float) -> DataFrame:
-    """For each cell the ``others``, itself among them, that the covering radii do not rule out."""
+def _bundled(extents: DataFrame, block_vectors: int, cores: int) -> Saved:
+    """Add to each cell the number of its ``first_block``, and how many blocks go ``per_bundle``.
+
+    Bundles are as large as memory allows while there are still about two meetings for each core.
+    """
+    same_size = Window.partitionBy("size")
+    for_memory = F.floor(BUNDLE_BYTES / (8 * block_vectors * F.col("size")))
+    for_cores = F.ceil(F.sum("blocks").over(same_size) / math.sqrt(4 * cores))
+    first_block = F.sum("blocks").over(same_size.orderBy("cell")) - F.col("blocks")
+    per_bundle = F.greatest(F.least(for_memory, for_cores), F.lit(1))
+    return save(extents.withColumns({"first_block": first_block, "per_bundle": per_bundle}))
+
+
+def _bundle_of(part: Column) -> Column:
+    return F.floor((F.col("first_block") + part) / F.col("per_bundle")).alias("bundle")
+
+
+def _routes(extents: Saved, centres: dict[int, np.ndarray], min_cosine: float) -> DataFrame:
+    """For each cell those ``in_reach``, itself among them, that the covering radii do not rule out.
+
+    Its ``visits`` are disjoint ranges of the bundles that hold them, from ``first`` to ``last``.
+    """
     gaps = extents.rows.selectExpr("size", "cell", "cell AS other_cell", "0D AS gap")
     for size, points in centres.items():
         cell, other = np.nonzero(~np.eye(len(points), dtype=bool))
         columns = [np.full(len(cell), size), cell, other, chord(points @ points.T)[cell, other]]
         gaps = gaps.union(gaps.sparkSession.createDataFrame(pa.table(columns, gaps.columns)))
 
-    others = extents.renamed("size", "other_cell", "other_radius", "other_blocks")
+    others = extents.rows.select(
+        "size",
+        F.col("cell").alias("other_cell"),
+        F.col("radius").alias("other_radius"),
+        _bundle_of(F.lit(0)).alias("first"),
+        _bundle_of(F.col("blocks") - 1).alias("last"),
+    )
     pairs = lookup_join(lookup_join(gaps, extents, _CELL), others, ["size", "other_cell"])
     nearest = F.col("gap") - F.col("radius") - F.col("other_radius")
-    other = F.struct(F.col("other_cell").alias("cell"), F.col("other_blocks").alias("blocks"))
-    in_reach = pairs.where(nearest <= float(chord(min_cosine)) + SLACK)
-    return in_reach.groupBy(*_CELL).agg(F.collect_list(other).alias("others"))
+    visited = F.lag("last").over(Window.partitionBy(*_CELL).orderBy("other_cell"))
+    visit = F.when(F.col("first") <= F.col("last"), F.struct("first", "last"))
+    return (
+        pairs.where(nearest <= float(chord(min_cosine)) + SLACK)
+        .withColumn("first", F.greatest("first", visited + 1))
+        .groupBy(*_CELL, "first_block", "per_bundle")
+        .agg(F.collect_list("other_cell").alias("in_reach"), F.collect_list(visit).alias("visits"))
+    )
 
 
 def _by_size(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length of vector, which rows have it, and their unit vectors."""
     sizes = vectors.value_lengths().to_numpy()
     for size in np.unique(sizes):
-        points = vectors.filter(sizes == size).flatten().to_numpy().reshape(-1, size)
-        # Scaling by a power of two is exact, and keeps the squares in range.
-        points = np.ldexp(points, -np.frexp(np.abs(points).max(axis=1, keepdims=True))[1])
-        yield sizes == size, points / np.linalg.norm(points, axis=1, keepdims=True)
+        rows = sizes == size
+        yield rows, _unit(vectors.filter(rows).flatten().to_numpy().reshape(-1, size))
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    # Scaling by a power of two is exact, and keeps the squares in range.
+    points = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
 def _spread_centres(drawn: pa.Array) -> dict[int, np.ndarray]:
@@ -184,36 +224,55 @@ def _place(
 
 
 def _grow_tree(block: pa.Table) -> pa.Table:
-    ((_, points),) = _by_size(block["vector"].combine_chunks())
-    order, points, levels = cover_tree.build(points)
+    vectors = block["vector"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
+    order, _, levels = cover_tree.build(_unit(vectors))
     nodes, copies = (block[name].to_numpy()[order] for name in ("node", "copies"))
-    packed = pickle.dumps((nodes, copies, order, points, [tuple(level) for level in levels]))
-    return pa.table({"block": block["block"][:1], "tree": [packed]})
+    parts = nodes, copies, order, _narrowed(vectors[order]), [tuple(level) for level in levels]
+    return pa.table({"block": block["block"][:1], "tree": [pickle.dumps(parts)]})
 
 
-def _unpack_tree(packed: bytes) -> tuple[np.ndarray, np.ndarray, CoverTree]:
-    nodes, copies, order, points, levels = pickle.loads(packed)
+def _narrowed(vectors: np.ndarray) -> np.ndarray:
+    """The vectors in single precision, if that changes none of them."""
+    with np.errstate(over="ignore"):
+        narrow = vectors.astype(np.float32)
+    return narrow if np.array_equal(narrow, vectors) else vectors
+
+
+def _unpack_tree(packed: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray, CoverTree]:
+    nodes, copies, order, vectors, levels = pickle.loads(packed.as_buffer())
+    points = _unit(vectors.astype(np.float64))
     return nodes, copies, CoverTree(order, points, [Level(*level) for level in levels])
 
 
-def _traverse(pair: pa.Table, min_cosine: float) -> pa.Table:
-    """Count and connect the links between two trees, or within one, without listing them."""
-    nodes, copies, trees = zip(*map(_unpack_tree, pair["tree"].to_pylist()))
-    shift = len(nodes[0]) * (len(trees) - 1)
+def _tree_pairs(meeting: pa.Table) -> Iterator[tuple[int, int]]:
+    """The rows whose trees are compared here: one of each bundle, with their cells in reach."""
+    bundles = meeting["meeting"][0].as_py()
+    trees = meeting.select(["bundle", "cell", "in_reach"]).to_pylist()
+    for (a, one), (b, other) in combinations_with_replacement(enumerate(trees), 2):
+        if sorted([one["bundle"], other["bundle"]]) == bundles and other["cell"] in one["in_reach"]:
+            yield a, b
+
+
+def _traverse(meeting: pa.Table, min_cosine: float) -> pa.Table:
+    """Count and connect the links between two bundles, or within one, without listing them."""
+    nodes, copies, trees = zip(*map(_unpack_tree, meeting["tree"]))
+    shifts = offsets_of(np.array([len(own) for own in nodes]))
     nodes, copies_before = np.concatenate(nodes), offsets_of(np.concatenate(copies))
 
     # Ranges are added up as differences: the partners of each point, and whether it is connected
     # to the next one.
     partners, chained = np.zeros((2, len(nodes) + 1), dtype=np.int64)
     labels = np.arange(len(nodes))
-    for left, right in cover_tree.close_ranges(trees[0], trees[-1], min_cosine):
-        right = right + shift
-        for (start, end), (low, high) in [(left, right), (right, left)][: len(trees)]:
-            np.add.at(partners, start, copies_before[high] - copies_before[low])
-            np.add.at(partners, end, copies_before[low] - copies_before[high])
-            np.add.at(chained, start, 1)
-            np.add.at(chained, end - 1, -1)
-        labels = merge_labels(labels, left[0], right[0])
+    for a, b in _tree_pairs(meeting):
+        for left, right in cover_tree.close_ranges(trees[a], trees[b], min_cosine):
+            left, right = left + shifts[a], right + shifts[b]
+            sides = [(left, right)] if a == b else [(left, right), (right, left)]
+            for (start, end), (low, high) in sides:
+                np.add.at(partners, start, copies_before[high] - copies_before[low])
+                np.add.at(partners, end, copies_before[low] - copies_before[high])
+                np.add.at(chained, start, 1)
+                np.add.at(chained, end - 1, -1)
+            labels = merge_labels(labels, left[0], right[0])
     in_chain = np.flatnonzero(np.cumsum(chained))
     labels = merge_labels(labels, in_chain, in_chain + 1)
 

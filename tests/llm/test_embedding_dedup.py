@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from odograph.llm import cover_tree, queries
+from odograph.llm import cover_tree, embedding_dedup, queries
 from odograph.llm.embedding_dedup import embedding_groups
 from tests.llm.support import components, sample_column
 from tests.support import assert_same_rows, frame, rows_of
@@ -64,6 +64,16 @@ def test_groups_over_many_cells_and_a_crowded_one(spark, dimensions):
     assert_same_rows(rows_of(embedding_groups(table, block_vectors=40)), true_groups(vectors, 0.9))
 
 
+@pytest.mark.parametrize("bundle_bytes", [0, 1000])
+def test_bundles_of_any_size_lose_no_link_and_count_none_twice(spark, monkeypatch, bundle_bytes):
+    monkeypatch.setattr(embedding_dedup, "BUNDLE_BYTES", bundle_bytes)
+    single = dict(enumerate(clustered(3, 300, 2).astype(np.float32).tolist()))
+    double = dict(enumerate(clustered(4, 200, 3).tolist(), start=300))
+    table = frame(spark, list((single | double).items()), SCHEMA).repartition(3)
+    found = rows_of(embedding_groups(table, min_cosine=0.99, block_vectors=20))
+    assert_same_rows(found, true_groups(single, 0.99) + true_groups(double, 0.99))
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [
