@@ -17,6 +17,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from odograph.session import is_local
 from odograph.sources.filesystem import SharedPath
@@ -25,6 +26,8 @@ log = logging.getLogger(__name__)
 
 BROADCAST_MAX_ROWS = 1_000_000
 BROADCAST_MAX_BYTES = 32 * 2**20
+# Repetitive texts and lists can shrink a thousandfold in a file, so rows are measured unpacked too.
+BROADCAST_MAX_UNPACKED_BYTES = 128 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -86,16 +89,24 @@ class Saved:
 
     rows: DataFrame
     count: int
+    unpacked_bytes: int
     metrics: dict[str, Any]
     folder: _ScratchFolder
 
     def is_small(self) -> bool:
         """Whether every executor can hold a copy."""
-        return self.count <= BROADCAST_MAX_ROWS and self.folder.size_bytes() <= BROADCAST_MAX_BYTES
+        return (
+            self.count <= BROADCAST_MAX_ROWS
+            and self.unpacked_bytes <= BROADCAST_MAX_UNPACKED_BYTES
+            and self.folder.size_bytes() <= BROADCAST_MAX_BYTES
+        )
 
     def for_join(self) -> DataFrame:
-        """The rows, marked for broadcast if they are small."""
-        return F.broadcast(self.rows) if self.is_small() else self.rows
+        """The rows, marked for broadcast if they are small, and else for a shuffle.
+
+        Left to itself, Spark would broadcast any table whose files are small.
+        """
+        return self.rows.hint("broadcast" if self.is_small() else "merge")
 
     def renamed(self, *columns: str) -> Saved:
         return replace(self, rows=self.rows.toDF(*columns))
@@ -130,8 +141,30 @@ def save_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> Saved
 
 def _save_in(folder: _ScratchFolder, rows: DataFrame, metrics: dict[str, Column]) -> Saved:
     observation, path = Observation(), f"{folder}/rows"
-    measures = [value.alias(name) for name, value in {"count": F.count("*"), **metrics}.items()]
+    size = F.zeroifnull(F.sum(F.expr(_unpacked_size("", rows.schema))))
+    metrics = {"count": F.count("*"), "unpacked_bytes": size, **metrics}
+    measures = [value.alias(name) for name, value in metrics.items()]
     rows.observe(observation, *measures).write.parquet(path)
     measured = dict(observation.get)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return Saved(written, measured.pop("count"), measured, folder)
+    return Saved(written, measured.pop("count"), measured.pop("unpacked_bytes"), measured, folder)
+
+
+def _unpacked_size(value: str, kind: T.DataType) -> str:
+    """SQL for about how many bytes ``value`` takes in memory. The empty name is the whole row."""
+    if isinstance(kind, T.StructType):
+        prefix = f"{value}." if value else ""
+        names = (f"{prefix}`{name.replace('`', '``')}`" for name in kind.names)
+        sizes = (_unpacked_size(name, field.dataType) for name, field in zip(names, kind))
+        return " + ".join(["8L", *sizes])
+    if isinstance(kind, T.MapType):
+        entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _unpacked_size(f"map_entries({value})", T.ArrayType(entry))
+    if isinstance(kind, T.ArrayType):
+        each = _unpacked_size("item", kind.elementType)
+        if "item" not in each:
+            return f"16L + greatest(size({value}), 0) * ({each})"
+        return f"coalesce(aggregate({value}, 16L, (total, item) -> total + {each}), 8L)"
+    if isinstance(kind, T.StringType | T.BinaryType):
+        return f"8L + coalesce(octet_length({value}), 0)"
+    return "8L"

@@ -161,6 +161,24 @@ def test_a_lookup_is_broadcast_only_within_both_limits(
     assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
 
 
+@pytest.mark.parametrize(
+    "value",
+    [
+        "repeat('a', 100000)",
+        "array_repeat(7L, 12500)",
+        "array(named_struct('item', array(repeat('a', 100000), NULL)))",
+        "map('key', binary(repeat('a', 100000)))",
+    ],
+)
+def test_a_lookup_that_is_small_only_when_compressed_is_not_broadcast(spark, monkeypatch, value):
+    monkeypatch.setattr(scratch, "BROADCAST_MAX_ROWS", 1000)
+    monkeypatch.setattr(scratch, "BROADCAST_MAX_UNPACKED_BYTES", 10**6)
+    lookup = scratch.save(spark.range(40).selectExpr("id", f"if(id < 20, {value}, NULL) AS `a.b`"))
+    assert lookup.unpacked_bytes == pytest.approx(20 * 100_000, rel=0.01)
+    assert lookup.folder.size_bytes() < 10**5 and not lookup.is_small()
+    assert "Broadcast" not in physical_plan(spark.range(10**9).join(lookup.for_join(), "id"))
+
+
 def test_running_totals_continue_across_ranges(spark, as_if_large):
     rows = spark.range(1000).select("id", F.when(F.col("id") % 10 == 0, "rare").alias("key"))
     totals = ordering.with_running_totals(rows, [F.desc("id")], {"id": F.col("id")}, by=["key"])
