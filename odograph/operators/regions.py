@@ -42,6 +42,23 @@ def busiest_regions(activity: DataFrame, n: int) -> DataFrame:
     return activity.orderBy(*busiest_first()).limit(n).where(F.col("region").isNotNull())
 
 
+def latest_of_busiest_regions(trips: DataFrame, n: int) -> DataFrame:
+    """The ``busiest_regions`` of a stored table with their ``region_activity``.
+
+    Spark can take the maximum of ``recency`` only over sorted rows. So plain hash aggregation first
+    finds the regions and their latest times, and only the trips at those times are compared.
+    """
+    latest_time = F.when(F.count("datetime") == F.count("*"), F.max("datetime"))
+    summary = trips.groupBy("region").agg(
+        latest_time.alias("latest_time"), F.count("*").alias("region_count")
+    )
+    in_busiest = trips.join(F.broadcast(busiest_regions(summary, n)), "region")
+    tied = in_busiest.where(F.col("datetime").eqNullSafe(F.col("latest_time")))
+    latest = tied.groupBy("region", "region_count").agg(F.max(recency()).alias("latest"))
+    activity = latest.select("region", "latest.datasource", "latest.datetime", "region_count")
+    return busiest_regions(activity, n)
+
+
 def region_counts(trips: DataFrame) -> DataFrame:
     return trips.groupBy("region").agg(F.count("*").alias("region_count"))
 

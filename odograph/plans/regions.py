@@ -62,7 +62,7 @@ def latest_datasource_of_top_regions(
     spark: SparkSession, data_dir: str, *, top: int = 2
 ) -> DataFrame:
     """Find the datasource of the latest trip in each of the most common regions."""
-    return region_ops.busiest_regions(region_ops.region_activity(read_trips(spark, data_dir)), top)
+    return region_ops.latest_of_busiest_regions(read_trips(spark, data_dir), top)
 
 
 def latest_trip_per_region(spark: SparkSession, data_dir: str) -> DataFrame:

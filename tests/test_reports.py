@@ -121,6 +121,8 @@ def test_ties_and_nulls_among_the_busiest_regions(spark):
     ]
     busiest = region_ops.busiest_regions(region_ops.region_activity(flat_trips(spark, trips)), 3)
     assert rows_of(busiest) == [("a", "undated", None, 2), ("b", None, NOON, 2)]
+    in_two_passes = region_ops.latest_of_busiest_regions(flat_trips(spark, trips), 3)
+    assert rows_of(in_two_passes) == rows_of(busiest)
 
 
 def test_the_regions_of_any_datasource_come_largest_first(spark, tmp_path):
