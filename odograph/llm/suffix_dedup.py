@@ -28,10 +28,11 @@ def remove_repeated_bytes(
     removed runs, from ``start`` up to but excluding ``end``, and may cut through a character.
 
     Null and empty texts keep no bytes, and long texts are searched whole. Every row is a document,
-    so a repeated row is a repeat. Rows without an id take no part and keep everything.
+    so a repeated row is a repeat, and rows without an id are treated like any other.
     """
     matcher = Matcher(min_bytes, bytes_of, _excerpts, _repeats, shard_passages=128, ordered=False)
-    texts = with_matched_spans(pack_documents(docs, id_col, text_col), matcher)
+    # The id only routes the spans back to their text, so any will do.
+    texts = with_matched_spans(pack_documents(docs, id_col, text_col).fillna({"id": 0}), matcher)
     texts = texts.withColumn("data", F.col("text").cast("binary"))
     parts = gaps(F.col("spans"), F.length("data"), F.col("data").substr)
     return unpack(texts, removed_spans=F.col("spans"), kept_bytes=_joined(parts))

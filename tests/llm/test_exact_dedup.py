@@ -42,14 +42,13 @@ def _cut(items, starts, window):
 
 
 def without_repeated_bytes(rows, window):
-    def windows(key, data):
-        places = range(len(data) - window + 1) if key is not None else []
-        return [hash(data[at : at + window]) for at in places]
+    def windows(data):
+        return [hash(data[at : at + window]) for at in range(len(data) - window + 1)]
 
     texts = [(key, (text or "").encode()) for key, text in rows]
-    seen = Counter(one for row in texts for one in windows(*row))
+    seen = Counter(one for _, data in texts for one in windows(data))
     for key, data in texts:
-        starts = [at for at, one in enumerate(windows(key, data)) if seen[one] > 1]
+        starts = [at for at, one in enumerate(windows(data)) if seen[one] > 1]
         spans, kept = _cut(data, starts, window)
         yield key, len(data), spans, bytes(kept)
 
