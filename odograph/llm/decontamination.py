@@ -3,18 +3,21 @@
 Items and documents are reduced to templates, in which those tokens are typed placeholders. Windows
 of the templates are joined by hash. Windows that align a document with an item in the same way
 count if they fill the item's slots consistently. Everything runs as Spark SQL expressions.
+
+Many items may share a window, such as an instruction, that many documents hold too. So documents
+with the same matching windows are merged first, and meet the items once for all of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odograph.llm.rows import TEXT_KEY, pack_documents, unpack, with_findings
 from odograph.operators.joins import lookup_join
-from odograph.sources.scratch import save
+from odograph.sources.scratch import Saved, save
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
@@ -71,19 +74,21 @@ def find_contamination(
     items = _templates(benchmark.select("item_id", F.explode(readings).alias("text")).distinct())
     items = items.withColumns({"item_hash": F.xxhash64("tokens"), "n_tokens": F.size("tokens")})
     width = F.when(F.col("n_tokens") >= min_item_tokens, F.least("n_tokens", F.lit(window_tokens)))
-    item_windows = _windows(items, [width])
-    known = save(
-        item_windows.select("item_id", "item_hash", "n_tokens", "window", "at", "values", "shape"),
-        widths=F.collect_set(F.size("shape")),
-    )
+    fixed_words = F.size(F.filter("shape", lambda token: ~token.isin(NUMBER, NAME, UNIT)))
+    item_windows = _windows(items, [width]).withColumn("telling", fixed_words >= _MIN_FIXED_WORDS)
+    kept = ["item_id", "item_hash", "n_tokens", "window", "telling", "at", "values", "shape"]
+    known = save(item_windows.select(*kept, _match_key()), widths=F.collect_set(F.size("shape")))
 
     widths = [F.lit(width) for width in known.metrics["widths"] or [window_tokens]]
-    doc_windows = _windows(_templates(texts), widths).select(
-        *TEXT_KEY, "window", F.col("at").alias("doc_at"), F.col("values").alias("doc_values")
-    )
-    leaks = _leaks(lookup_join(doc_windows, known, ["window"]), min_tokens)
+    sightings = save(_sightings(_windows(_templates(texts), widths), known))
+    hits = lookup_join(sightings.rows.drop(*TEXT_KEY).distinct(), known, ["key"])
+    leaks = save(_leaks(hits, min_tokens))
+    suspects = sightings.rows.select(*TEXT_KEY, "evidence").distinct()
+    findings = save(lookup_join(suspects, leaks, ["evidence"]).drop("evidence"))
+    for used in (known, sightings, leaks):
+        used.free()
     return unpack(
-        with_findings(texts, save(leaks)),
+        with_findings(texts, findings),
         contaminated=F.isnotnull("leaks"),
         leaks=F.coalesce("leaks", F.array()),
     )
@@ -125,8 +130,30 @@ def _windows(templates: DataFrame, widths: Sequence[Column]) -> DataFrame:
     )
 
 
+def _match_key() -> Column:
+    """What matching windows share: their shape, and unless that is ``telling``, their values."""
+    return F.xxhash64("window", F.when(~F.col("telling"), F.col("values"))).alias("key")
+
+
+def _sightings(windows: DataFrame, known: Saved) -> DataFrame:
+    """The windows of each text that some item has, once each, however many items that is.
+
+    ``doc_at`` counts from the text's first such window, and ``evidence`` is a 128-bit digest of all
+    of them. So texts with the same evidence have the same leaks.
+    """
+    shapes = known.rows.select("window", "telling").distinct()
+    alike = lookup_join(windows.select(*TEXT_KEY, "window", "at", "values"), shapes, ["window"])
+    keyed = alike.select(*TEXT_KEY, _match_key(), "at", F.col("values").alias("doc_values"))
+    matches = lookup_join(keyed, known.rows.select("key").distinct(), ["key"], "semi").distinct()
+
+    text, columns = Window.partitionBy(*TEXT_KEY), ["key", "doc_at", "doc_values"]
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), *columns)).over(text) for half in (0, 1))
+    placed = matches.withColumn("doc_at", F.col("at") - F.min("at").over(text))
+    return placed.select(*TEXT_KEY, F.array(*halves).alias("evidence"), *columns)
+
+
 def _leaks(hits: DataFrame, min_tokens: int) -> DataFrame:
-    """``TEXT_KEY`` and ``leaks``, from the pairs of windows that have the same shape."""
+    """``evidence`` and its ``leaks``, from the pairs of windows that match."""
 
     def union(lists: Column) -> Column:
         return F.array_distinct(F.flatten(F.collect_set(lists)))
@@ -138,10 +165,9 @@ def _leaks(hits: DataFrame, min_tokens: int) -> DataFrame:
     slots = F.filter(paired, lambda token: token["shape"].isin(NUMBER, NAME, UNIT))
     places = F.sequence("at", F.col("at") + F.size("shape") - 1)
     verbatim = F.col("values") == F.col("doc_values")
-    telling = hits.where(verbatim | (F.size("shape") - F.size(slots) >= _MIN_FIXED_WORDS))
 
-    item = [*TEXT_KEY, "item_id", "n_tokens"]
-    alignments = telling.groupBy(*item, "item_hash", F.col("doc_at") - F.col("at")).agg(
+    item = ["evidence", "item_id", "n_tokens"]
+    alignments = hits.groupBy(*item, "item_hash", F.col("doc_at") - F.col("at")).agg(
         union(slots).alias("slots"),
         union(places).alias("places"),
         union(F.when(verbatim, places)).alias("verbatim_places"),
@@ -156,4 +182,4 @@ def _leaks(hits: DataFrame, min_tokens: int) -> DataFrame:
 
     leaked = coverage.where(F.col("matched") >= F.least("n_tokens", F.lit(min_tokens)))
     leak = F.struct("item_id", "n_tokens", "matched", "altered")
-    return leaked.groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
+    return leaked.groupBy("evidence").agg(F.sort_array(F.collect_list(leak)).alias("leaks"))

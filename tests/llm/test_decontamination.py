@@ -1,11 +1,16 @@
 """Finding benchmark items. The questions are made up for these tests."""
 
+import random
+import re
+from collections import defaultdict
+from itertools import product
+
 import pytest
 
-from odograph.llm import queries
-from odograph.llm.decontamination import find_contamination
+from odograph.llm import decontamination, queries
+from odograph.llm.decontamination import NUMBER_WORDS, UNIT_WORDS, find_contamination
 from odograph.sources import scratch
-from tests.llm.support import documents, prose, sample_column
+from tests.llm.support import documents, edited, prose, sample_column
 from tests.support import assert_same_rows, frame, rows_of
 
 QUESTION = (
@@ -54,6 +59,73 @@ def test_verbatim_and_reparameterised_items_are_found(spark, monkeypatch, broadc
     assert_same_rows(found, [(key, bool(leaks), leaks) for key, _, leaks in cases])
 
 
+def _typed_tokens(text):
+    """The kind of slot, or else the word itself, and the value of each token."""
+
+    def kind(word):
+        if word.isdigit() or word.lower() in NUMBER_WORDS:
+            return "#number"
+        if word.lower() in UNIT_WORDS:
+            return "#unit"
+        return "#name" if word[0].isupper() and word[1:2].islower() else word.lower()
+
+    return [(kind(word), word.lower()) for word in re.findall(r"\w+", text)]
+
+
+def _covered_places(item, text):
+    """The tokens of an item that count as found, by trying every window against every other."""
+    readings, text = [_typed_tokens(item), _typed_tokens(item.lower())], _typed_tokens(text)
+    alignments = defaultdict(list)
+    for reading, at, there in product(readings, range(len(readings[0]) - 7), range(len(text) - 7)):
+        own, other = reading[at : at + 8], text[there : there + 8]
+        same_shape = all(a[0] == b[0] for a, b in zip(own, other))
+        if own == other or (same_shape and sum(kind[0] != "#" for kind, _ in own) >= 3):
+            alignments[there - at] += [(*token, own == other) for token in enumerate(own, at)]
+    for shift, places in alignments.items():
+        slots = {(*token, text[n + shift][1]) for n, token, _ in places if token[0][0] == "#"}
+        clash = any(
+            a != b and (a[1] == b[1] or (a[0] == b[0] == "#name" and a[2] == b[2]))
+            for a, b in product(slots, slots)
+        )
+        yield from (place for place, _, verbatim in places if verbatim or not clash)
+
+
+def test_random_variants_against_brute_force(spark):
+    draw, names = random.Random(0), ["Alice", "Bob", "Mia"]
+    items = [(1, question()), (2, question(c="Bob", m="3")), (3, "1 2 3 4 5 6 7 8 9 " * 2)]
+    texts = [None, "", items[2][1] * 2, "9 8 7 6 5 4 3 2 1 " * 3]
+    for seed in range(80):
+        slots = {slot: draw.choice(names) for slot in "abc"} | {"m": draw.choice(["3", "12"])}
+        variant = edited(question(**slots), seed, draw.randrange(4))
+        texts.append(f"{prose(seed, seed % 7)} {variant} " * draw.choice([1, 1, 2]))
+
+    expected = []
+    for (key, text), (item_id, item) in product(enumerate(texts), items):
+        places = set(_covered_places(item, text or ""))
+        if len(places) >= 13:
+            expected.append((key, item_id, len(places)))
+    result = find_contamination(documents(spark, enumerate(texts)), benchmark(spark, items))
+    found = result.selectExpr("doc_id", "inline(leaks)").select("doc_id", "item_id", "matched")
+    assert 20 < len(expected) < 160
+    assert_same_rows(rows_of(found), expected)
+
+
+def test_shared_instructions_and_tables_of_numbers_do_not_multiply_the_hits(spark, monkeypatch):
+    hit_counts, leaks = [], decontamination._leaks
+
+    def counting(hits, min_tokens):
+        hit_counts.append(hits.count())
+        return leaks(hits, min_tokens)
+
+    monkeypatch.setattr(decontamination, "_leaks", counting)
+    instruction = "choose the best answer to the question below"
+    items = [(n, f"{instruction} {prose(n, 12)} {f'{n} ' * 10}") for n in range(50)]
+    texts = [(n, f"{prose(n + 100, n % 9)} {instruction} {'777 ' * 40}") for n in range(200)]
+    result = find_contamination(documents(spark, [*texts, items[7]]), benchmark(spark, items))
+    assert rows_of(result.where("contaminated").select("doc_id", "leaks.item_id")) == [(7, [7])]
+    assert hit_counts[0] < 3 * len(items)
+
+
 def test_empty_tables(spark):
     assert rows_of(find_contamination(documents(spark, []), benchmark(spark, [(1, "a b")]))) == []
     unchecked = find_contamination(documents(spark, [(1, question())]), benchmark(spark, []))
