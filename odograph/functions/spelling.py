@@ -20,7 +20,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SAME_LETTERS, QUALIFIED, MISSPELLED = "same_letters", "qualified", "misspelled"
 # A slip is a letter left out, added, replaced or swapped with the next.
 MAX_SLIPS = 2
-LETTERS_PER_SLIP = 4
 
 # Signatures tell this many classes of letters apart, which bounds their number in any script.
 _LETTER_CLASSES = 32
@@ -37,6 +36,7 @@ def relation(alias: str, name: str) -> str | None:
     """How one name's plain words could come from another's, if they could.
 
     Numbers tell places apart: "zone 12" is neither a misspelling of "zone 11" nor a form of "zone".
+    Any name may have one slip, and two if most of its letters remain: "bonn" is not "bern".
     """
     letters, true_letters = alias.replace(" ", ""), name.replace(" ", "")
     if alias.startswith(f"{name} ") and not letters[len(true_letters) :].isdecimal():
@@ -45,7 +45,8 @@ def relation(alias: str, name: str) -> str | None:
         return None
     if letters == true_letters:
         return SAME_LETTERS
-    slips = min(MAX_SLIPS, len(true_letters) // LETTERS_PER_SLIP)
+    kept = (Counter(letters) & Counter(true_letters)).total()
+    slips = MAX_SLIPS if 2 * kept > len(true_letters) else 1
     return MISSPELLED if _within(letters, true_letters, slips) else None
 
 

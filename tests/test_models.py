@@ -232,6 +232,34 @@ def test_aliases_need_both_a_like_spelling_and_the_same_place(spark):
     assert_same_rows(rows_of(resolved), [(name, *row[1:]) for name, row in names.items()])
 
 
+def assert_resolved(spark, names):
+    """``names`` gives each name's starting point, number of trips and expected canonical name."""
+    starts = [(name, point) for name, (point, count, _) in names.items() for _ in range(count)]
+    trips = flat_trips(spark, [trip(no, p, region=name) for no, (name, p) in enumerate(starts)])
+    resolved = region_aliases.resolve(trips)["region", "canonical_region"]
+    assert_same_rows(rows_of(resolved), [(name, row[2]) for name, row in names.items()])
+
+
+def test_short_names_may_have_slips_unless_place_or_rarity_speak_against_it(spark):
+    here, far = (10.5, 50.5), (80.0, 10.0)
+    # The misspellings are made up for this test.
+    names = {
+        "青汐原": (here, 20, "青汐原"),
+        "青原": (here, 4, "青汐原"),
+        "青n汐原": (here, 2, "青汐原"),
+        "青原汐": (here, 1, "青汐原"),
+        "汐青h原": (here, 2, "青汐原"),
+        "青山城": (here, 2, "青山城"),
+        "青汐": (far, 1, "青汐"),
+        "Ulm": (here, 10, "Ulm"),
+        "Uln": (here, 1, "Ulm"),
+        "Elm": (here, 8, "Elm"),
+        "Ay": (here, 6, "Ay"),
+        "Ayy": (here, 1, "Ay"),
+    }
+    assert_resolved(spark, names)
+
+
 def test_most_hand_typed_names_that_no_feed_uses_are_corrected(spark, sample_dir):
     corrected = learning.correct_manual_regions(spark, sample_dir).toPandas()
     entries = rows_of(run_sql(sample_dir, "SELECT entry_id FROM manual_trips"))
