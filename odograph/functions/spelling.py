@@ -10,7 +10,8 @@ import sys
 import unicodedata
 import zlib
 from collections import Counter
-from itertools import accumulate, combinations
+from collections.abc import Iterator
+from itertools import accumulate, combinations, count
 from os.path import commonprefix
 
 from pyspark import cloudpickle
@@ -51,22 +52,34 @@ def relation(alias: str, name: str) -> str | None:
 
 
 def signatures(words: str) -> list[int]:
-    """Digests of a name's letters in any order, less up to two. Names two slips apart share one."""
-    weights = Counter(map(_weight, words.replace(" ", "")))
-    whole = sum(weights.elements())
-    spare = Counter(_weight(char) for char in words if char.isalpha())
-    spare = [weight for weight, count in spare.items() for _ in range(min(count, MAX_SLIPS))]
+    """Digests of a name's numbers in their order, and its letters in any order, less up to two.
+
+    Names two slips apart share one.
+    """
+    whole = sum(_word_weights(words))
+    spare = Counter(_letter_weights(words.replace(" ", "")))
+    spare = [weight for weight, times in spare.items() for _ in range(min(times, MAX_SLIPS))]
     return list({whole - sum(out) for n in range(MAX_SLIPS + 1) for out in combinations(spare, n)})
 
 
 def signatures_sought(words: str) -> list[int]:
     """A name's own signatures, and those of the names to which it only adds words."""
-    leading = accumulate(sum(map(_weight, word)) for word in words.split())
-    return list({*signatures(words), *leading})
+    return list({*signatures(words), *accumulate(_word_weights(words))})
+
+
+def _word_weights(words: str) -> Iterator[int]:
+    places = count()
+    for word in words.split():
+        numbers = (_weight(f"number {next(places)} {run}") for run in re.findall(r"\d+", word))
+        yield sum(_letter_weights(word)) + sum(numbers)
+
+
+def _letter_weights(word: str) -> Iterator[int]:
+    letters = (char for char in word if not char.isdecimal())
+    return (_weight(f"letter {ord(char) % _LETTER_CLASSES}") for char in letters)
 
 
-def _weight(char: str) -> int:
-    kind = char if char.isdecimal() else f"letter {ord(char) % _LETTER_CLASSES}"
+def _weight(kind: str) -> int:
     return zlib.crc32(kind.encode()) ** 2 >> 24
 
 

@@ -5,9 +5,10 @@ other's territory. Spelling alone would merge look-alike towns that are far apar
 would merge neighbours. Only a name without any located trip is merged on spelling alone, and then
 with a name of the very same letters.
 
-Whole names are compared, but never pair by pair. Each gives some *signatures*, and every
-combination of a signature and a cell of space is held by the most common name that claims it. Only
-a name and the holders it meets are checked against each other.
+Whole names are compared, but only those that share a *spot*: a *signature* of their spelling and a
+cell of space. A name first meets the most common claimant of each of its spots, which settles most
+aliases. It then meets all claimants of the spots that could still hold a better match. So the
+result is that of comparing every pair.
 """
 
 from __future__ import annotations
@@ -23,9 +24,9 @@ from odograph.functions import spelling
 from odograph.functions.earth import earth_centred
 from odograph.functions.points import lon_lat
 from odograph.operators.graphs import connected_components, relabel
-from odograph.operators.joins import lookup_join
+from odograph.operators.joins import lookup_join, tiled_join
 from odograph.operators.quality import has_region
-from odograph.sources.scratch import save
+from odograph.sources.scratch import Saved, save
 
 # A name's territory is the cubic cells with this share of its trips, and their neighbours.
 CELL_SIDE_M = 100_000
@@ -36,6 +37,7 @@ MIN_OVERLAP = 0.5
 MAX_ALIAS_SHARE = 0.5
 
 _CELL = ("cell_x", "cell_y", "cell_z")
+_VISIT = (*_CELL, "share", "name")
 
 
 def resolve(trips: DataFrame) -> DataFrame:
@@ -77,7 +79,7 @@ def _names(footprints: DataFrame) -> DataFrame:
 
 
 def _links_by_place(footprints: DataFrame, names: DataFrame) -> DataFrame:
-    """An edge from each alias to the name in whose territory its trips start."""
+    """An edge from each alias to the most common like name in whose territory its trips start."""
     located = lookup_join(footprints, names.where(F.col("words") != ""), ["region"])
     shares = save(located.withColumn("share", F.col("starts") / F.col("located_trips"))).rows
 
@@ -90,13 +92,27 @@ def _links_by_place(footprints: DataFrame, names: DataFrame) -> DataFrame:
     for axis in _CELL:
         around = F.sequence(F.col(axis) - 1, F.col(axis) + 1)
         territories = territories.withColumn(axis, F.explode(around))
-    visits = save(signed(shares, spelling.signatures_sought)).rows
-    spot = ["signature", *_CELL]
-    visited = lookup_join(territories, visits.select(*spot).distinct(), spot, "semi")
-    holders = visited.groupBy(*spot).agg(F.min("name").alias("holder"))
-    met = lookup_join(visits, holders, spot).where(F.col("holder") < F.col("name"))
+    spot = F.xxhash64("signature", *_CELL).alias("spot")
+    visits = save(signed(shares, spelling.signatures_sought).select(spot, *_VISIT)).rows
+    claims = territories.select(spot, F.col("name").alias("holder"))
+    claims = save(lookup_join(claims, visits.select("spot").distinct(), ["spot"], "semi")).rows
+    holders = save(claims.groupBy("spot").agg(F.min("holder").alias("holder")))
+    met = lookup_join(visits, holders, ["spot"]).where(F.col("holder") < F.col("name"))
+    words = save(names.select(_precedence(), "words"))
+    first_links = save(_best_links(met, words))
+
+    # No claimant precedes a spot's holder, so only a spot whose holder beats a link can improve it.
+    bounded = lookup_join(met, first_links.renamed("name", "best"), ["name"], "left")
+    is_better = F.col("holder") < F.coalesce("best", "name")
+    unsettled = save(bounded.where(is_better).drop("holder")).rows
+    better_links = _best_links(tiled_join(unsettled, claims, "spot").where(is_better), words)
+    links = first_links.rows.union(better_links).groupBy("name")
+    return _as_edges(links.agg(F.min("holder").alias("holder")))
+
 
-    pairs, words = met.drop("signature").distinct(), save(names.select(_precedence(), "words"))
+def _best_links(met: DataFrame, words: Saved) -> DataFrame:
+    """Of the holders that each ``name`` has met, the most common ``holder`` it is an alias of."""
+    pairs = met.select(*_VISIT, "holder").distinct()
     for side in ("name", "holder"):
         pairs = lookup_join(pairs, words.renamed(side, f"{side}_words"), [side])
     relation = _relation("name_words", "holder_words")
@@ -105,7 +121,7 @@ def _links_by_place(footprints: DataFrame, names: DataFrame) -> DataFrame:
 
     overlaps = alike.groupBy("name", "holder").agg(F.sum("share").alias("overlap"))
     links = overlaps.where(F.col("overlap") > MIN_OVERLAP).groupBy("name")
-    return _as_edges(links.agg(F.min("holder").alias("holder")))
+    return links.agg(F.min("holder").alias("holder"))
 
 
 def _links_of_unlocated_names(names: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from odograph.functions import spelling
 from odograph.models import forecast, region_aliases, region_labels, unusual_trips
 from odograph.plans import learning, maintenance_sql
 from odograph.session import session_setting
@@ -260,6 +261,31 @@ def test_short_names_may_have_slips_unless_place_or_rarity_speak_against_it(spar
     assert_resolved(spark, names)
 
 
+def test_a_more_common_name_of_the_same_characters_hides_no_alias(spark):
+    here = (10.5, 50.5)
+    # The names and their misspellings are made up for this test.
+    names = {
+        "Zone (12)": (here, 30, "Zone (12)"),
+        "Zone (21)": (here, 20, "Zone (21)"),
+        "ZONE (21)": (here, 3, "Zone (21)"),
+        "Znoe (21)": (here, 1, "Zone (21)"),
+        "North Lake Side": (here, 30, "North Lake Side"),
+        "Side Lake North": (here, 25, "Side Lake North"),
+        "Lake Side North": (here, 20, "Lake Side North"),
+        "LAKE SIDE NORTH": (here, 3, "Lake Side North"),
+        "Lake Side Marsh": (here, 12, "Lake Side Marsh"),
+        # Close to two names, of which the more common is the hidden one.
+        "Lake Side Morth": (here, 1, "Lake Side North"),
+    }
+    assert_resolved(spark, names)
+
+
+def test_names_with_other_numbers_share_no_signature():
+    names = ["zone 12", "zone 21", "zone 1 2", "zone 2 1", "zone"]
+    signatures = [signature for name in names for signature in spelling.signatures(name)]
+    assert len(signatures) == len(set(signatures))
+
+
 def test_most_hand_typed_names_that_no_feed_uses_are_corrected(spark, sample_dir):
     corrected = learning.correct_manual_regions(spark, sample_dir).toPandas()
     entries = rows_of(run_sql(sample_dir, "SELECT entry_id FROM manual_trips"))
