@@ -4,6 +4,9 @@ Items and documents are reduced to templates, in which those tokens are typed pl
 of the templates are joined by hash. Windows that align a document with an item in the same way
 count if they fill the item's slots consistently. Everything runs as Spark SQL expressions.
 
+A window of nothing but slots fits any table of numbers. So it aligns a document with an item only
+if it is verbatim, and otherwise counts where it continues a matching window that has a fixed word.
+
 Many items may share a window, such as an instruction, that many documents hold too. So documents
 with the same matching windows are merged first, and meet the items once for all of them.
 """
@@ -40,8 +43,10 @@ UNIT_WORDS = """
 # A number, a word, or a sign that stands by a number. Other punctuation is passed over.
 _TOKEN = r"\p{L}[\p{L}\p{M}]*+|\d++(?:[.,]\d++){0,8}|[$€£¥](?=\d)|(?<=\d)%"
 _CAPITALISED = r"^\p{Lu}\p{M}*\p{Ll}"
-# A window with fewer fixed words than this says too little to match on, unless it is verbatim.
-_MIN_FIXED_WORDS = 3
+# An alignment that keeps fewer of the item's words than this counts only where it is verbatim.
+_MIN_KEPT_WORDS = 3
+# One way of reading an item: as it is written, or in lower case.
+_READING = ("item_id", "item_hash", "template_hash")
 
 
 def find_contamination(
@@ -62,7 +67,8 @@ def find_contamination(
 
     Slots are filled consistently if what is equal in the item is equal in the document, and
     different names stay different. Any capitalised word is taken for a name. Punctuation does not
-    matter, and neither does writing the whole item in lower or upper case.
+    matter, and neither does writing the whole item in lower or upper case. An altered copy must
+    keep three of the item's words other than numbers, however far apart they are.
 
     Null and empty texts match nothing. Neither do items of under ``min_item_tokens``, which any
     text may hold by chance. Long texts are searched whole. Repeated rows get equal results and do
@@ -73,15 +79,23 @@ def find_contamination(
     readings = F.array_distinct(F.array("text", F.lower("text")))
     items = _templates(benchmark.select("item_id", F.explode(readings).alias("text")).distinct())
     items = items.withColumns({"item_hash": F.xxhash64("tokens"), "n_tokens": F.size("tokens")})
+    items = items.withColumn("template_hash", F.xxhash64("template"))
     width = F.when(F.col("n_tokens") >= min_item_tokens, F.least("n_tokens", F.lit(window_tokens)))
-    fixed_words = F.size(F.filter("shape", lambda token: ~token.isin(NUMBER, NAME, UNIT)))
-    item_windows = _windows(items, [width]).withColumn("telling", fixed_words >= _MIN_FIXED_WORDS)
-    kept = ["item_id", "item_hash", "n_tokens", "window", "telling", "at", "values", "shape"]
-    known = save(item_windows.select(*kept, _match_key()), widths=F.collect_set(F.size("shape")))
+    worded = F.exists("shape", lambda token: ~token.isin(NUMBER, NAME, UNIT))
+    item_windows = _windows(items, [width]).withColumn("telling", worded)
+    kept = [*_READING, "n_tokens", "window", "telling", "at", "values", "shape"]
+    known = save(
+        item_windows.select(*kept, _match_key()),
+        widths=F.collect_set(F.size("shape")),
+        untelling=F.count_if(~F.col("telling")),
+    )
 
     widths = [F.lit(width) for width in known.metrics["widths"] or [window_tokens]]
     sightings = save(_sightings(_windows(_templates(texts), widths), known))
-    hits = lookup_join(sightings.rows.drop(*TEXT_KEY).distinct(), known, ["key"])
+    seen = sightings.rows.drop(*TEXT_KEY).distinct()
+    hits = lookup_join(seen.drop("window"), known, ["key"])
+    if known.metrics["untelling"]:
+        hits = hits.unionByName(_continuations(hits, seen, known))
     leaks = save(_leaks(hits, min_tokens))
     suspects = sightings.rows.select(*TEXT_KEY, "evidence").distinct()
     findings = save(lookup_join(suspects, leaks, ["evidence"]).drop("evidence"))
@@ -138,20 +152,47 @@ def _match_key() -> Column:
 def _sightings(windows: DataFrame, known: Saved) -> DataFrame:
     """The windows of each text that some item has, once each, however many items that is.
 
+    Those that are neither telling nor verbatim are kept only in an unbroken run with a telling one.
     ``doc_at`` counts from the text's first such window, and ``evidence`` is a 128-bit digest of all
     of them. So texts with the same evidence have the same leaks.
     """
     shapes = known.rows.select("window", "telling").distinct()
     alike = lookup_join(windows.select(*TEXT_KEY, "window", "at", "values"), shapes, ["window"])
-    keyed = alike.select(*TEXT_KEY, _match_key(), "at", F.col("values").alias("doc_values"))
-    matches = lookup_join(keyed, known.rows.select("key").distinct(), ["key"], "semi").distinct()
+    keyed = alike.select("*", _match_key()).withColumnRenamed("values", "doc_values")
+    keys = known.rows.select("key", F.lit(True).alias("aligns")).distinct()
+    matches = lookup_join(keyed, keys, ["key"], "left").distinct()
 
-    text, columns = Window.partitionBy(*TEXT_KEY), ["key", "doc_at", "doc_values"]
+    text, width = Window.partitionBy(*TEXT_KEY), F.size("doc_values")
+    runs = matches.withColumn("run", F.col("at") - F.dense_rank().over(text.orderBy(width, "at")))
+    anchored = F.bool_or("telling").over(Window.partitionBy(*TEXT_KEY, width, "run"))
+    matches = runs.withColumn("usable", F.coalesce("aligns", anchored)).where("usable")
+
+    columns = ["key", "window", "doc_at", "doc_values"]
     halves = (F.bit_xor(F.xxhash64(F.lit(half), *columns)).over(text) for half in (0, 1))
     placed = matches.withColumn("doc_at", F.col("at") - F.min("at").over(text))
     return placed.select(*TEXT_KEY, F.array(*halves).alias("evidence"), *columns)
 
 
+def _continuations(hits: DataFrame, seen: DataFrame, known: Saved) -> DataFrame:
+    """Further hits: the windows of slots that go on from a telling hit, either way, unbroken."""
+    in_order = Window.partitionBy(*_READING).orderBy
+    telling_at = F.when(F.col("telling"), F.col("at"))
+    nearest = F.max(telling_at).over(in_order("at")), F.min(telling_at).over(in_order(F.desc("at")))
+    bare = known.rows.withColumn("anchor", F.array(*nearest)).where(~F.col("telling"))
+    bare = bare.withColumn("anchor", F.explode(F.array_compact("anchor")))
+
+    shift = (F.col("doc_at") - F.col("at")).alias("shift")
+    anchors = hits.select("evidence", *_READING, F.col("at").alias("anchor"), shift)
+    sought = lookup_join(anchors, bare, [*_READING, "anchor"])
+    sought = sought.withColumn("doc_at", F.col("at") + F.col("shift"))
+    found = lookup_join(sought, seen.drop("key"), ["evidence", "window", "doc_at"])
+
+    step = F.col("at") - F.col("anchor")
+    outwards = Window.partitionBy(*anchors.columns, step > 0).orderBy(F.abs(step))
+    unbroken = F.dense_rank().over(outwards) == F.abs(step)
+    return found.withColumn("unbroken", unbroken).where("unbroken").select(*hits.columns)
+
+
 def _leaks(hits: DataFrame, min_tokens: int) -> DataFrame:
     """``evidence`` and its ``leaks``, from the pairs of windows that match."""
 
@@ -166,18 +207,23 @@ def _leaks(hits: DataFrame, min_tokens: int) -> DataFrame:
     places = F.sequence("at", F.col("at") + F.size("shape") - 1)
     verbatim = F.col("values") == F.col("doc_values")
 
+    def is_kept_word(place: Column, n: Column) -> Column:
+        return (F.get("values", n) == F.get("doc_values", n)) & (F.get("shape", n) != NUMBER)
+
     item = ["evidence", "item_id", "n_tokens"]
     alignments = hits.groupBy(*item, "item_hash", F.col("doc_at") - F.col("at")).agg(
         union(slots).alias("slots"),
         union(places).alias("places"),
         union(F.when(verbatim, places)).alias("verbatim_places"),
+        F.size(union(F.filter(places, is_kept_word))).alias("kept_words"),
     )
     names = F.filter("slots", lambda slot: slot["shape"] == NAME)
     consistent = all_different(F.col("slots")["values"]) & all_different(names["doc_values"])
-    counted = F.when(consistent, F.col("places")).otherwise(F.col("verbatim_places"))
+    is_copy = consistent & (F.col("kept_words") >= _MIN_KEPT_WORDS)
+    counted = F.when(is_copy, F.col("places")).otherwise(F.col("verbatim_places"))
     changed = F.exists("slots", lambda slot: slot["values"] != slot["doc_values"])
     coverage = alignments.groupBy(*item).agg(
-        F.size(union(counted)).alias("matched"), F.bool_or(consistent & changed).alias("altered")
+        F.size(union(counted)).alias("matched"), F.bool_or(is_copy & changed).alias("altered")
     )
 
     leaked = coverage.where(F.col("matched") >= F.least("n_tokens", F.lit(min_tokens)))

@@ -59,6 +59,47 @@ def test_verbatim_and_reparameterised_items_are_found(spark, monkeypatch, broadc
     assert_same_rows(found, [(key, bool(leaks), leaks) for key, _, leaks in cases])
 
 
+def assert_leaks(spark, items, cases):
+    """``cases`` gives each text's leaks, as the item's index, ``matched`` and ``altered``."""
+    docs = documents(spark, enumerate(cases))
+    result = find_contamination(docs, benchmark(spark, list(enumerate(items))))
+    found = {
+        text: [(leak["item_id"], leak["matched"], leak["altered"]) for leak in leaks]
+        for text, leaks in rows_of(result.select("text", "leaks"))
+    }
+    assert found == cases
+
+
+@pytest.mark.parametrize("broadcast_rows", [1000, 0])
+def test_items_that_are_mostly_slots_are_found_when_altered(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(scratch, "BROADCAST_MAX_ROWS", broadcast_rows)
+
+    def numbers(first, count):
+        return ", ".join(map(str, range(first, first + count)))
+
+    items = [
+        "Tom runs 5 km in 20 minutes. How many km in 3 hours?",
+        f"{numbers(1, 12)} are merged with {numbers(21, 12)}",
+        "Ann 3 kg, Bob 4 kg and Eve 5 kg, Joe 6 kg or Sue 7 kg, Tim 8 kg each",
+        "What is 12 times 7?",
+        "Rank them by age: Ann 3, Bob 4, Eve 5, Joe 6, Sue 7",
+    ]
+    cases = {
+        "Mia runs 8 km in 45 minutes. How many km in 2 hours?": [(0, 13, True)],
+        "Mia runs 8 km in 45 minutes. How many miles in 2 hours?": [],
+        f"{numbers(101, 30)} are merged with {numbers(201, 30)}": [(1, 27, True)],
+        f"{numbers(101, 9)} are merged with {numbers(201, 10)} or so": [(1, 22, True)],
+        numbers(101, 60): [],
+        "Al 9 g, Bo 1 g and Cy 2 g, Di 3 g or Ed 4 g, Flo 5 g each": [(2, 21, True)],
+        "Al 9 g, Bo 1 g and Cy 2 g, Di 3 g": [],
+        "What is 9 times 4?": [(3, 5, True)],
+        "Mia is 9 times 4.": [],
+        "Rank them by age: Al 9, Bo 1, Cy 2, Di 3, Ed 4": [(4, 14, True)],
+        "Rank them by age: Al 9, Bo 1, Cy 2, Di 3, Al 4": [],
+    }
+    assert_leaks(spark, items, cases)
+
+
 def _typed_tokens(text):
     """The kind of slot, or else the word itself, and the value of each token."""
 
