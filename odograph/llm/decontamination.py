@@ -40,8 +40,20 @@ UNIT_WORDS = """
     $ € £ ¥ dollar dollars euro euros cent cents % percent
 """.split()
 
-# A number, a word, or a sign that stands by a number. Other punctuation is passed over.
-_TOKEN = r"\p{L}[\p{L}\p{M}]*+|\d++(?:[.,]\d++){0,8}|[$€£¥](?=\d)|(?<=\d)%"
+# Scripts that put no spaces between words, and the signs of Japanese that belong to no one script.
+_UNSPACED_SCRIPTS = """
+    Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar
+    Tai_Le New_Tai_Lue Tai_Tham Tai_Viet Javanese Balinese
+""".split()
+_UNSPACED = "".join(rf"\p{{Is{script}}}" for script in _UNSPACED_SCRIPTS) + "ーｰﾞﾟ〆"
+# None of them comes before Thai, which spares most letters the lookup of their script.
+_SPACED = rf"[\x00-\u0dff[^{_UNSPACED}]]"
+# A word, one letter of an unspaced script, a number, or a sign that stands by a number. Other
+# punctuation is passed over.
+_TOKEN = (
+    rf"[\p{{L}}&&{_SPACED}][\p{{L}}\p{{M}}&&{_SPACED}]*+|\p{{L}}\p{{M}}*+"
+    r"|\d++(?:[.,]\d++){0,8}|[$€£¥](?=\d)|(?<=\d)%"
+)
 _CAPITALISED = r"^\p{Lu}\p{M}*\p{Ll}"
 # An alignment that keeps fewer of the item's words than this counts only where it is verbatim.
 _MIN_KEPT_WORDS = 3
@@ -56,6 +68,7 @@ def find_contamination(
     window_tokens: int = 8,
     min_tokens: int = 13,
     min_item_tokens: int = 5,
+    min_item_chars: int = 20,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -70,9 +83,12 @@ def find_contamination(
     matter, and neither does writing the whole item in lower or upper case. An altered copy must
     keep three of the item's words other than numbers, however far apart they are.
 
-    Null and empty texts match nothing. Neither do items of under ``min_item_tokens``, which any
-    text may hold by chance. Long texts are searched whole. Repeated rows get equal results and do
-    not add to each other. Rows without an id are checked like any other.
+    In scripts without spaces, such as Chinese, Japanese and Thai, each letter is a token. Items of
+    under ``min_item_tokens`` match only verbatim, and not at all if those tokens also have under
+    ``min_item_chars`` characters, as any text may hold so little by chance.
+
+    Null and empty texts match nothing. Long texts are searched whole. Repeated rows get equal
+    results and do not add to each other. Rows without an id are checked like any other.
     """
     # The id only routes the findings back to their text, so any will do.
     texts = pack_documents(docs, id_col, text_col).fillna({"id": 0})
@@ -80,9 +96,11 @@ def find_contamination(
     items = _templates(benchmark.select("item_id", F.explode(readings).alias("text")).distinct())
     items = items.withColumns({"item_hash": F.xxhash64("tokens"), "n_tokens": F.size("tokens")})
     items = items.withColumn("template_hash", F.xxhash64("template"))
-    width = F.when(F.col("n_tokens") >= min_item_tokens, F.least("n_tokens", F.lit(window_tokens)))
+    enough_tokens = F.col("n_tokens") >= min_item_tokens
+    enough_chars = F.length(F.array_join("tokens", "")) >= min_item_chars
+    width = F.when(enough_tokens | enough_chars, F.least("n_tokens", F.lit(window_tokens)))
     worded = F.exists("shape", lambda token: ~token.isin(NUMBER, NAME, UNIT))
-    item_windows = _windows(items, [width]).withColumn("telling", worded)
+    item_windows = _windows(items, [width]).withColumn("telling", worded & enough_tokens)
     kept = [*_READING, "n_tokens", "window", "telling", "at", "values", "shape"]
     known = save(
         item_windows.select(*kept, _match_key()),

@@ -100,6 +100,26 @@ def test_items_that_are_mostly_slots_are_found_when_altered(spark, monkeypatch,
     assert_leaks(spark, items, cases)
 
 
+def test_items_without_spaces_or_of_a_few_long_words_are_found(spark):
+    items = [
+        "一列火车每小时行驶80公里，它从山脚到海边需要多长时间？",
+        "この町でいちばん高いタワーはどれですか",
+        "ภูเขาลูกใดสูงที่สุดในโลก",
+        "Explain Brownian thermodynamics",
+        "火车",
+    ]
+    cases = {
+        f"请回答{items[0]}谢谢": [(0, 25, False)],
+        f"请回答{items[0].replace('80', '95')}": [(0, 25, True)],
+        f"quiz{items[1]}と聞かれた": [(1, 19, False)],
+        f"ถามว่า{items[2]}ครับ": [(2, 18, False)],
+        "Task: Explain Brownian thermodynamics, briefly.": [(3, 3, False)],
+        "Discuss Newtonian thermodynamics": [],
+        "一列火车停在山脚，海边没有人。": [],
+    }
+    assert_leaks(spark, items, cases)
+
+
 def _typed_tokens(text):
     """The kind of slot, or else the word itself, and the value of each token."""
 
@@ -110,7 +130,8 @@ def _typed_tokens(text):
             return "#unit"
         return "#name" if word[0].isupper() and word[1:2].islower() else word.lower()
 
-    return [(kind(word), word.lower()) for word in re.findall(r"\w+", text)]
+    han_apart = re.sub(r"([\u4e00-\u9fff])", r" \1 ", text)
+    return [(kind(word), word.lower()) for word in re.findall(r"\w+", han_apart)]
 
 
 def _covered_places(item, text):
