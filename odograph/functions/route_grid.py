@@ -30,11 +30,12 @@ _ROUNDING_MARGIN = 1.001
 
 
 @cache
-def positions() -> dict[str, Column]:
-    """The Earth-centred ``AXES`` of a route that has both points."""
-    values = (value for end in ENDS for value in earth.earth_centred(*lon_lat(end)))
+def positions(suffix: str = "") -> dict[str, Column]:
+    """The Earth-centred ``AXES`` of a route that has both points. Its columns end in ``suffix``."""
+    points = ([F.col(f"{end}_{axis}{suffix}") for axis in ("lon", "lat")] for end in ENDS)
+    values = (value for point in points for value in earth.earth_centred(*point))
     # Were these nullable, Catalyst would copy each formula into a null check before every join.
-    return {axis: F.coalesce(value, F.lit(0.0)) for axis, value in zip(AXES, values)}
+    return {axis + suffix: F.coalesce(value, F.lit(0.0)) for axis, value in zip(AXES, values)}
 
 
 @cache

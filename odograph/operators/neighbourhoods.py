@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odograph.functions import extents
+from odograph.functions.points import has_route
 from odograph.functions.route_grid import AXES, RouteGrid, route_grid
-from odograph.operators.joins import lookup_join, tiled_join
+from odograph.operators.joins import lookup_join, sieve, tiled_join
 from odograph.operators.proximity import (
     as_side,
     from_side,
@@ -72,7 +73,10 @@ def _near_bundles(
     routes: DataFrame, bundles: DataFrame, members: DataFrame, grid: RouteGrid
 ) -> tuple[DataFrame, DataFrame]:
     """Routes with the bundles wholly near them, and with the near members of other bundles."""
-    probes = in_reach(with_positions(routes), grid).withColumns(extents.extent_of_route())
+    # Few homes hold a bundle, and the copies of a probe that go elsewhere need not be sent.
+    copies = in_reach(routes.where(has_route()), grid)
+    arriving, _ = sieve(copies, bundles.select("bundle.cell"), "cell", bundles.count())
+    probes = with_positions(arriving).withColumns(extents.extent_of_route())
     met = tiled_join(as_side(probes, "a"), as_side(bundles.select("*", "bundle.*"), "b"), "cell")
 
     whole = extents.all_are_near(grid.chord_m)

@@ -3,13 +3,15 @@
 One side stays in its home on the route grid. Each row of the other side is copied to every home
 within its reach, five on average, so an equi-join meets each near pair exactly once and an exact
 distance test decides. Keying on both ends keeps a busy station from being one large group, and
-``tiled_join`` spreads the homes that are crowded all the same.
+``tiled_join`` spreads the homes that are crowded all the same. Routes travel as their four
+coordinates; the six positions that the test needs are computed where they arrive.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import product
+from operator import methodcaller
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,11 +47,12 @@ def near_join(
 
     def sides(probes: DataFrame, residents: DataFrame) -> tuple[DataFrame, DataFrame]:
         return (
-            as_side(in_reach(with_positions(probes, on), grid, on), names[0]),
-            as_side(with_positions(residents, on).withColumn("cell", home(grid, on)), names[1]),
+            as_side(in_reach(_comparable(probes, on), grid, on), names[0]),
+            as_side(_comparable(residents, on).withColumn("cell", home(grid, on)), names[1]),
         )
 
-    met = tiled_join(*sides(left, right), "cell", sides(preview(left), preview(right)))
+    previews = sides(preview(left), preview(right))
+    met = tiled_join(*sides(left, right), "cell", previews, positions_of_sides(names))
     return keep_near(met, grid).drop("cell")
 
 
@@ -58,14 +61,15 @@ def near_pairs(rows: DataFrame, radius_m: float, on: Sequence[str] = ()) -> Data
     grid = route_grid(radius_m)
 
     def sides(routes: DataFrame) -> tuple[DataFrame, DataFrame]:
-        placed = with_positions(routes, on).withColumn("home", home(grid, on))
+        placed = _comparable(routes, on).withColumn("home", home(grid, on))
         # Of two routes with different homes, it is enough that one visits the other.
         probes = in_reach(placed, grid, on).where(F.col("cell") >= F.col("home"))
+        probes = probes.withColumn("is_away", F.col("cell") > F.col("home")).drop("home")
         return as_side(probes, "a"), as_side(placed.withColumnRenamed("home", "cell"), "b")
 
-    met = tiled_join(*sides(rows), "cell", sides(preview(rows)))
-    once = (F.col("home_a") < F.col("cell")) | (F.col("id_a") < F.col("id_b"))
-    return keep_near(met.where(once), grid).drop("cell", "home_a")
+    met = tiled_join(*sides(rows), "cell", sides(preview(rows)), positions_of_sides())
+    once = F.col("is_away_a") | (F.col("id_a") < F.col("id_b"))
+    return keep_near(met.where(once), grid).drop("cell", "is_away_a")
 
 
 def reachable_from(
@@ -112,8 +116,12 @@ def expand_pairs(
 
 def with_positions(rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     """Keep the rows that have both points and no null in ``on``, and add their ``AXES``."""
-    usable = rows.dropna(subset=list(on)) if on else rows
-    return usable.where(has_route()).withColumns(positions())
+    return _comparable(rows, on).withColumns(positions())
+
+
+def positions_of_sides(names: str = "ab") -> list[Callable[[DataFrame], DataFrame]]:
+    """For each side of a join, a function that adds the ``AXES`` of its routes."""
+    return [methodcaller("withColumns", positions(f"_{side}")) for side in names]
 
 
 def home(grid: RouteGrid, on: Sequence[str] = ()) -> Column:
@@ -159,6 +167,10 @@ def lower_id_first(pairs: DataFrame, *names: str) -> DataFrame:
     return pairs.withColumns(swapped)
 
 
+def _comparable(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    return (rows.dropna(subset=list(on)) if on else rows).where(has_route())
+
+
 def _zone_number(position: Sequence[Column]) -> Column:
     x, y, z = (F.floor(metres / _ZONE_SIDE_M) for metres in position)
     return F.pmod(x * 64 + y * 8 + z, 512).cast("int")

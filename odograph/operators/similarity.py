@@ -80,39 +80,32 @@ def ordered_pairs(
 def neighbour_counts(trips: DataFrame, radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
     """For every trip: how many are similar, how many of them in its hour, from how many feeds."""
     trips = trips.select("id", *ROUTE, trip_hour(), "datasource")
-    facets = ["hour_of_day", "datasource"]
-    is_feed = F.col("datasource").isNotNull()
-
-    # Each trip is tallied twice, under its hour and under its feed, so one search serves both.
-    by_hour, by_feed = trips.drop("datasource"), trips.where(is_feed).drop("hour_of_day")
-    tallied = by_hour.unionByName(by_feed, allowMissingColumns=True).where(has_route())
-    tallies = save(
-        tallied.groupBy(*ROUTE, *facets).agg(F.count("*").alias("trips"), F.min("id").alias("id"))
-    ).rows
+    hours = {f"at_{hour}": F.col("hour_of_day") == hour for hour in range(24)}
+
+    # Hours are columns, so a route needs one row per feed, and one search serves all three counts.
+    by_feed = trips.where(has_route()).groupBy(*ROUTE, "datasource")
+    per_hour = (F.count_if(is_in_hour).alias(name) for name, is_in_hour in hours.items())
+    tallies = save(by_feed.agg(F.count("*").alias("trips"), *per_hour)).rows
     routes = save(tallies.select(*ROUTE).distinct()).rows
-    measures = {"trips": F.sum, "id": F.min}
-    around = save(near_totals(routes, tallies, radius_m, measures, by=facets)).rows
+    measures = dict.fromkeys(["trips", *hours], F.sum)
+    around = near_totals(routes, tallies, radius_m, measures, by=["datasource"])
 
-    hour_entry = F.when(F.col("hour_of_day").isNotNull(), F.struct("hour_of_day", "trips"))
     per_route = around.groupBy(*ROUTE).agg(
-        F.sum(F.when(~is_feed, F.col("trips"))).alias("trips"),
-        F.map_from_entries(F.collect_list(hour_entry)).alias("trips_by_hour"),
+        F.sum("trips").alias("trips"),
+        F.array(*map(F.sum, hours)).alias("trips_by_hour"),
         F.count("datasource").alias("feeds"),
-    )
-    sole_of_feed = around.where(is_feed & (F.col("trips") == 1)).select(
-        "id", *ROUTE, F.lit(1).alias("own_feed")
+        F.collect_list(F.when(F.col("trips") == 1, F.col("datasource"))).alias("feeds_seen_once"),
     )
     joined = lookup_join(trips, per_route.where(F.col("trips") > 1), ROUTE, "left")
 
     # The totals around a route include the trip itself.
+    is_sole_of_feed = F.array_contains("feeds_seen_once", F.col("datasource"))
     counts = {
         "similar_trips": F.col("trips") - 1,
-        "same_hour_trips": F.try_element_at("trips_by_hour", "hour_of_day") - 1,
-        "datasources": F.col("feeds") - F.zeroifnull("own_feed"),
+        "same_hour_trips": F.get("trips_by_hour", "hour_of_day") - 1,
+        "datasources": F.col("feeds") - F.when(is_sole_of_feed, 1).otherwise(0),
     }
-    return joined.join(sole_of_feed, ["id", *ROUTE], "left").select(
-        "id", *(F.zeroifnull(count).alias(name) for name, count in counts.items())
-    )
+    return joined.select("id", *(F.zeroifnull(count).alias(name) for name, count in counts.items()))
 
 
 def match_summaries(

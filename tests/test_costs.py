@@ -2,9 +2,9 @@
 
 import json
 
-from odograph.plans import live
+from odograph.plans import live, similar
 from tests.support import add_file, body, rows_of
-from tests.work import stages_run
+from tests.work import scattered_trips, stages_run
 
 
 def test_watching_a_folder_takes_no_task_per_file(spark, tmp_path):
@@ -13,3 +13,10 @@ def test_watching_a_folder_takes_no_task_per_file(spark, tmp_path):
     with stages_run(spark) as stages:
         assert live.stream_envelope_files(spark, str(tmp_path)).count() == 200
     assert sum(stage.tasks for stage in stages) < 100
+
+
+def test_counting_similar_trips_moves_few_bytes_per_trip(spark, tmp_path):
+    add_file(tmp_path, "trips", scattered_trips(range(20_000)))
+    with stages_run(spark) as stages:
+        assert len(rows_of(similar.similar_trip_counts(spark, str(tmp_path)))) == 20_000
+    assert sum(stage.moved_bytes for stage in stages) < 700 * 20_000
