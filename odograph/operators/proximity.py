@@ -25,12 +25,13 @@ from odograph.functions.route_grid import (
     positions,
     route_grid,
 )
-from odograph.operators.joins import fits_one_tile, lookup_join, preview, tiled_join
+from odograph.operators.joins import fits_one_tile, lookup_join, preview, sieve, tiled_join
 from odograph.schemas import ENDS
 from odograph.sources.scratch import save
 
 DEFAULT_RADIUS_M = 1000.0
 
+_HOMES_IN_REACH = 5
 # Eight of these span the globe.
 _ZONE_SIDE_M = 1_600_000
 
@@ -75,15 +76,17 @@ def near_pairs(rows: DataFrame, radius_m: float, on: Sequence[str] = ()) -> Data
 def reachable_from(
     rows: DataFrame, probes: DataFrame, radius_m: float, on: Sequence[str] = ()
 ) -> DataFrame:
-    """The rows whose home some probe reaches. With few probes, ``rows`` is not shuffled.
+    """The rows whose home some probe reaches, and a few others. ``rows`` is not shuffled.
 
-    Rows that were stored with their ``home`` as ``cell`` are spared computing it.
+    Rows that were stored with their ``home`` as ``cell`` are spared computing it. ``probes`` is
+    read twice.
     """
     grid = route_grid(radius_m)
-    cells = in_reach(probes.where(has_route()), grid, on).select("cell").distinct()
+    probes = _comparable(probes, on)
     if "cell" not in rows.columns:
         rows = rows.where(has_route()).withColumn("cell", home(grid, on))
-    return lookup_join(rows, cells, ["cell"], "semi").drop("cell")
+    reached, _ = sieve(rows, in_reach(probes, grid, on), "cell", probes.count() * _HOMES_IN_REACH)
+    return reached.drop("cell")
 
 
 def zone() -> Column:

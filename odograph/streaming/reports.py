@@ -89,7 +89,7 @@ def similar_pairs(
     """Append each similar pair, lower id first, when its second trip arrives.
 
     Earlier trips are kept in a table rather than in join state, where a crowded cell could not be
-    split. A batch opens only the zones that it reaches, and joins only the cells that it reaches.
+    split. A batch opens only the zones that it reaches, and shuffles only the cells it reaches.
     """
     pairs = LoadTable(trips.sparkSession, f"{folder}/pairs", _PAIRS)
     seen = LoadTable(trips.sparkSession, f"{folder}/seen_trips", _SEEN_TRIPS, ["zone"])
@@ -99,11 +99,12 @@ def similar_pairs(
         if seen.has_load(load):
             return
         new = save(batch).rows
-        found = proximity.near_pairs(new, radius_m)
         if seen.load_count:
             around = seen.read().where(F.col("zone").isin(proximity.zones_in_reach(new, radius_m)))
-            earlier = save(proximity.reachable_from(around.drop("zone"), new, radius_m)).rows
-            found = found.unionByName(proximity.near_join(new, earlier, radius_m))
+            earlier = proximity.reachable_from(around.drop("zone"), new, radius_m)
+            found = _pairs_with_a_new_trip(new, earlier, radius_m)
+        else:
+            found = proximity.near_pairs(new, radius_m)
         pairs.append(proximity.lower_id_first(found, "region"), load)
         places = {"cell": proximity.home(route_grid(radius_m)), "zone": proximity.zone()}
         placed = proximity.with_positions(new).withColumns(places)
@@ -111,3 +112,12 @@ def similar_pairs(
 
     run_stream(trips.where(has_route()).select("id", "region", *ROUTE), match, folder, continuous)
     return pairs.read()
+
+
+def _pairs_with_a_new_trip(new: DataFrame, earlier: DataFrame, radius_m: float) -> DataFrame:
+    """Each near pair once. One join serves both kinds, so the new trips are copied only once."""
+    both = new.withColumn("is_earlier", F.lit(False)).unionByName(
+        earlier.withColumn("is_earlier", F.lit(True))
+    )
+    near = proximity.near_join(new, both, radius_m)
+    return near.where(F.col("is_earlier_b") | (F.col("id_a") < F.col("id_b")))

@@ -20,3 +20,19 @@ def test_counting_similar_trips_moves_few_bytes_per_trip(spark, tmp_path):
     with stages_run(spark) as stages:
         assert len(rows_of(similar.similar_trip_counts(spark, str(tmp_path)))) == 20_000
     assert sum(stage.moved_bytes for stage in stages) < 700 * 20_000
+
+
+def test_a_large_batch_does_not_shuffle_the_trips_before_it(spark, tmp_path, monkeypatch):
+    def pairs(trips):
+        add_file(tmp_path, "trips", trips)
+        result = live.stream_similar_trip_pairs(spark, str(tmp_path), output_dir=f"{tmp_path}/out")
+        return {row[:2] for row in rows_of(result)}
+
+    earlier = scattered_trips(range(20_000))
+    known = pairs(earlier)
+    # The cells that the next batch reaches are too many to be broadcast one by one.
+    monkeypatch.setattr("odograph.sources.scratch.BROADCAST_MAX_ROWS", 300)
+    with stages_run(spark) as stages:
+        found = pairs([row | {"id": row["id"] + 20_000} for row in earlier[:200]])
+    assert found - known == {(no, no + 20_000) for no in range(200)}
+    assert sum(stage.shuffled_rows for stage in stages) < len(earlier) / 4
