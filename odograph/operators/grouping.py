@@ -108,7 +108,9 @@ def choose_representatives(trips: DataFrame, radius_m: float = DEFAULT_RADIUS_M)
     # Only the first pass saw all trips, and it chose every trip that has no neighbour.
     reach = passes[0].groupBy("representative_id").agg(F.sum("trips").alias("trips"))
     lonely = reach.where(F.col("trips") == 1).select(F.col("representative_id").alias("id"))
-    accompanied = reduce(DataFrame.union, passes).join(lonely, "id", "anti")
+    # A join with the union would be made once per pass, and for a small pass in a single task.
+    first = passes[0].join(save(lonely).for_join(), "id", "anti")
+    accompanied = reduce(DataFrame.unionByName, passes[1:], first)
     assigned = accompanied.groupBy(*ROUTE).agg(F.min("representative_id").alias("assigned_id"))
     return lookup_join(trips.select("id", *ROUTE), assigned, ROUTE, "left").select(
         "id",

@@ -2,8 +2,9 @@
 
 import json
 
-from odograph.plans import live, similar
-from tests.support import add_file, body, rows_of
+from odograph.plans import groups, live, similar
+from odograph.session import session_setting
+from tests.support import add_file, body, moved, rows_of, trip
 from tests.work import scattered_trips, stages_run
 
 
@@ -36,3 +37,18 @@ def test_a_large_batch_does_not_shuffle_the_trips_before_it(spark, tmp_path, mon
         found = pairs([row | {"id": row["id"] + 20_000} for row in earlier[:200]])
     assert found - known == {(no, no + 20_000) for no in range(200)}
     assert sum(stage.shuffled_rows for stage in stages) < len(earlier) / 4
+
+
+def test_later_passes_for_representatives_do_not_fetch_the_lonely_trips(spark, tmp_path):
+    def fetched_rows():
+        with stages_run(spark) as stages:
+            rows_of(groups.representative_trips(spark, str(tmp_path)))
+        return sum(stage.fetched_rows for stage in stages)
+
+    # Along a street, the first pass leaves some trips without a representative.
+    street = [trip(20_000 + no, moved((100.0, 0.0), 90 * no, 0)) for no in range(400)]
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        add_file(tmp_path, "trips", scattered_trips(range(20_000)))
+        in_one_pass = fetched_rows()
+        add_file(tmp_path, "trips", street)
+        assert fetched_rows() - in_one_pass < 10_000
