@@ -11,18 +11,19 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odograph.functions import extents
 from odograph.functions.points import route_curve
-from odograph.functions.route_grid import AXES, RouteGrid, route_grid
+from odograph.functions.route_grid import AXES, RouteGrid, positions, route_grid
 from odograph.operators.graphs import connected_components, relabel
-from odograph.operators.joins import lookup_join, preview, tiled_join
+from odograph.operators.joins import lookup_join, preview, sieve, tiled_join
 from odograph.operators.proximity import (
-    as_side,
     expand_pairs,
+    from_side,
     home,
     in_reach,
     reachable_from,
@@ -48,8 +49,8 @@ def link_trips(
     """Add ``group_id``, the lowest id that a chain of near trips agreeing on ``on`` leads to.
 
     Trips that lack a point or a value in ``on`` are left out. ``grouped`` are further trips that
-    have a ``group_id`` from an earlier run. Only those that a new trip reaches are looked at, but
-    all are returned, under the group they belong to now.
+    have a ``group_id`` from an earlier run. Only those that a new trip may reach are looked at,
+    but all are returned, under the group they belong to now.
     """
     grid = route_grid(radius_m)
     rows = trips.withColumns({"group_id": F.col("id"), "is_new": F.lit(True)})
@@ -80,14 +81,18 @@ def link_trips(
 
 def _cliques(members: DataFrame, on: Sequence[str]) -> DataFrame:
     """Each clique's leading route and, unless that is its only one, its extent."""
-    cliques = members.groupBy("clique", "is_new", *on).agg(
+    hashed = members.withColumn("key", F.xxhash64("clique"))
+    shared = save(hashed.groupBy("key").count().where(F.col("count") > 1))
+    # Most trips are a clique by themselves, and those stay where they are.
+    together, single = sieve(hashed, shared.rows, "key", shared.count)
+    cliques = together.groupBy("clique", "is_new", *on).agg(
         F.min("group_id").alias("node"),
         F.count("*").alias("size"),
         *(F.min_by(name, "id").alias(name) for name in ROUTE),
-        *extents.extent_of_group(),
+        F.when(F.count("*") > 1, F.struct(*extents.extent_of_group())).alias("extent"),
     )
-    is_shared = F.col("size") > 1
-    return cliques.withColumns({b: F.when(is_shared, F.col(b)) for b in extents.extent_of_route()})
+    own = {"node": F.col("group_id"), "size": F.lit(1), "extent": F.lit(None)}
+    return cliques.union(single.withColumns(own).select(*cliques.columns))
 
 
 def _links(contacts: DataFrame, cliques: int, members: DataFrame, grid: RouteGrid) -> DataFrame:
@@ -107,27 +112,36 @@ def _links(contacts: DataFrame, cliques: int, members: DataFrame, grid: RouteGri
 
 def _contacts(cliques: DataFrame, grid: RouteGrid, on: Sequence[str], all_new: bool) -> DataFrame:
     """Pairs of cliques that may hold near trips. A dense city has thousands of them in one home."""
-    place = F.struct(*on, route_curve().alias("curve"))
-    bounds = {name: F.coalesce(name, own) for name, own in extents.extent_of_route().items()}
+    bounds = {
+        name: F.coalesce(f"extent.{name}", own) for name, own in extents.extent_of_route().items()
+    }
+    # The key, the positions and mostly the extent follow from these, so they are not shuffled.
+    sent = ["cell", "is_new", *on, "node", "size", *ROUTE, "extent"]
 
     def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        placed = with_positions(rows).withColumns(bounds)
-        new = placed.where("is_new").withColumn("place", place)
-        probes = in_reach(new, grid, on, further_m=extents.longest_diagonal())
+        rows = rows.where(F.col("node").isNotNull())
+        further_m = F.zeroifnull(extents.longest_diagonal())
+        probes = in_reach(rows.where("is_new").select("*", "extent.*"), grid, on, further_m)
         if all_new:
             # Of two new cliques with different homes, it is enough that one visits the other.
             probes = probes.where(F.col("cell") >= F.col("clique.cell"))
-        residents = placed.withColumn("cell", F.col("clique.cell"))
-        return as_side(probes.drop(*ROUTE), "a"), as_side(residents.drop(*ROUTE), "b")
+        return probes.select(*sent), rows.withColumn("cell", F.col("clique.cell")).select(*sent)
 
-    met = tiled_join(*sides(cliques), "cell", sides(preview(cliques)))
+    def arrived(rows: DataFrame, side: str) -> DataFrame:
+        derived = {"clique": clique_key(grid, on, ["is_new"]), **bounds}
+        names = {name: f"{name}_{side}" for name in (*sent, *AXES, *derived) if name != "cell"}
+        return rows.withColumns(positions()).withColumns(derived).withColumnsRenamed(names)
+
+    completions = [partial(arrived, side=side) for side in "ab"]
+    met = tiled_join(*sides(cliques), "cell", sides(preview(cliques)), completions)
     once = ~F.col("is_new_b") | (F.col("clique_a") < F.col("clique_b"))
-    return met.where(extents.some_may_be_near(grid.chord_m) & once).select(
+    touching = met.where(extents.some_may_be_near(grid.chord_m) & once)
+    return touching.select("*", *from_side([*ROUTE, *on], "a")).select(
         "clique_a",
         "clique_b",
         F.col("node_a").alias("src"),
         F.col("node_b").alias("dst"),
-        F.col("place_a").alias("place"),
+        F.struct(*on, route_curve().alias("curve")).alias("place"),
         grid.are_near.alias("certain"),
         (F.col("size_a").cast("double") * F.col("size_b")).alias("pairs"),
     )

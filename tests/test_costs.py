@@ -4,7 +4,7 @@ import json
 
 from odograph.plans import groups, live, similar
 from odograph.session import session_setting
-from tests.support import add_file, body, moved, rows_of, trip
+from tests.support import NOON, add_file, body, moved, rows_of, trip
 from tests.work import scattered_trips, stages_run
 
 
@@ -52,3 +52,11 @@ def test_later_passes_for_representatives_do_not_fetch_the_lonely_trips(spark, t
         in_one_pass = fetched_rows()
         add_file(tmp_path, "trips", street)
         assert fetched_rows() - in_one_pass < 10_000
+
+
+def test_updating_groups_moves_few_bytes_per_trip(spark, tmp_path):
+    recent = [row | {"datetime": NOON.replace(year=2023)} for row in scattered_trips(range(5000))]
+    add_file(tmp_path, "trips", recent + scattered_trips(range(5000, 20_000)))
+    with stages_run(spark) as stages:
+        assert len(rows_of(groups.update_trip_groups(spark, str(tmp_path)))) == 20_000
+    assert sum(stage.moved_bytes for stage in stages) < 580 * 20_000
