@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from tests.support import moved, trip
@@ -22,16 +23,28 @@ class Stage:
 
 @contextmanager
 def stages_run(spark: SparkSession) -> Iterator[list[Stage]]:
-    """A list that holds the stages of the block once it has ended."""
+    """A list that holds the stages of the block once it has ended.
+
+    A long session forgets stages: first the skipped ones, which did no work, and then the oldest.
+    So as long as it knows a marker stage from before the block, none of the block's work is lost.
+    """
     context = spark.sparkContext._jsc.sc()
+    marker = context.dagScheduler().nextStageId()
+    spark.range(1).collect()
     stages, first = [], context.dagScheduler().nextStageId()
     yield stages
     context.listenerBus().waitUntilEmpty()
     for number in range(first, context.dagScheduler().nextStageId()):
-        done = context.statusStore().lastStageAttempt(number)
+        try:
+            done = context.statusStore().lastStageAttempt(number)
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() != "NoSuchElementException":
+                raise
+            continue
         rows = done.shuffleWriteRecords(), done.shuffleReadRecords()
         moved_bytes = done.shuffleWriteBytes() + done.outputBytes()
         stages.append(Stage(done.numCompleteTasks(), *rows, moved_bytes))
+    assert spark.sparkContext.statusTracker().getStageInfo(marker), "too many stages to count"
 
 
 def scattered_trips(ids: range) -> list[dict]:
